@@ -1,0 +1,43 @@
+"""Paths and marker files on any file system that the Spark session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of ``names`` below ``folder``, which may be a URI."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Its name is its whole content, so it cannot be left half written."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def contains(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
+    return _qualified(spark, path).startswith(_qualified(spark, folder))
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

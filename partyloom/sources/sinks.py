@@ -1,0 +1,41 @@
+"""Outputs that are replaced whole, so that a rerun leaves only its own rows. Each returns what it stored."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partyloom.sources.folders import child, contains, exists
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as Parquet."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Store a single text column as text files, one value per line."""
+    lines.write.mode("overwrite").text(path)
+    return lines.sparkSession.read.text(path).toDF(*lines.columns)
+
+
+def replace_routes(rows: DataFrame, path: str, routes: Sequence[str]) -> tuple[DataFrame, ...]:
+    """Store ``rows`` in one pass, each in the Parquet folder ``route=<its route>`` below ``path``.
+
+    ``routes`` lists the values of the column ``route``. Each gets a readable folder, even without rows.
+    """
+    spark = rows.sparkSession
+    schema = rows.drop("route").schema
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(path)
+    folders = [child(path, f"route={route}") for route in routes]
+    for folder in folders:
+        if not exists(spark, folder):
+            rows.drop("route").limit(0).write.parquet(folder)
+    return tuple(spark.read.schema(schema).parquet(folder) for folder in folders)
+
+
+def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
+    """Refuse an output folder whose replacement would destroy or change one of the ``inputs``."""
+    for path in inputs:
+        if contains(spark, output, path) or contains(spark, path, output):
+            raise ValueError(f"the output folder {output} overlaps the input {path}")
