@@ -27,9 +27,8 @@ def propose_repairs(export: Export) -> DataFrame:
 def find_unused_entries(export: Export) -> DataFrame:
     """Lookup keys that no contract names; ``group_in_use`` tells whether the second try can still reach them."""
     references = with_account(export.contracts)
-    entries = with_trimmed_keys(export.lookup).select(*ACCOUNT)
-    unused = anti_join(entries, references, ACCOUNT).groupBy(*ACCOUNT).agg(F.count("*").alias("lookup_rows"))
-    return mark_matches(unused, references, ["group_no"], "group_in_use")
+    entries = with_trimmed_keys(export.lookup).groupBy(*ACCOUNT).agg(F.count("*").alias("lookup_rows"))
+    return mark_matches(anti_join(entries, references, ACCOUNT), references, ["group_no"], "group_in_use")
 
 
 def find_conflicts(lookup: DataFrame) -> DataFrame:
@@ -78,12 +77,13 @@ def find_tax_mismatches(export: Export) -> DataFrame:
     contracts = with_account(export.contracts).select(*CONTRACT_PAIR, *ACCOUNT).distinct()
     sponsors = with_trimmed_keys(export.lookup).select(*ACCOUNT, tax_key(F.col("sponsor_tax_id")).alias("lookup_tax"))
     holdings = labelled_roles(export).where(F.col("party_role") == POLICYHOLDER)
-    held = inner_join(holdings, contracts, CONTRACT_PAIR).select(*ORG_PAIR, *ACCOUNT).distinct()
-    held = inner_join(held, organizations.dropna().distinct(), ORG_PAIR)
+    holdings = inner_join(holdings, organizations.dropna().distinct(), ORG_PAIR, export.role_sample)
+    contracts = inner_join(contracts, sponsors.dropna().distinct(), ACCOUNT, export.contract_sample)
     return (
-        inner_join(held, sponsors.dropna().distinct(), ACCOUNT)
+        inner_join(holdings, contracts, CONTRACT_PAIR, export.role_sample)
         .where(F.col("org_tax") != F.col("lookup_tax"))
         .select(*ORG_PAIR, *ACCOUNT, "org_tax", "lookup_tax")
+        .distinct()
     )
 
 

@@ -12,9 +12,9 @@ from partyloom.functions.totals import total
 from partyloom.operators.copies import COPIES
 from partyloom.operators.joins import lookup_join, mark_matches
 from partyloom.plans.contacts import is_in_effect, is_undated, owned
-from partyloom.plans.lookup import is_reject, lookup_entries, with_group_size, with_trimmed_keys
-from partyloom.plans.master import counted_master, matched_contracts, organization_side
-from partyloom.plans.parties import link_by_roles, list_contracts, list_parties
+from partyloom.plans.lookup import GroupLookup, is_reject, with_trimmed_keys
+from partyloom.plans.master import counted_master, organization_side
+from partyloom.plans.parties import keyed_contracts, link_by_roles, list_contracts, list_parties
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.sources.tables import EXPORT_TIME, stored_export
@@ -25,8 +25,8 @@ _DROP_REASONS = ["null_key", "no_role", "no_contract", "no_reference", "unknown_
 
 def count_stages(export: Export) -> DataFrame:
     """The ``row_count`` of each ``stage`` on the way to the classic master."""
-    entries = lookup_entries(export)
-    contracts = with_group_size(matched_contracts(export, entries), entries)
+    lookup = GroupLookup(export)
+    contracts = lookup.with_group_size(lookup.match(keyed_contracts(export)))
     parties = link_by_roles(export, organization_side(export), contracts)
     copies, lookup_rows = F.col(COPIES), F.col("lookup_rows")
     is_lost = is_reject() & (lookup_rows == 0)
@@ -35,7 +35,7 @@ def count_stages(export: Export) -> DataFrame:
     totals = [
         contacts.agg(F.count("*").alias("current_contacts")),
         list_contracts(export).agg(F.count("*").alias("party_contracts"), F.count("reference_no").alias("party_keys")),
-        entries.agg(total("entry_rows").alias("prepared_lookup")),
+        lookup.entries.agg(total("entry_rows").alias("prepared_lookup")),
         distinct_parties.agg(
             total(copies).alias("enriched_parties"),
             total(copies, ~is_reject()).alias("matched"),
@@ -50,8 +50,8 @@ def count_stages(export: Export) -> DataFrame:
 
 def measure_fanout(export: Export) -> DataFrame:
     """Per group, its parties and lookup rows, and how many records the two tries make of them or lose."""
-    entries = lookup_entries(export)
-    per_account = entries.groupBy(*ACCOUNT).agg(
+    lookup = GroupLookup(export)
+    per_account = lookup.entries.groupBy(*ACCOUNT).agg(
         total("entry_rows", ~is_reject()).alias("named"), total("entry_rows", is_reject()).alias("unnamed")
     )
     parties, rejected, lookup_rows = F.col("count"), F.col("rejected_rows"), F.col("lookup_rows")
@@ -61,7 +61,8 @@ def measure_fanout(export: Export) -> DataFrame:
         total(parties * F.col("named")).alias("matched_rows"),
         total(parties * F.coalesce("unnamed", F.lit(1))).alias("rejected_rows"),
     )
-    return with_group_size(groups, entries).select(
+    groups = lookup_join(groups, lookup.group_sizes(), ["group_no"]).fillna({"lookup_rows": 0})
+    return groups.select(
         "group_no",
         "party_rows",
         "lookup_rows",
@@ -76,7 +77,8 @@ def find_dropped(export: Export) -> DataFrame:
     """The organizations without a row in the classic master, with the furthest point that any role reached."""
     stop = _DROP_REASONS.index
     contracts = export.contracts.select(*CONTRACT_PAIR, reference_group(F.col("reference_no")).alias("group_no"))
-    contracts = mark_matches(contracts, with_trimmed_keys(export.lookup), ["group_no"], "has_group")
+    lookup = with_trimmed_keys(export.lookup)
+    contracts = mark_matches(contracts, lookup, ["group_no"], "has_group", export.contract_sample)
     contract_reach = (
         F.when(F.col("group_no").isNull(), stop("no_reference"))
         .when(~F.col("has_group"), stop("unknown_group"))
@@ -84,7 +86,8 @@ def find_dropped(export: Export) -> DataFrame:
     )
     contracts = contracts.groupBy(*CONTRACT_PAIR).agg(F.max(contract_reach).alias("reach"))
     role_reach = F.coalesce("reach", F.lit(stop("no_contract")))
-    roles = lookup_join(export.roles, contracts, CONTRACT_PAIR).groupBy(*ORG_PAIR).agg(F.max(role_reach).alias("reach"))
+    roles = lookup_join(export.roles, contracts, CONTRACT_PAIR, export.role_sample)
+    roles = roles.groupBy(*ORG_PAIR).agg(F.max(role_reach).alias("reach"))
     has_null_key = F.col("org_class").isNull() | F.col("org_id").isNull()
     reach = F.when(has_null_key, stop("null_key")).otherwise(F.coalesce("reach", F.lit(stop("no_role"))))
     return (

@@ -58,15 +58,15 @@ def count_code_usage(export: Export) -> DataFrame:
 
 def check_policyholders(export: Export) -> DataFrame:
     """Contracts that do not have exactly one exported organization as their policyholder."""
-    roles = semi_join(labelled_roles(export), export.organizations, ORG_PAIR)
-    parties = roles.groupBy(*CONTRACT_PAIR, *ORG_PAIR).agg(F.bool_or(F.col("party_role") == POLICYHOLDER).alias("holds"))
+    roles = semi_join(labelled_roles(export), export.organizations, ORG_PAIR, export.role_sample)
+    holds = F.bool_or(F.col("party_role") == POLICYHOLDER)
+    parties = roles.groupBy(*CONTRACT_PAIR, *ORG_PAIR).agg(holds.alias("holds"))
     counts = parties.groupBy(*CONTRACT_PAIR).agg(F.count_if("holds").alias("holders"), F.count("*").alias("parties"))
-    contracts = export.contracts.select(*CONTRACT_PAIR).dropna()
+    contracts = export.contracts.select(*CONTRACT_PAIR).dropna().distinct()
     return (
         lookup_join(contracts, counts, CONTRACT_PAIR)
         .select(*CONTRACT_PAIR, or_zero("holders"), or_zero("parties"))
         .where(F.col("holders") != 1)
-        .distinct()
     )
 
 

@@ -21,6 +21,11 @@ def reference_account(reference: Column) -> Column:
     return F.substr(reference, F.length(reference_group(reference)) + 2)
 
 
+def reference_halves(reference: Column) -> dict[str, Column]:
+    """The columns ``group_no`` and ``account_no`` of a reference."""
+    return {"group_no": reference_group(reference), "account_no": reference_account(reference)}
+
+
 def integer_part(org_id: Column) -> Column:
     """The sign and digits before the point of a numeric id, as text; empty if the id is not numeric."""
     return F.regexp_extract(org_id, _NUMERIC_ID, 1)

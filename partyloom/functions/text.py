@@ -21,18 +21,18 @@ def empty_as_null(value: Column) -> Column:
 
 def ascii_upper(value: Column) -> Column:
     """Upper case for ASCII letters only, so that no other character changes or expands."""
-    return F.translate(value, ascii_lowercase, ascii_uppercase)
+    return F.when(_is_ascii(value), F.upper(value)).otherwise(F.translate(value, ascii_lowercase, ascii_uppercase))
 
 
 def ascii_lower(value: Column) -> Column:
     """Lower case for ASCII letters only."""
-    return F.translate(value, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(value), F.lower(value)).otherwise(F.translate(value, ascii_uppercase, ascii_lowercase))
 
 
 def name_key(name: Column) -> Column:
     """A name without differences in ASCII case and spacing; null if nothing or only ``NULL`` is left."""
-    key = F.trim(F.regexp_replace(ascii_upper(name), r"[ \t]+", " "))
-    return F.nullif(empty_as_null(key), F.lit(NULL_TEXT))
+    is_placeholder = name.rlike(rf"(?i)\A[ \t]*+(?:{NULL_TEXT}[ \t]*+)?\z")
+    return F.when(~is_placeholder, F.trim(F.regexp_replace(ascii_upper(name), r"[ \t]{2,}|\t", " ")))
 
 
 def name_words(name: Column) -> Column:
@@ -53,3 +53,7 @@ def loose_form(key: Column) -> Column:
 def head_count(value: Column) -> Column:
     """The number written as one to nine digits; null for anything else, such as ``n/a`` or ``-1``."""
     return F.when(value.rlike(r"\A[0-9]{1,9}\z"), value.try_cast("bigint"))
+
+
+def _is_ascii(value: Column) -> Column:
+    return F.octet_length(value) == F.length(value)

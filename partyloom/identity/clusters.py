@@ -46,7 +46,7 @@ def merge_clusters(export: Export, clusters: DataFrame) -> DataFrame:
         .agg(*surviving_values())
     )
     contracts = (
-        inner_join(export.roles, clusters, ORG_PAIR)
+        inner_join(export.roles, clusters, ORG_PAIR, export.role_sample)
         .groupBy(*CLUSTER)
         .agg(F.count_distinct(*CONTRACT_PAIR).alias("contract_count"))
     )

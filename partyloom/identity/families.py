@@ -17,7 +17,7 @@ def group_families(export: Export) -> DataFrame:
 
     A family is named after its least pair. Other roles link nobody, or one broker would tie all together.
     """
-    roles = semi_join(known_roles(export, POLICYHOLDER, AFFILIATE), export.contracts, CONTRACT_PAIR)
+    roles = semi_join(known_roles(export, POLICYHOLDER, AFFILIATE), export.contracts, CONTRACT_PAIR, export.role_sample)
     memberships = roles.select(F.struct(*ORG_PAIR).alias("node"), F.struct(*CONTRACT_PAIR).alias("link"))
     memberships = materialize(memberships, "memberships")
     families = connected_components(memberships)

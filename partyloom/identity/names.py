@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.functions.text import name_key
+from partyloom.operators.once import with_computed
 from partyloom.operators.typos import typo_pairs
 from partyloom.sources.tables import stored_export
 
 
 def pair_similar_names(organizations: DataFrame) -> DataFrame:
     """All pairs of names, without regard to ASCII case and spacing, that are one or two edits apart."""
-    names = organizations.select(name_key(F.col("org_name")).alias("text"))
+    names = with_computed(organizations, {"text": name_key(F.col("org_name"))})
     return typo_pairs(names).toDF("name_a", "name_b", "distance")
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyloom.functions.keys import reference_account, reference_group
+from partyloom.functions.keys import reference_halves
 from partyloom.functions.text import NULL_TEXT, is_missing
 from partyloom.functions.times import valid_day
+from partyloom.operators.once import with_computed
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR
 from partyloom.sources.folders import child
 from partyloom.sources.scratch import scratch_folder
@@ -17,10 +18,8 @@ TERM_COLUMNS = (*CONTRACT_PAIR, *ACCOUNT, "start_day", "end_day")
 
 def validate_contracts(contracts: DataFrame) -> DataFrame:
     """Add the typed columns and the first ``problem`` of each row, null if it is sound. An open end is sound."""
-    reference = F.nullif(F.col("reference_no"), F.lit(NULL_TEXT))
     typed = {
-        "group_no": reference_group(reference),
-        "account_no": reference_account(reference),
+        **reference_halves(F.nullif(F.col("reference_no"), F.lit(NULL_TEXT))),
         "start_day": valid_day(F.col("start_date")),
         "end_day": valid_day(F.col("end_date")),
     }
@@ -31,7 +30,7 @@ def validate_contracts(contracts: DataFrame) -> DataFrame:
         .when(F.col("end_day").isNull() & ~is_missing(F.col("end_date")), "bad_end")
         .when(F.col("end_day") < F.col("start_day"), "ends_before_start")
     )
-    return contracts.withColumns(typed).withColumn("problem", problem)
+    return with_computed(contracts, typed).withColumn("problem", problem)
 
 
 def sound_terms(contracts: DataFrame) -> DataFrame:

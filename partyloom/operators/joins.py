@@ -1,61 +1,82 @@
-"""Equi-joins whose hot keys adaptive execution can always split.
+"""Equi-joins that never leave a hot key to one task.
 
-Spark splits a skewed join partition only if both sides come straight from a shuffle and nothing
-downstream relies on the join's partitioning. A join against an aggregate on the same key, or one
-followed by such an aggregate, meets neither condition, and the hot key silently lands in one task.
-The joins here add a hash of the key as a further join key. That gives them shuffles of their own,
-and lets the sort compare numbers instead of texts with long common prefixes.
+Given a ``sample`` of the left side's keys, a join salts the hot ones: their left rows are dealt into
+parts, and their right rows are copied to each part. Other keys are joined as they are.
+
+Whatever skew remains is left to adaptive execution. That splits a partition only if both sides come
+straight from a shuffle and nothing downstream relies on the join's partitioning, so it silently fails
+next to an aggregate on the same key. These joins therefore add a hash of key and salt as a further
+join key, which gives them shuffles of their own.
 
 None of them forces a broadcast: Spark still chooses one where it finds a side small enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partyloom.operators.hot_keys import KeySample
+
 _KEY_HASH = "_key_hash"
 
 
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
     """Inner join in which either side may have hot keys."""
-    return _splittable_join(left, right, keys, "inner")
+    return _join(left, right, keys, "inner", sample)
 
 
-def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left outer join to a side with few rows per key, such as an aggregate. ``left`` may have hot keys."""
-    return _splittable_join(left, right, keys, "left")
+def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
+    """Left outer join to a side with few rows per key, such as an aggregate."""
+    return _join(left, right, keys, "left", sample)
 
 
 def outer_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_sample: KeySample, sample: KeySample | None = None
 ) -> DataFrame:
-    """Left outer join in which either side may have hot keys.
+    """Left outer join in which ``right`` may have hot keys too. ``right_sample`` must be drawn from just its keys.
 
-    Spark never splits the optional side of an outer join, so matched and unmatched rows are found apart.
-    ``right_keys`` may give a table that has the same keys as ``right`` and is cheaper to compute.
+    The optional side of an outer join cannot be split, so if it has any, unmatched rows are found apart.
     """
-    unmatched = anti_join(left, right if right_keys is None else right_keys, keys)
-    return inner_join(left, right, keys).unionByName(unmatched, allowMissingColumns=True)
+    if not right_sample.parts(keys):
+        return lookup_join(left, right, keys, sample)
+    columns = dict.fromkeys([*keys, *left.columns, *right.columns])
+    matched = inner_join(right, left, keys, right_sample).select(*columns)
+    return matched.unionByName(anti_join(left, right_sample.all_keys, keys, sample), allowMissingColumns=True)
 
 
-def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
     """The rows of ``left`` whose key occurs in ``right``."""
-    return _splittable_join(left, right.select(*keys).distinct(), keys, "left_semi")
+    return _join(left, right.select(*keys).distinct(), keys, "left_semi", sample)
 
 
-def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
     """The rows of ``left`` whose key does not occur in ``right``, including all with a null in their key."""
-    return _splittable_join(left, right.select(*keys).distinct(), keys, "left_anti")
+    return _join(left, right.select(*keys).distinct(), keys, "left_anti", sample)
 
 
-def mark_matches(left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+def mark_matches(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], flag: str, sample: KeySample | None = None
+) -> DataFrame:
     """Add the boolean column ``flag`` to ``left``: whether the row's key occurs in ``right``."""
     present = right.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(left, present, keys).withColumn(flag, F.col(flag).isNotNull())
+    return lookup_join(left, present, keys, sample).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, sample: KeySample | None) -> DataFrame:
     key_hash = F.xxhash64(*keys)
-    left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    hot = sample.parts(keys) if sample else {}
+    if hot:
+        parts = _number_of_parts(key_hash, hot)
+        salt = F.pmod(F.hash(*(name for name in sample.spread_by if name in left.columns)), parts)
+        every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+        left = left.withColumn(_KEY_HASH, F.xxhash64(key_hash, salt))
+        right = right.withColumn("_salt", every_salt).withColumn(_KEY_HASH, F.xxhash64(key_hash, "_salt"))
+    else:
+        left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
+    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH, "_salt")
+
+
+def _number_of_parts(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.coalesce(by_hash[key_hash], F.lit(1))

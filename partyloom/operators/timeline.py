@@ -11,13 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partyloom.operators.joins import lookup_join, semi_join
+from partyloom.operators.hot_keys import KeySample
+from partyloom.operators.joins import lookup_join, mark_matches
 from partyloom.sources.scratch import materialize
 
 # A block spans 2**22 milliseconds, about 70 minutes.
 _BLOCK_BITS = 22
 # Added to milliseconds since 1970, this makes every instant from the year 1 on positive.
 _ORIGIN = 1 << 46
+_FEW_WINDOWS = 32
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], position: Column, value: Column, name: str) -> DataFrame:
@@ -61,33 +63,34 @@ def with_earlier_max(rows: DataFrame, keys: Sequence[str], position: Column, val
 
 
 def with_covering_max(
-    points: DataFrame, windows: DataFrame, keys: Sequence[str], at: str, value: str, few: int = 32
+    points: DataFrame, windows: DataFrame, keys: Sequence[str], at: str, value: str, sample: KeySample | None = None
 ) -> DataFrame:
     """Add to each point the greatest ``value`` among its key's windows that include the timestamp ``at``.
 
-    Windows run from ``valid_from`` to ``valid_to``, both inclusive. A key with at most ``few`` windows
-    hands them to its points as a short list. For any other key, pairing points with windows would be
-    quadratic, so its points are answered by a sweep.
+    Windows run from ``valid_from`` to ``valid_to``, both inclusive. A key with few windows hands them
+    to its points as a short list. For any other key, pairing points with windows would be quadratic,
+    so its points are answered by a sweep. ``sample`` describes the keys of the points.
     """
     spans = windows.where((F.col("valid_from") <= F.col("valid_to")) & F.col(value).isNotNull()).select(
         *keys, _tick("valid_from").alias("low"), _tick("valid_to").alias("high"), F.col(value).alias("value")
     )
-    crowded = materialize(spans.groupBy(*keys).count().where(F.col("count") > few).drop("count"), "crowded")
-    tagged = lookup_join(spans, crowded.withColumn("_crowded", F.lit(True)), keys)
-    listed = F.collect_list(F.when(F.col("_crowded").isNull(), F.struct("low", "high", "value")))
-    lists = tagged.groupBy(*keys, "_crowded").agg(listed.alias("_spans"))
+    spans = materialize(spans, "spans")
+    crowded = materialize(spans.groupBy(*keys).count().where(F.col("count") > _FEW_WINDOWS), "crowded")
+    spans = mark_matches(spans, crowded, keys, "_crowded")
+    listed = F.collect_list(F.when(~F.col("_crowded"), F.struct("low", "high", "value")))
+    lists = spans.groupBy(*keys, "_crowded").agg(listed.alias("_spans"))
 
     covering = F.filter("_spans", lambda span: F.col("_tick").between(span["low"], span["high"]))
-    points = lookup_join(points.withColumn("_tick", _tick(at)), lists, keys)
-    points = points.withColumn(value, F.array_max(covering["value"])).drop("_spans")
+    points = lookup_join(points.withColumn("_tick", _tick(at)), lists, keys, sample)
+    points = points.withColumn(value, F.array_max(covering["value"])).drop("_spans").fillna({"_crowded": False})
     if crowded.isEmpty():
         return points.drop("_tick", "_crowded")
 
     points = materialize(points, "points")
-    open_points = points.where(F.col("_crowded")).drop(value)
-    answers = _sweep(open_points.select(*keys, "_tick").distinct(), semi_join(spans, crowded, keys), keys)
+    open_points = points.where("_crowded").drop(value)
+    answers = _sweep(open_points.select(*keys, "_tick").distinct(), spans.where("_crowded"), keys)
     answered = lookup_join(open_points, answers.withColumnRenamed("value", value), [*keys, "_tick"])
-    return points.where(F.col("_crowded").isNull()).unionByName(answered).drop("_tick", "_crowded")
+    return points.where(~F.col("_crowded")).unionByName(answered).drop("_tick", "_crowded")
 
 
 def _sweep(ticks: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:

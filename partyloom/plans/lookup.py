@@ -3,8 +3,6 @@
 A *reject* is a row that has no group name after the exact match, whether or not its key was found.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,61 +43,71 @@ def prepare_lookup(export: Export) -> DataFrame:
     return lookup.join(units, [*export.scope, "unit_key"], "left").drop("unit_key")
 
 
-def lookup_entries(export: Export) -> DataFrame:
-    """The prepared lookup reduced to what reaches the party record; ``entry_rows`` counts equal rows."""
-    columns = [*export.scope, *ACCOUNT, *LOOKUP_ATTRIBUTES]
-    return prepare_lookup(export).groupBy(*columns).agg(F.count("*").alias("entry_rows"))
-
-
-def match_exactly(rows: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the lookup attributes by group and account, with ``has_entry`` and the resulting ``copies``."""
-    entry_rows = F.col("entry_rows")
+def reject_reason() -> Column:
+    """Why a row is a reject, given whether the lookup ``has_entry`` and ``has_group`` for it; else null."""
     return (
-        lookup_join(rows, entries, [*scope, *ACCOUNT])
-        .withColumns({"has_entry": entry_rows.isNotNull(), COPIES: F.coalesce(entry_rows, F.lit(1))})
-        .drop("entry_rows")
-    )
-
-
-def with_group_size(rows: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``lookup_rows``, the number of prepared lookup rows in each row's group."""
-    group = [*scope, "group_no"]
-    sizes = entries.groupBy(*group).agg(F.sum("entry_rows").alias("lookup_rows"))
-    return lookup_join(rows, sizes, group).fillna({"lookup_rows": 0})
-
-
-def repeat_rejects(matched: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The classic second try: a reject stays as it is, once per lookup row of its group, so possibly never."""
-    factor = F.when(is_reject(), F.col("lookup_rows")).otherwise(1)
-    retried = with_group_size(matched, entries, scope).withColumn(COPIES, F.col(COPIES) * factor)
-    return retried.where(F.col(COPIES) > 0).drop("lookup_rows")
-
-
-def fill_rejects(matched: DataFrame, entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The corrected second try: a reject takes all lookup attributes from the first named entry of its group.
-
-    Entries are ordered by account and then by their attributes, nulls last. Without one the row stays a reject.
-    """
-    group = [*scope, "group_no"]
-    order = []
-    for name in ("account_no", *LOOKUP_ATTRIBUTES):
-        order += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-    donors = entries.where(~is_reject()).groupBy(*group).agg(F.min(F.struct(*order)).alias("donor"))
-    donor = F.col("donor")
-    borrows = is_reject() & donor.isNotNull()
-    filled = {name: F.when(borrows, donor[name]).otherwise(F.col(name)) for name in LOOKUP_ATTRIBUTES}
-    return lookup_join(matched, donors, group).withColumns(filled).drop("donor")
-
-
-def with_reject_reason(matched: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``reason``: why a reject has no group name. It is null for all other rows."""
-    reason = (
         F.when(~is_reject(), None)
         .when(F.col("has_entry"), "unnamed_entry")
         .when(F.col("has_group"), "unknown_account")
         .otherwise("unknown_group")
     )
-    return mark_matches(matched, entries, ["group_no"], "has_group").withColumn("reason", reason).drop("has_group")
+
+
+class GroupLookup:
+    """The lookup of an export, ready to enrich that export's contracts.
+
+    ``entries`` is the prepared lookup reduced to what reaches the party record, with equal rows counted
+    in ``entry_rows``. The second try sees one summary row per group, so it never multiplies rows in a join.
+    """
+
+    def __init__(self, export: Export) -> None:
+        self._account = [*export.scope, *ACCOUNT]
+        self._group = [*export.scope, "group_no"]
+        self._sample = export.contract_sample
+        rows = prepare_lookup(export).groupBy(*self._account, *LOOKUP_ATTRIBUTES)
+        self.entries = rows.agg(F.count("*").alias("entry_rows"))
+
+    def match(self, contracts: DataFrame) -> DataFrame:
+        """Add the lookup attributes by group and account, with ``has_entry`` and the resulting ``copies``."""
+        entry_rows = F.col("entry_rows")
+        return (
+            lookup_join(contracts, self.entries, self._account, self._sample)
+            .withColumns({"has_entry": entry_rows.isNotNull(), COPIES: F.coalesce(entry_rows, F.lit(1))})
+            .drop("entry_rows")
+        )
+
+    def group_sizes(self) -> DataFrame:
+        """Each group with ``lookup_rows``, its number of prepared lookup rows."""
+        return self.entries.groupBy(*self._group).agg(F.sum("entry_rows").alias("lookup_rows"))
+
+    def with_group_size(self, contracts: DataFrame) -> DataFrame:
+        """Add ``lookup_rows`` of each row's group, 0 for an unknown group."""
+        return lookup_join(contracts, self.group_sizes(), self._group, self._sample).fillna({"lookup_rows": 0})
+
+    def with_reject_reason(self, matched: DataFrame) -> DataFrame:
+        """Add ``reason``: why a reject has no group name."""
+        marked = mark_matches(matched, self.entries, self._group, "has_group", self._sample)
+        return marked.withColumn("reason", reject_reason()).drop("has_group")
+
+    def repeat_rejects(self, matched: DataFrame) -> DataFrame:
+        """The classic second try: a reject stays as it is, once per lookup row of its group, so possibly never."""
+        factor = F.when(is_reject(), F.col("lookup_rows")).otherwise(1)
+        retried = self.with_group_size(matched).withColumn(COPIES, F.col(COPIES) * factor)
+        return retried.where(F.col(COPIES) > 0).drop("lookup_rows")
+
+    def fill_rejects(self, matched: DataFrame) -> DataFrame:
+        """The corrected second try: a reject takes all lookup attributes from the first named entry of its group.
+
+        Entries are ordered by account and then by their attributes, nulls last. Without one it stays a reject.
+        """
+        order = []
+        for name in ("account_no", *LOOKUP_ATTRIBUTES):
+            order += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+        donors = self.entries.where(~is_reject()).groupBy(*self._group).agg(F.min(F.struct(*order)).alias("donor"))
+        donor = F.col("donor")
+        borrows = is_reject() & donor.isNotNull()
+        filled = {name: F.when(borrows, donor[name]).otherwise(F.col(name)) for name in LOOKUP_ATTRIBUTES}
+        return lookup_join(matched, donors, self._group, self._sample).withColumns(filled).drop("donor")
 
 
 def prepared_lookup(spark: SparkSession, table_dir: str) -> DataFrame:

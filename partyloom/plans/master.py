@@ -10,18 +10,11 @@ from partyloom.functions.records import compact_record
 from partyloom.functions.times import as_utc
 from partyloom.operators.copies import COPIES, repeat_rows
 from partyloom.plans.contacts import in_effect, undated
-from partyloom.plans.lookup import (
-    fill_rejects,
-    is_reject,
-    lookup_entries,
-    match_exactly,
-    repeat_rejects,
-    with_reject_reason,
-)
-from partyloom.plans.parties import keyed_organizations, labelled_contracts, link_by_roles, with_account
-from partyloom.schema import PARTY_COLUMNS
+from partyloom.plans.lookup import GroupLookup, is_reject
+from partyloom.plans.parties import keyed_contracts, keyed_organizations, link_by_roles
+from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.scratch import scratch_folder
+from partyloom.sources.scratch import materialize, scratch_folder
 from partyloom.sources.sinks import replace_routes
 from partyloom.sources.tables import EXPORT_TIME, stored_export
 
@@ -53,16 +46,17 @@ def organization_side(export: Export, rules: Rules = CLASSIC) -> DataFrame:
     return keyed_organizations(export, in_effect(export.contacts, rules.contacts_as_of))
 
 
-def matched_contracts(export: Export, entries: DataFrame) -> DataFrame:
-    """The contracts that have a reference, after the exact match against the lookup's ``entries``."""
-    return match_exactly(with_account(labelled_contracts(export)), entries, export.scope)
-
-
 def contract_side(export: Export, rules: Rules = CLASSIC) -> DataFrame:
     """The contracts after both tries at the lookup, ready to be linked to their organizations."""
-    entries = lookup_entries(export)
-    second_try = fill_rejects if rules.fill_rejects else repeat_rejects
-    return second_try(matched_contracts(export, entries), entries, export.scope)
+    lookup = GroupLookup(export)
+    matched = lookup.match(keyed_contracts(export))
+    return lookup.fill_rejects(matched) if rules.fill_rejects else lookup.repeat_rejects(matched)
+
+
+def stored_side(side: DataFrame) -> DataFrame:
+    """Store what the record needs of either side, for linking it more than once."""
+    needed = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
+    return materialize(side.select(*(name for name in side.columns if name in needed)), "side")
 
 
 def counted_master(export: Export, rules: Rules = CLASSIC) -> DataFrame:
@@ -90,14 +84,14 @@ def build_master(export: Export, rules: Rules = CLASSIC) -> DataFrame:
 
 def enrich(export: Export) -> DataFrame:
     """The parties after the exact match alone: none is lost, and rejects have had no second try."""
-    contracts = matched_contracts(export, lookup_entries(export))
+    contracts = GroupLookup(export).match(keyed_contracts(export))
     return party_rows(link_by_roles(export, organization_side(export), contracts))
 
 
 def store_routed(export: Export, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store and return the enriched parties that have a group name, and the rejects with their ``reason``."""
-    entries = lookup_entries(export)
-    contracts = with_reject_reason(matched_contracts(export, entries), entries)
+    lookup = GroupLookup(export)
+    contracts = lookup.with_reject_reason(lookup.match(keyed_contracts(export)))
     parties = party_rows(link_by_roles(export, organization_side(export), contracts), "reason")
     matched, rejected = store_apart(parties, output_dir)
     return matched.drop("reason"), rejected

@@ -7,7 +7,7 @@ contract alone is therefore attached to that side first, and the roles are shuff
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyloom.functions.keys import party_key, reference_account, reference_group
+from partyloom.functions.keys import party_key, reference_halves
 from partyloom.operators.joins import inner_join, lookup_join, outer_join, semi_join
 from partyloom.plans.contacts import choose_contact, undated
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, RESERVED_COLUMNS
@@ -44,14 +44,13 @@ def known_roles(export: Export, *labels: str) -> DataFrame:
     """
     wanted = F.col("party_role").isin(*labels) if labels else F.col("party_role").isNotNull()
     roles = labelled_roles(export).where(wanted).select(*ORG_PAIR, *CONTRACT_PAIR, "party_role")
-    return semi_join(roles, export.organizations, ORG_PAIR)
+    return semi_join(roles, export.organizations, ORG_PAIR, export.role_sample)
 
 
 def with_account(contracts: DataFrame) -> DataFrame:
     """The contracts that have a reference, with its two halves ``group_no`` and ``account_no``."""
     reference = F.col("reference_no")
-    halves = {"group_no": reference_group(reference), "account_no": reference_account(reference)}
-    return contracts.where(reference.isNotNull()).withColumns(halves)
+    return contracts.where(reference.isNotNull()).withColumns(reference_halves(reference))
 
 
 def with_reserved_columns(rows: DataFrame) -> DataFrame:
@@ -61,23 +60,29 @@ def with_reserved_columns(rows: DataFrame) -> DataFrame:
 
 def keyed_organizations(export: Export, eligible_contacts: DataFrame) -> DataFrame:
     """All that a party record takes from its organization: key, name, type, tax number and contact."""
-    key = party_key(F.col("org_class"), F.col("org_id"))
     contacts = choose_contact(eligible_contacts, export.scope)
-    return lookup_join(labelled_organizations(export), contacts, [*export.scope, *ORG_PAIR]).withColumn("party_key", key)
+    organizations = lookup_join(labelled_organizations(export), contacts, [*export.scope, *ORG_PAIR])
+    return organizations.withColumn("party_key", party_key(F.col("org_class"), F.col("org_id")))
+
+
+def keyed_contracts(export: Export) -> DataFrame:
+    """All that a party record takes from its contract, which must have a reference: group, account, dates, status."""
+    return with_account(labelled_contracts(export))
 
 
 def link_by_roles(export: Export, organizations: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row for each role of the export with each of its rows in ``organizations`` and in ``contracts``."""
-    parties = inner_join(labelled_roles(export), organizations, [*export.scope, *ORG_PAIR])
-    return with_reserved_columns(inner_join(parties, contracts, [*export.scope, *CONTRACT_PAIR]))
+    parties = inner_join(labelled_roles(export), organizations, [*export.scope, *ORG_PAIR], export.role_sample)
+    return with_reserved_columns(inner_join(parties, contracts, [*export.scope, *CONTRACT_PAIR], export.role_sample))
 
 
 def list_contracts(export: Export) -> DataFrame:
     """Every organization with its roles, contracts and labels; what is not found is null."""
     contracts = labelled_contracts(export).withColumn("_found", F.lit(True))
     found_pair = {name: F.when(F.col("_found"), F.col(name)) for name in CONTRACT_PAIR}
-    held = outer_join(labelled_roles(export), contracts, CONTRACT_PAIR).withColumns(found_pair)
-    return outer_join(labelled_organizations(export), held, ORG_PAIR, right_keys=export.roles).select(
+    held = outer_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.contract_sample, export.role_sample)
+    rows = outer_join(labelled_organizations(export), held.withColumns(found_pair), ORG_PAIR, export.role_sample)
+    return rows.select(
         *ORG_PAIR,
         "account_name",
         "tax_id",
@@ -94,8 +99,7 @@ def list_contracts(export: Export) -> DataFrame:
 
 def list_parties(export: Export) -> DataFrame:
     """The parties before the lookup: each organization in each role of a contract that has a reference."""
-    organizations = keyed_organizations(export, undated(export.contacts))
-    return link_by_roles(export, organizations, with_account(labelled_contracts(export)))
+    return link_by_roles(export, keyed_organizations(export, undated(export.contacts)), keyed_contracts(export))
 
 
 def party_contracts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.times import valid_time
 from partyloom.operators.joins import inner_join
+from partyloom.operators.once import with_computed
 from partyloom.operators.timeline import with_covering_max, with_earlier_max
 from partyloom.plans.contacts import bounds, owned
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR
@@ -14,10 +15,12 @@ from partyloom.sources.tables import stored_export
 
 def contacts_at_start(export: Export) -> DataFrame:
     """Each organization and contract with a valid start, and the greatest contact name in effect just then."""
-    starts = export.contracts.select(*CONTRACT_PAIR, valid_time(F.col("start_date")).alias("start_at"))
-    parties = export.roles.select(*ORG_PAIR, *CONTRACT_PAIR)
-    points = inner_join(parties.dropna().distinct(), starts.dropna().distinct(), CONTRACT_PAIR)
-    answered = with_covering_max(points, _windows(export.contacts), ORG_PAIR, "start_at", "contact_name")
+    starts = with_computed(export.contracts, {"start_at": valid_time(F.col("start_date"))})
+    starts = starts.select(*CONTRACT_PAIR, "start_at").dropna().distinct()
+    parties = export.roles.select(*ORG_PAIR, *CONTRACT_PAIR).dropna().distinct()
+    points = inner_join(parties, starts, CONTRACT_PAIR, export.role_sample)
+    windows = _windows(export.contacts)
+    answered = with_covering_max(points, windows, ORG_PAIR, "start_at", "contact_name", export.role_sample)
     return answered.select(*ORG_PAIR, *CONTRACT_PAIR, "start_at", "contact_name")
 
 
@@ -42,5 +45,5 @@ def contact_coverage_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _windows(contacts: DataFrame) -> DataFrame:
-    windows = owned(contacts.dropna(subset=ORG_PAIR)).withColumns(bounds())
+    windows = with_computed(owned(contacts.dropna(subset=ORG_PAIR)), bounds())
     return windows.where(F.col("valid_from") <= F.col("valid_to"))

@@ -53,7 +53,7 @@ def count_in_force(export: Export, first_month: date, last_month: date) -> DataF
     origin = F.lit(first_month.replace(day=1))
     final = _month_number(F.lit(last_month), origin)
     segments = with_trimmed_keys(export.lookup).groupBy(*ACCOUNT).agg(F.min("market_segment").alias("market_segment"))
-    terms = lookup_join(sound_terms(export.contracts), segments, ACCOUNT).withColumns(
+    terms = lookup_join(sound_terms(export.contracts), segments, ACCOUNT, export.contract_sample).withColumns(
         {
             "first": F.greatest(_month_number(F.date_sub("start_day", 1), origin) + 1, F.lit(0)),
             "last": F.least(_month_number(F.col("end_day"), origin), final),

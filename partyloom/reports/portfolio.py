@@ -8,7 +8,7 @@ from partyloom.functions.totals import total
 from partyloom.operators.joins import inner_join
 from partyloom.plans.lookup import is_reject, with_trimmed_keys
 from partyloom.plans.master import Rules, contract_side, counted_master, organization_side
-from partyloom.plans.parties import known_roles, labelled_contracts, labelled_roles, with_account
+from partyloom.plans.parties import keyed_contracts, known_roles, labelled_contracts, labelled_roles
 from partyloom.schema import ACCOUNT, BROKER, CONTRACT_PAIR, IN_FORCE, ORG_PAIR, POLICYHOLDER
 from partyloom.sources.export import Export
 from partyloom.sources.tables import stored_export
@@ -19,18 +19,18 @@ _PARTNER = ("other_class", "other_id", "other_role")
 
 def profile_parties(export: Export) -> DataFrame:
     """One row per party key of the classic master, with its roles and its numbers of groups and accounts."""
-    holdings = inner_join(labelled_roles(export), contract_side(export), CONTRACT_PAIR)
-    # Each level is folded by itself, so that a large party is never gathered. The code list bounds the roles.
-    all_roles = F.array_sort(F.array_distinct(F.flatten(F.collect_set("party_roles")))).alias("party_roles")
-    accounts = holdings.groupBy(*ORG_PAIR, *ACCOUNT).agg(
-        F.array_sort(F.collect_set("party_role")).alias("party_roles"), F.bool_and(is_reject()).alias("is_unnamed")
+    holdings = inner_join(labelled_roles(export), contract_side(export), CONTRACT_PAIR, export.role_sample)
+    # Each level is folded by itself, so a large party is never gathered. The code list bounds its roles.
+    accounts_and_roles = holdings.groupingSets(
+        [[*ORG_PAIR, *ACCOUNT], [*ORG_PAIR, "party_role"]], *ORG_PAIR, *ACCOUNT, "party_role"
+    ).agg(F.bool_and(is_reject()).alias("is_unnamed"))
+    groups_and_roles = accounts_and_roles.groupBy(*ORG_PAIR, "group_no", "party_role").agg(
+        F.count("account_no").alias("accounts"),
+        F.count(F.when(F.col("is_unnamed"), F.col("account_no"))).alias("unnamed"),
     )
-    groups = accounts.groupBy(*ORG_PAIR, "group_no").agg(
-        all_roles, F.count("*").alias("accounts"), F.count_if("is_unnamed").alias("unnamed")
-    )
-    parties = groups.groupBy(*ORG_PAIR).agg(
-        all_roles,
-        F.count("*").alias("group_count"),
+    parties = groups_and_roles.groupBy(*ORG_PAIR).agg(
+        F.sort_array(F.collect_list("party_role")).alias("party_roles"),
+        F.count("group_no").alias("group_count"),
         F.sum("accounts").alias("account_count"),
         F.sum("unnamed").alias("unnamed_accounts"),
     )
@@ -61,9 +61,9 @@ def summarize_book(export: Export) -> DataFrame:
 
 def rank_brokers(export: Export, places: int = 10) -> DataFrame:
     """The first ``places`` brokers of each rating state, by the lives of the accounts they serve in force."""
-    in_force = with_account(labelled_contracts(export).where(F.col("status") == IN_FORCE))
-    contracts = in_force.select(*CONTRACT_PAIR, *ACCOUNT).distinct()
-    served = inner_join(known_roles(export, BROKER), contracts, CONTRACT_PAIR).select(*ORG_PAIR, *ACCOUNT).distinct()
+    contracts = keyed_contracts(export).where(F.col("status") == IN_FORCE).select(*CONTRACT_PAIR, *ACCOUNT).distinct()
+    brokered = inner_join(known_roles(export, BROKER), contracts, CONTRACT_PAIR, export.role_sample)
+    served = brokered.select(*ORG_PAIR, *ACCOUNT).distinct()
     accounts = (
         with_trimmed_keys(export.lookup)
         .where(F.col("rating_state").isNotNull())
@@ -91,9 +91,9 @@ def relate_parties(export: Export) -> DataFrame:
     )
     holders = parties.where(F.col("party_role") == POLICYHOLDER).drop("party_role")
     holders = inner_join(holders.withColumnsRenamed(dict(zip(ORG_PAIR, _HOLDER))), contracts, CONTRACT_PAIR)
-    partners = parties.withColumnsRenamed(dict(zip([*ORG_PAIR, "party_role"], _PARTNER)))
     return (
-        inner_join(holders, partners, CONTRACT_PAIR)
+        inner_join(parties, holders, CONTRACT_PAIR, export.role_sample)
+        .withColumnsRenamed(dict(zip([*ORG_PAIR, "party_role"], _PARTNER)))
         .where((F.col("holder_class") != F.col("other_class")) | (F.col("holder_id") != F.col("other_id")))
         .groupBy(*_HOLDER, *_PARTNER)
         .agg(F.count("*").alias("contract_count"), F.count_if("in_force").alias("in_force_count"))

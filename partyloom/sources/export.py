@@ -1,13 +1,15 @@
 """An export: the seven input tables under this library's column names, wherever they came from."""
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partyloom.functions.keys import reference_halves
 from partyloom.functions.text import empty_as_null
-from partyloom.schema import INPUT_COLUMNS
+from partyloom.operators.hot_keys import KeySample
+from partyloom.schema import ACCOUNT, CONTRACT_PAIR, INPUT_COLUMNS, ORG_PAIR
 
 
 class ExportError(ValueError):
@@ -73,6 +75,17 @@ class Export:
     def units(self) -> DataFrame:
         return self.table("master_orgs")
 
+    @cached_property
+    def role_sample(self) -> KeySample:
+        """Tells joins which organizations and contracts have very many roles."""
+        return KeySample(self.roles.select(*self.scope, *ORG_PAIR, *CONTRACT_PAIR), ["org_id", "contract_id"])
+
+    @cached_property
+    def contract_sample(self) -> KeySample:
+        """Tells joins which pairs, groups and accounts have very many contract rows."""
+        contracts = self.contracts.withColumns(reference_halves(F.col("reference_no")))
+        return KeySample(contracts.select(*self.scope, *CONTRACT_PAIR, *ACCOUNT), ["contract_id", "start_date"])
+
     def replacing(self, **tables: DataFrame) -> "Export":
         """This export with other conformed rows for the named inputs."""
         return Export(lambda name: tables[name] if name in tables else self.table(name), self.scope)

@@ -1,5 +1,7 @@
 """Paths and marker files on any file system that the Spark session can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The number of bytes in a file that ``DataFrame.inputFiles`` names."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)

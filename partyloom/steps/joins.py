@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partyloom.operators.copies import COPIES, repeat_rows
 from partyloom.operators.joins import lookup_join, outer_join
 from partyloom.plans.contacts import choose_contact, owned, undated
-from partyloom.plans.lookup import lookup_entries, match_exactly, prepare_lookup
+from partyloom.plans.lookup import GroupLookup, prepare_lookup
 from partyloom.plans.parties import labelled_contracts, labelled_organizations, labelled_roles, with_account
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, LOOKUP_ATTRIBUTES, ORG_PAIR
 from partyloom.sources.tables import stored_export
@@ -14,14 +14,15 @@ from partyloom.sources.tables import stored_export
 def organization_roles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization with each of its roles, matched on class and id; once if it has none."""
     export = stored_export(spark, table_dir)
-    return outer_join(export.organizations.select(*ORG_PAIR, "org_name"), export.roles, ORG_PAIR)
+    return outer_join(export.organizations.select(*ORG_PAIR, "org_name"), export.roles, ORG_PAIR, export.role_sample)
 
 
 def organization_references(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization, through its roles, with the references of the contracts that these name."""
     export = stored_export(spark, table_dir)
-    held = outer_join(export.roles, export.contracts.select(*CONTRACT_PAIR, "reference_no"), CONTRACT_PAIR)
-    return outer_join(export.organizations.select(*ORG_PAIR, "org_name"), held, ORG_PAIR, right_keys=export.roles)
+    references = export.contracts.select(*CONTRACT_PAIR, "reference_no")
+    held = outer_join(export.roles, references, CONTRACT_PAIR, export.contract_sample, export.role_sample)
+    return outer_join(export.organizations.select(*ORG_PAIR, "org_name"), held, ORG_PAIR, export.role_sample)
 
 
 def contract_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def contract_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
 def types_and_roles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization and role with the labels that the one code list gives to type and role."""
     export = stored_export(spark, table_dir)
-    rows = outer_join(labelled_organizations(export), labelled_roles(export), ORG_PAIR)
+    rows = outer_join(labelled_organizations(export), labelled_roles(export), ORG_PAIR, export.role_sample)
     return rows.select(*ORG_PAIR, "type_code", "party_type", "role_code", "party_role")
 
 
@@ -56,5 +57,5 @@ def lookup_units(spark: SparkSession, table_dir: str) -> DataFrame:
 def contract_entries(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each contract that has a reference, with the attributes of each lookup row for its group and account."""
     export = stored_export(spark, table_dir)
-    matched = match_exactly(with_account(export.contracts), lookup_entries(export))
+    matched = GroupLookup(export).match(with_account(export.contracts))
     return repeat_rows(matched.select(*CONTRACT_PAIR, *ACCOUNT, *LOOKUP_ATTRIBUTES, COPIES))

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from partyloom.operators.copies import COPIES
-from partyloom.plans.master import contract_side, organization_side, party_records
+from partyloom.plans.master import contract_side, organization_side, party_records, stored_side
 from partyloom.plans.parties import link_by_roles
-from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.sources.folders import child
-from partyloom.sources.scratch import materialize
 from partyloom.streaming.arrivals import start
 
-_NEEDED = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
-
 
 def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append the classic records of each arriving role exactly once; the other inputs are those of ``export``.
@@ -21,8 +16,7 @@ def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: s
     Organizations and contracts are prepared once per start, which leaves two joins for each batch.
     """
     export = export.replacing(party_roles=roles).without_empty_values()
-    organizations = _prepared(organization_side(export), "organizations")
-    contracts = _prepared(contract_side(export), "contracts")
+    organizations, contracts = stored_side(organization_side(export)), stored_side(contract_side(export))
     records = party_records(link_by_roles(export, organizations, contracts))
     return start(records.writeStream.format("parquet").option("path", _records_dir(output_dir)), output_dir, interval)
 
@@ -32,9 +26,5 @@ def stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema("record string").parquet(_records_dir(output_dir))
 
 
-def _prepared(side: DataFrame, purpose: str) -> DataFrame:
-    return materialize(side.select(*(name for name in side.columns if name in _NEEDED)), purpose)
-
-
 def _records_dir(output_dir: str) -> str:
     return child(output_dir, "records")

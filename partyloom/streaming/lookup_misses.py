@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from partyloom.operators.joins import lookup_join
-from partyloom.plans.lookup import is_reject, with_reject_reason, with_trimmed_keys
+from partyloom.operators.joins import lookup_join, mark_matches
+from partyloom.plans.lookup import is_reject, reject_reason, with_trimmed_keys
 from partyloom.plans.parties import with_account
 from partyloom.schema import ACCOUNT
 from partyloom.sources.folders import child
@@ -32,8 +32,9 @@ def start_lookup_misses(
     entries = materialize(entries.withColumn("has_entry", F.lit(True)), "entries")
 
     def store_misses(references: DataFrame, _: int) -> None:
-        misses = with_reject_reason(lookup_join(references, entries, ACCOUNT).where(is_reject()), entries)
-        table.merge(misses.select(*ACCOUNT, "reason", "stub_rows"))
+        misses = lookup_join(references, entries, ACCOUNT).where(is_reject())
+        misses = mark_matches(misses, entries, ["group_no"], "has_group")
+        table.merge(misses.select(*ACCOUNT, reject_reason().alias("reason"), "stub_rows"))
 
     counts = with_account(contracts).groupBy(*ACCOUNT).agg(F.count("*").alias("stub_rows"))
     return start(counts.writeStream.outputMode("update").foreachBatch(store_misses), output_dir, interval)

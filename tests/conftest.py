@@ -2,10 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import SparkSession
 
+from partyloom.operators import hot_keys
 from partyloom.session import build_session
 from tests.odd_export import odd_tables
 from tests.support import store_tables
@@ -19,6 +22,7 @@ def spark() -> SparkSession:
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any result that depends on the session's zone comes out wrong.
             "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -46,6 +50,37 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_at(monkeypatch) -> Callable[..., AbstractContextManager]:
+    """A context in which a job dies at the given ``call`` of a function, just before or ``after`` its work."""
+
+    @contextmanager
+    def stopping(owner, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+        original, calls = getattr(owner, name), count(1)
+
+        def failing(*args, **kwargs):
+            if next(calls) != call:
+                return original(*args, **kwargs)
+            if after:
+                original(*args, **kwargs)
+            raise RuntimeError("simulated stop")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
+            patch.setattr(owner, name, failing)
+            yield
+
+    return stopping
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch) -> None:
+    """Make tiny tables take the paths of huge ones: no broadcasts, and salt for every key with a few rows."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(hot_keys, "MIN_BYTES", 1)
+    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_PART", 2)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

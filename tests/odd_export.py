@@ -4,10 +4,10 @@ All of it is made up for the tests, including the deliberately corrupted times a
 """
 
 import random
-from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from partyloom.schema import INPUT_COLUMNS
+from tests.support import csv_line
 
 CLASSES = ["4410"] * 9 + ["4412"] * 4 + ["0", "00", "-1", " 4410", "NULL", "a|b", "", None]
 IDS = [str(number) for number in range(1, 19)] + [
@@ -25,13 +25,14 @@ TIMES = [
     *["null", "TBD", "", "03/25/2021", "2021-02-30", "2021-1-5", " 2020-01-01", "2020-01-01\n", "0000-01-01"],
     *["2020-01-01T00:00:00", "2020-01-01 24:00:00", "2020-01-01 23:59:60", "2020-01-01 00:00:00.5"],
 ]
-NAMES = [
+ODD_NAMES = [
     *["Acme", "ACME ", "acme\t co", "Acme  Co", "Acne Co", "Zed", "amy", "Éva", "éva", "Straße", "STRASSE"],
     *["a|b", 'say "hi", twice', "back\\slash", "tail\\", "two\nlines", "cr\rlf\r\n", "～", "\U0001f600", "#1"],
     *["NULL", " null ", " ", "", None, None],
-    *(f"Firm {number} {'x' * number}" for number in range(60)),
 ]
-TAX_IDS = ["12-3", "123", "0123", "000-00", "PENDING", "NULL", "٣", "", None, *(f"9-{n}" for n in range(150))]
+NAMES = ODD_NAMES * 3 + [f"Firm {number}" for number in range(300)]
+ODD_TAX_IDS = ["12-3", "123", "0123", "000-00", "PENDING", "NULL", "٣", "", None]
+TAX_IDS = ODD_TAX_IDS * 20 + [f"9-{number}" for number in range(500)]
 GROUPS = ["G1", "G1", "G2", "G3", "g1", "0G2", "G4", "NULL", "", "4410~1"]
 ACCOUNTS = ["1", "1", "01", "2", "A:B", "", "0"]
 CODES = [
@@ -55,17 +56,6 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     return tables
 
 
-def csv_line(fields: Sequence[str | None], quote_all: bool = False) -> str:
-    """One line as the exporting system writes it."""
-
-    def written(value: str) -> str:
-        if quote_all or any(character in value for character in ',"\\\r\n'):
-            return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
-        return value
-
-    return ",".join(written(value or "") for value in fields)
-
-
 def _inputs(chance: random.Random, scale: int) -> dict[str, list[tuple]]:
     pick = chance.choice
 
@@ -82,10 +72,10 @@ def _inputs(chance: random.Random, scale: int) -> dict[str, list[tuple]]:
         row |= {
             "group_noabc": padded(group),
             "acct_noabc": padded(pick(ACCOUNTS)),
-            "group_nmabc": None if group == "G4" else pick([pick(NAMES[:26])] * 3 + [None]),
+            "group_nmabc": None if group == "G4" else pick([pick(ODD_NAMES)] * 3 + [None]),
             "curr_cdabc": pick(["East ", "West", "Twin", "Tab", "South", "Nowhere", " ", None]),
             "no_of_lvsabc": pick(["9", "10", "007", "999999999", "1000000000", "12.0", "-1", "n/a", None]),
-            "prty_fed_idabc": pick(TAX_IDS[:12]),
+            "prty_fed_idabc": pick(ODD_TAX_IDS),
         }
         return tuple(row.values())
 
@@ -94,15 +84,12 @@ def _inputs(chance: random.Random, scale: int) -> dict[str, list[tuple]]:
 
     orgs = [(pick(CLASSES), pick(IDS)) for _ in range(30 * scale)]
     contracts = [(pick(["7"] * 12 + ["07", "", None]), pick([str(n)] * 20 + [None])) for n in range(60 * scale)]
-    role_codes = ["2", "2", "3", "3", "4", "7", "8", "9", "10", "99", "", None]
+    codes = ["2", "2", "3", "3", "4", "7", "8", "9", "10", "99", "", None]
     return {
         "organizations": repeated(
-            [
-                (*pick(orgs), pick(NAMES), pick(pick([TAX_IDS[:9], TAX_IDS])), pick(TIMES), pick(["1", "2", *role_codes]))
-                for _ in range(40 * scale)
-            ]
+            [(*pick(orgs), pick(NAMES), pick(TAX_IDS), pick(TIMES), pick(["1", *codes])) for _ in range(40 * scale)]
         ),
-        "party_roles": repeated([(*pick(orgs), pick(role_codes), *pick(contracts)) for _ in range(130 * scale)]),
+        "party_roles": repeated([(*pick(orgs), pick(codes), *pick(contracts)) for _ in range(130 * scale)]),
         "contract_stubs": repeated(
             [
                 (*pick(contracts), pick(TIMES), pick(TIMES), pick(["5", "5", "6", "7", "99", None]), reference())
@@ -110,7 +97,7 @@ def _inputs(chance: random.Random, scale: int) -> dict[str, list[tuple]]:
             ]
         ),
         "domain_codes": CODES,
-        "contacts": repeated([(*pick(orgs), pick(NAMES[:26]), pick(TIMES), pick(TIMES)) for _ in range(150 * scale)]),
+        "contacts": repeated([(*pick(orgs), pick(ODD_NAMES), pick(TIMES), pick(TIMES)) for _ in range(150 * scale)]),
         "group_lookup": repeated([lookup_row() for _ in range(20 * scale)]),
         "master_orgs": UNITS,
     }
@@ -122,7 +109,7 @@ def _updates(chance: random.Random, organizations: list[tuple]) -> list[tuple]:
     for update_id in chance.sample(range(-50, 1000), 200):
         organization = pick(organizations)
         pair = pick([organization[:2]] * 9 + [(pick(CLASSES), pick(IDS))])
-        name, tax_id = pick([organization[2:4], (pick(NAMES[:26]), organization[3]), (None, None)])
+        name, tax_id = pick([organization[2:4], (pick(ODD_NAMES), organization[3]), (None, None)])
         received = datetime(2024, 1, 16, 12, tzinfo=UTC) + timedelta(hours=pick([0, 0, 11.999, 12, 30, 400]))
         updates.append((update_id, received, pick("UUUD"), *pair, name, tax_id, pick(TIMES), organization[5]))
     return updates + chance.sample(updates, 30)

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,6 +48,31 @@ def store_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, headers: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Write one CSV file with a header."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{csv_line(row)}\n" for row in [headers, *rows]), encoding="utf-8", newline="")
+
+
+def csv_line(fields: Sequence[str | None], quote_all: bool = False) -> str:
+    """One line as the exporting system writes it."""
+
+    def written(value: str) -> str:
+        if quote_all or any(character in value for character in ',"\\\r\n'):
+            return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+        return value
+
+    return ",".join(written(value or "") for value in fields)
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and describe the physical plan that it ended up with."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as counted tuples, with timestamps as naive UTC and arrays as tuples."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
