@@ -10,6 +10,7 @@ from partyloom.functions.keys import reference_group
 from partyloom.functions.records import FIELD_SEPARATOR
 from partyloom.functions.totals import total
 from partyloom.operators.copies import COPIES
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import lookup_join, mark_matches
 from partyloom.plans.contacts import is_in_effect, is_undated, owned
 from partyloom.plans.lookup import GroupLookup, is_reject, with_trimmed_keys
@@ -90,30 +91,23 @@ def find_dropped(export: Export) -> DataFrame:
     roles = roles.groupBy(*ORG_PAIR).agg(F.max(role_reach).alias("reach"))
     has_null_key = F.col("org_class").isNull() | F.col("org_id").isNull()
     reach = F.when(has_null_key, stop("null_key")).otherwise(F.coalesce("reach", F.lit(stop("no_role"))))
-    return (
-        lookup_join(export.organizations, roles, ORG_PAIR)
-        .withColumn("reason", F.get(F.lit(_DROP_REASONS), reach))
-        .where(F.col("reason").isNotNull())
-        .groupBy(*ORG_PAIR, "reason")
-        .agg(F.max("org_name").alias("account_name"))
-        .select(*ORG_PAIR, "account_name", "reason")
-    )
+    organizations = lookup_join(export.organizations, roles, ORG_PAIR)
+    dropped = organizations.withColumn("reason", F.get(F.lit(_DROP_REASONS), reach)).dropna(subset="reason")
+    named = aggregate_by(dropped, [*ORG_PAIR, "reason"], F.max("org_name").alias("account_name"))
+    return named.select(*ORG_PAIR, "account_name", "reason")
 
 
 def compare_contact_rules(contacts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The organizations for which the classic and the corrected rule choose different contacts."""
     classic, corrected = F.col("as_written_name"), F.col("effective_name")
     change = F.when(classic.isNull(), "gained").when(corrected.isNull(), "lost").otherwise("replaced")
-    return (
-        owned(contacts.dropna(subset=ORG_PAIR))
-        .groupBy(*ORG_PAIR)
-        .agg(
-            F.max(F.when(is_undated(), F.col("contact_name"))).alias("as_written_name"),
-            F.max(F.when(is_in_effect(as_of), F.col("contact_name"))).alias("effective_name"),
-        )
-        .where(~classic.eqNullSafe(corrected))
-        .withColumn("change_type", change)
+    choices = aggregate_by(
+        owned(contacts.dropna(subset=ORG_PAIR)),
+        ORG_PAIR,
+        F.max(F.when(is_undated(), F.col("contact_name"))).alias("as_written_name"),
+        F.max(F.when(is_in_effect(as_of), F.col("contact_name"))).alias("effective_name"),
     )
+    return choices.where(~classic.eqNullSafe(corrected)).withColumn("change_type", change)
 
 
 def measure_field_shifts(export: Export) -> DataFrame:

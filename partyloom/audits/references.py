@@ -50,8 +50,8 @@ def count_code_usage(export: Export) -> DataFrame:
         "party_role": export.roles.select("role_code"),
         "status": export.contracts.select("status_code"),
     }
-    used = reduce(DataFrame.union, (codes.toDF("code").withColumn("code_use", F.lit(use)) for use, codes in uses.items()))
-    counts = used.groupBy("code_use", "code").agg(F.count("*").alias("row_count"))
+    used = (codes.toDF("code").withColumn("code_use", F.lit(use)) for use, codes in uses.items())
+    counts = reduce(DataFrame.union, used).groupBy("code_use", "code").agg(F.count("*").alias("row_count"))
     defined = export.codes.groupBy("code").agg(F.count("*").alias("definitions"), F.min("label").alias("label"))
     return counts.join(defined, "code", "left").select("code_use", "code", "row_count", or_zero("definitions"), "label")
 

@@ -7,6 +7,7 @@ from partyloom.functions.text import name_key, tax_key
 from partyloom.functions.times import valid_time
 from partyloom.functions.totals import or_zero
 from partyloom.operators.components import connected_components
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import inner_join, lookup_join
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR
 from partyloom.sources.export import Export
@@ -23,10 +24,11 @@ def cluster_organizations(organizations: DataFrame) -> DataFrame:
 
     A cluster is named after its least pair. Placeholder tax numbers and names link nothing.
     """
-    evidence = F.posexplode(F.array(tax_key(F.col("tax_id")), name_key(F.col("org_name"))))
-    keys = organizations.dropna(subset=ORG_PAIR).select(F.struct(*ORG_PAIR).alias("node"), evidence.alias("kind", "key"))
+    evidence = F.posexplode(F.array(tax_key(F.col("tax_id")), name_key(F.col("org_name")))).alias("kind", "key")
+    keys = organizations.dropna(subset=ORG_PAIR).select(F.struct(*ORG_PAIR).alias("node"), evidence)
     memberships = keys.withColumn("link", F.when(F.col("key").isNotNull(), F.struct("kind", "key")))
-    return connected_components(memberships).select("node.*", "root.*", "size").toDF(*ORG_PAIR, *CLUSTER, "cluster_size")
+    components = connected_components(memberships)
+    return components.select("node.*", "root.*", "size").toDF(*ORG_PAIR, *CLUSTER, "cluster_size")
 
 
 def surviving_values() -> list[Column]:
@@ -40,11 +42,8 @@ def surviving_values() -> list[Column]:
 
 def merge_clusters(export: Export, clusters: DataFrame) -> DataFrame:
     """One record per cluster: its latest real name and tax number, and the contracts of all its members."""
-    records = (
-        inner_join(export.organizations, clusters, ORG_PAIR)
-        .groupBy(*CLUSTER, F.col("cluster_size").alias("members"))
-        .agg(*surviving_values())
-    )
+    entries = inner_join(export.organizations, clusters.withColumnRenamed("cluster_size", "members"), ORG_PAIR)
+    records = aggregate_by(entries, [*CLUSTER, "members"], *surviving_values())
     contracts = (
         inner_join(export.roles, clusters, ORG_PAIR, export.role_sample)
         .groupBy(*CLUSTER)

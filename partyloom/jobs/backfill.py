@@ -16,11 +16,11 @@ from partyloom.operators.joins import anti_join, inner_join, semi_join
 from partyloom.plans.master import counted_master, party_records
 from partyloom.schema import INPUT_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.folders import child, exists, list_names
+from partyloom.sources.folders import child, exists
 from partyloom.sources.keyed_table import KeyedTable
 from partyloom.sources.landing import file_headers, parse_lines
 from partyloom.sources.scratch import materialize, scratch_folder
-from partyloom.sources.sinks import replace_table
+from partyloom.sources.sinks import replace_partitions, replace_table
 from partyloom.sources.tables import read_table
 
 _MANIFEST = "manifest_name"
@@ -42,28 +42,33 @@ def run_backfill(manifests: DataFrame, lines: DataFrame, output_dir: str, manife
     refused = replace_table(checks.where(F.col("status") != "ok"), child(output_dir, "refused"))
     if not refused.isEmpty():
         _log.warning("Some manifests were refused; the reasons are in %s", child(output_dir, "refused"))
-    accepted = _describe_inputs(anti_join(checks, refused, [_MANIFEST]), headers)
+    accepted = anti_join(checks, refused, [_MANIFEST])
 
-    records_dir = child(output_dir, "records")
     finished = KeyedTable(spark, child(output_dir, "finished"), [_MANIFEST])
-    pending = anti_join(accepted, finished.read(), [_MANIFEST, "checksum"]) if finished.exists() else accepted
+    pending = _describe_inputs(accepted, headers)
+    if finished.exists():
+        pending = anti_join(pending, finished.read(), [_MANIFEST, "checksum"])
     pending = materialize(pending, "pending")
+
+    records_dir = child(output_dir, "records")
     for step in batched(pending.toLocalIterator(), manifests_per_step):
         names = [manifest[_MANIFEST] for manifest in step]
         in_step = pending.where(F.col(_MANIFEST).isin(names))
-        export = _landed_export(step, in_step, lines, headers)
-        _replace_folders(party_records(counted_master(export), _MANIFEST), names, records_dir)
+        records = party_records(counted_master(_landed_export(step, in_step, lines, headers)), _MANIFEST)
+        keys = [folder_key(name) for name in names]
+        key = F.map_from_arrays(F.lit(names), F.lit(keys))[F.col(_MANIFEST)]
+        replace_partitions(records.withColumn("manifest", key), records_dir, "manifest", keys)
         finished.merge(in_step)
 
     if not exists(spark, records_dir):
-        return _no_records(spark)
+        return spark.createDataFrame([], _RECORD_SCHEMA)
     stored = spark.read.schema(_RECORD_SCHEMA).parquet(records_dir).select(_MANIFEST, "record")
-    return semi_join(stored, anti_join(checks, refused, [_MANIFEST]), [_MANIFEST])
+    return semi_join(stored, accepted, [_MANIFEST])
 
 
-def manifest_folder(manifest_name: str) -> str:
-    """The name of a manifest's folder below ``records``. It is safe on any file system, whatever the name."""
-    return "manifest=" + (quote(manifest_name, safe="").replace("~", "%7E").replace("%", "~") or "~")
+def folder_key(manifest_name: str) -> str:
+    """A manifest's name spelled safely for any file system. Its folder is ``records/manifest=<this key>``."""
+    return quote(manifest_name, safe="").replace("~", "%7E").replace("%", "~") or "~"
 
 
 def party_extract_backfill(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,20 +102,3 @@ def _landed_export(step: tuple[Row, ...], in_step: DataFrame, lines: DataFrame,
         return materialize(rows, name) if name in _SMALL_INPUTS else rows
 
     return Export(load, scope=[_MANIFEST])
-
-
-def _replace_folders(records: DataFrame, names: list[str], records_dir: str) -> None:
-    """Replace the folder of each named manifest with its records, also where it has none."""
-    spark = records.sparkSession
-    folders = [child(records_dir, manifest_folder(name)) for name in names]
-    files_before = [list_names(spark, folder) for folder in folders]
-    partitions = F.map_from_arrays(F.lit(names), F.lit([manifest_folder(name).partition("=")[2] for name in names]))
-    writer = records.withColumn("manifest", partitions[F.col(_MANIFEST)]).write.partitionBy("manifest")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(records_dir)
-    for folder, files in zip(folders, files_before):
-        if list_names(spark, folder) == files:
-            replace_table(_no_records(spark), folder)
-
-
-def _no_records(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], _RECORD_SCHEMA)

@@ -11,7 +11,7 @@ from partyloom.plans.master import CLASSIC, Rules, counted_master, party_rows
 from partyloom.schema import PARTY_COLUMNS
 from partyloom.sources.folders import child, contains
 from partyloom.sources.manifest import open_manifest
-from partyloom.sources.scratch import materialize
+from partyloom.sources.scratch import temporary_tables
 from partyloom.sources.sinks import check_apart, replace_lines, replace_table
 
 PREVIEW_ROWS = 5
@@ -46,14 +46,14 @@ def run_extract(
     check_apart(spark, output, inputs.paths)
 
     parties = counted_master(inputs.export(), rules).select(*PARTY_COLUMNS, COPIES)
-    if rules.fill_rejects:
-        check_apart(spark, output + REJECTS_SUFFIX, inputs.paths)
-        parties = materialize(parties, "parties")
-        replace_table(party_rows(parties.where(is_reject())), output + REJECTS_SUFFIX)
-        parties = parties.where(~is_reject())
-
-    records = repeat_rows(parties.select(fixed_record() if fixed_positions else compact_record(), COPIES))
-    stored = replace_lines(records, output) if as_text else replace_table(records, output)
+    with temporary_tables(spark) as computed_once:
+        if rules.fill_rejects:
+            check_apart(spark, output + REJECTS_SUFFIX, inputs.paths)
+            parties = computed_once(parties)
+            replace_table(party_rows(parties.where(is_reject())), output + REJECTS_SUFFIX)
+            parties = parties.where(~is_reject())
+        records = repeat_rows(parties.select(fixed_record() if fixed_positions else compact_record(), COPIES))
+        stored = replace_lines(records, output) if as_text else replace_table(records, output)
     stored.show(PREVIEW_ROWS, truncate=False)
     return stored
 

@@ -9,7 +9,7 @@ from partyloom.operators.joins import lookup_join, semi_join
 from partyloom.schema import INPUT_COLUMNS, INPUT_NAMES
 from partyloom.sources.landing import FILE, data_lines, file_headers, input_at, manifest_positions, parse_lines
 from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_routes
+from partyloom.sources.sinks import replace_partitions
 from partyloom.sources.tables import read_table
 
 _REQUIRED = [sorted(headers) for headers in INPUT_COLUMNS.values()]
@@ -77,7 +77,8 @@ def screen_lines(lines: DataFrame) -> DataFrame:
 def store_screened(lines: DataFrame, output_dir: str) -> tuple[DataFrame, ...]:
     """Store and return the data lines in ``route=sound`` and ``route=quarantine``, each in exactly one."""
     route = F.when(F.col("reason").isNull(), "sound").otherwise("quarantine")
-    return replace_routes(screen_lines(lines).withColumn("route", route), output_dir, ["sound", "quarantine"])
+    routed = screen_lines(lines).withColumn("route", route)
+    return replace_partitions(routed, output_dir, "route", ["sound", "quarantine"])
 
 
 def manifest_check(spark: SparkSession, table_dir: str) -> DataFrame:

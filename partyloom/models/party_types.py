@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.text import name_words
 from partyloom.models.classifier import predict_labels
+from partyloom.operators.grouping import aggregate_by
 from partyloom.plans.parties import labelled_organizations
 from partyloom.schema import ORG_PAIR
 from partyloom.sources.export import Export
@@ -14,7 +15,7 @@ from partyloom.sources.tables import stored_export
 def predict_party_types(export: Export) -> DataFrame:
     """Each organization's ``known_type``, and the one predicted from the words of its names and from its roles."""
     organizations = labelled_organizations(export).dropna(subset=ORG_PAIR)
-    known = organizations.groupBy(*ORG_PAIR).agg(F.min("party_type").alias("known"))
+    known = aggregate_by(organizations, ORG_PAIR, F.min("party_type").alias("known"))
     words = export.organizations.select(*ORG_PAIR, F.explode(name_words(F.col("org_name"))).alias("token"))
     roles = export.roles.select(*ORG_PAIR, F.concat(F.lit("role:"), "role_code"))
     predictions = predict_labels(known, words.union(roles), ORG_PAIR)

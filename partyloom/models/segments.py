@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.text import head_count
 from partyloom.models.classifier import predict_labels
+from partyloom.operators.grouping import aggregate_by
 from partyloom.plans.lookup import with_trimmed_keys
 from partyloom.sources.tables import stored_export
 
@@ -17,7 +18,7 @@ def predict_segments(lookup: DataFrame) -> DataFrame:
     rows = with_trimmed_keys(lookup).where(F.col("group_no").isNotNull())
     vote = F.when(F.col("market_segment").isNotNull(), F.struct(-F.col("count"), "market_segment"))
     votes = rows.groupBy("group_no", "market_segment").count()
-    groups = votes.groupBy("group_no").agg(F.min(vote)["market_segment"].alias("known"))
+    groups = aggregate_by(votes, ["group_no"], F.min(vote)["market_segment"].alias("known"))
 
     band = F.round(F.log2(F.avg(head_count(F.col("covered_lives"))) + 1) * _BANDS_PER_DOUBLING).cast("int")
     sizes = rows.groupBy("group_no").agg(F.concat(F.lit("size:"), band.cast("string")).alias("token"))

@@ -5,13 +5,15 @@ Scale via Local Contractions" (2018). A link is never expanded into pairs, so on
 all nodes costs no more than its rows, and finished components drop out as soon as they are one node.
 """
 
-from itertools import count
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partyloom.operators.grouping import aggregate_by
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, lookup_join
-from partyloom.sources.scratch import materialize
+from partyloom.sources.scratch import materialize, temporary_tables
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -19,17 +21,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     ``memberships`` has the columns ``node`` and ``link``, of any orderable types. Nodes that share a
     link are connected; a null link connects nothing. Chains of any length are followed to their end,
-    in a number of steps that grows with the logarithm of their length. ``memberships`` is read three
+    in a number of steps that grows with the logarithm of their length. ``memberships`` is read several
     times, so store it first if it is costly to compute.
     """
-    merges = _contract(_both_ways(spokes(memberships), "node", "other"))
-    nodes = memberships.select("node").distinct()
-    if not merges:
-        return nodes.select("node", F.col("node").alias("root"), F.lit(1).cast("bigint").alias("size"))
-
-    labels = materialize(_final_labels(merges), "labels")
-    components = labels.groupBy("label").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    return lookup_join(nodes, inner_join(labels, components, ["label"]), ["node"]).select(
+    with temporary_tables(memberships.sparkSession) as stored:
+        merges = _contract(_both_ways(spokes(memberships), "node", "other"), stored)
+        labels = materialize(_final_labels(merges), "labels")
+    components = aggregate_by(labels, ["label"], F.min("node").alias("root"), F.count("*").alias("size"))
+    linked = inner_join(labels, components, ["label"], KeySample(labels, ["node"]))
+    return lookup_join(memberships.select("node").distinct(), linked, ["node"]).select(
         "node", F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size")
     )
 
@@ -37,26 +37,25 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def spokes(memberships: DataFrame) -> DataFrame:
     """Pair each ``node`` of a link with the link's least node, ``other``: enough to connect them all."""
     memberships = memberships.where(F.col("link").isNotNull())
-    hubs = memberships.groupBy("link").agg(F.min("node").alias("other"), F.count("*").alias("rows"))
-    pairs = inner_join(memberships, hubs.where(F.col("rows") > 1), ["link"])
+    hubs = aggregate_by(memberships, ["link"], F.min("node").alias("other"), F.count("*").alias("rows"))
+    pairs = inner_join(memberships, hubs.where(F.col("rows") > 1), ["link"], KeySample(memberships, ["node"]))
     return pairs.where(F.col("node") != F.col("other")).select("node", "other")
 
 
-def _contract(edges: DataFrame) -> list[DataFrame]:
+def _contract(edges: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
     """Merge every node into its first neighbour until no edge is left; returns each step's ``node``, ``label``."""
-    merges = []
-    for step in count():
-        edges = materialize(edges, "edges")
-        if edges.isEmpty():
-            return merges
+    merges, edges = [], stored(edges)
+    while not merges or not edges.isEmpty():
         # A fresh order shortens chains; keeping it for a second step makes stars collapse at once.
-        seed = step // 2
+        seed = len(merges) // 2
         first = F.min(F.least(_ranked("node", seed), _ranked("other", seed)))["node"]
-        labels = edges.groupBy("node").agg(first.alias("label"))
+        labels = aggregate_by(edges, ["node"], first.alias("label"))
         merges.append(labels)
-        relabelled = inner_join(edges.where(F.col("node") < F.col("other")), labels, ["node"])
-        relabelled = inner_join(relabelled, labels.toDF("other", "other_label"), ["other"])
-        edges = _both_ways(relabelled, "label", "other_label")
+        sample = KeySample(edges, ["node", "other"])
+        relabelled = inner_join(edges.where(F.col("node") < F.col("other")), labels, ["node"], sample)
+        relabelled = inner_join(relabelled, labels.toDF("other", "other_label"), ["other"], sample)
+        edges = stored(_both_ways(relabelled, "label", "other_label"))
+    return merges
 
 
 def _final_labels(merges: list[DataFrame]) -> DataFrame:

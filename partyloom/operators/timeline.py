@@ -8,9 +8,10 @@ number of blocks are bounded by the calendar, however many rows there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import lookup_join, mark_matches
 from partyloom.sources.scratch import materialize
@@ -24,9 +25,9 @@ _FEW_WINDOWS = 32
 
 def with_previous(rows: DataFrame, keys: Sequence[str], position: Column, value: Column, name: str) -> DataFrame:
     """Add the column ``name``: ``value`` of the key's row at the next lower position, null for its first row."""
-    inside = Window.partitionBy(*keys, "_block").orderBy("_position")
+    inside = _per_key(keys, F.col("_block")).orderBy("_position")
     is_edge = F.col("_is_first") | F.col("_is_last")
-    across = Window.partitionBy(*keys, F.when(~is_edge, F.col("_block"))).orderBy("_position")
+    across = _per_key(keys, F.when(~is_edge, F.col("_block"))).orderBy("_position")
     local = {
         name: F.lag(value).over(inside),
         "_is_first": F.lag("_position").over(inside).isNull(),
@@ -42,9 +43,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], position: Column, value:
 
 def with_earlier_max(rows: DataFrame, keys: Sequence[str], position: Column, value: Column, name: str) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the key's rows at lower positions."""
-    block = Window.partitionBy(*keys, "_block")
+    block = _per_key(keys, F.col("_block"))
     inside = block.orderBy("_position")
-    across = Window.partitionBy(*keys, F.when(~F.col("_is_last"), F.col("_block"))).orderBy("_position")
+    across = _per_key(keys, F.when(~F.col("_is_last"), F.col("_block"))).orderBy("_position")
     earlier = (Window.unboundedPreceding, -1)
     local = {
         name: F.max(value).over(inside.rowsBetween(*earlier)),
@@ -78,7 +79,7 @@ def with_covering_max(
     crowded = materialize(spans.groupBy(*keys).count().where(F.col("count") > _FEW_WINDOWS), "crowded")
     spans = mark_matches(spans, crowded, keys, "_crowded")
     listed = F.collect_list(F.when(~F.col("_crowded"), F.struct("low", "high", "value")))
-    lists = spans.groupBy(*keys, "_crowded").agg(listed.alias("_spans"))
+    lists = aggregate_by(spans, [*keys, "_crowded"], listed.alias("_spans"))
 
     covering = F.filter("_spans", lambda span: F.col("_tick").between(span["low"], span["high"]))
     points = lookup_join(points.withColumn("_tick", _tick(at)), lists, keys, sample)
@@ -104,20 +105,21 @@ def _sweep(ticks: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame
     ends = spans.select(*keys, "bit", F.explode(F.array("low", "high")).alias("_tick"), "value")
     bits = spans.groupBy(*keys).agg(F.collect_set("bit").alias("bits"))
     probes = lookup_join(ticks, bits, keys).select(*keys, F.explode("bits").alias("bit"), "_tick")
-    events = (
-        ends.unionByName(probes, allowMissingColumns=True)
-        .groupBy(*keys, "bit", "_tick")
-        .agg(F.max("value").alias("value"))
-        .withColumn("cell", F.expr("shiftright(_tick, bit)"))
-    )
+    events = ends.unionByName(probes, allowMissingColumns=True).withColumn("cell", F.expr("shiftright(_tick, bit)"))
+    events = aggregate_by(events, [*keys, "bit", "cell", "_tick"], F.max("value").alias("value"))
     towards_border = F.when(F.col("cell").bitwiseAND(1) == 0, F.col("_tick")).otherwise(-F.col("_tick"))
     swept = with_earlier_max(events, [*keys, "bit", "cell"], towards_border, F.col("value"), "earlier")
-    return swept.groupBy(*keys, "_tick").agg(F.max(F.greatest("value", "earlier")).alias("value"))
+    return aggregate_by(swept, [*keys, "_tick"], F.max(F.greatest("value", "earlier")).alias("value"))
 
 
 def _tick(timestamp: str) -> Column:
     return F.unix_millis(timestamp) + _ORIGIN
 
 
+def _per_key(keys: Sequence[str], part: Column) -> WindowSpec:
+    """A window over one part of a key. The leading hash speeds up the sort, as in ``aggregate_by``."""
+    return Window.partitionBy(F.xxhash64(*keys, part), *keys, part)
+
+
 def _in_blocks(rows: DataFrame, position: Column) -> DataFrame:
     return rows.withColumns({"_position": position, "_block": F.shiftright(position, _BLOCK_BITS)})

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.operators.copies import COPIES
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import lookup_join, mark_matches
 from partyloom.schema import ACCOUNT, INPUT_COLUMNS, LOOKUP_ATTRIBUTES
 from partyloom.sources.export import Export
@@ -103,7 +104,7 @@ class GroupLookup:
         order = []
         for name in ("account_no", *LOOKUP_ATTRIBUTES):
             order += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-        donors = self.entries.where(~is_reject()).groupBy(*self._group).agg(F.min(F.struct(*order)).alias("donor"))
+        donors = aggregate_by(self.entries.where(~is_reject()), self._group, F.min(F.struct(*order)).alias("donor"))
         donor = F.col("donor")
         borrows = is_reject() & donor.isNotNull()
         filled = {name: F.when(borrows, donor[name]).otherwise(F.col(name)) for name in LOOKUP_ATTRIBUTES}

@@ -15,7 +15,7 @@ from partyloom.plans.parties import keyed_contracts, keyed_organizations, link_b
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.sources.scratch import materialize, scratch_folder
-from partyloom.sources.sinks import replace_routes
+from partyloom.sources.sinks import replace_partitions
 from partyloom.sources.tables import EXPORT_TIME, stored_export
 
 
@@ -100,7 +100,7 @@ def store_routed(export: Export, output_dir: str) -> tuple[DataFrame, DataFrame]
 def store_apart(parties: DataFrame, output_dir: str) -> tuple[DataFrame, ...]:
     """Store and return the parties with and without a group name, in ``route=matched`` and ``route=rejected``."""
     route = F.when(is_reject(), "rejected").otherwise("matched")
-    return replace_routes(parties.withColumn("route", route), output_dir, ["matched", "rejected"])
+    return replace_partitions(parties.withColumn("route", route), output_dir, "route", ["matched", "rejected"])
 
 
 def enriched_parties(spark: SparkSession, table_dir: str) -> DataFrame:

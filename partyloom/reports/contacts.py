@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.functions.times import valid_time
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import inner_join
 from partyloom.operators.once import with_computed
 from partyloom.operators.timeline import with_covering_max, with_earlier_max
@@ -26,7 +27,7 @@ def contacts_at_start(export: Export) -> DataFrame:
 
 def find_gaps(contacts: DataFrame) -> DataFrame:
     """The periods between two contact windows of an organization that none of its windows covers."""
-    starts = _windows(contacts).groupBy(*ORG_PAIR, "valid_from").agg(F.max("valid_to").alias("valid_to"))
+    starts = aggregate_by(_windows(contacts), [*ORG_PAIR, "valid_from"], F.max("valid_to").alias("valid_to"))
     return (
         with_earlier_max(starts, ORG_PAIR, F.unix_millis("valid_from"), F.col("valid_to"), "gap_start")
         .where(F.col("gap_start") < F.col("valid_from"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.totals import total
 from partyloom.jobs.contracts import sound_terms
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import inner_join, lookup_join
 from partyloom.plans.lookup import with_trimmed_keys
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR
@@ -52,7 +53,7 @@ def count_in_force(export: Export, first_month: date, last_month: date) -> DataF
     """
     origin = F.lit(first_month.replace(day=1))
     final = _month_number(F.lit(last_month), origin)
-    segments = with_trimmed_keys(export.lookup).groupBy(*ACCOUNT).agg(F.min("market_segment").alias("market_segment"))
+    segments = aggregate_by(with_trimmed_keys(export.lookup), ACCOUNT, F.min("market_segment").alias("market_segment"))
     terms = lookup_join(sound_terms(export.contracts), segments, ACCOUNT, export.contract_sample).withColumns(
         {
             "first": F.greatest(_month_number(F.date_sub("start_day", 1), origin) + 1, F.lit(0)),
@@ -99,7 +100,8 @@ def _with_month_masks(terms: DataFrame) -> DataFrame:
     """The months ``first`` to ``last`` as rows of ``base`` and ``mask``, where bit i stands for month base + i."""
     first, last, base = F.col("first"), F.col("last"), F.col("base")
     bases = F.sequence(first - first % _MASK_MONTHS, last, F.lit(_MASK_MONTHS))
-    mask = _power_of_two(F.least(last + 1 - base, F.lit(_MASK_MONTHS))) - _power_of_two(F.greatest(first - base, F.lit(0)))
+    first_bit, end_bit = F.greatest(first - base, F.lit(0)), F.least(last + 1 - base, F.lit(_MASK_MONTHS))
+    mask = _power_of_two(end_bit) - _power_of_two(first_bit)
     return terms.where(first <= last).withColumn("base", F.explode(bases)).withColumn("mask", mask)
 
 

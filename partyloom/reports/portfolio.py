@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.text import head_count
 from partyloom.functions.totals import total
+from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import inner_join
 from partyloom.plans.lookup import is_reject, with_trimmed_keys
 from partyloom.plans.master import Rules, contract_side, counted_master, organization_side
@@ -28,17 +29,19 @@ def profile_parties(export: Export) -> DataFrame:
         F.count("account_no").alias("accounts"),
         F.count(F.when(F.col("is_unnamed"), F.col("account_no"))).alias("unnamed"),
     )
-    parties = groups_and_roles.groupBy(*ORG_PAIR).agg(
+    parties = aggregate_by(
+        groups_and_roles,
+        ORG_PAIR,
         F.sort_array(F.collect_list("party_role")).alias("party_roles"),
         F.count("group_no").alias("group_count"),
         F.sum("accounts").alias("account_count"),
         F.sum("unnamed").alias("unnamed_accounts"),
     )
-    names = (
-        organization_side(export)
-        .where(F.col("party_key").isNotNull())
-        .groupBy(*ORG_PAIR, "party_key")
-        .agg(F.max("account_name").alias("account_name"), F.max("contact_name").alias("contact_name"))
+    names = aggregate_by(
+        organization_side(export).where(F.col("party_key").isNotNull()),
+        [*ORG_PAIR, "party_key"],
+        F.max("account_name").alias("account_name"),
+        F.max("contact_name").alias("contact_name"),
     )
     return inner_join(names, parties, ORG_PAIR).drop(*ORG_PAIR)
 

@@ -2,6 +2,7 @@
 
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,19 +13,19 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The number of bytes in a file that ``DataFrame.inputFiles`` names."""
-    file_system, location = _locate(spark, unquote(uri))
+    file_system, location = locate(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -32,7 +33,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Its name is its whole content, so it cannot be left half written."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
@@ -41,11 +42,12 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
     return _qualified(spark, path).startswith(_qualified(spark, folder))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/") + "/"
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and ``path`` as a Hadoop path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from partyloom.functions.csv_fields import field_value, raw_fields
 from partyloom.functions.text import ascii_lower
 from partyloom.operators.joins import inner_join
+from partyloom.operators.once import with_computed
 from partyloom.schema import INPUT_NAMES
 from partyloom.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) ->
     """
     positions = [F.array_position("header_names", column).cast("int").alias(f"_{column}_at") for column in columns]
     rows = data_lines(lines, headers.select(*FILE, "header_line_no", *positions))
-    return rows.withColumn("_fields", raw_fields(F.col("line_text"))).select(
+    return with_computed(rows, {"_fields": raw_fields(F.col("line_text"))}).select(
         *FILE,
         "line_no",
         *(field_value(F.get("_fields", F.col(f"_{column}_at") - 1)).alias(column) for column in columns),

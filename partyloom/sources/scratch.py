@@ -1,11 +1,14 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyloom.sources.folders import child
+from partyloom.sources.folders import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,10 +19,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a shared table, which outlives any executor and has a known size."""
-    path = scratch_folder(rows.sparkSession, purpose)
+    """Compute ``rows`` once into a shared table, which outlives any executor and has a known size.
+
+    The table stays, because a caller may still be reading it; the cluster's retention policy removes it.
+    """
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows like ``materialize``, in a new folder that is removed when the block ends."""
+    folder, numbers = scratch_folder(spark, "temporary"), count()
+    try:
+        yield lambda rows: _stored(spark, rows, child(folder, str(next(numbers))))
+    finally:
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

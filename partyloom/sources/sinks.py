@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyloom.sources.folders import child, contains, exists
+from partyloom.sources.folders import child, contains, list_names
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -19,18 +19,19 @@ def replace_lines(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.text(path).toDF(*lines.columns)
 
 
-def replace_routes(rows: DataFrame, path: str, routes: Sequence[str]) -> tuple[DataFrame, ...]:
-    """Store ``rows`` in one pass, each in the Parquet folder ``route=<its route>`` below ``path``.
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[str]) -> tuple[DataFrame, ...]:
+    """Store ``rows`` in one pass, each in the Parquet folder ``<column>=<its value>`` below ``path``.
 
-    ``routes`` lists the values of the column ``route``. Each gets a readable folder, even without rows.
+    The folder of each of the ``values`` is replaced, by an empty table if it gets no rows. Nothing else
+    below ``path`` is touched. The values must be plain enough to stand in a path unescaped.
     """
-    spark = rows.sparkSession
-    schema = rows.drop("route").schema
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("route").parquet(path)
-    folders = [child(path, f"route={route}") for route in routes]
-    for folder in folders:
-        if not exists(spark, folder):
-            rows.drop("route").limit(0).write.parquet(folder)
+    spark, schema = rows.sparkSession, rows.drop(column).schema
+    folders = [child(path, f"{column}={value}") for value in values]
+    files_before = [list_names(spark, folder) for folder in folders]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    for folder, files in zip(folders, files_before):
+        if list_names(spark, folder) == files:
+            replace_table(rows.drop(column).limit(0), folder)
     return tuple(spark.read.schema(schema).parquet(folder) for folder in folders)
 
 

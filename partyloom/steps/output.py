@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from partyloom.jobs.extract import PREVIEW_ROWS
 from partyloom.plans.lookup import is_reject
 from partyloom.plans.master import counted_master, party_master, party_records
+from partyloom.sources.folders import child
 from partyloom.sources.scratch import scratch_folder
 from partyloom.sources.sinks import replace_table
 from partyloom.sources.tables import stored_export
@@ -27,5 +28,6 @@ def first_records(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stored_master_records(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace ``output_dir`` with the master's records as Parquet, and return what was stored."""
-    return replace_table(master_records(spark, table_dir), output_dir or scratch_folder(spark, "records"))
+    """Replace ``records`` in ``output_dir`` with the master's records as Parquet, and return what was stored."""
+    output_dir = output_dir or scratch_folder(spark, "extract")
+    return replace_table(master_records(spark, table_dir), child(output_dir, "records"))

@@ -43,7 +43,8 @@ def trimmed_lookup_keys(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def organization_id_numbers(spark: SparkSession, table_dir: str) -> DataFrame:
     """The number that each organization's id is read as when its party key is decided."""
-    return stored_export(spark, table_dir).organizations.select(*ORG_PAIR, id_number(F.col("org_id")).alias("id_number"))
+    number = id_number(F.col("org_id")).alias("id_number")
+    return stored_export(spark, table_dir).organizations.select(*ORG_PAIR, number)
 
 
 def organization_party_keys(spark: SparkSession, table_dir: str) -> DataFrame:

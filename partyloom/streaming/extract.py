@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from partyloom.operators.joins import inner_join
 from partyloom.plans.master import contract_side, organization_side, party_records, stored_side
-from partyloom.plans.parties import link_by_roles
+from partyloom.plans.parties import decode, with_reserved_columns
+from partyloom.schema import CONTRACT_PAIR, ORG_PAIR
 from partyloom.sources.export import Export
 from partyloom.sources.folders import child
 from partyloom.streaming.arrivals import start
@@ -17,7 +19,9 @@ def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: s
     """
     export = export.replacing(party_roles=roles).without_empty_values()
     organizations, contracts = stored_side(organization_side(export)), stored_side(contract_side(export))
-    records = party_records(link_by_roles(export, organizations, contracts))
+    # Joined first, a batch still has a known size. If it is small, the contracts are scanned but not shuffled.
+    parties = inner_join(inner_join(export.roles, contracts, CONTRACT_PAIR), organizations, ORG_PAIR)
+    records = party_records(with_reserved_columns(decode(parties, export, "role_code", "party_role")))
     return start(records.writeStream.format("parquet").option("path", _records_dir(output_dir)), output_dir, interval)
 
 

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from partyloom.operators.joins import lookup_join, mark_matches
+from partyloom.operators.grouping import aggregate_by
+from partyloom.operators.joins import lookup_join, mark_matches, semi_join
 from partyloom.plans.lookup import is_reject, reject_reason, with_trimmed_keys
 from partyloom.plans.parties import with_account
 from partyloom.schema import ACCOUNT
 from partyloom.sources.folders import child
 from partyloom.sources.keyed_table import KeyedTable
-from partyloom.sources.scratch import materialize
+from partyloom.sources.scratch import materialize, temporary_tables
 from partyloom.streaming.arrivals import start
 
 
@@ -27,14 +28,19 @@ def start_lookup_misses(
     Contracts are counted before they meet the lookup, so a reference is looked up once per batch,
     however many contracts share it. A batch stores totals, so storing it twice does no harm.
     """
-    table = work_list(contracts.sparkSession, output_dir)
-    entries = with_trimmed_keys(lookup).groupBy(*ACCOUNT).agg(F.max("group_name").alias("group_name"))
+    spark = contracts.sparkSession
+    table = work_list(spark, output_dir)
+    entries = aggregate_by(with_trimmed_keys(lookup), ACCOUNT, F.max("group_name").alias("group_name"))
     entries = materialize(entries.withColumn("has_entry", F.lit(True)), "entries")
 
-    def store_misses(references: DataFrame, _: int) -> None:
-        misses = lookup_join(references, entries, ACCOUNT).where(is_reject())
-        misses = mark_matches(misses, entries, ["group_no"], "has_group")
-        table.merge(misses.select(*ACCOUNT, reject_reason().alias("reason"), "stub_rows"))
+    def store_misses(batch: DataFrame, _: int) -> None:
+        # The stream's own session has no adaptive execution, so the batch is read back by the caller's.
+        with temporary_tables(spark) as stored:
+            references = stored(batch)
+            nearby = semi_join(entries, references, ["group_no"])
+            misses = lookup_join(references, nearby, ACCOUNT).where(is_reject())
+            misses = mark_matches(misses, nearby, ["group_no"], "has_group")
+            table.merge(misses.select(*ACCOUNT, reject_reason().alias("reason"), "stub_rows"))
 
     counts = with_account(contracts).groupBy(*ACCOUNT).agg(F.count("*").alias("stub_rows"))
     return start(counts.writeStream.outputMode("update").foreachBatch(store_misses), output_dir, interval)

@@ -41,17 +41,17 @@ def start_lateness(updates: DataFrame, output_dir: str, interval: str | None = N
     """
     table = lateness_table(updates.sparkSession, output_dir)
     delay = F.unix_micros("received_at") - F.unix_micros(valid_time(F.col("last_update")))
-    messages = updates.select(
-        "update_id",
-        utc_day(F.col("received_at")).alias("received_day"),
-        (F.col("change_kind") == DELETE).alias("deletes"),
-        (~is_usable()).alias("unusable"),
-        (is_usable() & (delay > LATE_AFTER // timedelta(microseconds=1))).alias("late"),
-    )
+    flags = {
+        "deletes": F.col("change_kind") == DELETE,
+        "unusable": ~is_usable(),
+        "late": is_usable() & (delay > LATE_AFTER // timedelta(microseconds=1)),
+    }
     days = (
-        messages.dropDuplicates(["update_id"])
+        updates.withColumns(flags)
+        .select("update_id", utc_day(F.col("received_at")).alias("received_day"), *flags)
+        .dropDuplicates(["update_id"])
         .groupBy("received_day")
-        .agg(F.count("*").alias("messages"), *(F.count_if(flag).alias(flag) for flag in ("deletes", "unusable", "late")))
+        .agg(F.count("*").alias("messages"), *(F.count_if(flag).alias(flag) for flag in flags))
     )
     writer = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     return start(writer, output_dir, interval)

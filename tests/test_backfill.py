@@ -5,10 +5,8 @@ from collections import Counter
 from itertools import groupby
 from pathlib import Path
 
-import pytest
-
 from partyloom.definitions import sql_definition
-from partyloom.jobs.backfill import manifest_folder, party_extract_backfill, run_backfill
+from partyloom.jobs.backfill import folder_key, party_extract_backfill, run_backfill
 from partyloom.schema import INPUT_COLUMNS
 from partyloom.sources.keyed_table import KeyedTable
 from partyloom.sources.tables import read_table
@@ -38,6 +36,10 @@ def expected_records(lines: list[tuple], manifests: list[tuple], names: list[str
     return expected
 
 
+def manifest_folder(manifest_name: str) -> str:
+    return f"manifest={folder_key(manifest_name)}"
+
+
 def land_example(folder: Path, manifest_names: str, **replaced: str) -> str:
     files = {**FILES, **replaced}
     lines = [(name, "0.csv", n, line) for name, text in files.items() for n, line in enumerate(text.splitlines(), 1)]

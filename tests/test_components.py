@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -36,9 +37,10 @@ GRAPHS = {
 
 @pytest.mark.parametrize("shape", GRAPHS)
 def test_components_are_exact_and_take_few_steps(spark, monkeypatch, shape):
-    stored, store = [], components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows, purpose: stored.append(purpose) or store(rows, purpose))
+    final_labels = Mock(wraps=components._final_labels)
+    monkeypatch.setattr(components, "_final_labels", final_labels)
     memberships = spark.createDataFrame(GRAPHS[shape], "node int, link int")
 
     assert_same_rows(bag(components.connected_components(memberships)), brute_force(GRAPHS[shape]))
-    assert stored.count("edges") <= 16
+    (steps,) = final_labels.call_args.args
+    assert len(steps) <= 15

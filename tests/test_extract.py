@@ -104,10 +104,11 @@ def test_an_output_that_would_destroy_other_data_is_refused(spark, tmp_path, out
     assert Path(example[1]).exists()
 
 
-def test_files_of_one_input_with_different_headers_are_not_mixed_up(spark, example, tmp_path):
-    (Path(example[0]) / "domain_codes" / "more.csv").write_text("IABC,NAMEABC\n40,Lapsed\n")
+def test_files_of_one_input_with_different_headers_are_not_mixed_up(spark, example, earlier_output):
+    write_csv(Path(example[0]) / "party_roles" / "more.csv", sorted(INPUT_COLUMNS["party_roles"]), ["71111"])
     with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
-        run_extract(spark, *example, str(tmp_path), "parties")
+        run_extract(spark, *example, str(earlier_output.parents[1]), "parties")
+    assert earlier_output.exists()
 
 
 def test_loaded_tables_reconcile_and_give_the_same_records(spark, tmp_path):

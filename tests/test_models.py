@@ -43,7 +43,8 @@ def test_segments_are_predicted_well_and_without_the_held_out_ones(spark, sample
     lookup = with_trimmed_keys(stored_export(spark, sample_dir).lookup).repartition(5)
     spoiled = F.when(is_held_out("group_no"), "Spoiled").otherwise(F.col("market_segment"))
     again = predict_segments(lookup.withColumn("market_segment", spoiled))
-    assert bag(again.select("group_no", "predicted_segment")) == bag(predictions.select("group_no", "predicted_segment"))
+    columns = ["group_no", "predicted_segment"]
+    assert bag(again.select(columns)) == bag(predictions.select(columns))
 
 
 def test_types_are_predicted_well_and_without_the_held_out_ones(spark, sample_dir):

@@ -5,17 +5,19 @@ from partyloom.identity.clusters import golden_organizations
 from partyloom.jobs.contracts import typed_contracts
 from partyloom.jobs.landing import quarantine_bad_lines
 from partyloom.plans.master import party_master_corrected, route_rejects
-from partyloom.sources.sinks import replace_routes
+from partyloom.sources.sinks import replace_partitions
 from tests.support import assert_matches_sql, bag, run_sql, store_tables, values
 
 
-def test_routes_are_replaced_whole_even_if_one_becomes_empty(spark, tmp_path, configure):
-    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    path, schema = str(tmp_path / "out"), "id int, route string"
-    replace_routes(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, ["a", "b"])
-    first, second = replace_routes(spark.createDataFrame([(3, "a")], schema), path, ["a", "b"])
+def test_partitions_are_replaced_even_by_nothing_and_their_neighbours_stay(spark, tmp_path):
+    path, schema = str(tmp_path), "id int, route string"
+    (tmp_path / "notes.txt").write_text("not ours")
+    replace_partitions(spark.createDataFrame([(1, "a"), (2, "b")], schema), path, "route", ["a", "b"])
+    first, second = replace_partitions(spark.createDataFrame([(3, "a")], schema), path, "route", ["a", "b"])
+
     assert (values(first), values(second)) == ({3: 1}, {})
     assert spark.read.parquet(f"{path}/route=b").columns == ["id"]
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_matched_parties_and_rejects_together_are_the_enriched_parties(spark, odd_dir, tmp_path):

@@ -54,7 +54,8 @@ def test_greatest_covering_value_for_keys_with_few_and_with_many_windows(spark):
     expected = Counter()
     for key, at in points:
         own = [window for window in windows if window[0] == key and None not in window]
-        expected[key, at.replace(tzinfo=None), max((v for _, low, high, v in own if low <= at <= high), default=None)] += 1
+        covering = [value for _, low, high, value in own if low <= at <= high]
+        expected[key, at.replace(tzinfo=None), max(covering, default=None)] += 1
 
     answered = with_covering_max(
         spark.createDataFrame(points, "key string, at timestamp"),
