@@ -3,19 +3,25 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.functions.keys import reference_group
 from partyloom.functions.records import FIELD_SEPARATOR
 from partyloom.functions.totals import total
-from partyloom.operators.copies import COPIES
+from partyloom.operators.copies import COPIES, fold_rows
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import lookup_join, mark_matches
-from partyloom.plans.contacts import is_in_effect, is_undated, owned
+from partyloom.plans.contacts import is_in_effect, is_undated, owned, undated
 from partyloom.plans.lookup import GroupLookup, is_reject, with_trimmed_keys
-from partyloom.plans.master import counted_master, organization_side
-from partyloom.plans.parties import keyed_contracts, link_by_roles, list_contracts, list_parties
+from partyloom.plans.master import contract_side, organization_side
+from partyloom.plans.parties import (
+    keyed_contracts,
+    labelled_contracts,
+    labelled_organizations,
+    labelled_roles,
+    link_folded,
+)
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.sources.tables import EXPORT_TIME, stored_export
@@ -27,24 +33,11 @@ _DROP_REASONS = ["null_key", "no_role", "no_contract", "no_reference", "unknown_
 def count_stages(export: Export) -> DataFrame:
     """The ``row_count`` of each ``stage`` on the way to the classic master."""
     lookup = GroupLookup(export)
-    contracts = lookup.with_group_size(lookup.match(keyed_contracts(export)))
-    parties = link_by_roles(export, organization_side(export), contracts)
-    copies, lookup_rows = F.col(COPIES), F.col("lookup_rows")
-    is_lost = is_reject() & (lookup_rows == 0)
-    distinct_parties = parties.groupBy(*PARTY_COLUMNS, lookup_rows).agg(F.sum(copies).alias(COPIES))
-    contacts = owned(export.contacts).where(is_undated()).select(*ORG_PAIR).distinct()
     totals = [
-        contacts.agg(F.count("*").alias("current_contacts")),
-        list_contracts(export).agg(F.count("*").alias("party_contracts"), F.count("reference_no").alias("party_keys")),
+        undated(export.contacts).select(*ORG_PAIR).distinct().agg(F.count("*").alias("current_contacts")),
+        _count_before_lookup(export),
         lookup.entries.agg(total("entry_rows").alias("prepared_lookup")),
-        distinct_parties.agg(
-            total(copies).alias("enriched_parties"),
-            total(copies, ~is_reject()).alias("matched"),
-            total(copies, is_reject()).alias("rejected"),
-            total(copies * lookup_rows, is_reject()).alias("recovered"),
-            total(copies, is_lost).alias("lost"),
-            F.count_if(~is_lost).alias("distinct_output"),
-        ).withColumn("party_master", F.col("matched") + F.col("recovered")),
+        _count_after_lookup(export, lookup),
     ]
     return reduce(DataFrame.union, (row.unpivot([], None, "stage", "row_count") for row in totals))
 
@@ -55,8 +48,9 @@ def measure_fanout(export: Export) -> DataFrame:
     per_account = lookup.entries.groupBy(*ACCOUNT).agg(
         total("entry_rows", ~is_reject()).alias("named"), total("entry_rows", is_reject()).alias("unnamed")
     )
-    parties, rejected, lookup_rows = F.col("count"), F.col("rejected_rows"), F.col("lookup_rows")
-    accounts = lookup_join(list_parties(export).groupBy(*ACCOUNT).count(), per_account, ACCOUNT)
+    linked = link_folded(export, labelled_organizations(export), keyed_contracts(export), ACCOUNT)
+    parties, rejected, lookup_rows = F.col(COPIES), F.col("rejected_rows"), F.col("lookup_rows")
+    accounts = lookup_join(fold_rows(linked, ACCOUNT), per_account, ACCOUNT)
     groups = accounts.groupBy("group_no").agg(
         total(parties).alias("party_rows"),
         total(parties * F.col("named")).alias("matched_rows"),
@@ -91,7 +85,7 @@ def find_dropped(export: Export) -> DataFrame:
     roles = roles.groupBy(*ORG_PAIR).agg(F.max(role_reach).alias("reach"))
     has_null_key = F.col("org_class").isNull() | F.col("org_id").isNull()
     reach = F.when(has_null_key, stop("null_key")).otherwise(F.coalesce("reach", F.lit(stop("no_role"))))
-    organizations = lookup_join(export.organizations, roles, ORG_PAIR)
+    organizations = lookup_join(export.organizations, roles, ORG_PAIR, export.org_sample)
     dropped = organizations.withColumn("reason", F.get(F.lit(_DROP_REASONS), reach)).dropna(subset="reason")
     named = aggregate_by(dropped, [*ORG_PAIR, "reason"], F.max("org_name").alias("account_name"))
     return named.select(*ORG_PAIR, "account_name", "reason")
@@ -112,10 +106,12 @@ def compare_contact_rules(contacts: DataFrame, as_of: datetime | None = None) ->
 
 def measure_field_shifts(export: Export) -> DataFrame:
     """The compact records by which of their fields are null and how many pipes their values hold."""
+    organizations = _as_shape(organization_side(export), "org_pipes")
+    contracts = _as_shape(contract_side(export), "contract_pipes")
+    parties = link_folded(export, organizations, contracts, [*PARTY_COLUMNS, "org_pipes", "contract_pipes"])
     pattern = F.concat(*(F.when(F.col(name).isNull(), "0").otherwise("1") for name in PARTY_COLUMNS))
-    values = F.concat_ws("", *PARTY_COLUMNS)
-    pipes = F.octet_length(values) - F.octet_length(F.replace(values, F.lit(FIELD_SEPARATOR)))
-    shapes = counted_master(export).groupBy(pattern.alias("null_pattern"), pipes.alias("inner_pipes"))
+    pipes = F.col("org_pipes") + F.col("contract_pipes") + _count_pipes("party_role")
+    shapes = parties.groupBy(pattern.alias("null_pattern"), pipes.alias("inner_pipes"))
     return shapes.agg(F.sum(COPIES).alias("records")).withColumns(
         {
             "field_count": F.length(F.replace("null_pattern", F.lit("0"))) + F.col("inner_pipes"),
@@ -147,3 +143,41 @@ def contact_rule_changes(spark: SparkSession, table_dir: str, as_of: datetime |
 def record_field_shifts(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many records of the stored export would have fields out of position."""
     return measure_field_shifts(stored_export(spark, table_dir))
+
+
+def _count_before_lookup(export: Export) -> DataFrame:
+    """Rows per contract are summed into rows per organization. Where nothing matches, one row remains."""
+    rows = F.coalesce("rows", F.lit(1))
+    contracts = labelled_contracts(export).groupBy(*CONTRACT_PAIR)
+    contracts = contracts.agg(F.count("*").alias("rows"), F.count("reference_no").alias("referenced"))
+    roles = lookup_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.role_sample)
+    held = roles.groupBy(*ORG_PAIR).agg(total(rows).alias("rows"), total("referenced").alias("referenced"))
+    organizations = lookup_join(labelled_organizations(export), held, ORG_PAIR, export.org_sample)
+    return organizations.agg(total(rows).alias("party_contracts"), total("referenced").alias("party_keys"))
+
+
+def _count_after_lookup(export: Export, lookup: GroupLookup) -> DataFrame:
+    columns = [*PARTY_COLUMNS, "lookup_rows"]
+    contracts = lookup.with_group_size(lookup.match(keyed_contracts(export)))
+    parties = fold_rows(link_folded(export, organization_side(export), contracts, columns), columns)
+    is_lost = is_reject() & (F.col("lookup_rows") == 0)
+    return parties.agg(
+        total(COPIES).alias("enriched_parties"),
+        total(COPIES, ~is_reject()).alias("matched"),
+        total(COPIES, is_reject()).alias("rejected"),
+        total(F.col(COPIES) * F.col("lookup_rows"), is_reject()).alias("recovered"),
+        total(COPIES, is_lost).alias("lost"),
+        F.count_if(~is_lost).alias("distinct_output"),
+    ).withColumn("party_master", F.col("matched") + F.col("recovered"))
+
+
+def _as_shape(side: DataFrame, pipes: str) -> DataFrame:
+    """Reduce a side's party columns to whether they are null, and count the ``pipes`` that they held."""
+    names = [name for name in PARTY_COLUMNS if name in side.columns]
+    blanked = {name: F.when(F.col(name).isNotNull(), "") for name in names}
+    return side.withColumns({pipes: _count_pipes(*names), **blanked})
+
+
+def _count_pipes(*names: str) -> Column:
+    text = F.concat_ws("", *names)
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(FIELD_SEPARATOR)))

@@ -42,7 +42,8 @@ def surviving_values() -> list[Column]:
 
 def merge_clusters(export: Export, clusters: DataFrame) -> DataFrame:
     """One record per cluster: its latest real name and tax number, and the contracts of all its members."""
-    entries = inner_join(export.organizations, clusters.withColumnRenamed("cluster_size", "members"), ORG_PAIR)
+    clusters = clusters.withColumnRenamed("cluster_size", "members")
+    entries = inner_join(export.organizations, clusters, ORG_PAIR, export.org_sample)
     records = aggregate_by(entries, [*CLUSTER, "members"], *surviving_values())
     contracts = (
         inner_join(export.roles, clusters, ORG_PAIR, export.role_sample)

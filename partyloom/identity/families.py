@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.operators.components import connected_components
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, semi_join
 from partyloom.plans.parties import known_roles
 from partyloom.schema import AFFILIATE, CONTRACT_PAIR, ORG_PAIR, POLICYHOLDER
@@ -20,10 +21,11 @@ def group_families(export: Export) -> DataFrame:
     roles = semi_join(known_roles(export, POLICYHOLDER, AFFILIATE), export.contracts, CONTRACT_PAIR, export.role_sample)
     memberships = roles.select(F.struct(*ORG_PAIR).alias("node"), F.struct(*CONTRACT_PAIR).alias("link"))
     memberships = materialize(memberships, "memberships")
-    families = connected_components(memberships)
-    contracts = inner_join(memberships, families, ["node"]).groupBy("root").agg(F.count_distinct("link").alias("links"))
+    families = materialize(connected_components(memberships), "families")
+    held = inner_join(memberships, families, ["node"], KeySample(memberships, ["link"]))
+    contracts = held.groupBy("root").agg(F.count_distinct("link").alias("links"))
     return (
-        inner_join(families, contracts, ["root"])
+        inner_join(families, contracts, ["root"], KeySample(families, ["node"]))
         .select("node.*", "root.*", "size", "links")
         .toDF(*ORG_PAIR, "family_class", "family_id", "family_size", "family_contracts")
     )

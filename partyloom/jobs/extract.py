@@ -9,10 +9,9 @@ from partyloom.operators.copies import COPIES, repeat_rows
 from partyloom.plans.lookup import is_reject
 from partyloom.plans.master import CLASSIC, Rules, counted_master, party_rows
 from partyloom.schema import PARTY_COLUMNS
-from partyloom.sources.folders import child, contains
 from partyloom.sources.manifest import open_manifest
 from partyloom.sources.scratch import temporary_tables
-from partyloom.sources.sinks import check_apart, replace_lines, replace_table
+from partyloom.sources.sinks import check_apart, folder_below, replace_lines, replace_table
 
 PREVIEW_ROWS = 5
 REJECTS_SUFFIX = "_rejects"
@@ -40,17 +39,15 @@ def run_extract(
     An incomplete export raises ``ExportError`` before anything is written.
     """
     inputs = open_manifest(spark, input_base, manifest_path, multiline)
-    output = child(output_base, output_name.strip("/"))
-    if contains(spark, output, output_base) or not contains(spark, output_base, output):
-        raise ValueError(f"the output name {output_name!r} must name a folder below {output_base}")
-    check_apart(spark, output, inputs.paths)
+    output = folder_below(spark, output_base, output_name)
+    rejects = output + REJECTS_SUFFIX
+    check_apart(spark, [output, rejects], inputs.paths)
 
     parties = counted_master(inputs.export(), rules).select(*PARTY_COLUMNS, COPIES)
     with temporary_tables(spark) as computed_once:
         if rules.fill_rejects:
-            check_apart(spark, output + REJECTS_SUFFIX, inputs.paths)
             parties = computed_once(parties)
-            replace_table(party_rows(parties.where(is_reject())), output + REJECTS_SUFFIX)
+            replace_table(party_rows(parties.where(is_reject())), rejects)
             parties = parties.where(~is_reject())
         records = repeat_rows(parties.select(fixed_record() if fixed_positions else compact_record(), COPIES))
         stored = replace_lines(records, output) if as_text else replace_table(records, output)

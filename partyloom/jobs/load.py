@@ -21,8 +21,7 @@ def load_export(
     An incomplete export raises ``ExportError`` before anything is written.
     """
     inputs = open_manifest(spark, input_base, manifest_path, multiline)
-    for name in inputs.tables:
-        check_apart(spark, table_path(table_dir, name), inputs.paths)
+    check_apart(spark, [table_path(table_dir, name) for name in inputs.tables], inputs.paths)
     stored = {name: replace_table(rows, table_path(table_dir, name)) for name, rows in inputs.tables.items()}
     return reduce(DataFrame.union, (describe_table(name, rows) for name, rows in stored.items()))
 

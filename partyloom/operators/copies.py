@@ -1,11 +1,19 @@
 """Repeated rows travel through joins as one row and a count, and are spelled out last."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
 
 
+def fold_rows(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The distinct values of those of ``columns`` that ``rows`` has, with the ``copies`` that each stands for."""
+    copies = F.sum(COPIES) if COPIES in rows.columns else F.count("*")
+    return rows.groupBy(*(name for name in rows.columns if name in columns)).agg(copies.alias(COPIES))
+
+
 def repeat_rows(rows: DataFrame, block_size: int = 65_536) -> DataFrame:
     """Emit each row as often as its ``copies`` column says, and drop that column.
 

@@ -1,10 +1,10 @@
-"""Finding the keys that hold too many of a table's rows for one task."""
+"""Finding the keys that hold too many of a table's rows for one task, and cutting them into parts."""
 
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyloom.sources.folders import file_size
@@ -13,9 +13,9 @@ from partyloom.sources.scratch import materialize
 # A table read from fewer bytes than this fits into one task whole, and is not worth sampling.
 MIN_BYTES = 16 << 20
 SAMPLE_FRACTION = 0.001
-# A hot key is cut into parts of about this many rows.
+# A hot key is cut into parts of about this many rows, but into no more than 2**PART_BITS.
 ROWS_PER_PART = 50_000
-MAX_PARTS = 65_536
+PART_BITS = 16
 # Only this many of the hottest keys are cut. Each further one has less than 1/64 of the rows.
 MAX_KEYS = 64
 
@@ -23,28 +23,42 @@ MAX_KEYS = 64
 class KeySample:
     """A small sample of a table's keys, drawn when first needed and shared by all joins on that table.
 
-    ``spread_by`` names columns that vary among the rows of a hot key; a join uses those that it has.
+    ``spread_by`` names columns that vary among the rows of a hot key.
     The sample decides only how rows are spread over tasks, never which rows a join returns.
     """
 
-    def __init__(self, all_keys: DataFrame, spread_by: Sequence[str]) -> None:
+    def __init__(self, all_keys: DataFrame, spread_by: Sequence[str] = ()) -> None:
         self.all_keys = all_keys
-        self.spread_by = tuple(spread_by)
-        self._parts: dict[tuple[str, ...], dict[int, int]] = {}
+        self._spread_by = tuple(spread_by)
+        self._hot_keys: dict[tuple[str, ...], dict[int, int]] = {}
 
-    def parts(self, keys: Sequence[str]) -> dict[int, int]:
+    def hot_keys(self, keys: Sequence[str]) -> dict[int, int]:
         """The hot values of ``keys``, by their ``xxhash64``, each with the number of parts to cut it into."""
         keys = tuple(keys)
-        if self._sample is not None and keys not in self._parts:
-            parts = F.least(F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(MAX_PARTS))
+        if self._sample is not None and keys not in self._hot_keys:
+            parts = F.least(F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(1 << PART_BITS))
             counts = self._sample.groupBy(F.xxhash64(*keys)).agg(parts.alias("parts"))
-            self._parts[keys] = dict(counts.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(MAX_KEYS))
-        return self._parts.get(keys, {})
+            self._hot_keys[keys] = dict(counts.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(MAX_KEYS))
+        return self._hot_keys.get(keys, {})
+
+    def number_of_parts(self, keys: Sequence[str]) -> Column:
+        """Into how many parts a row's key is cut; 1 unless it is hot."""
+        hot = self.hot_keys(keys)
+        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        return F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
+
+    def part(self, keys: Sequence[str], columns: Sequence[str]) -> Column:
+        """The part of its key to which a row with these ``columns`` goes.
+
+        It follows from the row's values. Only where these are too often alike, as in a flood of copies,
+        does the row's partition count as well. A retried task sees the same of both.
+        """
+        spread = [name for name in self._spread_by if name in columns and name not in keys]
+        place = [F.spark_partition_id()] if self.hot_keys([*keys, *spread]) else []
+        return F.pmod(F.hash(*spread, *place), self.number_of_parts(keys))
 
     @cached_property
     def _sample(self) -> DataFrame | None:
-        if self.all_keys.isStreaming:
-            return None
         sizes = (file_size(self.all_keys.sparkSession, uri) for uri in self.all_keys.inputFiles())
         if not any(size >= MIN_BYTES for size in accumulate(sizes)):
             return None

@@ -1,7 +1,7 @@
-"""Equi-joins that never leave a hot key to one task.
+"""Equi-joins that do not leave a hot key to one task.
 
-Given a ``sample`` of the left side's keys, a join salts the hot ones: their left rows are dealt into
-parts, and their right rows are copied to each part. Other keys are joined as they are.
+Given a ``sample`` of one side's keys, a join salts the hot ones: their rows on that side are dealt into
+parts, and their rows on the other side are copied to each part. Other keys are joined as they are.
 
 Whatever skew remains is left to adaptive execution. That splits a partition only if both sides come
 straight from a shuffle and nothing downstream relies on the join's partitioning, so it silently fails
@@ -11,19 +11,25 @@ join key, which gives them shuffles of their own.
 None of them forces a broadcast: Spark still chooses one where it finds a side small enough.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partyloom.operators.hot_keys import KeySample
+from partyloom.operators.hot_keys import PART_BITS, KeySample
 
 _KEY_HASH = "_key_hash"
 
 
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
+def inner_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    sample: KeySample | None = None,
+    right_sample: KeySample | None = None,
+) -> DataFrame:
     """Inner join in which either side may have hot keys."""
-    return _join(left, right, keys, "inner", sample)
+    return _join(left, right, keys, "inner", sample, right_sample)
 
 
 def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
@@ -32,17 +38,16 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample:
 
 
 def outer_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], right_sample: KeySample, sample: KeySample | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample, right_sample: KeySample
 ) -> DataFrame:
     """Left outer join in which ``right`` may have hot keys too. ``right_sample`` must be drawn from just its keys.
 
     The optional side of an outer join cannot be split, so if it has any, unmatched rows are found apart.
     """
-    if not right_sample.parts(keys):
+    if not right_sample.hot_keys(keys):
         return lookup_join(left, right, keys, sample)
-    columns = dict.fromkeys([*keys, *left.columns, *right.columns])
-    matched = inner_join(right, left, keys, right_sample).select(*columns)
-    return matched.unionByName(anti_join(left, right_sample.all_keys, keys, sample), allowMissingColumns=True)
+    unmatched = anti_join(left, right_sample.all_keys, keys, sample)
+    return inner_join(left, right, keys, sample, right_sample).unionByName(unmatched, allowMissingColumns=True)
 
 
 def semi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
@@ -63,20 +68,28 @@ def mark_matches(
     return lookup_join(left, present, keys, sample).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, sample: KeySample | None) -> DataFrame:
-    key_hash = F.xxhash64(*keys)
-    hot = sample.parts(keys) if sample else {}
-    if hot:
-        parts = _number_of_parts(key_hash, hot)
-        salt = F.pmod(F.hash(*(name for name in sample.spread_by if name in left.columns)), parts)
-        every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
-        left = left.withColumn(_KEY_HASH, F.xxhash64(key_hash, salt))
-        right = right.withColumn("_salt", every_salt).withColumn(_KEY_HASH, F.xxhash64(key_hash, "_salt"))
-    else:
-        left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH, "_salt")
-
-
-def _number_of_parts(key_hash: Column, hot: Mapping[int, int]) -> Column:
-    by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return F.coalesce(by_hash[key_hash], F.lit(1))
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    sample: KeySample | None,
+    right_sample: KeySample | None = None,
+) -> DataFrame:
+    key_hash = F.hash(*keys)
+    left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
+    if sample and sample.hot_keys(keys):
+        left, right = _salted(left, right, keys, sample, shift=0)
+    if right_sample and right_sample.hot_keys(keys):
+        right, left = _salted(right, left, keys, right_sample, shift=PART_BITS)
+    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def _salted(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], sample: KeySample, shift: int
+) -> tuple[DataFrame, ...]:
+    """Mix each row's part into the hash. Each side has its own bits, so two rows meet in exactly one place."""
+    dealt = dealt.withColumn("_part", sample.part(keys, dealt.columns))
+    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), sample.number_of_parts(keys) - 1)))
+    mixed = F.col(_KEY_HASH).bitwiseXOR(F.shiftleft("_part", shift))
+    return tuple(rows.withColumn(_KEY_HASH, mixed).drop("_part") for rows in (dealt, copied))

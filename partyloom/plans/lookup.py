@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from partyloom.operators.copies import COPIES
 from partyloom.operators.grouping import aggregate_by
-from partyloom.operators.joins import lookup_join, mark_matches
+from partyloom.operators.hot_keys import KeySample
+from partyloom.operators.joins import lookup_join, mark_matches, outer_join
 from partyloom.schema import ACCOUNT, INPUT_COLUMNS, LOOKUP_ATTRIBUTES
 from partyloom.sources.export import Export
 from partyloom.sources.tables import stored_export
@@ -65,6 +66,7 @@ class GroupLookup:
         self._account = [*export.scope, *ACCOUNT]
         self._group = [*export.scope, "group_no"]
         self._sample = export.contract_sample
+        self._entry_sample = KeySample(with_trimmed_keys(export.lookup).select(*self._account))
         rows = prepare_lookup(export).groupBy(*self._account, *LOOKUP_ATTRIBUTES)
         self.entries = rows.agg(F.count("*").alias("entry_rows"))
 
@@ -72,7 +74,7 @@ class GroupLookup:
         """Add the lookup attributes by group and account, with ``has_entry`` and the resulting ``copies``."""
         entry_rows = F.col("entry_rows")
         return (
-            lookup_join(contracts, self.entries, self._account, self._sample)
+            outer_join(contracts, self.entries, self._account, self._sample, self._entry_sample)
             .withColumns({"has_entry": entry_rows.isNotNull(), COPIES: F.coalesce(entry_rows, F.lit(1))})
             .drop("entry_rows")
         )

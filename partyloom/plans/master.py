@@ -60,10 +60,7 @@ def stored_side(side: DataFrame) -> DataFrame:
 
 
 def counted_master(export: Export, rules: Rules = CLASSIC) -> DataFrame:
-    """The master with the lookup's repeats folded into ``copies``, and with its working columns still on.
-
-    Summaries should start here: their cost then does not depend on how much the lookup multiplies rows.
-    """
+    """The master with the lookup's repeats folded into ``copies``, and with its working columns still on."""
     return link_by_roles(export, organization_side(export, rules), contract_side(export, rules))
 
 

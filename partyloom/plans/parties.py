@@ -4,10 +4,13 @@ Roles are by far the largest input. Everything that depends on the organization
 contract alone is therefore attached to that side first, and the roles are shuffled only twice.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.functions.keys import party_key, reference_halves
+from partyloom.operators.copies import COPIES, fold_rows
 from partyloom.operators.joins import inner_join, lookup_join, outer_join, semi_join
 from partyloom.plans.contacts import choose_contact, undated
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, RESERVED_COLUMNS
@@ -61,8 +64,8 @@ def with_reserved_columns(rows: DataFrame) -> DataFrame:
 def keyed_organizations(export: Export, eligible_contacts: DataFrame) -> DataFrame:
     """All that a party record takes from its organization: key, name, type, tax number and contact."""
     contacts = choose_contact(eligible_contacts, export.scope)
-    organizations = lookup_join(labelled_organizations(export), contacts, [*export.scope, *ORG_PAIR])
-    return organizations.withColumn("party_key", party_key(F.col("org_class"), F.col("org_id")))
+    rows = lookup_join(labelled_organizations(export), contacts, [*export.scope, *ORG_PAIR], export.org_sample)
+    return rows.withColumn("party_key", party_key(F.col("org_class"), F.col("org_id")))
 
 
 def keyed_contracts(export: Export) -> DataFrame:
@@ -72,17 +75,34 @@ def keyed_contracts(export: Export) -> DataFrame:
 
 def link_by_roles(export: Export, organizations: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row for each role of the export with each of its rows in ``organizations`` and in ``contracts``."""
-    parties = inner_join(labelled_roles(export), organizations, [*export.scope, *ORG_PAIR], export.role_sample)
-    return with_reserved_columns(inner_join(parties, contracts, [*export.scope, *CONTRACT_PAIR], export.role_sample))
+    org_keys, contract_keys = [*export.scope, *ORG_PAIR], [*export.scope, *CONTRACT_PAIR]
+    parties = inner_join(labelled_roles(export), organizations, org_keys, export.role_sample, export.org_sample)
+    parties = inner_join(parties, contracts, contract_keys, export.role_sample, export.contract_sample)
+    return with_reserved_columns(parties)
+
+
+def link_folded(export: Export, organizations: DataFrame, contracts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Just the ``columns`` of ``link_by_roles``, with repeats as ``copies``. This is where summaries start.
+
+    Each side is first reduced to its distinct values, so repeated rows multiply counts and not work.
+    """
+    organizations = fold_rows(organizations, {*ORG_PAIR, *columns}).withColumnRenamed(COPIES, "_org_copies")
+    parties = link_by_roles(export, organizations, fold_rows(contracts, {*CONTRACT_PAIR, *columns}))
+    return parties.select(*columns, (F.col(COPIES) * F.col("_org_copies")).alias(COPIES))
+
+
+def outer_link(export: Export, organizations: DataFrame, roles: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Like ``link_by_roles``, but keeping organizations without a role and roles without a contract."""
+    held = outer_join(roles, contracts, CONTRACT_PAIR, export.role_sample, export.contract_sample)
+    return outer_join(organizations, held, ORG_PAIR, export.org_sample, export.role_sample)
 
 
 def list_contracts(export: Export) -> DataFrame:
     """Every organization with its roles, contracts and labels; what is not found is null."""
     contracts = labelled_contracts(export).withColumn("_found", F.lit(True))
     found_pair = {name: F.when(F.col("_found"), F.col(name)) for name in CONTRACT_PAIR}
-    held = outer_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.contract_sample, export.role_sample)
-    rows = outer_join(labelled_organizations(export), held.withColumns(found_pair), ORG_PAIR, export.role_sample)
-    return rows.select(
+    rows = outer_link(export, labelled_organizations(export), labelled_roles(export), contracts)
+    return rows.withColumns(found_pair).select(
         *ORG_PAIR,
         "account_name",
         "tax_id",

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from partyloom.functions.totals import total
 from partyloom.jobs.contracts import sound_terms
 from partyloom.operators.grouping import aggregate_by
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, lookup_join
 from partyloom.plans.lookup import with_trimmed_keys
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR
 from partyloom.sources.export import Export
+from partyloom.sources.scratch import materialize
 from partyloom.sources.tables import EXPORT_TIME, stored_export
 
 # The first month of the books.
@@ -24,9 +26,8 @@ _MASK_MONTHS = 60
 
 def merge_spans(contracts: DataFrame) -> DataFrame:
     """Each account's maximal runs of covered days, with their number of contracts; an open end is null."""
-    terms = sound_terms(contracts).select(
-        *ACCOUNT, *CONTRACT_PAIR, "start_day", F.coalesce(F.unix_date("end_day"), F.lit(_NEVER)).alias("last_day")
-    )
+    last_day = F.coalesce(F.unix_date("end_day"), F.lit(_NEVER)).alias("last_day")
+    terms = materialize(sound_terms(contracts).select(*ACCOUNT, *CONTRACT_PAIR, "start_day", last_day), "terms")
     # With one row per start day, the calendar bounds what the windows see of even the largest account.
     starts = terms.groupBy(*ACCOUNT, "start_day").agg(F.max("last_day").alias("last_day"))
     in_order = Window.partitionBy(*ACCOUNT).orderBy("start_day")
@@ -36,7 +37,7 @@ def merge_spans(contracts: DataFrame) -> DataFrame:
         *ACCOUNT, "start_day", F.max("opening_day").over(in_order).alias("span_start")
     )
     return (
-        inner_join(terms, starts, [*ACCOUNT, "start_day"])
+        inner_join(terms, starts, [*ACCOUNT, "start_day"], KeySample(terms, ["contract_id"]))
         .groupBy(*ACCOUNT, "span_start")
         .agg(
             F.date_from_unix_date(F.nullif(F.max("last_day"), F.lit(_NEVER))).alias("span_end"),

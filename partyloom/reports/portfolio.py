@@ -8,8 +8,8 @@ from partyloom.functions.totals import total
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import inner_join
 from partyloom.plans.lookup import is_reject, with_trimmed_keys
-from partyloom.plans.master import Rules, contract_side, counted_master, organization_side
-from partyloom.plans.parties import keyed_contracts, known_roles, labelled_contracts, labelled_roles
+from partyloom.plans.master import Rules, contract_side, organization_side
+from partyloom.plans.parties import keyed_contracts, known_roles, labelled_contracts, labelled_roles, link_folded
 from partyloom.schema import ACCOUNT, BROKER, CONTRACT_PAIR, IN_FORCE, ORG_PAIR, POLICYHOLDER
 from partyloom.sources.export import Export
 from partyloom.sources.tables import stored_export
@@ -20,11 +20,12 @@ _PARTNER = ("other_class", "other_id", "other_role")
 
 def profile_parties(export: Export) -> DataFrame:
     """One row per party key of the classic master, with its roles and its numbers of groups and accounts."""
-    holdings = inner_join(labelled_roles(export), contract_side(export), CONTRACT_PAIR, export.role_sample)
+    contracts = contract_side(export).select(*CONTRACT_PAIR, *ACCOUNT, is_reject().alias("is_unnamed")).distinct()
+    holdings = inner_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.role_sample)
     # Each level is folded by itself, so a large party is never gathered. The code list bounds its roles.
     accounts_and_roles = holdings.groupingSets(
         [[*ORG_PAIR, *ACCOUNT], [*ORG_PAIR, "party_role"]], *ORG_PAIR, *ACCOUNT, "party_role"
-    ).agg(F.bool_and(is_reject()).alias("is_unnamed"))
+    ).agg(F.bool_and("is_unnamed").alias("is_unnamed"))
     groups_and_roles = accounts_and_roles.groupBy(*ORG_PAIR, "group_no", "party_role").agg(
         F.count("account_no").alias("accounts"),
         F.count(F.when(F.col("is_unnamed"), F.col("account_no"))).alias("unnamed"),
@@ -48,7 +49,9 @@ def profile_parties(export: Export) -> DataFrame:
 
 def summarize_book(export: Export) -> DataFrame:
     """Exact numbers of parties, groups and accounts in force per segment of an office, per office and in all."""
-    in_force = counted_master(export, Rules(fill_rejects=True)).where((F.col("status") == IN_FORCE) & ~is_reject())
+    contracts = contract_side(export, Rules(fill_rejects=True)).where((F.col("status") == IN_FORCE) & ~is_reject())
+    columns = ["benefit_office", "market_segment", "party_key", *ACCOUNT]
+    in_force = link_folded(export, organization_side(export), contracts, columns)
     level = F.when(F.grouping_id() == 0, "segment").when(F.grouping_id() == 1, "office").otherwise("all")
     return (
         in_force.rollup("benefit_office", "market_segment")

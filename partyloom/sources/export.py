@@ -75,6 +75,11 @@ class Export:
     def units(self) -> DataFrame:
         return self.table("master_orgs")
 
+    @cached_property
+    def org_sample(self) -> KeySample:
+        """Tells joins which pairs have very many organization rows."""
+        return KeySample(self.organizations.select(*self.scope, *ORG_PAIR))
+
     @cached_property
     def role_sample(self) -> KeySample:
         """Tells joins which organizations and contracts have very many roles."""
@@ -84,7 +89,7 @@ class Export:
     def contract_sample(self) -> KeySample:
         """Tells joins which pairs, groups and accounts have very many contract rows."""
         contracts = self.contracts.withColumns(reference_halves(F.col("reference_no")))
-        return KeySample(contracts.select(*self.scope, *CONTRACT_PAIR, *ACCOUNT), ["contract_id", "start_date"])
+        return KeySample(contracts.select(*self.scope, *CONTRACT_PAIR, *ACCOUNT), ["contract_id"])
 
     def replacing(self, **tables: DataFrame) -> "Export":
         """This export with other conformed rows for the named inputs."""

@@ -37,17 +37,13 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies below it, however the two are spelled."""
-    return _qualified(spark, path).startswith(_qualified(spark, folder))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path`` with a closing slash, so that it begins with that of every folder above it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and ``path`` as a Hadoop path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/") + "/"

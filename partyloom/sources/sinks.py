@@ -1,10 +1,11 @@
 """Outputs that are replaced whole, so that a rerun leaves only its own rows. Each returns what it stored."""
 
 from collections.abc import Iterable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyloom.sources.folders import child, contains, list_names
+from partyloom.sources.folders import child, list_names, qualified
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -35,8 +36,18 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence
     return tuple(spark.read.schema(schema).parquet(folder) for folder in folders)
 
 
-def check_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
-    """Refuse an output folder whose replacement would destroy or change one of the ``inputs``."""
-    for path in inputs:
-        if contains(spark, output, path) or contains(spark, path, output):
-            raise ValueError(f"the output folder {output} overlaps the input {path}")
+def folder_below(spark: SparkSession, base: str, name: str) -> str:
+    """The path of ``name`` in ``base``. A name such as ``..`` or the empty one, which leads elsewhere, is refused."""
+    path = child(base, name.strip("/"))
+    inner, outer = qualified(spark, path), qualified(spark, base)
+    if inner == outer or not inner.startswith(outer):
+        raise ValueError(f"the output name {name!r} must name a folder below {base}")
+    return path
+
+
+def check_apart(spark: SparkSession, outputs: Iterable[str], inputs: Iterable[str]) -> None:
+    """Refuse ``outputs`` whose replacement would destroy or change one of the ``inputs``."""
+    outputs, inputs = ([qualified(spark, path) for path in paths] for paths in (outputs, inputs))
+    for output, source in product(outputs, inputs):
+        if output.startswith(source) or source.startswith(output):
+            raise ValueError(f"the output folder {output} overlaps the input {source}")

@@ -6,7 +6,7 @@ from partyloom.operators.copies import COPIES, repeat_rows
 from partyloom.operators.joins import lookup_join, outer_join
 from partyloom.plans.contacts import choose_contact, owned, undated
 from partyloom.plans.lookup import GroupLookup, prepare_lookup
-from partyloom.plans.parties import labelled_contracts, labelled_organizations, labelled_roles, with_account
+from partyloom.plans.parties import labelled_contracts, labelled_organizations, labelled_roles, outer_link, with_account
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, LOOKUP_ATTRIBUTES, ORG_PAIR
 from partyloom.sources.tables import stored_export
 
@@ -14,15 +14,15 @@ from partyloom.sources.tables import stored_export
 def organization_roles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization with each of its roles, matched on class and id; once if it has none."""
     export = stored_export(spark, table_dir)
-    return outer_join(export.organizations.select(*ORG_PAIR, "org_name"), export.roles, ORG_PAIR, export.role_sample)
+    names = export.organizations.select(*ORG_PAIR, "org_name")
+    return outer_join(names, export.roles, ORG_PAIR, export.org_sample, export.role_sample)
 
 
 def organization_references(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization, through its roles, with the references of the contracts that these name."""
     export = stored_export(spark, table_dir)
     references = export.contracts.select(*CONTRACT_PAIR, "reference_no")
-    held = outer_join(export.roles, references, CONTRACT_PAIR, export.contract_sample, export.role_sample)
-    return outer_join(export.organizations.select(*ORG_PAIR, "org_name"), held, ORG_PAIR, export.role_sample)
+    return outer_link(export, export.organizations.select(*ORG_PAIR, "org_name"), export.roles, references)
 
 
 def contract_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def contract_statuses(spark: SparkSession, table_dir: str) -> DataFrame:
 def types_and_roles(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization and role with the labels that the one code list gives to type and role."""
     export = stored_export(spark, table_dir)
-    rows = outer_join(labelled_organizations(export), labelled_roles(export), ORG_PAIR, export.role_sample)
+    organizations, roles = labelled_organizations(export), labelled_roles(export)
+    rows = outer_join(organizations, roles, ORG_PAIR, export.org_sample, export.role_sample)
     return rows.select(*ORG_PAIR, "type_code", "party_type", "role_code", "party_role")
 
 
