@@ -1,10 +1,10 @@
 """Finding the keys that hold too many of a table's rows for one task, and cutting them into parts."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from partyloom.sources.folders import file_size
@@ -13,11 +13,12 @@ from partyloom.sources.scratch import materialize
 # A table read from fewer bytes than this fits into one task whole, and is not worth sampling.
 MIN_BYTES = 16 << 20
 SAMPLE_FRACTION = 0.001
+# A key is hot if it has this share of the rows and fills several parts. Only the hottest MAX_KEYS are cut.
+MIN_SHARE = 0.001
+MAX_KEYS = 64
 # A hot key is cut into parts of about this many rows, but into no more than 2**PART_BITS.
 ROWS_PER_PART = 50_000
 PART_BITS = 16
-# Only this many of the hottest keys are cut. Each further one has less than 1/64 of the rows.
-MAX_KEYS = 64
 
 
 class KeySample:
@@ -30,21 +31,16 @@ class KeySample:
     def __init__(self, all_keys: DataFrame, spread_by: Sequence[str] = ()) -> None:
         self.all_keys = all_keys
         self._spread_by = tuple(spread_by)
-        self._hot_keys: dict[tuple[str, ...], dict[int, int]] = {}
+        self._hot_keys = cache(self._find_hot_keys)
 
-    def hot_keys(self, keys: Sequence[str]) -> dict[int, int]:
-        """The hot values of ``keys``, by their ``xxhash64``, each with the number of parts to cut it into."""
-        keys = tuple(keys)
-        if self._sample is not None and keys not in self._hot_keys:
-            parts = F.least(F.floor(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(1 << PART_BITS))
-            counts = self._sample.groupBy(F.xxhash64(*keys)).agg(parts.alias("parts"))
-            self._hot_keys[keys] = dict(counts.where(F.col("parts") > 1).orderBy(F.desc("parts")).take(MAX_KEYS))
-        return self._hot_keys.get(keys, {})
+    def has_hot_key(self, keys: Sequence[str], with_nulls: bool = False) -> bool:
+        """Whether some value of ``keys`` is hot. Values with a null count only for joins that keep such rows."""
+        return any(with_nulls or not key.has_null for key in self._hot_keys(*keys))
 
     def number_of_parts(self, keys: Sequence[str]) -> Column:
         """Into how many parts a row's key is cut; 1 unless it is hot."""
-        hot = self.hot_keys(keys)
-        by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+        hashes, _, parts = zip(*self._hot_keys(*keys))
+        by_hash = F.map_from_arrays(F.lit(list(hashes)).cast("array<bigint>"), F.lit(list(parts)))
         return F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
 
     def part(self, keys: Sequence[str], columns: Sequence[str]) -> Column:
@@ -54,9 +50,22 @@ class KeySample:
         does the row's partition count as well. A retried task sees the same of both.
         """
         spread = [name for name in self._spread_by if name in columns and name not in keys]
-        place = [F.spark_partition_id()] if self.hot_keys([*keys, *spread]) else []
+        place = [F.spark_partition_id()] if self._hot_keys(*keys, *spread) else []
         return F.pmod(F.hash(*spread, *place), self.number_of_parts(keys))
 
+    def _find_hot_keys(self, *keys: str) -> list[Row]:
+        if self._sample is None:
+            return []
+        has_null = F.array_contains(F.array(*map(F.isnull, keys)), True).alias("has_null")
+        parts = F.least(F.floor(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(1 << PART_BITS))
+        counts = self._sample.groupBy(F.xxhash64(*keys).alias("hash"), has_null).count()
+        hot = counts.where((parts > 1) & (F.col("count") >= MIN_SHARE * self._sample_rows))
+        return hot.select("hash", "has_null", parts.alias("parts")).orderBy(F.desc("parts")).take(MAX_KEYS)
+
+    @cached_property
+    def _sample_rows(self) -> int:
+        return self._sample.count()
+
     @cached_property
     def _sample(self) -> DataFrame | None:
         sizes = (file_size(self.all_keys.sparkSession, uri) for uri in self.all_keys.inputFiles())

@@ -44,7 +44,7 @@ def outer_join(
 
     The optional side of an outer join cannot be split, so if it has any, unmatched rows are found apart.
     """
-    if not right_sample.hot_keys(keys):
+    if not right_sample.has_hot_key(keys):
         return lookup_join(left, right, keys, sample)
     unmatched = anti_join(left, right_sample.all_keys, keys, sample)
     return inner_join(left, right, keys, sample, right_sample).unionByName(unmatched, allowMissingColumns=True)
@@ -78,9 +78,9 @@ def _join(
 ) -> DataFrame:
     key_hash = F.hash(*keys)
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
-    if sample and sample.hot_keys(keys):
+    if sample and sample.has_hot_key(keys, with_nulls=how in ("left", "left_anti")):
         left, right = _salted(left, right, keys, sample, shift=0)
-    if right_sample and right_sample.hot_keys(keys):
+    if right_sample and right_sample.has_hot_key(keys):
         right, left = _salted(right, left, keys, right_sample, shift=PART_BITS)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
