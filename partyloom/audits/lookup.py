@@ -31,15 +31,16 @@ def find_unused_entries(export: Export) -> DataFrame:
     return mark_matches(anti_join(entries, references, ACCOUNT), references, ["group_no"], "group_in_use")
 
 
-def find_conflicts(lookup: DataFrame) -> DataFrame:
+def find_conflicts(export: Export) -> DataFrame:
     """Lookup keys and attributes, named by their header, for which the rows hold different values."""
-    lookup = with_trimmed_keys(lookup)
+    lookup = with_trimmed_keys(export.lookup)
     repeated = lookup.groupBy(*ACCOUNT).count().where(F.col("count") > 1)
     headers = INPUT_COLUMNS["group_lookup"].items()
     attributes = [F.col(name).alias(header) for header, name in headers if name in LOOKUP_ATTRIBUTES]
-    values = semi_join(lookup, repeated, ACCOUNT).unpivot(list(ACCOUNT), attributes, "attribute", "value")
     return (
-        values.dropna()
+        semi_join(lookup, repeated, ACCOUNT, export.lookup_sample)
+        .unpivot(list(ACCOUNT), attributes, "attribute", "value")
+        .dropna()
         .distinct()
         .groupBy(*ACCOUNT, "attribute")
         .agg(
@@ -99,7 +100,7 @@ def unused_lookup_entries(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def lookup_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored lookup keys whose rows disagree on a value that reaches the party record."""
-    return find_conflicts(stored_export(spark, table_dir).lookup)
+    return find_conflicts(stored_export(spark, table_dir))
 
 
 def master_link_audit(spark: SparkSession, table_dir: str) -> DataFrame:

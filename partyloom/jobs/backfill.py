@@ -5,8 +5,9 @@ manifests were passed over, and ``finished`` remembers which inputs each manifes
 """
 
 import logging
+import re
+from hashlib import sha256
 from itertools import batched
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from partyloom.sources.tables import read_table
 
 _MANIFEST = "manifest_name"
 _RECORD_SCHEMA = "manifest_name string, record string"
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9_.-]{1,100}")
+# These are stored once parsed, so that Spark sees how small they are and broadcasts them.
 _SMALL_INPUTS = ("domain_codes", "master_orgs")
 
 _log = logging.getLogger(__name__)
@@ -67,8 +70,8 @@ def run_backfill(manifests: DataFrame, lines: DataFrame, output_dir: str, manife
 
 
 def folder_key(manifest_name: str) -> str:
-    """A manifest's name spelled safely for any file system. Its folder is ``records/manifest=<this key>``."""
-    return quote(manifest_name, safe="").replace("~", "%7E").replace("%", "~") or "~"
+    """What stands for a manifest in its folder, ``records/manifest=<key>``: a plain name itself, else a digest."""
+    return manifest_name if _PLAIN_NAME.fullmatch(manifest_name) else "~" + sha256(manifest_name.encode()).hexdigest()
 
 
 def party_extract_backfill(spark: SparkSession, table_dir: str, output_dir: str | None = None) -> DataFrame:

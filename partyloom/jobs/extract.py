@@ -65,7 +65,7 @@ def run_corrected_extract(
     *,
     multiline: bool = False,
 ) -> DataFrame:
-    """The extract with every correction on. Contacts are judged at ``as_of``, by default the start of the run."""
+    """The extract with every correction on. Contacts are checked at ``as_of``, by default the start of the run."""
     return run_extract(
         spark,
         input_base,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.times import as_utc, instant, valid_time
 from partyloom.plans.master import counted_master, party_records
+from partyloom.plans.parties import narrowed_to
 from partyloom.sources.export import Export
 from partyloom.sources.folders import child, create_marker, list_names
 from partyloom.sources.scratch import scratch_folder
@@ -54,8 +55,8 @@ class IncrementalExtract:
             raise ValueError(f"until must be after the mark, {since.isoformat()}")
 
         self._note("started", until)
-        due = export.replacing(organizations=due_organizations(export.organizations, since, until))
-        records = replace_table(party_records(counted_master(due)), self.records_folder(until))
+        with narrowed_to(export, due_organizations(export.organizations, since, until)) as due:
+            records = replace_table(party_records(counted_master(due)), self.records_folder(until))
         self._note("finished", until)
         return records
 

@@ -1,11 +1,13 @@
 """Repeated rows travel through joins as one row and a count, and are spelled out last."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPIES = "copies"
+# Copies are made in blocks of this many, so that a count in the billions never becomes one array in memory.
+BLOCK_SIZE = 16_384
 
 
 def fold_rows(rows: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -14,17 +16,25 @@ def fold_rows(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     return rows.groupBy(*(name for name in rows.columns if name in columns)).agg(copies.alias(COPIES))
 
 
-def repeat_rows(rows: DataFrame, block_size: int = 65_536) -> DataFrame:
-    """Emit each row as often as its ``copies`` column says, and drop that column.
+def spread_copies(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Cut large counts into blocks and deal these out, so that no task spells out all copies of a row.
 
-    Copies are made in blocks, so that a count in the billions never becomes one array in memory.
+    The number of partitions is fixed, since adaptive execution would merge them by their present size.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _in_blocks(rows).repartition(partitions, "_block_start", *spread_by).drop("_block_start")
+
+
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Emit each row as often as its ``copies`` column says, and drop that column."""
+    every_copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    return _in_blocks(rows).withColumn("_copy", every_copy).drop(COPIES, "_block_start", "_copy")
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
     copies = F.col(COPIES)
-    block_start = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_size)))
-    block_length = F.least(copies - F.col("_block_start"), F.lit(block_size)).cast("int")
     return (
         rows.where(copies > 0)
-        .withColumn("_block_start", block_start)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), block_length)))
-        .drop(COPIES, "_block_start", "_copy")
+        .withColumn("_block_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(BLOCK_SIZE))))
+        .withColumn(COPIES, F.least(copies - F.col("_block_start"), F.lit(BLOCK_SIZE)))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from partyloom.operators.copies import COPIES
 from partyloom.operators.grouping import aggregate_by
-from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import lookup_join, mark_matches, outer_join
 from partyloom.schema import ACCOUNT, INPUT_COLUMNS, LOOKUP_ATTRIBUTES
 from partyloom.sources.export import Export
@@ -66,7 +65,7 @@ class GroupLookup:
         self._account = [*export.scope, *ACCOUNT]
         self._group = [*export.scope, "group_no"]
         self._sample = export.contract_sample
-        self._entry_sample = KeySample(with_trimmed_keys(export.lookup).select(*self._account))
+        self._entry_sample = export.lookup_sample
         rows = prepare_lookup(export).groupBy(*self._account, *LOOKUP_ATTRIBUTES)
         self.entries = rows.agg(F.count("*").alias("entry_rows"))
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.records import compact_record
 from partyloom.functions.times import as_utc
-from partyloom.operators.copies import COPIES, repeat_rows
+from partyloom.operators.copies import COPIES, repeat_rows, spread_copies
 from partyloom.plans.contacts import in_effect, undated
 from partyloom.plans.lookup import GroupLookup, is_reject
 from partyloom.plans.parties import keyed_contracts, keyed_organizations, link_by_roles
-from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
+from partyloom.schema import PARTY_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.scratch import materialize, scratch_folder
+from partyloom.sources.scratch import scratch_folder
 from partyloom.sources.sinks import replace_partitions
 from partyloom.sources.tables import EXPORT_TIME, stored_export
 
@@ -32,7 +32,7 @@ class Rules:
 
     @classmethod
     def corrected(cls, as_of: datetime | None = None) -> "Rules":
-        """Both corrections, with contacts judged at ``as_of``, by default the present time."""
+        """Both corrections, with contacts checked at ``as_of``, by default the present time."""
         return cls(contacts_as_of=as_utc(as_of), fill_rejects=True)
 
 
@@ -53,15 +53,16 @@ def contract_side(export: Export, rules: Rules = CLASSIC) -> DataFrame:
     return lookup.fill_rejects(matched) if rules.fill_rejects else lookup.repeat_rejects(matched)
 
 
-def stored_side(side: DataFrame) -> DataFrame:
-    """Store what the record needs of either side, for linking it more than once."""
-    needed = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
-    return materialize(side.select(*(name for name in side.columns if name in needed)), "side")
+def balanced(export: Export, counted: DataFrame) -> DataFrame:
+    """Counted parties, dealt out anew if the lookup has a group so large that its copies would swamp a task."""
+    if export.lookup_sample.has_hot_key([*export.scope, "group_no"]):
+        return spread_copies(counted, ["org_id", "contract_id"])
+    return counted
 
 
 def counted_master(export: Export, rules: Rules = CLASSIC) -> DataFrame:
     """The master with the lookup's repeats folded into ``copies``, and with its working columns still on."""
-    return link_by_roles(export, organization_side(export, rules), contract_side(export, rules))
+    return balanced(export, link_by_roles(export, organization_side(export, rules), contract_side(export, rules)))
 
 
 def party_rows(counted: DataFrame, *extra_columns: str) -> DataFrame:
@@ -82,14 +83,14 @@ def build_master(export: Export, rules: Rules = CLASSIC) -> DataFrame:
 def enrich(export: Export) -> DataFrame:
     """The parties after the exact match alone: none is lost, and rejects have had no second try."""
     contracts = GroupLookup(export).match(keyed_contracts(export))
-    return party_rows(link_by_roles(export, organization_side(export), contracts))
+    return party_rows(balanced(export, link_by_roles(export, organization_side(export), contracts)))
 
 
 def store_routed(export: Export, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Store and return the enriched parties that have a group name, and the rejects with their ``reason``."""
     lookup = GroupLookup(export)
     contracts = lookup.with_reject_reason(lookup.match(keyed_contracts(export)))
-    parties = party_rows(link_by_roles(export, organization_side(export), contracts), "reason")
+    parties = party_rows(balanced(export, link_by_roles(export, organization_side(export), contracts)), "reason")
     matched, rejected = store_apart(parties, output_dir)
     return matched.drop("reason"), rejected
 

@@ -4,7 +4,8 @@ Roles are by far the largest input. Everything that depends on the organization
 contract alone is therefore attached to that side first, and the roles are shuffled only twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from partyloom.operators.joins import inner_join, lookup_join, outer_join, semi_
 from partyloom.plans.contacts import choose_contact, undated
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, RESERVED_COLUMNS
 from partyloom.sources.export import Export
+from partyloom.sources.scratch import temporary_tables
 from partyloom.sources.tables import stored_export
 
 
@@ -91,6 +93,19 @@ def link_folded(export: Export, organizations: DataFrame, contracts: DataFrame,
     return parties.select(*columns, (F.col(COPIES) * F.col("_org_copies")).alias(COPIES))
 
 
+@contextmanager
+def narrowed_to(export: Export, organizations: DataFrame) -> Iterator[Export]:
+    """For the length of a block, the export with just these ``organizations``, their roles and their contracts.
+
+    Each is stored and so has a known size. If they are few, the large inputs are scanned but never shuffled.
+    """
+    with temporary_tables(organizations.sparkSession) as stored:
+        organizations = stored(organizations)
+        roles = stored(semi_join(export.roles, organizations, ORG_PAIR, export.role_sample))
+        contracts = stored(semi_join(export.contracts, roles, CONTRACT_PAIR, export.contract_sample))
+        yield export.replacing(organizations=organizations, party_roles=roles, contract_stubs=contracts)
+
+
 def outer_link(export: Export, organizations: DataFrame, roles: DataFrame, contracts: DataFrame) -> DataFrame:
     """Like ``link_by_roles``, but keeping organizations without a role and roles without a contract."""
     held = outer_join(roles, contracts, CONTRACT_PAIR, export.role_sample, export.contract_sample)

@@ -91,6 +91,11 @@ class Export:
         contracts = self.contracts.withColumns(reference_halves(F.col("reference_no")))
         return KeySample(contracts.select(*self.scope, *CONTRACT_PAIR, *ACCOUNT), ["contract_id"])
 
+    @cached_property
+    def lookup_sample(self) -> KeySample:
+        """Tells joins which groups and accounts have very many lookup rows."""
+        return KeySample(self.lookup.select(*self.scope, *(F.trim(key).alias(key) for key in ACCOUNT)))
+
     def replacing(self, **tables: DataFrame) -> "Export":
         """This export with other conformed rows for the named inputs."""
         return Export(lambda name: tables[name] if name in tables else self.table(name), self.scope)

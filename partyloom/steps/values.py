@@ -76,8 +76,8 @@ def contact_bounds(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored_export(spark, table_dir).contacts.withColumns(bounds())
 
 
-def contacts_judged_at(spark: SparkSession, table_dir: str, as_of: datetime | None = EXPORT_TIME) -> DataFrame:
-    """Each contact with the instant at which it is judged, and whether its window includes that instant."""
+def contacts_checked_at(spark: SparkSession, table_dir: str, as_of: datetime | None = EXPORT_TIME) -> DataFrame:
+    """Each contact with the instant at which it is checked, and whether its window includes that instant."""
     as_of = as_utc(as_of)
     verdict = {"as_of": instant(as_of), "in_window": F.coalesce(is_in_effect(as_of), F.lit(False))}
     return stored_export(spark, table_dir).contacts.withColumns(verdict)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from partyloom.operators.copies import COPIES
 from partyloom.operators.joins import inner_join
-from partyloom.plans.master import contract_side, organization_side, party_records, stored_side
+from partyloom.plans.master import balanced, contract_side, organization_side, party_records
 from partyloom.plans.parties import decode, with_reserved_columns
-from partyloom.schema import CONTRACT_PAIR, ORG_PAIR
+from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.sources.folders import child
+from partyloom.sources.scratch import materialize
 from partyloom.streaming.arrivals import start
 
 
@@ -18,10 +20,11 @@ def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: s
     Organizations and contracts are prepared once per start, which leaves two joins for each batch.
     """
     export = export.replacing(party_roles=roles).without_empty_values()
-    organizations, contracts = stored_side(organization_side(export)), stored_side(contract_side(export))
+    organizations, contracts = _stored(organization_side(export)), _stored(contract_side(export))
     # Joined first, a batch still has a known size. If it is small, the contracts are scanned but not shuffled.
     parties = inner_join(inner_join(export.roles, contracts, CONTRACT_PAIR), organizations, ORG_PAIR)
-    records = party_records(with_reserved_columns(decode(parties, export, "role_code", "party_role")))
+    parties = with_reserved_columns(decode(parties, export, "role_code", "party_role"))
+    records = party_records(balanced(export, parties))
     return start(records.writeStream.format("parquet").option("path", _records_dir(output_dir)), output_dir, interval)
 
 
@@ -30,5 +33,10 @@ def stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema("record string").parquet(_records_dir(output_dir))
 
 
+def _stored(side: DataFrame) -> DataFrame:
+    needed = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
+    return materialize(side.select(*(name for name in side.columns if name in needed)), "side")
+
+
 def _records_dir(output_dir: str) -> str:
     return child(output_dir, "records")

@@ -97,6 +97,6 @@ def test_a_manifest_whose_lines_changed_is_replaced_even_by_nothing(spark, tmp_p
 
 
 def test_different_manifests_never_share_a_folder():
-    names = ["", "~", "/", "~2F", "%2F", ".", "..", "é"]
+    names = ["", "~", "/", "~2F", "%2F", ".", "..", "é", "x" * 300, "x" * 301]
     assert len({manifest_folder(name) for name in names}) == len(names)
-    assert not any("/" in manifest_folder(name) for name in names)
+    assert all("/" not in folder and len(folder) < 255 for folder in map(manifest_folder, names))

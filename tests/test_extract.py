@@ -54,7 +54,7 @@ def test_corrected_extract_writes_fixed_lines_and_keeps_rejects(spark, example,
     assert bag(rejects.select("group_no", "contact_name")) == {("G4", "Gus"): 1, ("G9", "Gus"): 1}
 
 
-def test_contacts_are_judged_at_the_start_of_the_run_by_default(spark, example, tmp_path):
+def test_contacts_are_checked_at_the_start_of_the_run_by_default(spark, example, tmp_path):
     stored = run_corrected_extract(spark, *example, str(tmp_path), "parties")
     assert values(stored) == {record.replace("Hal", ""): copies for record, copies in CORRECTED_RECORDS.items()}
 
@@ -76,6 +76,14 @@ def test_awkward_values_survive_the_csv_files(spark, odd_dir, tmp_path):
     assert_matches_sql(stored, sql_definition("extract_records"), odd_dir)
 
 
+def test_files_from_other_tools_are_read_alike(spark, tmp_path):
+    header, *rows = FILES["domain_codes"].splitlines()
+    codes = "\r\n".join([f"\ufeff{header},twice,TWICE,,a.b", "", *rows])
+    base, manifest = write_example(tmp_path / "in", domain_codes=codes)
+    Path(manifest).write_text("\r\n".join(FILES), newline="")
+    assert values(run_extract(spark, base, manifest, str(tmp_path), "parties")) == CLASSIC_RECORDS
+
+
 @pytest.mark.parametrize(
     ("lines", "message"),
     [
