@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from partyloom.functions.text import loose_form, tax_key
 from partyloom.functions.totals import or_zero
 from partyloom.operators.joins import anti_join, inner_join, mark_matches, semi_join
+from partyloom.operators.once import with_computed
 from partyloom.plans.lookup import is_active, with_trimmed_keys
 from partyloom.plans.parties import labelled_roles, with_account
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, INPUT_COLUMNS, LOOKUP_ATTRIBUTES, ORG_PAIR, POLICYHOLDER
@@ -16,10 +17,11 @@ from partyloom.sources.tables import stored_export
 def propose_repairs(export: Export) -> DataFrame:
     """For each reference without a lookup entry, the entries that differ only in blanks, case or leading zeros."""
     loose = {f"loose_{key}": loose_form(F.col(key)) for key in ACCOUNT}
-    entries = with_trimmed_keys(export.lookup).select(*ACCOUNT).dropna().distinct().withColumns(loose)
+    lookup = with_trimmed_keys(export.lookup)
+    entries = with_computed(lookup.select(*ACCOUNT).distinct(), loose)
     candidates = entries.groupBy(*loose).agg(F.count("*").alias("candidates"))
     references = with_account(export.contracts.groupBy("reference_no").agg(F.count("*").alias("stub_rows")))
-    misses = anti_join(references, entries, ACCOUNT).withColumns(loose).drop(*ACCOUNT)
+    misses = with_computed(anti_join(references, lookup, ACCOUNT), loose).drop(*ACCOUNT)
     repairs = inner_join(inner_join(misses, candidates, list(loose)), entries, list(loose))
     return repairs.select("reference_no", *ACCOUNT, "candidates", "stub_rows")
 

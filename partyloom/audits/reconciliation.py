@@ -36,7 +36,7 @@ def count_stages(export: Export) -> DataFrame:
     totals = [
         undated(export.contacts).select(*ORG_PAIR).distinct().agg(F.count("*").alias("current_contacts")),
         _count_before_lookup(export),
-        lookup.entries.agg(total("entry_rows").alias("prepared_lookup")),
+        lookup.rows.agg(F.count("*").alias("prepared_lookup")),
         _count_after_lookup(export, lookup),
     ]
     return reduce(DataFrame.union, (row.unpivot([], None, "stage", "row_count") for row in totals))
@@ -45,8 +45,8 @@ def count_stages(export: Export) -> DataFrame:
 def measure_fanout(export: Export) -> DataFrame:
     """Per group, its parties and lookup rows, and how many records the two tries make of them or lose."""
     lookup = GroupLookup(export)
-    per_account = lookup.entries.groupBy(*ACCOUNT).agg(
-        total("entry_rows", ~is_reject()).alias("named"), total("entry_rows", is_reject()).alias("unnamed")
+    per_account = lookup.rows.groupBy(*ACCOUNT).agg(
+        F.count_if(~is_reject()).alias("named"), F.count_if(is_reject()).alias("unnamed")
     )
     linked = link_folded(export, labelled_organizations(export), keyed_contracts(export), ACCOUNT)
     parties, rejected, lookup_rows = F.col(COPIES), F.col("rejected_rows"), F.col("lookup_rows")

@@ -4,27 +4,32 @@ import argparse
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import SparkSession
+
 from partyloom.jobs.extract import run_corrected_extract, run_extract
 from partyloom.jobs.load import load_export
 from partyloom.session import build_session
-from partyloom.sources.export import ExportError
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. An incomplete export ends the process with a message and a non-zero status."""
+    """Run one job. An incomplete export or an unsafe output ends the process with a message and status 1."""
     parser = _parser()
     args = parser.parse_args(argv)
-    spark = build_session(f"partyloom {args.job}", dict(args.conf))
+    with build_session(f"partyloom {args.job}", dict(args.conf)) as spark:
+        try:
+            _run(spark, args)
+        except ValueError as error:
+            parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     source = (spark, args.input_base, args.manifest)
-    try:
-        if args.job == "extract":
-            run_extract(*source, args.output_base, args.output_name, multiline=args.multiline)
-        elif args.job == "corrected-extract":
-            run_corrected_extract(*source, args.output_base, args.output_name, args.as_of, multiline=args.multiline)
-        else:
-            load_export(*source, args.table_dir, multiline=args.multiline).show(truncate=False)
-    except ExportError as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+    if args.job == "extract":
+        run_extract(*source, args.output_base, args.output_name, multiline=args.multiline)
+    elif args.job == "corrected-extract":
+        run_corrected_extract(*source, args.output_base, args.output_name, args.as_of, multiline=args.multiline)
+    else:
+        load_export(*source, args.table_dir, multiline=args.multiline).show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -33,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("manifest", help="a text file that lists the seven inputs")
     source.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
     source.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="override a Spark setting"
     )
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("output_base", help="the folder in which the extract is stored")

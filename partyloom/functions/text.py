@@ -47,7 +47,7 @@ def tax_key(tax_id: Column) -> Column:
 
 def loose_form(key: Column) -> Column:
     """A group or account number without blanks, ASCII case and leading zeros."""
-    return F.ltrim(ascii_upper(F.translate(key, " \t", "")), F.lit("0"))
+    return F.ltrim(F.translate(ascii_upper(key), " \t", ""), F.lit("0"))
 
 
 def head_count(value: Column) -> Column:

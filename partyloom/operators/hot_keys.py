@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many of a table's rows for one task, and cutting them into parts."""
+"""Finding the keys that hold too many of a table's rows for one task."""
 
 from collections.abc import Sequence
 from functools import cache, cached_property
@@ -16,51 +16,47 @@ SAMPLE_FRACTION = 0.001
 # A key is hot if it has this share of the rows and fills several parts. Only the hottest MAX_KEYS are cut.
 MIN_SHARE = 0.001
 MAX_KEYS = 64
-# A hot key is cut into parts of about this many rows, but into no more than 2**PART_BITS.
+# A hot key is cut into parts of about this many rows, but into no more than MAX_PARTS.
 ROWS_PER_PART = 50_000
-PART_BITS = 16
+MAX_PARTS = 65_536
 
 
 class KeySample:
     """A small sample of a table's keys, drawn when first needed and shared by all joins on that table.
 
-    ``spread_by`` names columns that vary among the rows of a hot key.
+    ``spread_by`` names columns that vary among the rows of a hot key. With ``distinct``, equal rows count
+    once, which suits a table whose copies are folded before it is joined.
     The sample decides only how rows are spread over tasks, never which rows a join returns.
     """
 
-    def __init__(self, all_keys: DataFrame, spread_by: Sequence[str] = ()) -> None:
+    def __init__(self, all_keys: DataFrame, spread_by: Sequence[str] = (), distinct: bool = False) -> None:
         self.all_keys = all_keys
         self._spread_by = tuple(spread_by)
-        self._hot_keys = cache(self._find_hot_keys)
+        self._distinct = distinct
+        self._hottest = cache(self._find_hottest)
 
-    def has_hot_key(self, keys: Sequence[str], with_nulls: bool = False) -> bool:
-        """Whether some value of ``keys`` is hot. Values with a null count only for joins that keep such rows."""
-        return any(with_nulls or not key.has_null for key in self._hot_keys(*keys))
+    def hot_keys(self, keys: Sequence[str], with_nulls: bool = False) -> dict[int, int]:
+        """The hot values of ``keys``, by their ``xxhash64``, each with the number of parts to cut it into."""
+        return {key.hash: key.parts for key in self._hottest(*keys) if with_nulls or not key.has_null}
 
-    def number_of_parts(self, keys: Sequence[str]) -> Column:
-        """Into how many parts a row's key is cut; 1 unless it is hot."""
-        hashes, _, parts = zip(*self._hot_keys(*keys))
-        by_hash = F.map_from_arrays(F.lit(list(hashes)).cast("array<bigint>"), F.lit(list(parts)))
-        return F.coalesce(by_hash[F.xxhash64(*keys)], F.lit(1))
-
-    def part(self, keys: Sequence[str], columns: Sequence[str]) -> Column:
-        """The part of its key to which a row with these ``columns`` goes.
+    def salt(self, keys: Sequence[str], columns: Sequence[str]) -> Column:
+        """A number that varies among the rows of a hot key, for rows that have these ``columns``.
 
         It follows from the row's values. Only where these are too often alike, as in a flood of copies,
         does the row's partition count as well. A retried task sees the same of both.
         """
         spread = [name for name in self._spread_by if name in columns and name not in keys]
-        place = [F.spark_partition_id()] if self._hot_keys(*keys, *spread) else []
-        return F.pmod(F.hash(*spread, *place), self.number_of_parts(keys))
+        place = [F.spark_partition_id()] if self._hottest(*keys, *spread) else []
+        return F.hash(*spread, *place)
 
-    def _find_hot_keys(self, *keys: str) -> list[Row]:
+    def _find_hottest(self, *keys: str) -> list[Row]:
         if self._sample is None:
             return []
         has_null = F.array_contains(F.array(*map(F.isnull, keys)), True).alias("has_null")
-        parts = F.least(F.floor(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(1 << PART_BITS))
+        parts = F.least(F.floor(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(MAX_PARTS))
         counts = self._sample.groupBy(F.xxhash64(*keys).alias("hash"), has_null).count()
         hot = counts.where((parts > 1) & (F.col("count") >= MIN_SHARE * self._sample_rows))
-        return hot.select("hash", "has_null", parts.alias("parts")).orderBy(F.desc("parts")).take(MAX_KEYS)
+        return hot.withColumn("parts", parts).orderBy(F.desc("count")).take(MAX_KEYS)
 
     @cached_property
     def _sample_rows(self) -> int:
@@ -71,4 +67,5 @@ class KeySample:
         sizes = (file_size(self.all_keys.sparkSession, uri) for uri in self.all_keys.inputFiles())
         if not any(size >= MIN_BYTES for size in accumulate(sizes)):
             return None
-        return materialize(self.all_keys.sample(SAMPLE_FRACTION, seed=0).hint("rebalance"), "sample")
+        sample = self.all_keys.sample(SAMPLE_FRACTION, seed=0)
+        return materialize(sample.distinct() if self._distinct else sample.hint("rebalance"), "sample")

@@ -3,20 +3,20 @@
 Given a ``sample`` of one side's keys, a join salts the hot ones: their rows on that side are dealt into
 parts, and their rows on the other side are copied to each part. Other keys are joined as they are.
 
-Whatever skew remains is left to adaptive execution. That splits a partition only if both sides come
-straight from a shuffle and nothing downstream relies on the join's partitioning, so it silently fails
-next to an aggregate on the same key. These joins therefore add a hash of key and salt as a further
-join key, which gives them shuffles of their own.
+Whatever skew remains, such as a key that is hot on both sides, is left to adaptive execution. That splits
+a partition only if both sides come straight from a shuffle and nothing downstream relies on the join's
+partitioning, so it silently fails next to an aggregate on the same key. These joins therefore add a hash
+of key and salt as a further join key, which gives them shuffles of their own.
 
 None of them forces a broadcast: Spark still chooses one where it finds a side small enough.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyloom.operators.hot_keys import PART_BITS, KeySample
+from partyloom.operators.hot_keys import KeySample
 
 _KEY_HASH = "_key_hash"
 
@@ -44,7 +44,7 @@ def outer_join(
 
     The optional side of an outer join cannot be split, so if it has any, unmatched rows are found apart.
     """
-    if not right_sample.has_hot_key(keys):
+    if not right_sample.hot_keys(keys):
         return lookup_join(left, right, keys, sample)
     unmatched = anti_join(left, right_sample.all_keys, keys, sample)
     return inner_join(left, right, keys, sample, right_sample).unionByName(unmatched, allowMissingColumns=True)
@@ -76,20 +76,28 @@ def _join(
     sample: KeySample | None,
     right_sample: KeySample | None = None,
 ) -> DataFrame:
+    hot = sample.hot_keys(keys, with_nulls=how in ("left", "left_anti")) if sample else {}
+    right_hot = right_sample.hot_keys(keys) if right_sample else {}
+    for on_both_sides in hot.keys() & right_hot.keys():
+        del hot[on_both_sides], right_hot[on_both_sides]
+
     key_hash = F.hash(*keys)
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
-    if sample and sample.has_hot_key(keys, with_nulls=how in ("left", "left_anti")):
-        left, right = _salted(left, right, keys, sample, shift=0)
-    if right_sample and right_sample.has_hot_key(keys):
-        right, left = _salted(right, left, keys, right_sample, shift=PART_BITS)
+    if hot:
+        left, right = _salted(left, right, keys, hot, sample.salt(keys, left.columns))
+    if right_hot:
+        right, left = _salted(right, left, keys, right_hot, right_sample.salt(keys, right.columns))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
 def _salted(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], sample: KeySample, shift: int
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: Column
 ) -> tuple[DataFrame, ...]:
-    """Mix each row's part into the hash. Each side has its own bits, so two rows meet in exactly one place."""
-    dealt = dealt.withColumn("_part", sample.part(keys, dealt.columns))
-    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), sample.number_of_parts(keys) - 1)))
-    mixed = F.col(_KEY_HASH).bitwiseXOR(F.shiftleft("_part", shift))
+    """Mix each row's part into the key hash: one part for a row of ``dealt``, every part for one of ``copied``."""
+    parts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    parts = F.coalesce(parts_by_hash[F.xxhash64(*keys)], F.lit(1))
+    # Spark takes a remainder to be nullable, and would compute it a second time just to rule that out.
+    dealt = dealt.withColumn("_part", F.coalesce(F.pmod(salt, parts), F.lit(0)))
+    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    mixed = F.col(_KEY_HASH).bitwiseXOR(F.col("_part"))
     return tuple(rows.withColumn(_KEY_HASH, mixed).drop("_part") for rows in (dealt, copied))

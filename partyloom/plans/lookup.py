@@ -6,8 +6,9 @@ A *reject* is a row that has no group name after the exact match, whether or not
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyloom.operators.copies import COPIES
+from partyloom.operators.copies import COPIES, fold_rows
 from partyloom.operators.grouping import aggregate_by
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import lookup_join, mark_matches, outer_join
 from partyloom.schema import ACCOUNT, INPUT_COLUMNS, LOOKUP_ATTRIBUTES
 from partyloom.sources.export import Export
@@ -57,30 +58,26 @@ def reject_reason() -> Column:
 class GroupLookup:
     """The lookup of an export, ready to enrich that export's contracts.
 
-    ``entries`` is the prepared lookup reduced to what reaches the party record, with equal rows counted
-    in ``entry_rows``. The second try sees one summary row per group, so it never multiplies rows in a join.
+    Equal entries are folded into a count, and the second try sees one summary row per group.
+    So the lookup's repeats raise a contract's ``copies`` instead of multiplying rows in a join.
     """
 
     def __init__(self, export: Export) -> None:
         self._account = [*export.scope, *ACCOUNT]
         self._group = [*export.scope, "group_no"]
         self._sample = export.contract_sample
-        self._entry_sample = export.lookup_sample
-        rows = prepare_lookup(export).groupBy(*self._account, *LOOKUP_ATTRIBUTES)
-        self.entries = rows.agg(F.count("*").alias("entry_rows"))
+        self.rows = prepare_lookup(export)
 
     def match(self, contracts: DataFrame) -> DataFrame:
         """Add the lookup attributes by group and account, with ``has_entry`` and the resulting ``copies``."""
-        entry_rows = F.col("entry_rows")
-        return (
-            outer_join(contracts, self.entries, self._account, self._sample, self._entry_sample)
-            .withColumns({"has_entry": entry_rows.isNotNull(), COPIES: F.coalesce(entry_rows, F.lit(1))})
-            .drop("entry_rows")
-        )
+        columns = [*self._account, *LOOKUP_ATTRIBUTES]
+        entry_sample = KeySample(self.rows.select(*columns), LOOKUP_ATTRIBUTES, distinct=True)
+        matched = outer_join(contracts, fold_rows(self.rows, columns), self._account, self._sample, entry_sample)
+        return matched.withColumns({"has_entry": F.col(COPIES).isNotNull(), COPIES: F.coalesce(COPIES, F.lit(1))})
 
     def group_sizes(self) -> DataFrame:
         """Each group with ``lookup_rows``, its number of prepared lookup rows."""
-        return self.entries.groupBy(*self._group).agg(F.sum("entry_rows").alias("lookup_rows"))
+        return self.rows.groupBy(*self._group).agg(F.count("*").alias("lookup_rows"))
 
     def with_group_size(self, contracts: DataFrame) -> DataFrame:
         """Add ``lookup_rows`` of each row's group, 0 for an unknown group."""
@@ -88,7 +85,7 @@ class GroupLookup:
 
     def with_reject_reason(self, matched: DataFrame) -> DataFrame:
         """Add ``reason``: why a reject has no group name."""
-        marked = mark_matches(matched, self.entries, self._group, "has_group", self._sample)
+        marked = mark_matches(matched, self.rows, self._group, "has_group", self._sample)
         return marked.withColumn("reason", reject_reason()).drop("has_group")
 
     def repeat_rejects(self, matched: DataFrame) -> DataFrame:
@@ -105,7 +102,7 @@ class GroupLookup:
         order = []
         for name in ("account_no", *LOOKUP_ATTRIBUTES):
             order += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
-        donors = aggregate_by(self.entries.where(~is_reject()), self._group, F.min(F.struct(*order)).alias("donor"))
+        donors = aggregate_by(self.rows.where(~is_reject()), self._group, F.min(F.struct(*order)).alias("donor"))
         donor = F.col("donor")
         borrows = is_reject() & donor.isNotNull()
         filled = {name: F.when(borrows, donor[name]).otherwise(F.col(name)) for name in LOOKUP_ATTRIBUTES}

@@ -55,7 +55,7 @@ def contract_side(export: Export, rules: Rules = CLASSIC) -> DataFrame:
 
 def balanced(export: Export, counted: DataFrame) -> DataFrame:
     """Counted parties, dealt out anew if the lookup has a group so large that its copies would swamp a task."""
-    if export.lookup_sample.has_hot_key([*export.scope, "group_no"]):
+    if export.lookup_sample.hot_keys([*export.scope, "group_no"]):
         return spread_copies(counted, ["org_id", "contract_id"])
     return counted
 

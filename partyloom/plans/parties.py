@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.keys import party_key, reference_halves
 from partyloom.operators.copies import COPIES, fold_rows
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, lookup_join, outer_join, semi_join
 from partyloom.plans.contacts import choose_contact, undated
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, RESERVED_COLUMNS
@@ -77,10 +78,7 @@ def keyed_contracts(export: Export) -> DataFrame:
 
 def link_by_roles(export: Export, organizations: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row for each role of the export with each of its rows in ``organizations`` and in ``contracts``."""
-    org_keys, contract_keys = [*export.scope, *ORG_PAIR], [*export.scope, *CONTRACT_PAIR]
-    parties = inner_join(labelled_roles(export), organizations, org_keys, export.role_sample, export.org_sample)
-    parties = inner_join(parties, contracts, contract_keys, export.role_sample, export.contract_sample)
-    return with_reserved_columns(parties)
+    return _link(export, organizations, contracts, export.org_sample, export.contract_sample)
 
 
 def link_folded(export: Export, organizations: DataFrame, contracts: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,7 +87,7 @@ def link_folded(export: Export, organizations: DataFrame, contracts: DataFrame,
     Each side is first reduced to its distinct values, so repeated rows multiply counts and not work.
     """
     organizations = fold_rows(organizations, {*ORG_PAIR, *columns}).withColumnRenamed(COPIES, "_org_copies")
-    parties = link_by_roles(export, organizations, fold_rows(contracts, {*CONTRACT_PAIR, *columns}))
+    parties = _link(export, organizations, fold_rows(contracts, {*CONTRACT_PAIR, *columns}))
     return parties.select(*columns, (F.col(COPIES) * F.col("_org_copies")).alias(COPIES))
 
 
@@ -176,3 +174,16 @@ def party_keys(spark: SparkSession, table_dir: str) -> DataFrame:
         "contact_name",
         *RESERVED_COLUMNS,
     )
+
+
+def _link(
+    export: Export,
+    organizations: DataFrame,
+    contracts: DataFrame,
+    org_sample: KeySample | None = None,
+    contract_sample: KeySample | None = None,
+) -> DataFrame:
+    roles, role_sample = labelled_roles(export), export.role_sample
+    parties = inner_join(roles, organizations, [*export.scope, *ORG_PAIR], role_sample, org_sample)
+    parties = inner_join(parties, contracts, [*export.scope, *CONTRACT_PAIR], role_sample, contract_sample)
+    return with_reserved_columns(parties)

@@ -1,6 +1,7 @@
 """The jobs that start from a manifest of CSV files."""
 
 from collections import Counter
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 
@@ -130,7 +131,7 @@ def test_loaded_tables_reconcile_and_give_the_same_records(spark, tmp_path):
 
 
 def test_command_line(spark, example, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    monkeypatch.setattr(cli, "build_session", lambda *_: nullcontext(spark))
     cli.main(["corrected-extract", *example, str(tmp_path), "parties", "--as-of", "2024-01-15 12:00:00"])
     assert values(spark.read.text(str(tmp_path / "parties"))) == CORRECTED_RECORDS
 

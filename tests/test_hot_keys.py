@@ -11,6 +11,8 @@ from tests.support import bag, store_tables
 
 ROWS = 10_000
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture(scope="module")
 def copies_dir(tmp_path_factory) -> str:
