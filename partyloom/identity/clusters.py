@@ -11,10 +11,10 @@ from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.joins import inner_join, lookup_join
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR
 from partyloom.sources.export import Export
-from partyloom.sources.folders import child
-from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_table
 from partyloom.sources.tables import stored_export
+from partyloom.storage.folders import child
+from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.sinks import replace_table
 
 CLUSTER = ("cluster_class", "cluster_id")
 

@@ -9,8 +9,8 @@ from partyloom.operators.joins import inner_join, semi_join
 from partyloom.plans.parties import known_roles
 from partyloom.schema import AFFILIATE, CONTRACT_PAIR, ORG_PAIR, POLICYHOLDER
 from partyloom.sources.export import Export
-from partyloom.sources.scratch import materialize
 from partyloom.sources.tables import stored_export
+from partyloom.storage.scratch import materialize
 
 
 def group_families(export: Export) -> DataFrame:

@@ -17,12 +17,12 @@ from partyloom.operators.joins import anti_join, inner_join, semi_join
 from partyloom.plans.master import counted_master, party_records
 from partyloom.schema import INPUT_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.folders import child, exists
 from partyloom.sources.keyed_table import KeyedTable
 from partyloom.sources.landing import file_headers, parse_lines
-from partyloom.sources.scratch import materialize, scratch_folder
-from partyloom.sources.sinks import replace_partitions, replace_table
 from partyloom.sources.tables import read_table
+from partyloom.storage.folders import child, exists
+from partyloom.storage.scratch import materialize, scratch_folder
+from partyloom.storage.sinks import replace_partitions, replace_table
 
 _MANIFEST = "manifest_name"
 _RECORD_SCHEMA = "manifest_name string, record string"

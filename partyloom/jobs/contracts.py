@@ -8,10 +8,10 @@ from partyloom.functions.text import NULL_TEXT, is_missing
 from partyloom.functions.times import valid_day
 from partyloom.operators.once import with_computed
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR
-from partyloom.sources.folders import child
-from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_table
 from partyloom.sources.tables import stored_export
+from partyloom.storage.folders import child
+from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.sinks import replace_table
 
 TERM_COLUMNS = (*CONTRACT_PAIR, *ACCOUNT, "start_day", "end_day")
 

@@ -10,8 +10,8 @@ from partyloom.plans.lookup import is_reject
 from partyloom.plans.master import CLASSIC, Rules, counted_master, party_rows
 from partyloom.schema import PARTY_COLUMNS
 from partyloom.sources.manifest import open_manifest
-from partyloom.sources.scratch import temporary_tables
-from partyloom.sources.sinks import check_apart, folder_below, replace_lines, replace_table
+from partyloom.storage.scratch import temporary_tables
+from partyloom.storage.sinks import check_apart, folder_below, replace_lines, replace_table
 
 PREVIEW_ROWS = 5
 REJECTS_SUFFIX = "_rejects"

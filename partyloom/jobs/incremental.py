@@ -9,10 +9,10 @@ from partyloom.functions.times import as_utc, instant, valid_time
 from partyloom.plans.master import counted_master, party_records
 from partyloom.plans.parties import narrowed_to
 from partyloom.sources.export import Export
-from partyloom.sources.folders import child, create_marker, list_names
-from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_table
 from partyloom.sources.tables import EXPORT_TIME, stored_export
+from partyloom.storage.folders import child, create_marker, list_names
+from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.sinks import replace_table
 
 # How far the first run over a stored export looks back: one quarter.
 FIRST_PERIOD = timedelta(days=92)

@@ -8,9 +8,9 @@ from partyloom.functions.totals import total
 from partyloom.operators.joins import lookup_join, semi_join
 from partyloom.schema import INPUT_COLUMNS, INPUT_NAMES
 from partyloom.sources.landing import FILE, data_lines, file_headers, input_at, manifest_positions, parse_lines
-from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_partitions
 from partyloom.sources.tables import read_table
+from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.sinks import replace_partitions
 
 _REQUIRED = [sorted(headers) for headers in INPUT_COLUMNS.values()]
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.functions.totals import total
-from partyloom.sources.manifest import open_manifest
-from partyloom.sources.sinks import check_apart, replace_table
+from partyloom.sources.manifest import CsvInputs, open_manifest
 from partyloom.sources.tables import table_path
+from partyloom.storage.sinks import check_apart, replace_table
 
 
 def load_export(
@@ -26,6 +26,15 @@ def load_export(
     return reduce(DataFrame.union, (describe_table(name, rows) for name, rows in stored.items()))
 
 
+def count_inputs(inputs: CsvInputs) -> DataFrame:
+    """The ``position``, name and ``row_count`` of each input, to see what a manifest binds before loading it."""
+    counts = (
+        rows.agg(F.lit(position).alias("position"), F.lit(name).alias("input_name"), F.count("*").alias("row_count"))
+        for position, (name, rows) in enumerate(inputs.tables.items(), start=1)
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def describe_table(name: str, table: DataFrame) -> DataFrame:
     """One row with a text table's numbers of columns, rows, different rows, null cells and characters."""
     rows = F.col("count")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.keys import is_held_out
 from partyloom.operators.joins import inner_join, lookup_join
-from partyloom.sources.scratch import materialize
+from partyloom.storage.scratch import materialize
 
 # The model is sent to every task, so its size is fixed: it knows the most frequent labels and tokens.
 MAX_LABELS = 256

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, lookup_join
-from partyloom.sources.scratch import materialize, temporary_tables
+from partyloom.storage.scratch import materialize, temporary_tables
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from partyloom.sources.folders import file_size
-from partyloom.sources.scratch import materialize
+from partyloom.storage.folders import file_size
+from partyloom.storage.scratch import materialize
 
 # A table read from fewer bytes than this fits into one task whole, and is not worth sampling.
 MIN_BYTES = 16 << 20
@@ -16,7 +16,7 @@ SAMPLE_FRACTION = 0.001
 # A key is hot if it has this share of the rows and fills several parts. Only the hottest MAX_KEYS are cut.
 MIN_SHARE = 0.001
 MAX_KEYS = 64
-# A hot key is cut into parts of about this many rows, but into no more than MAX_PARTS.
+# Hot keys are cut into parts of this many rows, or larger ones if there would be more than MAX_PARTS in all.
 ROWS_PER_PART = 50_000
 MAX_PARTS = 65_536
 
@@ -53,7 +53,7 @@ class KeySample:
         if self._sample is None:
             return []
         has_null = F.array_contains(F.array(*map(F.isnull, keys)), True).alias("has_null")
-        parts = F.least(F.floor(F.col("count") / (SAMPLE_FRACTION * ROWS_PER_PART)), F.lit(MAX_PARTS))
+        parts = F.floor(F.col("count") / max(SAMPLE_FRACTION * ROWS_PER_PART, self._sample_rows / MAX_PARTS))
         counts = self._sample.groupBy(F.xxhash64(*keys).alias("hash"), has_null).count()
         hot = counts.where((parts > 1) & (F.col("count") >= MIN_SHARE * self._sample_rows))
         return hot.withColumn("parts", parts).orderBy(F.desc("count")).take(MAX_KEYS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import lookup_join, mark_matches
-from partyloom.sources.scratch import materialize
+from partyloom.storage.scratch import materialize
 
 # A block spans 2**22 milliseconds, about 70 minutes.
 _BLOCK_BITS = 22

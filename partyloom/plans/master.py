@@ -14,9 +14,9 @@ from partyloom.plans.lookup import GroupLookup, is_reject
 from partyloom.plans.parties import keyed_contracts, keyed_organizations, link_by_roles
 from partyloom.schema import PARTY_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_partitions
 from partyloom.sources.tables import EXPORT_TIME, stored_export
+from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.sinks import replace_partitions
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from partyloom.operators.joins import inner_join, lookup_join, outer_join, semi_
 from partyloom.plans.contacts import choose_contact, undated
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, RESERVED_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.scratch import temporary_tables
 from partyloom.sources.tables import stored_export
+from partyloom.storage.scratch import temporary_tables
 
 
 def decode(rows: DataFrame, export: Export, code_column: str, label_column: str) -> DataFrame:

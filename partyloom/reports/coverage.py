@@ -13,8 +13,8 @@ from partyloom.operators.joins import inner_join, lookup_join
 from partyloom.plans.lookup import with_trimmed_keys
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR
 from partyloom.sources.export import Export
-from partyloom.sources.scratch import materialize
 from partyloom.sources.tables import EXPORT_TIME, stored_export
+from partyloom.storage.scratch import materialize
 
 # The first month of the books.
 FIRST_MONTH = date(2010, 1, 1)

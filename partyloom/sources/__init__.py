@@ -1 +1 @@
-"""Reading exports from CSV files, landed lines and stored tables, and storing results."""
+"""Reading exports from CSV files, landed lines and stored tables, and tables that are kept current."""

@@ -14,7 +14,7 @@ from partyloom.functions.text import ascii_lower
 from partyloom.operators.joins import inner_join
 from partyloom.operators.once import with_computed
 from partyloom.schema import INPUT_NAMES
-from partyloom.sources.scratch import materialize
+from partyloom.storage.scratch import materialize
 
 FILE = ("folder", "file_name")
 

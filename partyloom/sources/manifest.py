@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partyloom.schema import INPUT_NAMES
 from partyloom.sources.export import Export, ExportError, conform, required_columns
-from partyloom.sources.folders import child
+from partyloom.storage.folders import child
 
 
 @dataclass(frozen=True)

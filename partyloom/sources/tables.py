@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from partyloom.sources.export import Export, conform, conform_updates
-from partyloom.sources.folders import child
+from partyloom.storage.folders import child
 
 # When the stored tables were exported. Queries over them check dates at this instant unless given another.
 EXPORT_TIME = datetime(2024, 1, 15, 12, tzinfo=UTC)

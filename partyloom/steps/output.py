@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from partyloom.jobs.extract import PREVIEW_ROWS
 from partyloom.plans.lookup import is_reject
 from partyloom.plans.master import counted_master, party_master, party_records
-from partyloom.sources.folders import child
-from partyloom.sources.scratch import scratch_folder
-from partyloom.sources.sinks import replace_table
 from partyloom.sources.tables import stored_export
+from partyloom.storage.folders import child
+from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.sinks import replace_table
 
 
 def master_by_origin(spark: SparkSession, table_dir: str) -> DataFrame:

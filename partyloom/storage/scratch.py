@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyloom.sources.folders import child, locate
+from partyloom.storage.folders import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,7 +5,9 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partyloom.sources.folders import child, list_names, qualified
+from partyloom.storage.folders import child, create_marker, exists, qualified
+
+_OUTDATED = "_OUTDATED"
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
@@ -28,10 +30,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence
     """
     spark, schema = rows.sparkSession, rows.drop(column).schema
     folders = [child(path, f"{column}={value}") for value in values]
-    files_before = [list_names(spark, folder) for folder in folders]
+    # Spark replaces only the folders that get rows. The others are known by the marker that they still have.
+    for folder in folders:
+        create_marker(spark, child(folder, _OUTDATED))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-    for folder, files in zip(folders, files_before):
-        if list_names(spark, folder) == files:
+    for folder in folders:
+        if exists(spark, child(folder, _OUTDATED)):
             replace_table(rows.drop(column).limit(0), folder)
     return tuple(spark.read.schema(schema).parquet(folder) for folder in folders)
 

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from partyloom.schema import INPUT_COLUMNS
 from partyloom.sources.export import conform, conform_updates
-from partyloom.sources.folders import child
 from partyloom.sources.manifest import csv_options
+from partyloom.storage.folders import child
 
 _MESSAGE_COLUMNS = "update_id bigint, received_at timestamp, change_kind string"
 

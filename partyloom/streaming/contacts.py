@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from partyloom.plans.contacts import in_effect
 from partyloom.schema import ORG_PAIR
-from partyloom.sources.folders import child
 from partyloom.sources.keyed_table import KeyedTable
+from partyloom.storage.folders import child
 from partyloom.streaming.arrivals import start
 
 

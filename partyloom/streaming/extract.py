@@ -9,8 +9,8 @@ from partyloom.plans.master import balanced, contract_side, organization_side, p
 from partyloom.plans.parties import decode, with_reserved_columns
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.sources.folders import child
-from partyloom.sources.scratch import materialize
+from partyloom.storage.folders import child
+from partyloom.storage.scratch import materialize
 from partyloom.streaming.arrivals import start
 
 

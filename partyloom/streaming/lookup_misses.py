@@ -9,9 +9,9 @@ from partyloom.operators.joins import lookup_join, mark_matches, semi_join
 from partyloom.plans.lookup import is_reject, reject_reason, with_trimmed_keys
 from partyloom.plans.parties import with_account
 from partyloom.schema import ACCOUNT
-from partyloom.sources.folders import child
 from partyloom.sources.keyed_table import KeyedTable
-from partyloom.sources.scratch import materialize, temporary_tables
+from partyloom.storage.folders import child
+from partyloom.storage.scratch import materialize, temporary_tables
 from partyloom.streaming.arrivals import start
 
 

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from partyloom.changes.store import OrganizationStore
 from partyloom.changes.versions import DELETE, is_usable
 from partyloom.functions.times import utc_day, valid_time
-from partyloom.sources.folders import child
 from partyloom.sources.keyed_table import KeyedTable
+from partyloom.storage.folders import child
 from partyloom.streaming.arrivals import start
 
 # A usable message is late if it is received more than this after the change that it reports.

@@ -5,7 +5,7 @@ from partyloom.identity.clusters import golden_organizations
 from partyloom.jobs.contracts import typed_contracts
 from partyloom.jobs.landing import quarantine_bad_lines
 from partyloom.plans.master import party_master_corrected, route_rejects
-from partyloom.sources.sinks import replace_partitions
+from partyloom.storage.sinks import replace_partitions
 from tests.support import assert_matches_sql, bag, run_sql, store_tables, values
 
 

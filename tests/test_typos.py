@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from itertools import combinations, product
+from unittest.mock import Mock
 
 import pytest
 
 from partyloom.definitions import sql_definition
 from partyloom.identity.names import similar_organization_names
-from partyloom.operators.typos import typo_pairs
+from partyloom.operators import typos
 from tests.support import assert_same_rows, bag, run_sql, store_tables
 
 
@@ -49,7 +50,19 @@ TEXTS = {
 @pytest.mark.parametrize("kind", TEXTS)
 def test_every_pair_is_found_however_often_buckets_are_cut(spark, kind, bucket_size):
     texts = spark.createDataFrame([(text,) for text in TEXTS[kind]], "text string")
-    assert_same_rows(bag(typo_pairs(texts, bucket_size)), brute_force(TEXTS[kind]))
+    assert_same_rows(bag(typos.typo_pairs(texts, bucket_size)), brute_force(TEXTS[kind]))
+
+
+def test_long_common_ends_are_dropped_instead_of_being_cut_again_and_again(spark, monkeypatch):
+    spread = Mock(wraps=typos._spread)
+    monkeypatch.setattr(typos, "_spread", spread)
+    numbers = [str(number * 7919) for number in range(200)]
+    framed = ("\U0001f600" + "head " * 500 + "{}" + " tail" * 50).format
+    texts = spark.createDataFrame([(framed(number),) for number in numbers], "text string")
+
+    expected = Counter((framed(a), framed(b), distance) for a, b, distance in brute_force(numbers))
+    assert_same_rows(bag(typos.typo_pairs(texts, bucket_size=50)), expected)
+    assert expected and spread.call_count == 2
 
 
 def test_names_are_compared_without_case_spacing_and_placeholders(spark, tmp_path):
