@@ -62,7 +62,7 @@ def _final_labels(merges: list[DataFrame]) -> DataFrame:
     """Follow the merges from the last, smallest step back to the first."""
     labels = merges[-1]
     for merge in reversed(merges[:-1]):
-        followed = lookup_join(merge, labels.toDF("label", "final"), ["label"])
+        followed = lookup_join(merge, labels.toDF("label", "final"), ["label"], KeySample(merge, ["node"]))
         labels = followed.select("node", F.coalesce("final", "label").alias("label"))
     return labels
 

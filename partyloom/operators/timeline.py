@@ -89,8 +89,9 @@ def with_covering_max(
 
     points = materialize(points, "points")
     open_points = points.where("_crowded").drop(value)
-    answers = _sweep(open_points.select(*keys, "_tick").distinct(), spans.where("_crowded"), keys)
-    answered = lookup_join(open_points, answers.withColumnRenamed("value", value), [*keys, "_tick"])
+    ticks = open_points.select(*keys, "_tick")
+    answers = _sweep(ticks.distinct(), spans.where("_crowded"), keys).withColumnRenamed("value", value)
+    answered = lookup_join(open_points, answers, ticks.columns, KeySample(ticks))
     return points.where(~F.col("_crowded")).unionByName(answered).drop("_tick", "_crowded")
 
 

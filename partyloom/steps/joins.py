@@ -47,7 +47,7 @@ def organization_contacts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each organization row, exactly once, with its contact under the classic rule."""
     export = stored_export(spark, table_dir)
     organizations = export.organizations.select(*ORG_PAIR, "org_name")
-    return lookup_join(organizations, choose_contact(undated(export.contacts)), ORG_PAIR)
+    return lookup_join(organizations, choose_contact(undated(export.contacts)), ORG_PAIR, export.org_sample)
 
 
 def lookup_units(spark: SparkSession, table_dir: str) -> DataFrame:

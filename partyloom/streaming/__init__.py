@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep results current as files arrive.
 
-Each job keeps its checkpoint beside its output, and continues from there when it is started again.
+Each job keeps its checkpoint and its prepared inputs beside its output, and continues when started again.
 None has a watermark: results do not depend on order or batching, and no row is dropped for being late.
 """

@@ -10,7 +10,7 @@ from partyloom.plans.parties import decode, with_reserved_columns
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.storage.folders import child
-from partyloom.storage.scratch import materialize
+from partyloom.storage.sinks import replace_table
 from partyloom.streaming.arrivals import start
 
 
@@ -20,7 +20,8 @@ def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: s
     Organizations and contracts are prepared once per start, which leaves two joins for each batch.
     """
     export = export.replacing(party_roles=roles).without_empty_values()
-    organizations, contracts = _stored(organization_side(export)), _stored(contract_side(export))
+    organizations = _prepared(organization_side(export), child(output_dir, "prepared", "organizations"))
+    contracts = _prepared(contract_side(export), child(output_dir, "prepared", "contracts"))
     # Joined first, a batch still has a known size. If it is small, the contracts are scanned but not shuffled.
     parties = inner_join(inner_join(export.roles, contracts, CONTRACT_PAIR), organizations, ORG_PAIR)
     parties = with_reserved_columns(decode(parties, export, "role_code", "party_role"))
@@ -33,9 +34,9 @@ def stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema("record string").parquet(_records_dir(output_dir))
 
 
-def _stored(side: DataFrame) -> DataFrame:
+def _prepared(side: DataFrame, path: str) -> DataFrame:
     needed = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
-    return materialize(side.select(*(name for name in side.columns if name in needed)), "side")
+    return replace_table(side.select(*(name for name in side.columns if name in needed)), path)
 
 
 def _records_dir(output_dir: str) -> str:

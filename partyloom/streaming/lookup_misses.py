@@ -11,7 +11,8 @@ from partyloom.plans.parties import with_account
 from partyloom.schema import ACCOUNT
 from partyloom.sources.keyed_table import KeyedTable
 from partyloom.storage.folders import child
-from partyloom.storage.scratch import materialize, temporary_tables
+from partyloom.storage.scratch import temporary_tables
+from partyloom.storage.sinks import replace_table
 from partyloom.streaming.arrivals import start
 
 
@@ -31,7 +32,7 @@ def start_lookup_misses(
     spark = contracts.sparkSession
     table = work_list(spark, output_dir)
     entries = aggregate_by(with_trimmed_keys(lookup), ACCOUNT, F.max("group_name").alias("group_name"))
-    entries = materialize(entries.withColumn("has_entry", F.lit(True)), "entries")
+    entries = replace_table(entries.withColumn("has_entry", F.lit(True)), child(output_dir, "prepared", "entries"))
 
     def store_misses(batch: DataFrame, _: int) -> None:
         # The stream's own session has no adaptive execution, so the batch is read back by the caller's.
