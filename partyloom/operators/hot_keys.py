@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from partyloom.storage.folders import file_size
+from partyloom.storage.folders import file_size, input_files
 from partyloom.storage.scratch import materialize
 
 # A table read from fewer bytes than this fits into one task whole, and is not worth sampling.
@@ -64,7 +64,7 @@ class KeySample:
 
     @cached_property
     def _sample(self) -> DataFrame | None:
-        sizes = (file_size(self.all_keys.sparkSession, uri) for uri in self.all_keys.inputFiles())
+        sizes = (file_size(self.all_keys.sparkSession, uri) for uri in input_files(self.all_keys))
         if not any(size >= MIN_BYTES for size in accumulate(sizes)):
             return None
         sample = self.all_keys.sample(SAMPLE_FRACTION, seed=0)

@@ -1,6 +1,6 @@
 """A Spark session with the settings under which the jobs are meant to run.
 
-The library never changes a session that it is given; this is for callers who have none yet.
+The library works with any session that it is given; this is for callers who have none yet.
 """
 
 from collections.abc import Mapping

@@ -1,9 +1,10 @@
 """Paths and marker files on any file system that the Spark session can reach."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -17,8 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``DataFrame.inputFiles``, but each URI is fetched only when it is used, as there may be millions."""
+    return rows._jdf.inputFiles()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
-    """The number of bytes in a file that ``DataFrame.inputFiles`` names."""
+    """The number of bytes in a file that ``input_files`` names."""
     file_system, location = locate(spark, unquote(uri))
     return file_system.getFileStatus(location).getLen()
 
