@@ -30,7 +30,8 @@ def find_unused_entries(export: Export) -> DataFrame:
     """Lookup keys that no contract names; ``group_in_use`` tells whether the second try can still reach them."""
     references = with_account(export.contracts)
     entries = with_trimmed_keys(export.lookup).groupBy(*ACCOUNT).agg(F.count("*").alias("lookup_rows"))
-    return mark_matches(anti_join(entries, references, ACCOUNT), references, ["group_no"], "group_in_use")
+    unused = anti_join(entries, references, ACCOUNT)
+    return mark_matches(unused, references, ["group_no"], "group_in_use", export.lookup_sample)
 
 
 def find_conflicts(export: Export) -> DataFrame:

@@ -36,8 +36,8 @@ class IncrementalExtract:
         return self._latest("finished")
 
     def start_from(self, since: datetime) -> None:
-        """Let the series begin at ``since``, unless it has a mark already."""
-        if self.mark() is None:
+        """Let the series begin at ``since``, unless it has begun already."""
+        if self.mark() is None and self._latest("started") is None:
             self._note("finished", as_utc(since))
 
     def run(self, export: Export, until: datetime | None = None) -> DataFrame:

@@ -22,7 +22,8 @@ def profile_parties(export: Export) -> DataFrame:
     """One row per party key of the classic master, with its roles and its numbers of groups and accounts."""
     contracts = contract_side(export).select(*CONTRACT_PAIR, *ACCOUNT, is_reject().alias("is_unnamed")).distinct()
     holdings = inner_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.role_sample)
-    # Each level is folded by itself, so a large party is never gathered. The code list bounds its roles.
+    # A party gets one row per account and one per role. These are folded level by level, so a large party
+    # is never gathered; only its roles are collected, and the code list bounds them.
     accounts_and_roles = holdings.groupingSets(
         [[*ORG_PAIR, *ACCOUNT], [*ORG_PAIR, "party_role"]], *ORG_PAIR, *ACCOUNT, "party_role"
     ).agg(F.bool_and("is_unnamed").alias("is_unnamed"))
@@ -78,7 +79,7 @@ def rank_brokers(export: Export, places: int = 10) -> DataFrame:
     )
     place = F.row_number().over(Window.partitionBy("rating_state").orderBy(F.desc("lives"), *ORG_PAIR))
     return (
-        inner_join(served, accounts, ACCOUNT)
+        inner_join(served, accounts, ACCOUNT, export.contract_sample)
         .groupBy("rating_state", *ORG_PAIR)
         .agg(F.count("*").alias("account_count"), total("lives").alias("lives"))
         .select("rating_state", place.alias("place"), *ORG_PAIR, "account_count", "lives")

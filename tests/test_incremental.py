@@ -51,3 +51,11 @@ def test_a_stopped_run_is_redone_for_the_same_period(spark, export, tmp_path, st
 
     assert names(series.run(export, MARCH)) == ["at_end", "unknown"]
     assert series.mark() == FEBRUARY
+
+
+def test_a_stopped_first_run_keeps_its_open_beginning(spark, export, tmp_path, stop_at):
+    series = IncrementalExtract(spark, str(tmp_path / "series"))
+    with stop_at(incremental, "due_organizations"):
+        series.run(export, JANUARY)
+    series.start_from(FEBRUARY)
+    assert series.mark() is None
