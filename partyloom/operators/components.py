@@ -5,15 +5,13 @@ Scale via Local Contractions" (2018). A link is never expanded into pairs, so on
 all nodes costs no more than its rows, and finished components drop out as soon as they are one node.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, lookup_join
-from partyloom.storage.scratch import materialize, temporary_tables
+from partyloom.storage.scratch import Store, materialize, temporary_tables
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -25,8 +23,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     times, so store it first if it is costly to compute.
     """
     with temporary_tables(memberships.sparkSession) as stored:
-        merges = _contract(_both_ways(spokes(memberships), "node", "other"), stored)
-        labels = materialize(_final_labels(merges), "labels")
+        labels = materialize(component_labels(spokes(memberships), stored), "labels")
     components = aggregate_by(labels, ["label"], F.min("node").alias("root"), F.count("*").alias("size"))
     linked = inner_join(labels, components, ["label"], KeySample(labels, ["node"]))
     return lookup_join(memberships.select("node").distinct(), linked, ["node"]).select(
@@ -34,6 +31,24 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     )
 
 
+def component_labels(edges: DataFrame, stored: Store) -> DataFrame:
+    """Each ``node`` that ``edges`` join to an ``other``, with a ``label`` that just its component has.
+
+    The label is one of the component's nodes. The result reads tables that were put away with ``stored``.
+    """
+    return _final_labels(_contract(_both_ways(edges, "node", "other"), stored))
+
+
+def least_in_component(values: DataFrame, edges: DataFrame, stored: Store) -> DataFrame:
+    """Each ``node`` that has an edge, with the ``least`` of the ``value`` that ``values`` gives its component's nodes.
+
+    ``values`` has one row per ``node``. The result reads tables that were put away with ``stored``.
+    """
+    members = stored(values.select("node", "value").join(component_labels(edges, stored), "node"))
+    least = aggregate_by(members, ["label"], F.min("value").alias("least"))
+    return inner_join(members, least, ["label"], KeySample(members, ["node"])).select("node", "least")
+
+
 def spokes(memberships: DataFrame) -> DataFrame:
     """Pair each ``node`` of a link with the link's least node, ``other``: enough to connect them all."""
     memberships = memberships.where(F.col("link").isNotNull())
@@ -42,14 +57,14 @@ def spokes(memberships: DataFrame) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other")).select("node", "other")
 
 
-def _contract(edges: DataFrame, stored: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+def _contract(edges: DataFrame, stored: Store) -> list[DataFrame]:
     """Merge every node into its first neighbour until no edge is left; returns each step's ``node``, ``label``."""
     merges, edges = [], stored(edges)
     while not merges or not edges.isEmpty():
         # A fresh order shortens chains; keeping it for a second step makes stars collapse at once.
         seed = len(merges) // 2
         first = F.min(F.least(_ranked("node", seed), _ranked("other", seed)))["node"]
-        labels = aggregate_by(edges, ["node"], first.alias("label"))
+        labels = stored(aggregate_by(edges, ["node"], first.alias("label")))
         merges.append(labels)
         sample = KeySample(edges, ["node", "other"])
         relabelled = inner_join(edges.where(F.col("node") < F.col("other")), labels, ["node"], sample)

@@ -1,24 +1,20 @@
 """Finding the keys that hold too many of a table's rows for one task."""
 
 from collections.abc import Sequence
-from functools import cache, cached_property
-from itertools import accumulate
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from partyloom.storage.folders import file_size, input_files
-from partyloom.storage.scratch import materialize
+from partyloom.storage.scratch import materialize_for
 
 # A table read from fewer bytes than this fits into one task whole, and is not worth sampling.
 MIN_BYTES = 16 << 20
 SAMPLE_FRACTION = 0.001
-# A key is hot if it has this share of the rows and fills several parts. Only the hottest MAX_KEYS are cut.
-MIN_SHARE = 0.001
-MAX_KEYS = 64
-# Hot keys are cut into parts of this many rows, or larger ones if there would be more than MAX_PARTS in all.
+# Every key that fills two parts of this many rows is hot. Parts grow only where the whole table would fill more
+# than MAX_PARTS, which is more than a stage has tasks. So there are never more than MAX_PARTS / 2 hot keys.
 ROWS_PER_PART = 50_000
-MAX_PARTS = 65_536
+MAX_PARTS = 1 << 20
 
 
 class KeySample:
@@ -33,11 +29,11 @@ class KeySample:
         self.all_keys = all_keys
         self._spread_by = tuple(spread_by)
         self._distinct = distinct
-        self._hottest = cache(self._find_hottest)
+        self._found: dict[tuple[str, ...], list[Row]] = {}
 
     def hot_keys(self, keys: Sequence[str], with_nulls: bool = False) -> dict[int, int]:
         """The hot values of ``keys``, by their ``xxhash64``, each with the number of parts to cut it into."""
-        return {key.hash: key.parts for key in self._hottest(*keys) if with_nulls or not key.has_null}
+        return {key.hash: key.parts for key in self._hot(*keys) if with_nulls or not key.has_null}
 
     def salt(self, keys: Sequence[str], columns: Sequence[str]) -> Column:
         """A number that varies among the rows of a hot key, for rows that have these ``columns``.
@@ -46,17 +42,18 @@ class KeySample:
         does the row's partition count as well. A retried task sees the same of both.
         """
         spread = [name for name in self._spread_by if name in columns and name not in keys]
-        place = [F.spark_partition_id()] if self._hottest(*keys, *spread) else []
+        place = [F.spark_partition_id()] if self._hot(*keys, *spread) else []
         return F.hash(*spread, *place)
 
-    def _find_hottest(self, *keys: str) -> list[Row]:
+    def _hot(self, *keys: str) -> list[Row]:
         if self._sample is None:
             return []
-        has_null = F.array_contains(F.array(*map(F.isnull, keys)), True).alias("has_null")
-        parts = F.floor(F.col("count") / max(SAMPLE_FRACTION * ROWS_PER_PART, self._sample_rows / MAX_PARTS))
-        counts = self._sample.groupBy(F.xxhash64(*keys).alias("hash"), has_null).count()
-        hot = counts.where((parts > 1) & (F.col("count") >= MIN_SHARE * self._sample_rows))
-        return hot.withColumn("parts", parts).orderBy(F.desc("count")).take(MAX_KEYS)
+        if keys not in self._found:
+            has_null = F.array_contains(F.array(*map(F.isnull, keys)), True).alias("has_null")
+            parts = F.floor(F.count("*") / max(SAMPLE_FRACTION * ROWS_PER_PART, self._sample_rows / MAX_PARTS))
+            counted = self._sample.groupBy(F.xxhash64(*keys).alias("hash"), has_null).agg(parts.alias("parts"))
+            self._found[keys] = counted.where(F.col("parts") > 1).collect()
+        return self._found[keys]
 
     @cached_property
     def _sample_rows(self) -> int:
@@ -64,8 +61,13 @@ class KeySample:
 
     @cached_property
     def _sample(self) -> DataFrame | None:
-        sizes = (file_size(self.all_keys.sparkSession, uri) for uri in input_files(self.all_keys))
-        if not any(size >= MIN_BYTES for size in accumulate(sizes)):
+        if source_bytes(self.all_keys) < MIN_BYTES:
             return None
         sample = self.all_keys.sample(SAMPLE_FRACTION, seed=0)
-        return materialize(sample.distinct() if self._distinct else sample.hint("rebalance"), "sample")
+        return materialize_for(self, sample.distinct() if self._distinct else sample.hint("rebalance"), "sample")
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Spark takes a source of unknown size to be enormous."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))

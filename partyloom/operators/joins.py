@@ -1,22 +1,25 @@
 """Equi-joins that do not leave a hot key to one task.
 
 Given a ``sample`` of one side's keys, a join salts the hot ones: their rows on that side are dealt into
-parts, and their rows on the other side are copied to each part. Other keys are joined as they are.
+parts, and their rows on the other side are copied to each part. A key that is hot on both sides becomes a
+grid, with one cell for each pair of parts. If the samples show no hot key, the join is Spark's plain one,
+which can reuse the partitioning of a side that is bucketed or was just aggregated.
 
-Whatever skew remains, such as a key that is hot on both sides, is left to adaptive execution. That splits
-a partition only if both sides come straight from a shuffle and nothing downstream relies on the join's
-partitioning, so it silently fails next to an aggregate on the same key. These joins therefore add a hash
-of key and salt as a further join key, which gives them shuffles of their own.
+Without a sample, skew is left to adaptive execution. That splits a partition only if both sides come straight
+from a shuffle and nothing downstream relies on the join's partitioning, so it silently fails next to an
+aggregate on the same key. Such joins therefore add a hash of the key as a further join key, which gives
+them shuffles of their own.
 
-None of them forces a broadcast: Spark still chooses one where it finds a side small enough.
+Only the list of hot keys, whose length is bounded, is broadcast by force. Otherwise Spark decides by size.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyloom.operators.hot_keys import KeySample
+from partyloom.operators.hot_keys import MAX_PARTS, KeySample
 
 _KEY_HASH = "_key_hash"
 
@@ -78,26 +81,32 @@ def _join(
 ) -> DataFrame:
     hot = sample.hot_keys(keys, with_nulls=how in ("left", "left_anti")) if sample else {}
     right_hot = right_sample.hot_keys(keys) if right_sample else {}
-    for on_both_sides in hot.keys() & right_hot.keys():
-        del hot[on_both_sides], right_hot[on_both_sides]
+    if sample and not hot and not right_hot:
+        return left.join(right, list(keys), how)
 
-    key_hash = F.hash(*keys)
+    key_hash = F.hash(*keys).cast("bigint")
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
     if hot:
-        left, right = _salted(left, right, keys, hot, sample.salt(keys, left.columns))
+        left, right = _salted(left, right, keys, hot, sample.salt(keys, left.columns), stride=1)
     if right_hot:
-        right, left = _salted(right, left, keys, right_hot, right_sample.salt(keys, right.columns))
+        right, left = _salted(right, left, keys, right_hot, right_sample.salt(keys, right.columns), stride=MAX_PARTS)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
 def _salted(
-    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: Column
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: Column, stride: int
 ) -> tuple[DataFrame, ...]:
-    """Mix each row's part into the key hash: one part for a row of ``dealt``, every part for one of ``copied``."""
-    parts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    parts = F.coalesce(parts_by_hash[F.xxhash64(*keys)], F.lit(1))
+    """Add each row's part to the key hash: one part for a row of ``dealt``, every part for one of ``copied``."""
+    parts = F.coalesce("_parts", F.lit(1))
     # Spark takes a remainder to be nullable, and would compute it a second time just to rule that out.
-    dealt = dealt.withColumn("_part", F.coalesce(F.pmod(salt, parts), F.lit(0)))
-    copied = copied.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    mixed = F.col(_KEY_HASH).bitwiseXOR(F.col("_part"))
-    return tuple(rows.withColumn(_KEY_HASH, mixed).drop("_part") for rows in (dealt, copied))
+    dealt = _with_parts(dealt, keys, hot).withColumn("_part", F.coalesce(F.pmod(salt, parts), F.lit(0)))
+    copied = _with_parts(copied, keys, hot).withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    mixed = F.col(_KEY_HASH) + F.col("_part").cast("bigint") * stride
+    return tuple(rows.withColumn(_KEY_HASH, mixed).drop("_part", "_parts") for rows in (dealt, copied))
+
+
+def _with_parts(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
+    """Add the number of ``_parts`` of each row's key, null unless it is ``hot``."""
+    entries = F.from_json(F.lit(json.dumps(list(hot.items()))), "array<array<bigint>>")
+    table = rows.sparkSession.tvf.explode(entries).selectExpr("col[0] AS _hot", "CAST(col[1] AS INT) AS _parts")
+    return rows.join(F.broadcast(table), F.xxhash64(*keys) == F.col("_hot"), "left").drop("_hot")

@@ -1,7 +1,6 @@
 """Paths and marker files on any file system that the Spark session can reach."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +22,10 @@ def input_files(rows: DataFrame) -> Sequence[str]:
     return rows._jdf.inputFiles()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The number of bytes in a file that ``input_files`` names."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files below it."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,8 +1,13 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+A table that is stored here outlives any executor, cuts the lineage of what is computed from it, and has
+a known size. The three ways to store one differ only in when it is removed.
+"""
 
 import tempfile
+import weakref
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import count
 from uuid import uuid4
 
@@ -11,37 +16,69 @@ from pyspark.sql import DataFrame, SparkSession
 from partyloom.storage.folders import child, locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
+
+_released: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
+    with suppress(IndexError):
+        while True:
+            _remove(spark, _released.pop())
     return child(_shared_folder(spark), "partyloom", f"{purpose}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a shared table, which outlives any executor and has a known size.
+    """Compute ``rows`` once into a table that a returned result may go on reading until the application ends."""
+    return _stored_until_exit(rows, scratch_folder(rows.sparkSession, purpose))
 
-    The table stays, because a caller may still be reading it; the cluster's retention policy removes it.
-    """
-    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, purpose))
+
+def materialize_for(owner: object, rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a table that only ``owner`` reads, and that is removed soon after it is gone."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    # A finalizer may run in the middle of another call to the JVM, so it only leaves a note.
+    weakref.finalize(owner, _released.append, path)
+    return _stored_until_exit(rows, path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that stores rows like ``materialize``, in a new folder that is removed when the block ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function that computes rows once into a table, in a new folder that is removed when the block ends."""
     folder, numbers = scratch_folder(spark, "temporary"), count()
     try:
         yield lambda rows: _stored(spark, rows, child(folder, str(next(numbers))))
     finally:
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+def _stored_until_exit(rows: DataFrame, path: str) -> DataFrame:
+    table = _stored(rows.sparkSession, rows, path)
+    file_system, location = locate(rows.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return table
 
 
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    """Write and reopen ``rows``. The table replaces their shuffle files, so those are freed at once."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, usual)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
