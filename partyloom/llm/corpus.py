@@ -1,8 +1,13 @@
 """What the operators assume about documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Stands for a null id, and sorts after all others.
+NO_ID = 2**63 - 1
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -19,6 +24,33 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(document_id(), whole_text().alias("text"))
 
 
+def identity(text: Column) -> dict[str, Column]:
+    """The columns ``id`` and ``version``, which tell documents apart and order them even if ids repeat or are null."""
+    return {"id": F.coalesce(document_id(), F.lit(NO_ID)), "version": F.xxhash64(text)}
+
+
 def is_held_out() -> Column:
     """Whether a document is among the third that models never learn from. One without an id is not."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def carrying_rows(docs: DataFrame) -> DataFrame:
+    """Like ``texts_of``, with all input columns put away in the struct ``row``, where no name can clash."""
+    return docs.select(F.struct("*").alias("row"), document_id(), whole_text().alias("text"))
+
+
+def rewritten(carried: DataFrame, text: Column, **added: Column) -> DataFrame:
+    """The carried rows with a new ``text`` wherever that is not null. ``added`` columns replace any of their name."""
+    row = F.col("row").withField("text", F.coalesce(text, F.col("row.text").cast("string")))
+    for name, value in added.items():
+        row = row.withField(name, value)
+    return carried.select(row.alias("row")).select("row.*")
+
+
+def on_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``rewrite`` makes, but none of its other columns. Any ``n_chars`` is kept true."""
+    done = rewrite(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
+    if "n_chars" not in docs.columns:
+        return rewritten(done, F.col("text"))
+    counted = F.when(F.col("text") != F.col("row.text"), F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rewritten(done, F.col("text"), n_chars=F.coalesce(counted, "row.n_chars"))
