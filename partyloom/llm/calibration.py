@@ -40,3 +40,12 @@ class Logistic:
 
     def __call__(self, evidence: np.ndarray | float) -> np.ndarray:
         return sigmoid(self.slope * evidence + self.intercept)
+
+
+def precise_threshold(confidence: np.ndarray, is_right: np.ndarray, precision: float) -> float:
+    """The least confidence, from one half up, at which a share of ``precision`` of the accepted cases is right."""
+    for threshold in np.linspace(0.5, 1, 500, endpoint=False).tolist():
+        accepted = is_right[confidence >= threshold]
+        if accepted.sum() >= precision * len(accepted):
+            return threshold
+    return 1.0

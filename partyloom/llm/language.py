@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partyloom.llm.arrays import code_points, slices
+from partyloom.llm.calibration import precise_threshold
 from partyloom.llm.corpus import texts_of, whole_text
 from partyloom.llm.letters import folding_table
 
@@ -170,12 +171,7 @@ def _calibrated(model: LanguageModel, bags: Sequence[Bag], labels: np.ndarray, p
 
     model = min((replace(model, temperature=float(each)) for each in np.geomspace(0.5, 16, 41)), key=surprise)
     chances = model.chances(averages)
-    surest_first = np.argsort(-chances.max(axis=1), kind="stable")
-    confidence, is_right = chances.max(axis=1)[surest_first], (chances.argmax(axis=1) == labels)[surest_first]
-    precise = np.flatnonzero(is_right.cumsum() >= precision * np.arange(1, len(labels) + 1))
-    if is_right.mean() >= precision:
-        return model
-    return replace(model, threshold=max(model.threshold, float(confidence[precise[-1]])) if precise.size else 1.0)
+    return replace(model, threshold=precise_threshold(chances.max(axis=1), chances.argmax(axis=1) == labels, precision))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -5,11 +5,14 @@ Bulky outputs, such as token ids and redacted texts, are reported by their diges
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyloom.llm import byte_bpe, embeddings, language, packing, simhash, toxicity
+from partyloom.llm import byte_bpe, embeddings, language, lines, packing, simhash, toxicity
 from partyloom.llm.corpus import is_held_out
+from partyloom.llm.pii import redaction
+from partyloom.llm.pii.examples import invented_examples
+from partyloom.llm.pii.patterns import KINDS, STRICT
 from partyloom.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
@@ -35,6 +38,26 @@ def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "evidence", "passages")
 
 
+def personal_data(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's certain spans of personal data, counted by kind and digested, and the list of all its spans."""
+    found = redaction.redact(read_table(spark, table_dir, "documents"), redaction.fit(invented_examples(spark)))
+    certain = F.filter("spans", lambda span: span["is_certain"])
+    counts = [F.expr(f"size(filter(spans, span -> span.is_certain AND span.kind = '{kind}'))") for kind, *_ in STRICT]
+    return found.select(
+        "doc_id",
+        *(count.cast("bigint").alias(f"n_{pattern.kind}") for count, pattern in zip(counts, STRICT)),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(certain)).alias("n_added"),
+        F.sha2(F.concat_ws("", "text"), 256).alias("redacted_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier place has in the same or a similar form."""
+    return lines.deduplicate_lines(read_table(spark, table_dir, "documents").select("doc_id", "text"))
+
+
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and the least id among those it reaches in steps of 4 bits."""
     found = simhash.near_duplicates(read_table(spark, table_dir, "documents"))
@@ -74,3 +97,13 @@ def token_digests(spark: SparkSession, table_dir: str, tokenizer_dir: str | None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, by kind and then by place, with commas between them."""
+
+    def in_order(span: Column) -> Column:
+        written = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("written")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span["end"], written)
+
+    return F.array_join(F.sort_array(F.transform(spans, in_order))["written"], ",")
