@@ -22,18 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from partyloom.llm.arrays import binary_values, code_points, offsets, run_bounds, slices
+from partyloom.functions.totals import total
+from partyloom.llm.arrays import code_points, offsets, slices
 from partyloom.llm.calibration import Logistic
-from partyloom.llm.corpus import document_id, texts_of
+from partyloom.llm.corpus import document_id, texts_of, whole_text
 from partyloom.llm.letters import folding_table
-from partyloom.storage.scratch import temporary_tables
+from partyloom.storage.scratch import Store, temporary_tables
 
 # Words are hashed to this many bits, which bounds the model however large the vocabulary is.
 WORD_BITS = 24
 # The prior counts as so many occurrences of each word, shared between the classes in proportion to their size.
 PRIOR_COUNT = 1.0
-# A word has a score of its own if the likelihood ratio statistic of its counts exceeds this (p < 0.001).
-SIGNIFICANT_G = 10.83
+# A word is telling, and has a score of its own, if toxic texts have it at least MIN_RATIO times as often, and the
+# likelihood ratio statistic exceeds both SIGNIFICANT_G (p < 0.001) and twice the log of the number of words tested.
+MIN_RATIO, SIGNIFICANT_G = 8, 10.83
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _SCORED = (
     "doc_id bigint, score double, evidence double, "
@@ -59,14 +61,16 @@ class Lexicon:
             count * np.log(np.maximum(count, 1) / (np.maximum(toxic + clean, 1) * expected))
             for count, expected in ((toxic, share), (clean, 1 - share))
         )
-        telling = (2 * fit > SIGNIFICANT_G) & (toxic > 2 * share * (toxic + clean) / (1 + share))
+        telling = 2 * fit > max(SIGNIFICANT_G, 2 * math.log(len(self.words) + 1))
+        telling &= toxic / share > MIN_RATIO * clean / (1 - share)
 
         def log_odds(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
             return np.log((in_toxic / share + PRIOR_COUNT) / (in_clean / (1 - share) + PRIOR_COUNT))
 
         toxic, clean = toxic[telling], clean[telling]
         ordinary = log_odds(self.all_toxic - toxic.sum(), self.all_clean - clean.sum())
-        return WordScores(np.append(self.words[telling], 1 << WORD_BITS), log_odds(toxic, clean), float(ordinary))
+        words = np.append(self.words[telling], 1 << WORD_BITS).astype(np.uint32)
+        return WordScores(words, log_odds(toxic, clean), float(ordinary))
 
 
 @dataclass(frozen=True)
@@ -78,6 +82,7 @@ class WordScores:
     ordinary: float
 
     def segments(self, words: np.ndarray) -> list[tuple[int, int, float]]:
+        """The maximal segments of a text, given the hashes of its words."""
         places = self.words.searchsorted(words)
         telling = np.flatnonzero(self.words.take(places) == words)
         if not telling.size:
@@ -111,13 +116,13 @@ class ExtremeValues:
 
     def evidence(self, scores: Sequence[float], n_words: int) -> float:
         """The same for the sum of the best segments, taking as many as make it greatest; never below 0."""
-        best = total = 0.0
+        best = summed = 0.0
         for count, score in enumerate(sorted(scores, reverse=True), 1):
-            total += self.surprise(score, n_words)
+            summed += self.surprise(score, n_words)
             # The tail of the sum of r scores is exp(-t) t^(r-1) / (r! (r-1)!), which holds only for large sums.
-            if total > 2 * (count - 1):
+            if summed > 2 * (count - 1):
                 arrangements = math.lgamma(count + 1) + math.lgamma(count)
-                best = max(best, total - (count - 1) * math.log(total) + arrangements)
+                best = max(best, summed - (count - 1) * math.log(summed) + arrangements)
             if self.surprise(score, n_words) < 0:
                 break
         return best
@@ -163,9 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> Toxi
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with temporary_tables(docs.sparkSession) as stored:
         examples = texts_of(docs).join(F.broadcast(stored(chosen)), "doc_id")
-        examples = stored(examples.mapInArrow(_hashed, "toxic int, n_distinct bigint, words binary"))
-        lexicon = _lexicon(examples)
-        scanned = examples.mapInArrow(lambda rows: _left_out(rows, lexicon), "toxic int, n int, sums array<double>")
+        lexicon = _lexicon(examples, stored)
+        scanned = examples.mapInArrow(lambda rows: _left_out(rows, lexicon), "toxic int, n bigint, sums array<double>")
         scanned = sorted(zip(*(column.to_pylist() for column in scanned.toArrow().columns)))
 
     clean = [(n_words, sums) for toxic, n_words, sums in scanned if not toxic]
@@ -188,22 +192,33 @@ def score(docs: DataFrame, model: ToxicityModel, significance: float = 0.05) ->
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding = folding_table(_WORD_CHARACTER)
         for batch in slices(batches):
-            rows = [_scored(row, folding, model, significance) for row in batch.to_pylist()]
+            rows = [row | _scored(row["text"], folding, model, significance) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return texts_of(docs).mapInArrow(scored, schema)
 
 
-def _scored(row: dict, folding: np.ndarray, model: ToxicityModel, significance: float) -> dict:
-    words, starts, ends = _words(row["text"], folding)
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows of ``docs``, with all columns unchanged, whose ``score`` is below ``threshold``."""
+
+    @F.arrow_udf("double")
+    def chance(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        folding = folding_table(_WORD_CHARACTER)
+        for texts in batches:
+            yield pa.array([_scored(text.as_py(), folding, model)["score"] for text in texts], pa.float64())
+
+    return docs.where(chance(whole_text()) < threshold)
+
+
+def _scored(text: str, folding: np.ndarray, model: ToxicityModel, significance: float = 0.0) -> dict:
+    words, starts, ends = _words(text, folding)
     segments, passages = model.scores.segments(words), []
-    for first, end, total in segments:
-        p_value = -math.expm1(-math.exp(-model.chance.surprise(total, len(words))))
+    for first, end, log_odds in segments:
+        p_value = -math.expm1(-math.exp(-model.chance.surprise(log_odds, len(starts))))
         if p_value <= significance:
-            passages.append({"start": starts[first], "end": ends[end - 1], "log_odds": total, "p_value": p_value})
-    evidence = model.chance.evidence([total for *_, total in segments], len(words))
-    found = {"score": model.curve(math.log1p(evidence)), "evidence": evidence, "passages": passages}
-    return {"doc_id": row["doc_id"], **found}
+            passages.append({"start": starts[first], "end": ends[end - 1], "log_odds": log_odds, "p_value": p_value})
+    evidence = model.chance.evidence([log_odds for *_, log_odds in segments], len(starts))
+    return {"score": model.curve(math.log1p(evidence)), "evidence": evidence, "passages": passages}
 
 
 def _words(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -219,40 +234,30 @@ def _words(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     return np.add.reduceat(mixed, bounds[:-1], dtype=np.uint32) >> (32 - WORD_BITS), starts, ends
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    folding = folding_table(_WORD_CHARACTER)
-    for batch in slices(batches):
-        words = [_words(text, folding)[0] for text in batch["text"].to_pylist()]
-        distinct = [len(run_bounds(np.sort(each))) - 1 for each in words]
-        yield pa.record_batch({"toxic": batch["toxic"], "n_distinct": distinct, "words": list(map(bytes, words))})
-
-
-def _lexicon(examples: DataFrame) -> Lexicon:
-    """Count each word once per text, so that one text which harps on a word does not make it telling."""
-    totals = dict(examples.groupBy("toxic").agg(F.sum("n_distinct")).collect())
-    all_toxic, all_clean = totals.get(1, 0), totals.get(0, 0)
-    counts = examples.mapInArrow(_counted, "word bigint, toxic bigint, clean bigint").groupBy("word")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    # Words that are less than twice as common in toxic texts, even with one clean text left out, are never telling.
-    leaning = F.col("toxic") / (all_toxic + 1) > 2 * (F.col("clean") - 1) / (all_clean + 1)
+def _lexicon(examples: DataFrame, stored: Store) -> Lexicon:
+    counts = examples.mapInArrow(_counted, "word int, toxic int, clean int").groupBy("word")
+    counts = stored(counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    all_toxic, all_clean = counts.agg(total("toxic"), total("clean")).first()
+    # Only words that may be telling, if need be with one clean text left out, are collected.
+    leaning = F.col("toxic") / (all_toxic + 1) > MIN_RATIO * (F.col("clean") - 1) / (all_clean + 1)
     found = counts.where(leaning & (F.col("toxic") > 1)).toArrow().sort_by("word")
     return Lexicon(*(column.to_numpy() for column in found.columns), all_toxic, all_clean)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, 1 << 24, "words"):
-        words, lengths = binary_values(batch["words"], np.uint32)
-        keys = np.sort(words.astype(np.int64) << 32 | np.repeat(np.arange(len(lengths), dtype=np.int32), lengths))
-        keys = keys[run_bounds(keys)[:-1]]
-        bounds = run_bounds(keys >> 32)
-        toxic = np.diff(offsets(batch["toxic"].to_numpy()[keys.astype(np.int32)])[bounds])
-        yield pa.record_batch({"word": keys[bounds[:-1]] >> 32, "toxic": toxic, "clean": np.diff(bounds) - toxic})
+    """Count each word once per text, so that one text which harps on a word does not make it telling."""
+    folding, counts = folding_table(_WORD_CHARACTER), np.zeros((2, 1 << WORD_BITS), np.int32)
+    for batch in slices(batches):
+        for row in batch.to_pylist():
+            counts[row["toxic"]][_words(row["text"], folding)[0]] += 1
+    words = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
+    yield pa.record_batch({"word": words, "toxic": counts[1, words], "clean": counts[0, words]})
 
 
 def _left_out(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    scores = [lexicon.scores(without=label) for label in (0, 1)]
-    for batch in slices(batches, column="words"):
-        texts = [np.frombuffer(words, np.uint32) for words in batch["words"].to_pylist()]
+    folding, scores = folding_table(_WORD_CHARACTER), [lexicon.scores(without=label) for label in (0, 1)]
+    for batch in slices(batches):
+        texts = [_words(text, folding)[0] for text in batch["text"].to_pylist()]
         segments = [scores[label].segments(words) for label, words in zip(batch["toxic"].to_pylist(), texts)]
-        sums = pa.array([[total for *_, total in each] for each in segments], pa.list_(pa.float64()))
-        yield pa.record_batch({"toxic": batch["toxic"], "n": pa.array(map(len, texts), pa.int32()), "sums": sums})
+        sums = pa.array([[segment[2] for segment in each] for each in segments], pa.list_(pa.float64()))
+        yield pa.record_batch({"toxic": batch["toxic"], "n": list(map(len, texts)), "sums": sums})
