@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partyloom.llm.arrays import ranges, slices
-from partyloom.llm.corpus import texts_of
+from partyloom.llm.corpus import NO_ID, identity, texts_of, whole_text
 from partyloom.llm.pigeonhole import block_masks, buckets
 from partyloom.llm.tiles import Forest, Tiles, compare_in_tiles
 from partyloom.operators.components import least_in_component
 from partyloom.operators.hot_keys import KeySample
-from partyloom.operators.joins import lookup_join
+from partyloom.operators.joins import anti_join, inner_join, semi_join
 from partyloom.storage.scratch import materialize, temporary_tables
 
 SEED = 42
@@ -31,7 +31,7 @@ _ALL_LANES = np.uint64(2**64 - 1)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and the 64-bit ``fingerprint`` of each whole text.
+    """Each row's ``doc_id`` and ``identity``, and the 64-bit ``fingerprint`` of its whole text.
 
     Words are separated by ASCII white space, with A to Z in lower case. A bit is set if it is set in the XXH64 of
     more than half of the shingles, repeats included. A text with fewer words than a shingle is one shingle; a
@@ -41,9 +41,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = [_fingerprint(text, shingle_words) for text in batch["text"].cast(pa.binary()).to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": pa.array(values, pa.int64())})
+            yield batch.drop_columns("text").append_column("fingerprint", pa.array(values, pa.int64()))
 
-    return texts_of(docs).mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    texts = texts_of(docs).withColumns(identity(F.col("text")))
+    return texts.mapInArrow(hashed, "doc_id bigint, id bigint, version bigint, fingerprint bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -52,20 +53,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     The search is exact. Every row gives one row, also a repeated one. Empty texts are copies of each other. A row
     without an id links like any other; ``component_id`` is null only if no row of the component has an id.
     """
+    component = F.nullif(F.col("first.id"), F.lit(NO_ID)).alias("component_id")
+    return _with_first(docs, shingle_words, radius).select("doc_id", "fingerprint", component)
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """Exactly one row of each component of ``near_duplicates``, one with its least id, with all columns unchanged."""
+    key = F.struct(*(value.alias(name) for name, value in identity(whole_text()).items())).alias("key")
+    rows = docs.select(F.struct("*").alias("row"), key)
+    counted = _with_first(docs, shingle_words, radius).groupBy(F.struct("id", "version").alias("key"), "first").count()
+    surplus = materialize(counted.where("key != first OR count > 1"), "surplus")
+    repeated = materialize(surplus.where("key = first").select("key"), "repeated")
+    once_each = semi_join(rows, repeated, ["key"]).dropDuplicates(["key"])
+    return anti_join(rows, surplus, ["key"]).unionByName(once_each).select("row.*")
+
+
+def _with_first(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """The ``fingerprints``, each with the identity of the ``first`` document of its component."""
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     with temporary_tables(docs.sparkSession) as stored:
-        distinct = stored(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("value")))
+        distinct = prints.groupBy(F.col("fingerprint").alias("node"))
+        distinct = stored(distinct.agg(F.min(F.struct("id", "version")).alias("value")))
         rows = distinct.count()
         masks = block_masks(radius, rows, _ROW_COST)
         members = distinct.select("node", buckets("node", masks))
         edges = compare_in_tiles(
             members, rows * len(masks), lambda tiles: _links(tiles, radius), "node bigint, other bigint", stored
         )
-        components = distinct.join(least_in_component(distinct, edges, stored), "node", "left")
-        components = components.select("node", F.coalesce("least", "value")).toDF("fingerprint", "component_id")
-        components = materialize(components, "components")
-    found = lookup_join(prints, components, ["fingerprint"], KeySample(prints, ["doc_id"]))
-    return found.select("doc_id", "fingerprint", "component_id")
+        firsts = distinct.join(least_in_component(distinct, edges, stored), "node", "left")
+        firsts = materialize(firsts.selectExpr("node AS fingerprint", "coalesce(least, value) AS first"), "components")
+    return inner_join(prints, firsts, ["fingerprint"], KeySample(prints, ["id"]))
 
 
 def close_pairs(
