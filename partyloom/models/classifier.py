@@ -1,24 +1,23 @@
 """Learning a label from tokens of evidence, with a held-out fifth to measure the result on.
 
-The model is naive Bayes: one pass of counting trains it, and counts give the same model on every run.
+The model is naive Bayes. It is a table of counts per token and label, which is joined to the evidence,
+so it knows every label and every token however many there are, and is the same on every run.
 """
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyloom.functions.keys import is_held_out
+from partyloom.operators.grouping import aggregate_by
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import inner_join, lookup_join
-from partyloom.storage.scratch import materialize
+from partyloom.storage.scratch import materialize, temporary_tables
 
-# The model is sent to every task, so its size is fixed: it knows the most frequent labels and tokens.
-MAX_LABELS = 256
-MAX_TOKENS = 4096
-# A token seen with fewer training examples than this says more about them than about their label.
-_MIN_EXAMPLES = 5
+# Every token counts as seen with so many more examples, spread over the labels as all examples are.
+# A token that is rare in comparison therefore says little.
+_PRIOR_EXAMPLES = 3
 
 
 def predict_labels(examples: DataFrame, evidence: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,26 +26,30 @@ def predict_labels(examples: DataFrame, evidence: DataFrame, keys: Sequence[str]
     ``evidence`` has any number of rows per key, each with a ``token``. The model learns from the labelled
     examples that are not held out. An example without useful evidence gets the most frequent label.
     """
-    is_test = F.col("known").isNotNull() & is_held_out(*keys)
-    examples = materialize(examples.withColumn("is_test", is_test), "examples")
-    is_training = F.col("known").isNotNull() & ~F.col("is_test")
-    labels = _most_frequent(examples.where(is_training), "known", MAX_LABELS)
-    if not labels:
-        return examples.withColumn("predicted", F.lit(None).cast("string"))
-
-    evidence = materialize(evidence.select(*keys, "token").dropna().distinct(), "evidence")
-    tokens = _most_frequent(inner_join(evidence, examples.where(is_training), keys), "token", MAX_TOKENS, _MIN_EXAMPLES)
-    vocabulary = examples.sparkSession.createDataFrame([(token,) for token in tokens], "token string")
-    bags = evidence.join(F.broadcast(vocabulary), "token").groupBy(*keys).agg(F.collect_list("token").alias("tokens"))
-    rows = lookup_join(examples, bags, keys).withColumn("tokens", F.coalesce("tokens", F.array()))
-    rows = CountVectorizerModel.from_vocabulary(tokens or [""], "tokens", "features").transform(rows)
-
-    training = rows.where(is_training).withColumn("label", F.array_position(F.lit(labels), F.col("known")) - 1)
-    model = NaiveBayes().fit(training.where(F.col("label") >= 0))
-    predicted = F.lit(labels)[F.col("prediction").cast("int")]
-    return model.transform(rows).select(*examples.columns, predicted.alias("predicted"))
-
-
-def _most_frequent(rows: DataFrame, column: str, limit: int, min_rows: int = 1) -> list[str]:
-    counts = rows.groupBy(column).count().where(F.col("count") >= min_rows)
-    return [row[column] for row in counts.orderBy(F.desc("count"), column).take(limit)]
+    with temporary_tables(examples.sparkSession) as stored:
+        examples = stored(examples.withColumn("is_test", F.col("known").isNotNull() & is_held_out(*keys)))
+        training = examples.where(F.col("known").isNotNull() & ~F.col("is_test")).select(*keys, "known")
+        labels = training.groupBy("known").agg(F.count("*").alias("examples"))
+        commonest = F.min(F.struct(-F.col("examples"), "known", "examples"))
+        size, commonest = labels.agg(F.sum("examples"), commonest).first()
+        if not size:
+            return materialize(examples.withColumn("predicted", F.lit(None).cast("string")), "predictions")
+
+        evidence = stored(evidence.select(*keys, "token").dropna().distinct())
+        sample, share = KeySample(evidence, [*keys, "token"]), F.col("examples") / size
+        counts = inner_join(evidence, training, keys, sample).groupBy("token", "known").count()
+        gain = _log(1 + F.col("count") / (_PRIOR_EXAMPLES * share)).alias("gain")
+        model = inner_join(counts, labels, ["known"]).select("token", "known", gain, _log(share).alias("prior"))
+
+        scores = inner_join(evidence, model, ["token"], sample).groupBy(*keys, "known", "prior")
+        scores = scores.agg((F.col("prior") + F.sum("gain")).alias("score"))
+        best = aggregate_by(scores, keys, F.min(F.struct(-F.col("score"), "known", "score")).alias("best"))
+        # A label that none of an example's tokens was seen with has only its prior, and the commonest has the best.
+        is_better = F.col("best.score") > _log(F.lit(commonest["examples"] / size))
+        predicted = F.when(is_better, F.col("best.known")).otherwise(commonest["known"]).alias("predicted")
+        return materialize(lookup_join(examples, best, keys).select(*examples.columns, predicted), "predictions")
+
+
+def _log(ratio: Column) -> Column:
+    """In whole millionths, whose sum does not depend on the order of the rows."""
+    return (F.log(ratio) * 1e6).cast("bigint")

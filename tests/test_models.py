@@ -1,8 +1,10 @@
 """The models' accuracy on held-out rows, and that these rows teach them nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from partyloom.functions.keys import is_held_out
+from partyloom.models.classifier import predict_labels
 from partyloom.models.party_types import party_type_model, predict_party_types
 from partyloom.models.segments import market_segment_model, predict_segments
 from partyloom.plans.lookup import with_trimmed_keys
@@ -76,3 +78,10 @@ def test_without_labels_nothing_is_predicted(spark, tmp_path):
     table_dir = store_tables(tmp_path, group_lookup=[("G", "A")])
     assert bag(market_segment_model(spark, table_dir)) == {("G", None, False, None): 1}
     assert party_type_model(spark, table_dir).isEmpty()
+
+
+@pytest.mark.parametrize(("labels", "tokens"), [(300, 300), (2, 10_000)])
+def test_every_label_and_every_token_is_learned(spark, labels, tokens):
+    rows = spark.range(15 * tokens).selectExpr("id", f"hex(id % {tokens}) AS token", f"hex(id % {labels}) AS known")
+    predictions = predict_labels(rows.select("id", "known"), rows, ["id"])
+    assert values(predictions.select(F.col("predicted") == F.col("known"))) == {True: 15 * tokens}
