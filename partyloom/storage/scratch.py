@@ -20,14 +20,14 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
-_released: list[str] = []
+_released: list[tuple[SparkSession, str]] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet and that every executor can reach."""
     with suppress(IndexError):
         while True:
-            _remove(spark, _released.pop())
+            _remove(*_released.pop())
     return child(_shared_folder(spark), "partyloom", f"{purpose}-{uuid4().hex}")
 
 
@@ -40,7 +40,7 @@ def materialize_for(owner: object, rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table that only ``owner`` reads, and that is removed soon after it is gone."""
     path = scratch_folder(rows.sparkSession, purpose)
     # A finalizer may run in the middle of another call to the JVM, so it only leaves a note.
-    weakref.finalize(owner, _released.append, path)
+    weakref.finalize(owner, _released.append, (rows.sparkSession, path))
     return _stored_until_exit(rows, path)
 
 
