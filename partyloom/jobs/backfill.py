@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from partyloom.jobs.landing import check_manifests
+from partyloom.operators.hot_keys import is_large
 from partyloom.operators.joins import anti_join, inner_join, semi_join
 from partyloom.plans.master import counted_master, party_records
 from partyloom.schema import INPUT_COLUMNS
@@ -21,7 +22,7 @@ from partyloom.sources.keyed_table import KeyedTable
 from partyloom.sources.landing import file_headers, parse_lines
 from partyloom.sources.tables import read_table
 from partyloom.storage.folders import child, exists
-from partyloom.storage.scratch import materialize, scratch_folder
+from partyloom.storage.scratch import Store, materialize, scratch_folder, temporary_tables
 from partyloom.storage.sinks import replace_partitions, replace_table
 
 _MANIFEST = "manifest_name"
@@ -57,10 +58,11 @@ def run_backfill(manifests: DataFrame, lines: DataFrame, output_dir: str, manife
     for step in batched(pending.toLocalIterator(), manifests_per_step):
         names = [manifest[_MANIFEST] for manifest in step]
         in_step = pending.where(F.col(_MANIFEST).isin(names))
-        records = party_records(counted_master(_landed_export(step, in_step, lines, headers)), _MANIFEST)
         keys = [folder_key(name) for name in names]
         key = F.map_from_arrays(F.lit(names), F.lit(keys))[F.col(_MANIFEST)]
-        replace_partitions(records.withColumn("manifest", key), records_dir, "manifest", keys)
+        with temporary_tables(spark) as stored:
+            records = party_records(counted_master(_landed_export(step, in_step, lines, headers, stored)), _MANIFEST)
+            replace_partitions(records.withColumn("manifest", key), records_dir, "manifest", keys)
         finished.merge(in_step)
 
     if not exists(spark, records_dir):
@@ -93,8 +95,10 @@ def _describe_inputs(checks: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _landed_export(step: tuple[Row, ...], in_step: DataFrame, lines: DataFrame, headers: DataFrame) -> Export:
-    """The inputs of several manifests as one export, scoped by manifest."""
+def _landed_export(
+    step: tuple[Row, ...], in_step: DataFrame, lines: DataFrame, headers: DataFrame, stored: Store
+) -> Export:
+    """The inputs of several manifests as one export, scoped by manifest. Many lines are parsed just once."""
 
     def load(name: str) -> DataFrame:
         # Folders named as literals reach the scan, which can then skip the lines of all other inputs.
@@ -102,6 +106,6 @@ def _landed_export(step: tuple[Row, ...], in_step: DataFrame, lines: DataFrame,
         rows = parse_lines(own_lines, headers, list(INPUT_COLUMNS[name])).withColumnsRenamed(INPUT_COLUMNS[name])
         readers = in_step.select(_MANIFEST, F.col("folders")[name].alias("folder"))
         rows = inner_join(rows, readers, ["folder"]).select(_MANIFEST, *INPUT_COLUMNS[name].values())
-        return materialize(rows, name) if name in _SMALL_INPUTS else rows
+        return stored(rows) if name in _SMALL_INPUTS or is_large(lines) else rows
 
     return Export(load, scope=[_MANIFEST])

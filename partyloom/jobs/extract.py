@@ -43,8 +43,8 @@ def run_extract(
     rejects = output + REJECTS_SUFFIX
     check_apart(spark, [output, rejects], inputs.paths)
 
-    parties = counted_master(inputs.export(), rules).select(*PARTY_COLUMNS, COPIES)
     with temporary_tables(spark) as computed_once:
+        parties = counted_master(inputs.export().parsed_once(computed_once), rules).select(*PARTY_COLUMNS, COPIES)
         if rules.fill_rejects:
             parties = computed_once(parties)
             replace_table(party_rows(parties.where(is_reject())), rejects)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from partyloom.functions.totals import total
 from partyloom.sources.manifest import CsvInputs, open_manifest
 from partyloom.sources.tables import table_path
+from partyloom.storage.scratch import temporary_tables
 from partyloom.storage.sinks import check_apart, replace_table
 
 
@@ -18,11 +19,13 @@ def load_export(
     """Replace the seven tables in ``table_dir`` with the required columns of a manifest's inputs.
 
     Returns one row of counts per stored table, to reconcile the load.
-    An incomplete export raises ``ExportError`` before anything is written.
+    An incomplete export raises ``ExportError``, and no table is touched before all seven inputs have been read.
     """
     inputs = open_manifest(spark, input_base, manifest_path, multiline)
     check_apart(spark, [table_path(table_dir, name) for name in inputs.tables], inputs.paths)
-    stored = {name: replace_table(rows, table_path(table_dir, name)) for name, rows in inputs.tables.items()}
+    with temporary_tables(spark) as set_aside:
+        parsed = {name: set_aside(rows) for name, rows in inputs.tables.items()}
+        stored = {name: replace_table(rows, table_path(table_dir, name)) for name, rows in parsed.items()}
     return reduce(DataFrame.union, (describe_table(name, rows) for name, rows in stored.items()))
 
 

@@ -61,12 +61,17 @@ class KeySample:
 
     @cached_property
     def _sample(self) -> DataFrame | None:
-        if source_bytes(self.all_keys) < MIN_BYTES:
+        if not is_large(self.all_keys):
             return None
         sample = self.all_keys.sample(SAMPLE_FRACTION, seed=0)
         return materialize_for(self, sample.distinct() if self._distinct else sample.hint("rebalance"), "sample")
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether ``rows`` may be too many for one task, and are therefore sampled for hot keys."""
+    return source_bytes(rows) >= MIN_BYTES
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` are computed from. Spark takes a source of unknown size to be enormous."""
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

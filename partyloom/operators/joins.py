@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partyloom.operators.hot_keys import MAX_PARTS, KeySample
+from partyloom.operators.hot_keys import MAX_PARTS, KeySample, source_bytes
 
 _KEY_HASH = "_key_hash"
 
@@ -41,7 +41,7 @@ def lookup_join(left: DataFrame, right: DataFrame, keys: Sequence[str], sample:
 
 
 def outer_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample, right_sample: KeySample
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sample: KeySample | None, right_sample: KeySample
 ) -> DataFrame:
     """Left outer join in which ``right`` may have hot keys too. ``right_sample`` must be drawn from just its keys.
 
@@ -71,6 +71,11 @@ def mark_matches(
     return lookup_join(left, present, keys, sample).withColumn(flag, F.col(flag).isNotNull())
 
 
+def is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast a stored ``table`` by its size, so that a join to it needs no sample."""
+    return source_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

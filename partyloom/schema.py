@@ -68,6 +68,8 @@ INPUT_COLUMNS = {
     },
 }
 INPUT_NAMES = tuple(INPUT_COLUMNS)
+# What every required header ends in.
+HEADER_SUFFIX = "abc"
 
 # The party record, in the order in which its fields are written.
 PARTY_COLUMNS = (

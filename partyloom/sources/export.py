@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.keys import reference_halves
 from partyloom.functions.text import empty_as_null
-from partyloom.operators.hot_keys import KeySample
+from partyloom.operators.hot_keys import KeySample, is_large
 from partyloom.schema import ACCOUNT, CONTRACT_PAIR, INPUT_COLUMNS, ORG_PAIR
+from partyloom.storage.scratch import Store
 
 
 class ExportError(ValueError):
@@ -100,6 +101,23 @@ class Export:
         """This export with other conformed rows for the named inputs."""
         return Export(lambda name: tables[name] if name in tables else self.table(name), self.scope)
 
+    def with_roles(self, roles: DataFrame) -> "Export":
+        """This export with other ``roles``, and without sampling its organizations and contracts again."""
+        export = self.replacing(party_roles=roles)
+        export.org_sample, export.contract_sample = self.org_sample, self.contract_sample
+        return export
+
+    def parsed_once(self, stored: Store) -> "Export":
+        """This export with each large input put away with ``stored`` when it is first used.
+
+        Joins read a large input again to find its hot keys. That is cheap on a table, but would parse a text twice.
+        """
+
+        def load(name: str) -> DataFrame:
+            return stored(self.table(name)) if is_large(self.table(name)) else self.table(name)
+
+        return Export(load, self.scope)
+
     def without_empty_values(self) -> "Export":
         """This export as it would be read from CSV files, where an empty value is null."""
 

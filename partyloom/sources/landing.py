@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from partyloom.functions.csv_fields import field_value, raw_fields
 from partyloom.functions.text import ascii_lower
-from partyloom.operators.joins import inner_join
+from partyloom.operators.hot_keys import KeySample
+from partyloom.operators.joins import inner_join, is_broadcast
 from partyloom.operators.once import with_computed
 from partyloom.schema import INPUT_NAMES
 from partyloom.storage.scratch import materialize
@@ -42,7 +43,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-blank lines after each file's header, with the columns of ``headers`` attached."""
-    return inner_join(_without_blanks(lines), headers, FILE).where(F.col("line_no") > F.col("header_line_no"))
+    sample = None if is_broadcast(headers) else KeySample(lines.select(*FILE, "line_no"), ["line_no"])
+    return inner_join(_without_blanks(lines), headers, FILE, sample).where(F.col("line_no") > F.col("header_line_no"))
 
 
 def parse_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:

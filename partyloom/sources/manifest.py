@@ -1,14 +1,26 @@
-"""An export as CSV files, with a manifest whose first seven lines name the inputs by position."""
+"""An export as CSV files, with a manifest whose first seven lines name the inputs by position.
 
+Every file is read by its own header, so the files of one input may differ in the order and number of columns.
+"""
+
+import csv
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from partyloom.schema import INPUT_NAMES
-from partyloom.sources.export import Export, ExportError, conform, required_columns
+from partyloom.schema import HEADER_SUFFIX, INPUT_COLUMNS, INPUT_NAMES
+from partyloom.sources.export import Export, ExportError, conform
 from partyloom.storage.folders import child
 
+# How CSV is written so that reading it gives back every value, blanks included.
+LOSSLESS_CSV = {"header": True, "quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 @dataclass(frozen=True)
 class CsvInputs:
@@ -45,7 +57,7 @@ def csv_options(multiline: bool = False) -> dict[str, bool]:
 def open_manifest(spark: SparkSession, input_base: str, manifest_path: str, multiline: bool = False) -> CsvInputs:
     """Open the seven inputs that a manifest lists below ``input_base``; further lines are ignored.
 
-    Only headers are read. Raises ``ExportError`` for a short manifest, an absent path or a missing column.
+    Nothing is parsed yet. Raises ``ExportError`` for a short manifest, an absent path, or a column that any file lacks.
     """
     lines = [row.line_text for row in read_lines(spark, manifest_path).take(len(INPUT_NAMES))]
     if len(lines) < len(INPUT_NAMES):
@@ -55,10 +67,50 @@ def open_manifest(spark: SparkSession, input_base: str, manifest_path: str, mult
         if not line.strip():
             raise ExportError(f"manifest {manifest_path} names no path for {name}")
         paths[name] = child(input_base, line)
-    tables = {name: required_columns(read_csv(spark, path, multiline), name) for name, path in paths.items()}
+    layouts, tables = _layouts(spark, paths), {}
+    for name, path in paths.items():
+        own = [layout for layout in layouts if layout.input_name == name]
+        if not own:
+            raise ExportError(f"there is no file at {path}, or none with a header")
+        sources = [_patterns(layout.files) for layout in own] if len(own) > 1 else [[path]]
+        parts = [_read_layout(spark, layout, files, multiline) for layout, files in zip(own, sources)]
+        tables[name] = reduce(DataFrame.union, parts)
     return CsvInputs(tables, (manifest_path, *paths.values()))
 
 
+def _layouts(spark: SparkSession, paths: Mapping[str, str]) -> list[Row]:
+    """Each ``header`` of each input with the ``files`` that begin with it; null if it cannot name a required column."""
+
+    def first_lines(name: str) -> DataFrame:
+        line, file = F.col("value"), F.col("_metadata")
+        # Nearly all data lines become null here, so each file's lines fold into two rows as they are read.
+        header = F.when(F.lower(line).contains(HEADER_SUFFIX), line).alias("header")
+        lines = _load(spark, paths[name], "text").where((file["file_block_start"] == 0) & (F.trim(line) != ""))
+        place = F.monotonically_increasing_id().alias("place")
+        return lines.select(F.lit(name).alias("input_name"), file["file_path"].alias("file"), header, place)
+
+    lines = reduce(DataFrame.union, map(first_lines, paths))
+    lines = lines.groupBy("input_name", "file", "header").agg(F.min("place").alias("place"))
+    files = lines.groupBy("input_name", "file").agg(F.min_by("header", "place").alias("header"))
+    return files.groupBy("input_name", "header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()
+
+
+def _read_layout(spark: SparkSession, layout: Row, paths: Sequence[str], multiline: bool) -> DataFrame:
+    """The required columns of files with one header. Of equal names the first counts."""
+    names = next(csv.reader([(layout.header or "").lower()], escapechar="\\"))
+    required = INPUT_COLUMNS[layout.input_name]
+    if missing := ", ".join(header for header in required if header not in names):
+        raise ExportError(f"input {layout.input_name} lacks the columns {missing} in {unquote(layout.files[0])}")
+    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
+    rows = spark.read.csv(list(paths), schema, header=True, multiLine=multiline)
+    return rows.selectExpr(*(f"field_{names.index(header)} AS {header}" for header in required))
+
+
+def _patterns(uris: Sequence[str]) -> list[str]:
+    """Paths that match just these files, whatever characters their names hold."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+
+
 def _load(spark: SparkSession, path: str, file_format: str, **options: bool) -> DataFrame:
     try:
         return spark.read.load(path, format=file_format, **options)

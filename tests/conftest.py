@@ -6,7 +6,9 @@ from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from partyloom.operators import hot_keys
 from partyloom.session import build_session
@@ -72,6 +74,19 @@ def stop_at(monkeypatch) -> Callable[..., AbstractContextManager]:
     return stopping
 
 
+@pytest.fixture
+def count_rows(spark, monkeypatch) -> Callable[..., Accumulator]:
+    """Count the rows of the DataFrames that a function returns, each time that Spark computes them."""
+
+    def counting(owner, name: str) -> Accumulator:
+        original, computed = getattr(owner, name), spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda: computed.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+        monkeypatch.setattr(owner, name, lambda *args: original(*args).where(counted()))
+        return computed
+
+    return counting
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch) -> None:
     """Make tiny tables take the paths of huge ones: no broadcasts, and salt for every key with a few rows."""
@@ -82,13 +97,20 @@ def as_if_large(configure, monkeypatch) -> None:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample exports")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")

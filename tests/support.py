@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partyloom.schema import INPUT_COLUMNS
 
@@ -73,6 +74,12 @@ def executed_plan(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task produces."""
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as counted tuples, with timestamps as naive UTC and arrays as tuples."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows

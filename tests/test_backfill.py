@@ -6,6 +6,7 @@ from itertools import groupby
 from pathlib import Path
 
 from partyloom.definitions import sql_definition
+from partyloom.jobs import backfill
 from partyloom.jobs.backfill import folder_key, party_extract_backfill, run_backfill
 from partyloom.schema import INPUT_COLUMNS
 from partyloom.sources.keyed_table import KeyedTable
@@ -100,3 +101,9 @@ def test_different_manifests_never_share_a_folder():
     names = ["", "~", "/", "~2F", "%2F", ".", "..", "é", "x" * 300, "x" * 301]
     assert len({manifest_folder(name) for name in names}) == len(names)
     assert all("/" not in folder and len(folder) < 255 for folder in map(manifest_folder, names))
+
+
+def test_many_lines_are_parsed_once(spark, tmp_path, as_if_large, count_rows):
+    parsed = count_rows(backfill, "parse_lines")
+    assert values(party_extract_backfill(spark, land_example(tmp_path, "a")).select("record")) == CLASSIC_RECORDS
+    assert parsed.value == sum(len(text.splitlines()) - 1 for text in FILES.values())

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import nullcontext
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from partyloom.jobs.extract import run_corrected_extract, run_extract
 from partyloom.jobs.load import load_export
 from partyloom.plans.master import Rules
 from partyloom.schema import INPUT_COLUMNS
+from partyloom.sources import manifest as manifest_source
 from partyloom.sources.export import ExportError
 from partyloom.steps.output import master_records
 from tests.odd_export import odd_tables
@@ -113,11 +115,34 @@ def test_an_output_that_would_destroy_other_data_is_refused(spark, tmp_path, out
     assert Path(example[1]).exists()
 
 
-def test_files_of_one_input_with_different_headers_are_not_mixed_up(spark, example, earlier_output):
-    write_csv(Path(example[0]) / "party_roles" / "more.csv", sorted(INPUT_COLUMNS["party_roles"]), ["71111"])
-    with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
-        run_extract(spark, *example, str(earlier_output.parents[1]), "parties")
-    assert earlier_output.exists()
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+    header, *rows = (line.split(",") for line in FILES["party_roles"].splitlines())
+    example = write_example(tmp_path / "in put", party_roles="")
+    folder = Path(example[0]) / "party_roles"
+    write_csv(folder / "usual.csv", header, rows[:3])
+    write_csv(folder / "turned [1] 100%.csv", header[::-1], [row[::-1] for row in rows[3:6]])
+    write_csv(folder / "wider*.csv", ["a, b", *header, "ROLEABC"], [["abc", *row, "99"] for row in rows[6:]])
+    assert values(run_extract(spark, *example, str(tmp_path), "parties", multiline=multiline)) == CLASSIC_RECORDS
+
+
+@pytest.mark.parametrize("first_line", [",".join(INPUT_COLUMNS["party_roles"]).replace(",roleabc", ""), "1,1,20,7,1"])
+def test_a_column_that_any_file_lacks_leaves_all_earlier_output_untouched(spark, example, earlier_output, first_line):
+    (Path(example[0]) / "party_roles" / "more.csv").write_text(f"{first_line}\n{FILES['party_roles']}")
+    output_base = earlier_output.parents[1]
+    jobs = [partial(job, output_name="parties") for job in (run_extract, run_corrected_extract)]
+    for job in (*jobs, load_export):
+        with pytest.raises(ExportError, match="party_roles lacks the columns .*roleabc.* in .*more.csv"):
+            job(spark, *example, str(output_base))
+    assert [path for path in output_base.rglob("*") if path.is_file()] == [earlier_output]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [run_extract, run_corrected_extract])
+def test_large_inputs_are_parsed_once(spark, example, tmp_path, count_rows, job):
+    parsed = count_rows(manifest_source, "_read_layout")
+    job(spark, *example, str(tmp_path), "parties")
+    assert parsed.value == sum(len(text.splitlines()) - 1 for text in FILES.values())
 
 
 def test_loaded_tables_reconcile_and_give_the_same_records(spark, tmp_path):
