@@ -1,15 +1,17 @@
 """Appending party records as role files arrive, instead of running the whole extract again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partyloom.operators.copies import COPIES
-from partyloom.operators.joins import inner_join
+from partyloom.operators.joins import is_broadcast
 from partyloom.plans.master import balanced, contract_side, organization_side, party_records
-from partyloom.plans.parties import decode, with_reserved_columns
+from partyloom.plans.parties import link_by_roles
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
-from partyloom.storage.folders import child
+from partyloom.storage.folders import child, create_marker, list_names
+from partyloom.storage.scratch import temporary_tables
 from partyloom.storage.sinks import replace_table
 from partyloom.streaming.arrivals import start
 
@@ -17,27 +19,42 @@ from partyloom.streaming.arrivals import start
 def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append the classic records of each arriving role exactly once; the other inputs are those of ``export``.
 
-    Organizations and contracts are prepared once per start, which leaves two joins for each batch.
+    Organizations and contracts are prepared once per start. Each batch replaces a folder of its own and is
+    then marked as finished, so a batch that is run again doubles nothing.
     """
-    export = export.replacing(party_roles=roles).without_empty_values()
+    spark, export = roles.sparkSession, export.replacing(party_roles=roles).without_empty_values()
     organizations = _prepared(organization_side(export), child(output_dir, "prepared", "organizations"))
     contracts = _prepared(contract_side(export), child(output_dir, "prepared", "contracts"))
-    # Joined first, a batch still has a known size. If it is small, the contracts are scanned but not shuffled.
-    parties = inner_join(inner_join(export.roles, contracts, CONTRACT_PAIR), organizations, ORG_PAIR)
-    parties = with_reserved_columns(decode(parties, export, "role_code", "party_role"))
-    records = party_records(balanced(export, parties))
-    return start(records.writeStream.format("parquet").option("path", _records_dir(output_dir)), output_dir, interval)
+
+    def append(batch: DataFrame, number: int) -> None:
+        with temporary_tables(spark) as stored:
+            parties = link_batch(export, stored(batch), organizations, contracts)
+            replace_table(party_records(balanced(export, parties)), child(output_dir, "records", f"batch={number}"))
+        create_marker(spark, child(output_dir, "finished", str(number)))
+
+    return start(export.roles.writeStream.foreachBatch(append), output_dir, interval)
+
+
+def link_batch(export: Export, roles: DataFrame, organizations: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Link a stored batch of ``roles`` to the prepared sides, with its hot keys salted.
+
+    A batch that is small enough to be broadcast first narrows both sides to its keys, so neither is shuffled whole.
+    """
+    if is_broadcast(roles):
+        organizations = organizations.join(roles, list(ORG_PAIR), "semi")
+        contracts = contracts.join(roles, list(CONTRACT_PAIR), "semi")
+    return link_by_roles(export.with_roles(roles), organizations, contracts)
 
 
 def stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """The records of all finished batches."""
-    return spark.read.schema("record string").parquet(_records_dir(output_dir))
+    last = max(map(int, list_names(spark, child(output_dir, "finished"))), default=None)
+    if last is None:
+        return spark.createDataFrame([], "record string")
+    records = spark.read.schema("record string, batch bigint").parquet(child(output_dir, "records"))
+    return records.where(F.col("batch") <= last).select("record")
 
 
 def _prepared(side: DataFrame, path: str) -> DataFrame:
     needed = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
     return replace_table(side.select(*(name for name in side.columns if name in needed)), path)
-
-
-def _records_dir(output_dir: str) -> str:
-    return child(output_dir, "records")

@@ -15,11 +15,11 @@ from partyloom.sources.keyed_table import KeyedTable
 from partyloom.sources.tables import EXPORT_TIME, stored_export
 from partyloom.streaming.arrivals import arriving_rows, arriving_updates
 from partyloom.streaming.contacts import contact_table, start_contacts
-from partyloom.streaming.extract import start_extract, stored_records
+from partyloom.streaming.extract import link_batch, start_extract, stored_records
 from partyloom.streaming.lookup_misses import start_lookup_misses, work_list
 from partyloom.streaming.updates import lateness_table, start_lateness, start_upsert
 from tests.odd_export import odd_tables
-from tests.support import assert_matches_sql, bag, store_tables, write_csv, write_parquet
+from tests.support import assert_matches_sql, bag, largest_task_share, store_tables, write_csv, write_parquet
 
 TABLES = odd_tables(seed=1)
 
@@ -51,6 +51,16 @@ def test_party_records_are_appended_exactly_once(spark, odd_dir, tmp_path):
     assert_matches_sql(stored_records(spark, output), sql_definition("extract_records"), odd_dir)
 
 
+def test_a_batch_with_a_third_of_its_roles_on_one_organization_is_spread(spark, tmp_path, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    numbers = list(map(str, range(3000)))
+    roles = [("1", number if int(number) % 3 else "0", None, "7", number) for number in numbers]
+    export = stored_export(spark, store_tables(tmp_path, party_roles=roles, organizations=[("1", n) for n in numbers]))
+    # With the contracts broadcast, rows stay in the task that joined them to their organization.
+    contracts = F.broadcast(export.roles.select("contract_class", "contract_id"))
+    assert largest_task_share(link_batch(export, export.roles, export.organizations, contracts)) < 0.2
+
+
 def test_contacts_are_counted_once(spark, odd_dir, tmp_path, stop_at):
     output = str(tmp_path / "out")
     contacts = arriving_rows(spark, arrive(tmp_path / "in", "contacts", *thirds("contacts")), "contacts", "parquet", 1)
