@@ -81,9 +81,16 @@ def due_organizations(organizations: DataFrame, since: datetime | None, until: d
 
 
 def party_extract_incremental(
-    spark: SparkSession, table_dir: str, output_dir: str | None = None, until: datetime = EXPORT_TIME
+    spark: SparkSession,
+    table_dir: str,
+    output_dir: str | None = None,
+    until: datetime = EXPORT_TIME,
+    since: datetime | None = None,
 ) -> DataFrame:
-    """Store and return the records of the stored organizations that changed since the mark in ``output_dir``."""
+    """Store and return the records of the stored organizations that changed since the mark in ``output_dir``.
+
+    A new folder has no mark yet, and starts at ``since``, by default ``FIRST_PERIOD`` before ``until``.
+    """
     series = IncrementalExtract(spark, output_dir or scratch_folder(spark, "increments"))
-    series.start_from(until - FIRST_PERIOD)
+    series.start_from(since or until - FIRST_PERIOD)
     return series.run(stored_export(spark, table_dir).without_empty_values(), until)

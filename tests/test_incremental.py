@@ -59,3 +59,9 @@ def test_a_stopped_first_run_keeps_its_open_beginning(spark, export, tmp_path, s
         series.run(export, JANUARY)
     series.start_from(FEBRUARY)
     assert series.mark() is None
+
+
+def test_a_new_folder_starts_at_the_given_time(spark, tmp_path):
+    table_dir, output = store_tables(tmp_path / "tables"), tmp_path / "out"
+    incremental.party_extract_incremental(spark, table_dir, str(output), since=datetime(2001, 2, 3, tzinfo=UTC))
+    assert min(path.name for path in (output / "finished").glob("2*")).startswith("20010203T")
