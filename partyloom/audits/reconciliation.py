@@ -6,12 +6,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partyloom.functions.keys import reference_group
+from partyloom.functions.keys import reference_group, reference_halves
 from partyloom.functions.records import FIELD_SEPARATOR
 from partyloom.functions.totals import total
 from partyloom.operators.copies import COPIES, fold_rows
 from partyloom.operators.grouping import aggregate_by
-from partyloom.operators.joins import lookup_join, mark_matches
+from partyloom.operators.joins import lookup_join, mark_matches, outer_join
 from partyloom.plans.contacts import is_in_effect, is_undated, owned, undated
 from partyloom.plans.lookup import GroupLookup, is_reject, with_trimmed_keys
 from partyloom.plans.master import contract_side, organization_side
@@ -35,9 +35,8 @@ def count_stages(export: Export) -> DataFrame:
     lookup = GroupLookup(export)
     totals = [
         undated(export.contacts).select(*ORG_PAIR).distinct().agg(F.count("*").alias("current_contacts")),
-        _count_before_lookup(export),
         lookup.rows.agg(F.count("*").alias("prepared_lookup")),
-        _count_after_lookup(export, lookup),
+        _count_parties(export, lookup),
     ]
     return reduce(DataFrame.union, (row.unpivot([], None, "stage", "row_count") for row in totals))
 
@@ -145,30 +144,35 @@ def record_field_shifts(spark: SparkSession, table_dir: str) -> DataFrame:
     return measure_field_shifts(stored_export(spark, table_dir))
 
 
-def _count_before_lookup(export: Export) -> DataFrame:
-    """Rows per contract are summed into rows per organization. Where nothing matches, one row remains."""
-    rows = F.coalesce("rows", F.lit(1))
-    contracts = labelled_contracts(export).groupBy(*CONTRACT_PAIR)
-    contracts = contracts.agg(F.count("*").alias("rows"), F.count("reference_no").alias("referenced"))
-    roles = lookup_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.role_sample)
-    held = roles.groupBy(*ORG_PAIR).agg(total(rows).alias("rows"), total("referenced").alias("referenced"))
-    organizations = lookup_join(labelled_organizations(export), held, ORG_PAIR, export.org_sample)
-    return organizations.agg(total(rows).alias("party_contracts"), total("referenced").alias("party_keys"))
-
-
-def _count_after_lookup(export: Export, lookup: GroupLookup) -> DataFrame:
-    columns = [*PARTY_COLUMNS, "lookup_rows"]
-    contracts = lookup.with_group_size(lookup.match(keyed_contracts(export)))
-    parties = fold_rows(link_folded(export, organization_side(export), contracts, columns), columns)
-    is_lost = is_reject() & (F.col("lookup_rows") == 0)
-    return parties.agg(
-        total(COPIES).alias("enriched_parties"),
+def _count_parties(export: Export, lookup: GroupLookup) -> DataFrame:
+    """All counts that need the roles, from one pass that keeps unmatched organizations and roles.
+
+    The lookup repeats a row once for each of its account's ``entries``, so dividing by these gives the earlier counts.
+    """
+    entries = lookup.rows.groupBy(*ACCOUNT).agg(F.count("*").alias("entries"))
+    contracts = lookup.match(labelled_contracts(export).withColumns(reference_halves(F.col("reference_no"))))
+    contracts = lookup.with_group_size(lookup_join(contracts, entries, ACCOUNT, export.contract_sample))
+    columns = {*PARTY_COLUMNS, "lookup_rows", "entries"}
+    contracts = fold_rows(contracts, {*CONTRACT_PAIR, *columns})
+    organizations = fold_rows(organization_side(export), {*ORG_PAIR, *columns}).withColumnRenamed(COPIES, "versions")
+    held = lookup_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.role_sample)
+    linked = outer_join(organizations, held, ORG_PAIR, None, export.role_sample).fillna(1, [COPIES, "entries"])
+    parties = fold_rows(linked.withColumn(COPIES, F.col(COPIES) * F.col("versions")), columns)
+
+    is_keyed = F.col("group_no").isNotNull()
+    is_rejected, is_lost = is_keyed & is_reject(), is_keyed & is_reject() & (F.col("lookup_rows") == 0)
+    counts = parties.groupBy("entries").agg(
+        F.call_function("div", total(COPIES), "entries").alias("party_contracts"),
+        F.call_function("div", total(COPIES, is_keyed), "entries").alias("party_keys"),
+        total(COPIES, is_keyed).alias("enriched_parties"),
         total(COPIES, ~is_reject()).alias("matched"),
-        total(COPIES, is_reject()).alias("rejected"),
-        total(F.col(COPIES) * F.col("lookup_rows"), is_reject()).alias("recovered"),
+        total(COPIES, is_rejected).alias("rejected"),
+        total(F.col(COPIES) * F.col("lookup_rows"), is_rejected).alias("recovered"),
         total(COPIES, is_lost).alias("lost"),
-        F.count_if(~is_lost).alias("distinct_output"),
-    ).withColumn("party_master", F.col("matched") + F.col("recovered"))
+        F.count_if(is_keyed & ~is_lost).alias("distinct_output"),
+    )
+    totals = counts.agg(*(total(name).alias(name) for name in counts.columns[1:]))
+    return totals.withColumn("party_master", F.col("matched") + F.col("recovered"))
 
 
 def _as_shape(side: DataFrame, pipes: str) -> DataFrame:

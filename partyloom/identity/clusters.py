@@ -13,7 +13,7 @@ from partyloom.schema import CONTRACT_PAIR, ORG_PAIR
 from partyloom.sources.export import Export
 from partyloom.sources.tables import stored_export
 from partyloom.storage.folders import child
-from partyloom.storage.scratch import scratch_folder
+from partyloom.storage.scratch import materialize, scratch_folder
 from partyloom.storage.sinks import replace_table
 
 CLUSTER = ("cluster_class", "cluster_id")
@@ -27,7 +27,7 @@ def cluster_organizations(organizations: DataFrame) -> DataFrame:
     evidence = F.posexplode(F.array(tax_key(F.col("tax_id")), name_key(F.col("org_name")))).alias("kind", "key")
     keys = organizations.dropna(subset=ORG_PAIR).select(F.struct(*ORG_PAIR).alias("node"), evidence)
     memberships = keys.withColumn("link", F.when(F.col("key").isNotNull(), F.struct("kind", "key")))
-    components = connected_components(memberships)
+    components = connected_components(materialize(memberships.select("node", "link"), "keys"))
     return components.select("node.*", "root.*", "size").toDF(*ORG_PAIR, *CLUSTER, "cluster_size")
 
 

@@ -36,7 +36,8 @@ def component_labels(edges: DataFrame, stored: Store) -> DataFrame:
 
     The label is one of the component's nodes. The result reads tables that were put away with ``stored``.
     """
-    return _final_labels(_contract(_both_ways(edges, "node", "other"), stored))
+    edges = stored(_both_ways(edges, "node", "other"))
+    return _final_labels(_contract(edges, stored) or [edges.toDF("node", "label")])
 
 
 def least_in_component(values: DataFrame, edges: DataFrame, stored: Store) -> DataFrame:
@@ -59,8 +60,8 @@ def spokes(memberships: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, stored: Store) -> list[DataFrame]:
     """Merge every node into its first neighbour until no edge is left; returns each step's ``node``, ``label``."""
-    merges, edges = [], stored(edges)
-    while not merges or not edges.isEmpty():
+    merges = []
+    while not edges.isEmpty():
         # A fresh order shortens chains; keeping it for a second step makes stars collapse at once.
         seed = len(merges) // 2
         first = F.min(F.least(_ranked("node", seed), _ranked("other", seed)))["node"]

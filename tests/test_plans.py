@@ -5,6 +5,7 @@ import re
 import pytest
 
 from partyloom.audits.estimates import approx_hot_keys, approx_join_coverage
+from partyloom.audits.reconciliation import control_totals
 from partyloom.plans.contacts import current_contacts
 from partyloom.plans.master import party_master
 from partyloom.reports.portfolio import top_brokers_by_state
@@ -30,10 +31,17 @@ def test_the_master_reads_roles_once_and_shuffles_them_twice(spark, sample_dir):
     # The roles are the leftmost input, so everything above their scan is done to them.
     assert sum("Exchange hashpartitioning" in line for line in lines[:scan]) == 2
     assert plan.count("contract_stubs.parquet") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 11
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
     assert "lastupdatedateabc" not in plan and "acct_mgrabc" not in plan
 
 
+def test_control_totals_read_each_large_input_once(spark, sample_dir):
+    plan = executed_plan(control_totals(spark, sample_dir))
+    assert [plan.count(f"/{name}.parquet") for name in ("party_roles", "contract_stubs", "organizations")] == [1, 1, 1]
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= 18
+
+
 def test_the_contact_rule_reaches_the_scan(spark, small_dir):
     plan = executed_plan(current_contacts(spark, small_dir))
     assert "EqualTo(effectivefromabc,NULL)" in plan
