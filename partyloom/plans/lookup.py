@@ -16,6 +16,10 @@ from partyloom.sources.tables import stored_export
 
 # The status of a business unit in use. Other case or padding does not count.
 ACTIVE = "ACTIVE"
+# The exported headers of the prepared lookup: the lookup's own, with the unit's sequence number after the source.
+_HEADERS = tuple(INPUT_COLUMNS["group_lookup"])
+_AFTER_SOURCE = _HEADERS.index("srcabc") + 1
+PREPARED_HEADERS = (*_HEADERS[:_AFTER_SOURCE], "org_seq_idabc", *_HEADERS[_AFTER_SOURCE:])
 
 
 def is_reject() -> Column:
@@ -111,7 +115,6 @@ class GroupLookup:
 
 def prepared_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored lookup with trimmed keys and its active business unit, under the exported headers."""
-    columns = [F.col(name).alias(header) for header, name in INPUT_COLUMNS["group_lookup"].items()]
-    after_source = list(INPUT_COLUMNS["group_lookup"]).index("srcabc") + 1
-    columns.insert(after_source, F.col("unit_sequence").alias("org_seq_idabc"))
+    names = INPUT_COLUMNS["group_lookup"] | INPUT_COLUMNS["master_orgs"]
+    columns = [F.col(names[header]).alias(header) for header in PREPARED_HEADERS]
     return prepare_lookup(stored_export(spark, table_dir)).select(*columns)
