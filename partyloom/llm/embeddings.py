@@ -75,6 +75,16 @@ class ProductCode:
         return code[np.lexsort((code, row))], np.bincount(row, minlength=len(units))
 
 
+def code_size(vectors: int, min_filters: int) -> tuple[int, int]:
+    """How many filters the code for so many ``vectors`` has, and how many of them each vector passes at least.
+
+    A larger code has narrower caps, which part close vectors more often. To keep the recall, the filters per vector
+    grow beyond a million vectors, by a small power of their number.
+    """
+    passed = round(min_filters * max(vectors / 1e6, 1) ** 0.125)
+    return vectors * passed // BUCKET_ROWS, passed
+
+
 def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_filters: int = 24) -> DataFrame:
     """Link rows of ``vec_id`` and ``embedding`` whose cosine, in double precision, is at least ``min_cosine``.
 
@@ -96,18 +106,18 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_filters: i
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), node, embedding)
     ids = materialize(rows.select("vec_id", "node"), "vectors")
     count = ids.agg(F.approx_count_distinct("node")).first()[0]
+    filters, passed = code_size(count, min_filters)
 
     with temporary_tables(vectors.sparkSession) as stored:
         distinct = rows.dropna(subset="node").groupBy("node", "embedding")
         distinct = distinct.agg(F.min("vec_id").alias("value"), F.count("*").alias("copies"))
         schema = distinct.withColumn("filters", F.lit(None).cast("array<bigint>")).schema
-        filters = count * min_filters // BUCKET_ROWS
-        distinct = stored(distinct.mapInArrow(lambda batches: _with_filters(batches, filters, min_filters), schema))
+        distinct = stored(distinct.mapInArrow(lambda batches: _with_filters(batches, filters, passed), schema))
         members = distinct.select("*", F.posexplode("filters").alias("place", "bucket")).select(
             "bucket", "node", "copies", "embedding", F.slice("filters", 1, F.col("place")).alias("earlier")
         )
         links = "node bigint, other bigint, links bigint"
-        links = compare_in_tiles(members, count * min_filters, lambda tiles: _links(tiles, min_cosine), links, stored)
+        links = compare_in_tiles(members, count * passed, lambda tiles: _links(tiles, min_cosine), links, stored)
         links = stored(links.groupBy("node", "other").agg(F.sum("links").alias("links")))
         found = (
             distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -137,7 +147,7 @@ def _with_filters(batches: Iterator[pa.RecordBatch], filters: int, min_filters:
             for part in (alike.slice(start, step) for start in range(0, alike.num_rows, step)):
                 passed, counts = code.decode(_units(part["embedding"]).reshape(-1, dimensions), min_filters)
                 # Each length has buckets of its own.
-                passed = pa.ListArray.from_arrays(offsets(counts), passed + (dimensions << 40))
+                passed = pa.ListArray.from_arrays(offsets(counts), passed + (dimensions << 44))
                 yield part.append_column("filters", passed)
 
 
