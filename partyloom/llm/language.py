@@ -71,7 +71,7 @@ def fit(
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, the likeliest language ``lang_pred`` of each whole text, its ``score``, and whether it is ``rejected``.
+    """``doc_id``, each whole text's likeliest language ``lang_pred``, its ``score``, and if that is ``rejected``.
 
     A text that is null or has no letter is ``und`` with score 0 and rejected, as is every text if the model has
     learned nothing. Ties go to the least language. Every row gives one row, also a repeated one or one without

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def block_masks(radius: int, rows: int, row_cost: float) -> list[int]:
-    """The bits of each key in the cheapest layout for so many ``rows``, if moving one costs ``row_cost`` comparisons."""
+    """The bits of each key in the cheapest layout for so many ``rows``; moving one costs ``row_cost`` comparisons."""
     if not 0 <= radius <= 16:
         raise ValueError("the radius must be between 0 and 16 bits")
 

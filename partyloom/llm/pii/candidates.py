@@ -9,6 +9,12 @@ from partyloom.llm.pii.patterns import CUES, IMPERSONAL_CUES, KINDS, LOOSE, SIGN
 from partyloom.llm.pii.spans import find_all, located
 from partyloom.operators.once import with_computed
 
+
+def _ending_in(cues: Sequence[str], leeway: int) -> str:
+    """A regular expression for one of the words ``cues`` with at most ``leeway`` characters after it."""
+    return rf"(?iU)\b(?:{'|'.join(cues)})\b.{{0,{leeway}}}\z"
+
+
 # Features that count the matches of a regular expression in a candidate's value, or in the text before or after.
 _COUNTS = {
     "characters": ("value", "."),
@@ -28,7 +34,7 @@ _COUNTS = {
     "spelled_dot": ("value", r"(?i)\bdot\b"),
     "like_long_address": ("value", r"::|\p{XDigit}{4}:"),
     "like_date": ("value", r"^(?:(?:19|20)\d\d([./-])(?:\d\d\1\d\d|(?:19|20)\d\d)|\d\d?([./-])\d\d?\2\d{4})(?!\d)"),
-    "impersonal_cue": ("before", rf"(?iU)\b(?:{'|'.join(IMPERSONAL_CUES)})\b.{{0,16}}\z"),
+    "impersonal_cue": ("before", _ending_in(IMPERSONAL_CUES, 16)),
     "joined_before": ("before", r"(?:[\p{L}\d$€£#]|\w[./_-]|\d[,:])\z"),
     "joined_after": ("after", r"^(?:[\p{L}\d%]|[.,:/_-]\d)"),
     "number_before": ("before", r"\d\)? \z"),
@@ -66,7 +72,7 @@ def _validity(generator: Column, kind: Column, match: Column) -> Column:
 
 
 def _features(generator: Column, kind: Column, match: Column) -> Column:
-    cues = [(kind == name) & match["before"].rlike(rf"(?iU)\b(?:{'|'.join(CUES[name])})\b.{{0,20}}\z") for name in KINDS]
+    cues = [(kind == name) & match["before"].rlike(_ending_in(CUES[name], 20)) for name in KINDS]
     flags = [is_valid(kind, match["value"]), F.greatest(*cues)]
     counts = [F.size(F.regexp_extract_all(match[part], F.lit(regex), 0)) for part, regex in _COUNTS.values()]
     return F.array(generator, *(flag.cast("int") for flag in flags), *counts).alias("features")

@@ -23,14 +23,18 @@ _DISTINCTIVE = {
         "1##.%#.#.1##", "%#.1##.2%.%#", "1##[.]%#[.]#[.]%#", "2001:^^^:^^^^::^^^^", "fe80::^^^:^^^^:^^^^:^^^",
         "2^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^",
     ),
-    "card": ("%##############?", "%### #### #### ###?", "%###-####-####-###?", "%###.####.####.###?", "37## ###### ####?"),
+    "card": (
+        "%##############?", "%### #### #### ###?", "%###-####-####-###?", "%###.####.####.###?", "37## ###### ####?",
+    ),
     "phone": (
         "(%##) %##-####", "(%##)%##-####", "%##-%##-####", "%##.%##.####", "+1 (%##) %##-####", "1-%##-%##-####",
         "+1 %## %## ####", "+%# %# #### ####", "+%# % ## ## ## ##", "+%##########", "0% ## ## ## ##", "0%.##.##.##.##",
         "0%# #### ####", "(0%#) ########", "0%##/#######", "00%# %## ### ###", "0%### ######",
     ),
     "ssn": ("%#%-#%-###%",),
-    "iban": ("DE?##################", "DE? #### #### #### #### ##", "GB? BANK #### #### #### ##", "ES?####################"),
+    "iban": (
+        "DE?##################", "DE? #### #### #### #### ##", "GB? BANK #### #### #### ##", "ES?####################",
+    ),
 }
 # Formats that are personal data only after a cue of their kind.
 _AMBIGUOUS = {
@@ -58,25 +62,35 @@ def invented_examples(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     """So many rows of a ``text`` and the ``spans`` of personal data in it, the same on every call."""
     cases = F.split(_pick(["\t".join(case) for case in _cases()], 0), "\t")
     drawn = with_computed(spark.range(rows), {"kind": cases[0], "cues": cases[1], "format": _filled(cases[2], 1)})
-    kind, cues = F.col("kind"), F.split("cues", ",")
-    width = F.when(kind == "iban", 2).otherwise(1)
-    tried = F.sequence(F.lit(0), F.when(kind == "iban", 96).otherwise(9))
-    tried = F.transform(tried, lambda digits: F.replace("format", F.lit("?"), F.lpad(digits.cast("string"), width, "0")))
-    checked = F.get(F.filter(tried, lambda each: is_valid(kind, each)), 0)
+    cues = F.split("cues", ",")
     cue = F.when(F.col("cues") != "", F.concat(cues[_draw(F.size(cues), 2)], _filled(_pick(_AFTER_CUES, 3), 4)))
     parts = {
         "before": F.concat_ws("", _filled(_pick(_OPENINGS, 5), 6), cue),
-        "value": F.when(F.col("format").contains("?"), checked).otherwise(F.col("format")),
+        "value": _with_check_digits(F.col("kind"), F.col("format")),
         "after": _filled(_pick(_CLOSINGS, 7), 8),
     }
-    start = F.length("before")
-    span = F.struct(kind, start.alias("start"), (start + F.length("value")).alias("end"))
+    # One of the closings is an address itself, so that the model also meets numbers side by side.
     neighbour = F.regexp_substr("after", F.lit(r"[\d.]{7,}"))
-    second = F.struct(F.lit("ip"), span["end"] + 1, span["end"] + 1 + F.length(neighbour))
-    spans = F.array(F.when(kind != "", span), F.when(neighbour.isNotNull(), second.cast("struct<kind:string,start:int,end:int>")))
+    spans = F.array(
+        _span(F.col("kind"), F.length("before"), F.col("value")),
+        _span(F.lit("ip"), F.length("before") + F.length("value") + 1, neighbour),
+    )
     return with_computed(drawn, parts).select(F.concat(*parts).alias("text"), F.array_compact(spans).alias("spans"))
 
 
+def _span(kind: Column, start: Column, value: Column) -> Column:
+    span = F.struct(kind.alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"))
+    return F.when((kind != "") & value.isNotNull(), span)
+
+
+def _with_check_digits(kind: Column, value: Column) -> Column:
+    def completed(digits: Column) -> Column:
+        return F.replace(value, F.lit("?"), F.lpad(digits.cast("string"), F.when(kind == "iban", 2).otherwise(1), "0"))
+
+    tried = F.transform(F.sequence(F.lit(0), F.when(kind == "iban", 96).otherwise(9)), completed)
+    return F.when(value.contains("?"), F.filter(tried, lambda each: is_valid(kind, each))[0]).otherwise(value)
+
+
 def _cases() -> list[tuple[str, str, str]]:
     """The kind (empty if not personal), the possible cues and the format of each sort of sentence."""
     impersonal = ",".join(IMPERSONAL_CUES)

@@ -50,7 +50,7 @@ def fit(examples: DataFrame, max_candidates: int = 100_000, precision: float = 0
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """``docs`` with the personal data in each whole ``text`` replaced by markers such as ``[EMAIL]``, and its ``spans``.
+    """``docs`` with markers such as ``[EMAIL]`` for the personal data in each whole ``text``, and its ``spans``.
 
     These are sorted by ``start``, and have an exclusive ``end`` in code points of the original text, a ``kind``, a
     ``probability``, and ``is_certain`` if a strict pattern found them. Certain spans always stay, even if they

@@ -32,15 +32,15 @@ def word_simhashes(rows: DataFrame, words: Column, keys: Sequence[str]) -> DataF
     runs = runs.selectExpr("*", part, *(f"coalesce(get(words, at + {n}), '') AS word_{n}" for n in places))
     hashes = [f"xxhash64(word_{n}) AS hash_{n}" for n in places]
     weights = [f"CAST(least(octet_length(word_{n}), {MAX_WEIGHT}) AS BIGINT) AS weight_{n}" for n in places]
-    votes = [
-        " + ".join(f"(shiftright(hash_{n}, {bit}) & {_EVERY_8TH_BIT}) * weight_{n}" for n in places) + f" AS votes_{bit}"
-        for bit in range(8)
-    ]
-    weight = " + ".join(f"weight_{n}" for n in places) + " AS weight"
-    runs = runs.selectExpr("*", *hashes, *weights).selectExpr("*", *votes, weight)
-
-    sums = [f"sum(shiftright(votes_{bit % 8}, {bit & 8}) & {255 * _EVERY_16TH_BIT}) AS votes_{bit}" for bit in range(16)]
-    parts = runs.groupBy(*keys, "row", "part").agg(F.sum("weight").alias("weight"), *map(F.expr, sums))
+    terms = {"weight": [f"weight_{n}" for n in places]}
+    for bit in range(8):
+        terms[f"votes_{bit}"] = [f"(shiftright(hash_{n}, {bit}) & {_EVERY_8TH_BIT}) * weight_{n}" for n in places]
+    votes = [f"{' + '.join(each)} AS {name}" for name, each in terms.items()]
+    runs = runs.selectExpr("*", *hashes, *weights).selectExpr("*", *votes)
+
+    widened = [F.shiftright(f"votes_{bit % 8}", bit & 8).bitwiseAND(255 * _EVERY_16TH_BIT) for bit in range(16)]
+    sums = [F.sum(counters).alias(f"votes_{bit}") for bit, counters in enumerate(widened)]
+    parts = runs.groupBy(*keys, "row", "part").agg(F.sum("weight").alias("weight"), *sums)
     # Topped up like this, a counter reaches 2**14 exactly if it holds more than half the weight.
     top_up = f"({2**14 - 1} - shiftright(weight, 1)) * {_EVERY_16TH_BIT} AS top_up"
     bits = [f"shiftleft(shiftright(votes_{bit} + top_up, 14) & {_EVERY_16TH_BIT}, {bit})" for bit in range(16)]

@@ -55,8 +55,8 @@ def redacted(spark, model, texts: list[str]) -> list:
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     chance = random.Random(12)
-    pieces = ["a", "@", "b.c", "x@y.z", "_", ".", "-", " ", "+", "(", ")", "1", "0255.", "256.", "10.", "7.7", "👍", "\n"]
-    pieces += ["4111 1111 1111 1111", "+49 30 1234", "٣"]
+    pieces = ["a", "@", "b.c", "x@y.z", "_", ".", "-", " ", "+", "(", ")", "1", "0255.", "256.", "10.", "7.7"]
+    pieces += ["👍", "\n", "4111 1111 1111 1111", "+49 30 1234", "٣"]
     texts = ["".join(chance.choices(pieces, k=25)) for _ in range(1500)]
     texts.append("é".join(texts))
     for row, text in zip(redacted(spark, model, texts), texts, strict=True):
@@ -88,7 +88,8 @@ def test_the_model_adds_what_strict_patterns_miss_and_spares_lookalikes(spark, m
 
 
 def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark, model):
-    texts = ["7" * 300_000, "1 " * 20_000, "a" * 300_000 + " @", "x@" + "b." * 100_000 + "c", "me@example.org, " * 10_000]
+    texts = ["7" * 300_000, "1 " * 20_000, "a" * 300_000 + " @", "x@" + "b." * 100_000 + "c"]
+    texts.append("me@example.org, " * 10_000)
     found = redacted(spark, model, texts)
     assert [sum(span.is_certain for span in row.spans) for row in found] == [0, 0, 0, 1, 10_000]
     assert found[-1].text == "[EMAIL], " * 10_000
@@ -97,7 +98,8 @@ def test_very_long_runs_neither_hang_nor_overflow_the_stack(spark, model):
 def test_odd_rows_pass_unchanged_without_python_or_a_shuffle(spark, model):
     docs = documents(spark, ODD_ROWS).withColumn("candidates", F.lit(1))
     done = redaction.redact(docs, model)
-    assert not re.search("Python|Arrow|Pandas", plan(done)) and plan(done).count("Exchange") == plan(docs).count("Exchange")
+    assert not re.search("Python|Arrow|Pandas", plan(done))
+    assert plan(done).count("Exchange") == plan(docs).count("Exchange")
     assert bag(done) == bag(docs.withColumn("spans", F.array().cast("array<int>")))
     assert redaction.redact(documents(spark, []), model).isEmpty()
 
