@@ -100,10 +100,9 @@ def _examples(docs: DataFrame, max_examples: int) -> DataFrame:
     # Spark cuts each task's rows to a rank before it shuffles them only if the rank is small, so hashes are
     # ranked in lots of a few hundred, which also keeps a dominant language from meeting in one task.
     lots = -(-share // 250)
-    rank = F.dense_rank().over(Window.partitionBy("lang", F.pmod("draw", F.lit(lots))).orderBy("draw"))
-    ranked = labelled.select("lang", "draw", rank.alias("rank")).where(F.col("rank") <= share // lots)
-    chosen = F.broadcast(ranked.select("lang", "draw").distinct())
-    return labelled.join(chosen, ["lang", "draw"], "semi").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(lots))).orderBy("draw"))
+    chosen = labelled.select("lang", "draw").distinct().withColumn("rank", rank).where(F.col("rank") <= share // lots)
+    return labelled.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
