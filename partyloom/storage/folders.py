@@ -22,12 +22,6 @@ def input_files(rows: DataFrame) -> Sequence[str]:
     return rows._jdf.inputFiles()
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of the file at ``path``, or of all files below it."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     file_system, location = locate(spark, folder)

@@ -62,17 +62,24 @@ def _stored_until_exit(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write and reopen ``rows``. The table replaces their shuffle files, so those are freed at once."""
-    settings = rows.sparkSession.conf
-    usual = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         rows.write.parquet(path)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, usual)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """A stored table replaces the shuffle files that led to it, which would otherwise wait for garbage collection."""
+    if spark.conf.get(_SHUFFLE_CLEANUP) == "true":
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = locate(spark, own_folder)
     file_system.cancelDeleteOnExit(location)
