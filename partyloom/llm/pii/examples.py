@@ -120,4 +120,6 @@ def _filled(shape: Column, salt: int) -> Column:
         alphabet = F.coalesce(alphabets[mark], mark)
         return F.substr(alphabet, _draw(F.greatest(F.length(alphabet), F.lit(1)), salt, place) + 1, F.lit(1))
 
-    return F.array_join(F.transform(F.split(shape, ""), character), "")
+    # Words vary in length, or else the model would tell formats apart by their length.
+    stretched = F.replace(shape, F.lit("~~"), F.repeat(F.lit("~"), _draw(4, salt) + 1))
+    return F.array_join(F.transform(F.split(stretched, ""), character), "")
