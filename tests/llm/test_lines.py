@@ -74,8 +74,8 @@ def test_no_close_pair_survives_and_no_family_is_lost(spark, monkeypatch):
     docs = documents(spark, [(number, " ".join(variant)) for number, (_, variant) in enumerate(made)])
     kept = {row.doc_id for row in lines.deduplicate_lines(docs).collect() if row.text}
 
-    prints, pairs = [plain_simhash(variant) for _, variant in made], list(combinations(range(len(made)), 2))
-    similar = [(a, b) for a, b in pairs if made[a][0] == made[b][0]]
+    prints = [plain_simhash(list(set(variant))) for _, variant in made]
+    similar = [(a, b) for a, b in combinations(range(len(made)), 2) if made[a][0] == made[b][0]]
     close = [(a, b) for a, b in similar if (prints[a] ^ prints[b]).bit_count() <= 3]
     assert set(least_reachable(len(made), similar)) <= kept <= set(least_reachable(len(made), close))
     assert len(kept) < len(made) - 100
@@ -83,3 +83,11 @@ def test_no_close_pair_survives_and_no_family_is_lost(spark, monkeypatch):
 
 def test_no_documents(spark):
     assert lines.deduplicate_lines(documents(spark, [])).isEmpty()
+
+
+def test_lines_that_harp_on_the_same_words_are_no_suspects(spark, count_rows):
+    chance = random.Random(14)
+    words, fetched = vocabulary(chance), count_rows(lines, "_suspects")
+    texts = [prose(chance, words, 40) + " over and over" * 50 for _ in range(200)]
+    lines.deduplicate_lines(documents(spark, enumerate(texts)))
+    assert fetched.value == 0
