@@ -1,4 +1,4 @@
-"""The command line: the jobs that start from a manifest of CSV files."""
+"""The command line: the jobs that start from a manifest of CSV files or from a folder of stored tables."""
 
 import argparse
 from collections.abc import Sequence
@@ -7,9 +7,18 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from partyloom.jobs.extract import run_corrected_extract, run_extract
+from partyloom.jobs.ingest import ingest_landed_files
 from partyloom.jobs.load import load_export
+from partyloom.jobs.offices import split_export_by_office
+from partyloom.jobs.warehouse import party_warehouse_load
 from partyloom.session import build_session
 
+_TABLE_JOBS = {
+    "ingest": (ingest_landed_files, "add newly landed files to one table per input"),
+    "split": (split_export_by_office, "store one export per benefit office"),
+    "warehouse": (party_warehouse_load, "load parties, accounts and roles into a star schema"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. An incomplete export or an unsafe output ends the process with a message and status 1."""
@@ -23,6 +32,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.job in _TABLE_JOBS:
+        job, _ = _TABLE_JOBS[args.job]
+        job(spark, args.table_dir, args.output_dir).show(truncate=False)
+        return
     source = (spark, args.input_base, args.manifest)
     if args.job == "extract":
         run_extract(*source, args.output_base, args.output_name, multiline=args.multiline)
@@ -33,13 +46,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="override a Spark setting"
+    )
+    source = argparse.ArgumentParser(add_help=False, parents=[settings])
     source.add_argument("input_base", help="the folder that the manifest's paths are relative to")
     source.add_argument("manifest", help="a text file that lists the seven inputs")
     source.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
-    source.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="override a Spark setting"
-    )
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("output_base", help="the folder in which the extract is stored")
     target.add_argument("output_name", help="the name of the extract's own folder, which is replaced")
@@ -51,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     corrected.add_argument("--as-of", type=datetime.fromisoformat, help="when contacts must be in effect (UTC)")
     load = jobs.add_parser("load", parents=[source], help="store the seven inputs as Parquet tables")
     load.add_argument("table_dir", help="the folder of the stored tables")
+    for name, (_, purpose) in _TABLE_JOBS.items():
+        job = jobs.add_parser(name, parents=[settings], help=purpose)
+        job.add_argument("table_dir", help="the folder of the stored tables")
+        job.add_argument("output_dir", help="the job's own folder, the same on every run")
     return parser
 
 

@@ -115,6 +115,8 @@ def _columns_by_input(files: DataFrame) -> dict[str, list[str]]:
 
 def _parsed(lines: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
     places = F.transform(F.lit(columns), lambda name: F.array_position("header_names", name).cast("int") - 1)
+    # Folders named as literals reach the scan, which can then skip the lines of all other inputs.
+    lines = lines.where(F.col("folder").isin([row.folder for row in files.select("folder").distinct().collect()]))
     rows = data_lines(lines, files.select(*FILE, "header_line_no", places.alias("places")))
     rows = with_computed(rows, {"fields": raw_fields(F.col("line_text"))})
     rows = with_computed(rows, {"values": F.transform("places", lambda place: field_value(F.get("fields", place)))})

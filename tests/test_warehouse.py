@@ -1,5 +1,8 @@
 """Facts against SQL, and surrogate keys across loads."""
 
+from contextlib import nullcontext
+
+from partyloom import cli
 from partyloom.definitions import self_contained
 from partyloom.jobs import warehouse
 from partyloom.jobs.warehouse import UNKNOWN, Warehouse, party_warehouse_load
@@ -50,3 +53,9 @@ def test_keys_last_through_later_and_stopped_loads(spark, tmp_path, stop_at):
     assert sorted(keys.collect()) == [("a", 3, 1), ("c", 2, 1), ("unknown", 0, 1)]
     parties = Warehouse(spark, str(output)).parties.read().select("party_sk", "org_id", "org_name")
     assert sorted(parties.collect()) == [(0, None, None), (1, "b", "first"), (2, "c", "later"), (3, "a", "later")]
+
+
+def test_an_empty_export_loads_just_the_unknown_members(spark, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: nullcontext(spark))
+    cli.main(["warehouse", empty_dir, str(tmp_path)])
+    assert Warehouse(spark, str(tmp_path)).accounts.read().collect() == [(UNKNOWN, None, None)]
