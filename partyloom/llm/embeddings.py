@@ -12,20 +12,21 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyloom.llm.arrays import offsets, ranges
-from partyloom.llm.tiles import Forest, Tiles, compare_in_tiles
+from partyloom.llm.tiles import Forest, Tiles, compare_in_tiles, is_crowded
 from partyloom.operators.components import least_in_component
 from partyloom.operators.hot_keys import KeySample
-from partyloom.operators.joins import lookup_join
-from partyloom.storage.scratch import materialize, temporary_tables
+from partyloom.operators.joins import inner_join, lookup_join
+from partyloom.storage.scratch import Store, materialize, temporary_tables
 
 # The code grows with the number of vectors, so that a filter is passed by about this many on average.
 BUCKET_ROWS = 128
 _MAX_CODEWORDS = 4096
 _VALUES_AT_ONCE = 1 << 20
+_LINKS = "node bigint, other bigint, links bigint"
 
 
 class ProductCode:
@@ -113,16 +114,19 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_filters: i
         distinct = distinct.agg(F.min("vec_id").alias("value"), F.count("*").alias("copies"))
         schema = distinct.withColumn("filters", F.lit(None).cast("array<bigint>")).schema
         distinct = stored(distinct.mapInArrow(lambda batches: _with_filters(batches, filters, passed), schema))
+        cliques = stored(_cliques(distinct, min_cosine, stored))
+        distinct = distinct.join(cliques, "node", "left")
         members = distinct.select("*", F.posexplode("filters").alias("place", "bucket")).select(
-            "bucket", "node", "copies", "embedding", F.slice("filters", 1, F.col("place")).alias("earlier")
+            "bucket", "node", "clique", "copies", "embedding", F.slice("filters", 1, F.col("place")).alias("earlier")
         )
-        links = "node bigint, other bigint, links bigint"
-        links = compare_in_tiles(members, count * passed, lambda tiles: _links(tiles, min_cosine), links, stored)
+        links = compare_in_tiles(members, count * passed, lambda tiles: _links(tiles, min_cosine), _LINKS, stored)
         links = stored(links.groupBy("node", "other").agg(F.sum("links").alias("links")))
+        edges = links.select("node", "other").union(cliques.select("node", "clique"))
+        n_links = F.coalesce("links", F.lit(0)) + F.coalesce("clique_rows", "copies") - 1
         found = (
             distinct.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(least_in_component(distinct, links, stored), "node", "left")
-            .selectExpr("node", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(least, value) AS root")
+            .join(least_in_component(distinct, edges, stored), "node", "left")
+            .select("node", n_links.alias("n_links"), F.coalesce("least", "value").alias("root"))
         )
         found = materialize(found.where(F.col("n_links") > 0), "components")
 
@@ -135,6 +139,31 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_filters: i
     )
 
 
+def _cliques(distinct: DataFrame, min_cosine: float, stored: Store) -> DataFrame:
+    """Vectors of crowded buckets that are linked without being compared, as ``node``, ``clique`` and ``clique_rows``.
+
+    Each such bucket offers its least member as a centre, and a vector takes the least centre that lies within half
+    the linking angle. By the triangle inequality, all vectors of one centre are within the whole angle of each other.
+    """
+    members = distinct.select("node", F.explode("filters").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.min("node").alias("clique"), F.count("*").alias("rows"))
+    centres = stored(centres.where(is_crowded(F.col("rows"))))
+    offers = inner_join(members, centres, ["bucket"], KeySample(members, ["node"])).select("node", "clique").distinct()
+    offers = inner_join(offers, distinct.select("node", "embedding", "copies"), ["node"])
+    centres = distinct.selectExpr("node AS clique", "embedding AS centre").join(centres, "clique", "semi")
+    lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
+    cosine = F.try_divide(_dot("embedding", "centre"), lengths)
+    near = inner_join(offers, centres, ["clique"]).where(cosine.between(math.sqrt((1 + min_cosine) / 2) + 1e-9, 2))
+    joined = stored(near.groupBy("node", "copies").agg(F.min("clique").alias("clique")))
+    sizes = joined.groupBy("clique").agg(F.sum("copies").alias("clique_rows"))
+    return inner_join(joined, sizes, ["clique"], KeySample(joined, ["node"])).drop("copies")
+
+
+def _dot(first: str, second: str) -> Column:
+    products = F.zip_with(first, second, lambda one, two: one.cast("double") * two.cast("double"))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _with_filters(batches: Iterator[pa.RecordBatch], filters: int, min_filters: int) -> Iterator[pa.RecordBatch]:
     codes: dict[int, ProductCode] = {}
     for batch in batches:
@@ -160,17 +189,18 @@ def _units(embeddings: pa.ListArray) -> np.ndarray:
 
 
 def _links(tiles: Tiles, min_cosine: float) -> pa.Table:
-    """For each linked ``node``, one ``other`` that keeps it connected, and how many rows it ``links`` to."""
+    """For each linked ``node``, one ``other`` that keeps it connected, and its ``links`` beyond its clique."""
     embeddings, earlier = (tiles.rows[name].combine_chunks() for name in ("embedding", "earlier"))
     units, at = _units(embeddings), offsets(embeddings.value_lengths().to_numpy())
     forest, copies = Forest(tiles.rows["node"].to_numpy()), tiles.rows["copies"].to_numpy()
+    clique = tiles.rows["clique"].fill_null(tiles.rows["node"]).to_numpy()
     links = np.zeros(len(forest.nodes), np.int64)
     for start, left_end, right_start, end in zip(tiles.start, tiles.left_end, tiles.right_start, tiles.end):
         tile = units[at[start] : at[end]].reshape(end - start, -1)
         left, right = np.nonzero(tile[: left_end - start] @ tile[right_start - start :].T >= min_cosine)
         left, right = left + start, right + right_start
-        if (in_order := left < right).any():
-            left, right = _first_meetings(left[in_order], right[in_order], earlier)
+        if (is_open := (left < right) & (clique[left] != clique[right])).any():
+            left, right = _first_meetings(left[is_open], right[is_open], earlier)
             forest.link(left, right)
             np.add.at(links, forest.place[left], copies[right])
             np.add.at(links, forest.place[right], copies[left])

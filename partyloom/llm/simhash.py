@@ -76,7 +76,7 @@ def _with_first(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         distinct = stored(distinct.agg(F.min(F.struct("id", "version")).alias("value")))
         rows = distinct.count()
         masks = block_masks(radius, rows, _ROW_COST)
-        members = distinct.select("node", buckets("node", masks))
+        members = distinct.select("node", buckets("node", masks), F.lit(None).cast("bigint").alias("clique"))
         edges = compare_in_tiles(
             members, rows * len(masks), lambda tiles: _links(tiles, radius), "node bigint, other bigint", stored
         )

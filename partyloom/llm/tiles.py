@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partyloom.llm.arrays import run_bounds
@@ -36,20 +36,43 @@ class Tiles:
     end: np.ndarray
 
 
+def is_crowded(rows: Column) -> Column:
+    """Whether a bucket of so many ``rows`` is cut into parts."""
+    return rows > PART_ROWS
+
+
 def compare_in_tiles(
     members: DataFrame, rows: int, compare: Callable[[Tiles], pa.Table], schema: str, stored: Store
 ) -> DataFrame:
-    """Apply ``compare`` to all tiles of ``members``, about so many ``rows`` with a ``bucket`` and a ``node``."""
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))
-    crowded = stored(sizes.where(F.col("parts") > 1))
-    copies = crowded.agg(F.sum(F.col("parts") * (F.col("parts") - 1) * PART_ROWS)).first()[0] or 0
+    """Apply ``compare`` to all tiles of ``members``, about so many ``rows`` with a ``bucket`` and a ``node``.
+
+    Rows with the same non-null ``clique`` are known to be linked. The largest clique of a crowded bucket, its core,
+    gets parts of its own, which meet only those of the other rows. So a flood of near copies costs linear time.
+    """
+    in_clique = F.when(F.col("clique").isNotNull(), F.col("count"))
+    sizes = (
+        members.groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("rows"), F.max_by("clique", in_clique).alias("core"), F.max(in_clique).alias("most"))
+    )
+    crowded = sizes.where(is_crowded(F.col("rows"))).selectExpr(
+        "bucket",
+        "core",
+        f"ceil(coalesce(most, 0) / {PART_ROWS}) AS core_parts",
+        f"ceil((rows - coalesce(most, 0)) / {PART_ROWS}) AS loose_parts",
+    )
+    crowded = stored(crowded)
+    copies = crowded.agg(F.expr(f"sum(loose_parts * (loose_parts + 2 * core_parts)) * {PART_ROWS}")).first()[0] or 0
     groups = (rows + copies) // GROUP_ROWS + 1
 
-    parts = F.coalesce("parts", F.lit(1))
-    own, partner = F.pmod(F.xxhash64("node"), parts), F.col("partner")
+    loose, is_core = F.coalesce("loose_parts", F.lit(1)), F.col("clique") == F.col("core")
+    parts, draw, partner = loose + F.coalesce("core_parts", F.lit(0)), F.xxhash64("node"), F.col("partner")
+    own = F.when(is_core, loose + F.pmod(draw, F.col("core_parts"))).otherwise(F.pmod(draw, loose))
+    partners = F.when(is_core, loose).otherwise(parts)
     placed = (
         lookup_join(members, crowded, ["bucket"], KeySample(members.select("bucket", "node"), ["node"]))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumn("tile", F.least(own, partner) * parts + F.greatest(own, partner))
         .select(*members.columns, "tile", F.signum(own - partner).cast("tinyint").alias("side"))
         .withColumn("group", F.pmod(F.xxhash64("bucket", "tile"), F.lit(groups)))

@@ -38,7 +38,9 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch):
     for _ in range(6):
         chain.append(turned(random, chain[-1], 0.965))
     crowd = turned(random, np.repeat(lone[10:11], 150, axis=0), 0.976)
-    parts = [lone, *chain, crowd, crowd[:5], turned(random, lone[20:60], 0.948), 7 * lone[60:63]]
+    tight = [turned(random, np.repeat(lone[10:11], 120, axis=0), cosine) for cosine in (0.9995, 0.993)]
+    parts = [lone, *chain, crowd, crowd[:5], *tight, tight[0][:3]]
+    parts += [turned(random, lone[20:60], 0.948), 7 * lone[60:63]]
     vectors = random.permutation(np.concatenate(parts)).astype(np.float32)
 
     exact = units(vectors.astype(np.float64))
@@ -50,6 +52,20 @@ def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch):
     ]
 
 
+def test_a_flood_of_near_copies_is_linked_without_comparing_all_pairs(spark, monkeypatch):
+    random, compared, links = np.random.default_rng(4), spark.sparkContext.accumulator(0), embeddings._links
+
+    def counting(batch: tiles.Tiles, min_cosine: float):
+        compared.add(int(((batch.left_end - batch.start) * (batch.end - batch.right_start)).sum()))
+        return links(batch, min_cosine)
+
+    monkeypatch.setattr(embeddings, "_links", counting)
+    flood = turned(random, np.repeat(units(random.normal(size=(1, 32))), 6000, axis=0), 0.998)
+    found = embeddings.near_duplicates(spark.createDataFrame(enumerate(flood.tolist()), SCHEMA))
+    assert bag(found.select("n_links", "component_id")) == {(5999, 0): 6000}
+    assert compared.value < 6000**2 / 10
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [3e38, 3e38])]
