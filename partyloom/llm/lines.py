@@ -132,15 +132,17 @@ def _groups(suspects: DataFrame, wording: DataFrame, radius: int, min_similarity
         pairs = inner_join(pairs, wording.toDF("other", "other_line"), ["other"])
         return pairs.where(are_similar(F.col("line"), F.col("other_line"), min_similarity))
 
-    members = suspects.select("*", buckets("fingerprint", block_masks(radius, 0, _ROW_COST)))
-    hubs = aggregate_by(members, ["bucket"], F.max(F.struct("copies", "node", "fingerprint")).alias("hub"))
-    hubs = hubs.selectExpr("bucket", "hub.node AS other", "hub.fingerprint AS other_fingerprint")
-    spokes = inner_join(members, hubs, ["bucket"]).where(_distance() <= 4 * radius).select("node", "other")
+    # Variants of a line spread beyond the radius, so the hubs of single blocks reach further. With very many
+    # suspects these hubs are too few, and the smaller buckets of a finer layout add theirs.
+    blocks, masks = block_masks(radius, 0, _ROW_COST), block_masks(radius, suspects.count(), _ROW_COST)
+    spokes = _spokes(suspects, blocks, 4 * radius)
+    if masks != blocks:
+        spokes = spokes.union(_spokes(suspects, masks, radius))
     labelled = suspects.join(component_labels(verified(spokes), stored), "node", "left")
     labelled = stored(labelled.selectExpr("node", "fingerprint", "coalesce(label, node) AS label"))
 
     # Of two lines in different groups, at least one is outside the largest group of their bucket.
-    members = labelled.select("*", buckets("fingerprint", block_masks(radius, labelled.count(), _ROW_COST)))
+    members = labelled.select("*", buckets("fingerprint", masks))
     sizes = members.groupBy("bucket", "label").count()
     largest = aggregate_by(sizes, ["bucket"], F.max(F.struct("count", "label"))["label"].alias("largest"))
     outsiders = inner_join(members, largest, ["bucket"]).where("label != largest")
@@ -152,6 +154,14 @@ def _groups(suspects: DataFrame, wording: DataFrame, radius: int, min_similarity
     return labelled.selectExpr("node", "coalesce(merged, label) AS label")
 
 
+def _spokes(suspects: DataFrame, masks: list[int], reach: int) -> DataFrame:
+    """Each ``node`` with the commonest line of each of its buckets, as ``other``, if that is within ``reach`` bits."""
+    members = suspects.select("*", buckets("fingerprint", masks))
+    hubs = aggregate_by(members, ["bucket"], F.max(F.struct("copies", "node", "fingerprint")).alias("hub"))
+    hubs = hubs.selectExpr("bucket", "hub.node AS other", "hub.fingerprint AS other_fingerprint")
+    return inner_join(members, hubs, ["bucket"]).where(_distance() <= reach).select("node", "other")
+
+
 def _removals(occurrences: DataFrame, distinct: DataFrame, linked: DataFrame, stored: Store) -> DataFrame:
     """For each document that loses lines, their numbers."""
     repeated = distinct.where("copies > 1").select("node").unionByName(linked, allowMissingColumns=True)

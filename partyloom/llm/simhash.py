@@ -26,7 +26,7 @@ from partyloom.storage.scratch import materialize, temporary_tables
 SEED = 42
 # Shuffling a fingerprint takes about as long as comparing it with this many others.
 _ROW_COST = 1000
-_BLOCKS_AT_ONCE = 8192
+_BLOCKS_AT_ONCE = _HASHES_AT_ONCE = 8192
 _ALL_LANES = np.uint64(2**64 - 1)
 
 
@@ -147,7 +147,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
         return 0
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
-    votes = _bits(hashes).sum(axis=0, dtype=np.uint32)
+    chunks = (hashes[at : at + _HASHES_AT_ONCE] for at in range(0, len(hashes), _HASHES_AT_ONCE))
+    votes = sum(_bits(chunk).sum(axis=0, dtype=np.uint32) for chunk in chunks)
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 

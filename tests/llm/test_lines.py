@@ -61,7 +61,9 @@ def test_the_first_occurrence_stays_and_all_else_is_untouched(spark):
 
 
 def test_no_close_pair_survives_and_no_family_is_lost(spark, monkeypatch):
+    # These take the plan of a huge corpus: a shuffle to fetch texts, and keys of several blocks.
     monkeypatch.setattr(lines, "MAX_BROADCAST_HASHES", 0)
+    monkeypatch.setattr(lines, "_ROW_COST", 1e-4)
     chance = random.Random(11)
     words, made = vocabulary(chance), []
     for family, size in enumerate([150, *[8] * 30, *[1] * 100]):
