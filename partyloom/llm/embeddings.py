@@ -8,6 +8,7 @@ few hundred codewords. Vectors meet in the bucket of each filter, where their tr
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -24,6 +25,8 @@ from partyloom.storage.scratch import Store, materialize, temporary_tables
 
 # The code grows with the number of vectors, so that a filter is passed by about this many on average.
 BUCKET_ROWS = 128
+# Up to this many rows are shuffled at once. Beyond that, a wave takes only a few of each vector's filters.
+WAVE_ROWS, _FILTERS_PER_WAVE = 5_000_000, 3
 _MAX_CODEWORDS = 4096
 _VALUES_AT_ONCE = 1 << 20
 _LINKS = "node bigint, other bigint, links bigint"
@@ -116,11 +119,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_filters: i
         distinct = stored(distinct.mapInArrow(lambda batches: _with_filters(batches, filters, passed), schema))
         cliques = stored(_cliques(distinct, min_cosine, stored))
         distinct = distinct.join(cliques, "node", "left")
-        members = distinct.select("*", F.posexplode("filters").alias("place", "bucket")).select(
-            "bucket", "node", "clique", "copies", "embedding", F.slice("filters", 1, F.col("place")).alias("earlier")
-        )
-        links = compare_in_tiles(members, count * passed, lambda tiles: _links(tiles, min_cosine), _LINKS, stored)
-        links = stored(links.groupBy("node", "other").agg(F.sum("links").alias("links")))
+        links = _search(distinct, count, passed, min_cosine, stored)
         edges = links.select("node", "other").union(cliques.select("node", "clique"))
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("clique_rows", "copies") - 1
         found = (
@@ -139,6 +138,21 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = 0.95, min_filters: i
     )
 
 
+def _search(distinct: DataFrame, count: int, passed: int, min_cosine: float, stored: Store) -> DataFrame:
+    """The ``_links`` of all buckets. Many are searched in waves, each of which frees its shuffle before the next."""
+    members = distinct.select("*", F.posexplode("filters").alias("place", "bucket")).select(
+        "bucket", "node", "clique", "copies", "embedding", F.slice("filters", 1, F.col("place")).alias("earlier")
+    )
+    waves = min(count * passed // WAVE_ROWS, passed // _FILTERS_PER_WAVE) + 1
+
+    def wave(number: int) -> DataFrame:
+        own = members.where(F.pmod(F.hash("bucket"), F.lit(waves)) == number)
+        links = compare_in_tiles(own, count * passed // waves, lambda tiles: _links(tiles, min_cosine), _LINKS, stored)
+        return stored(links.groupBy("node", "other").agg(F.sum("links").alias("links")))
+
+    return reduce(DataFrame.union, map(wave, range(waves)))
+
+
 def _cliques(distinct: DataFrame, min_cosine: float, stored: Store) -> DataFrame:
     """Vectors of crowded buckets that are linked without being compared, as ``node``, ``clique`` and ``clique_rows``.
 

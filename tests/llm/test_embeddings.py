@@ -32,6 +32,7 @@ def filter_sets(code: embeddings.ProductCode, vectors: np.ndarray, least: int =
 
 def test_links_and_components_are_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(tiles, "PART_ROWS", 64)
+    monkeypatch.setattr(embeddings, "WAVE_ROWS", 10_000)
     random = np.random.default_rng(1)
     lone = units(random.normal(size=(200, 48)))
     chain = [lone[:10]]
