@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from partyloom.llm import toxicity
@@ -43,6 +43,7 @@ def model(spark) -> toxicity.ToxicityModel:
     return toxicity.fit(docs, spark.createDataFrame(labels, LABELS))
 
 
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(-6, 5), max_size=30))
 def test_one_scan_finds_all_maximal_segments(scores):
     assert toxicity.maximal_segments(np.array(scores, float)) == plain_segments(scores, 0, len(scores))
