@@ -165,7 +165,7 @@ def _spokes(suspects: DataFrame, masks: list[int], reach: int) -> DataFrame:
 def _removals(occurrences: DataFrame, distinct: DataFrame, linked: DataFrame, stored: Store) -> DataFrame:
     """For each document that loses lines, their numbers."""
     repeated = distinct.where("copies > 1").select("node").unionByName(linked, allowMissingColumns=True)
-    groups = repeated.groupBy("node").agg(F.coalesce(F.max("label"), "node").alias("label"))
+    groups = stored(repeated.groupBy("node").agg(F.coalesce(F.max("label"), "node").alias("label")))
     place = F.struct(*_PLACE)
     grouped = inner_join(occurrences, groups, ["node"], KeySample(occurrences.select("node", "id"), ["id"]))
     grouped = stored(grouped.select("label", *_PLACE))
