@@ -16,6 +16,13 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 21, column: str =
             even_size = bounds[-1] // (bounds[-1] // size + 1) + 1
             for start, end in pairwise(run_bounds(bounds[:-1] // even_size).tolist()):
                 yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and numpy each hoard their own, also while a worker waits for its next task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:

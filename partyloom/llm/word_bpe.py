@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from partyloom.llm.arrays import binary_values, spell_out
+from partyloom.llm.arrays import binary_values, release_memory, spell_out
 from partyloom.llm.merges import Merges
 
 # Printable ASCII, Latin-1 and Latin Extended-A letters but the dotted capital I, Cyrillic, dashes and quotes.
@@ -44,8 +44,8 @@ class WordBpe:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, without special tokens added, and how many each has."""
-        split = pc.ascii_split_whitespace(texts)
-        occurrences = split.flatten().dictionary_encode()
+        occurrences, counts = _words_of(texts)
+        release_memory()
         words = occurrences.dictionary
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
         for special in self._specials:
@@ -55,7 +55,7 @@ class WordBpe:
         is_plain = is_plain.to_numpy(zero_copy_only=False)
         places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()).astype(np.int32) - 1
         chosen = places.take(occurrences.indices.to_numpy())
-        return spell_out(ids.astype(self.id_type), lengths, chosen, split.value_lengths().to_numpy())
+        return spell_out(ids.astype(self.id_type), lengths, chosen, counts)
 
     def _by_replay(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut all words into pieces in one search, in which a space marks the end of each, and encode the pieces."""
@@ -64,6 +64,7 @@ class WordBpe:
         is_piece = pc.not_equal(pieces, " ")
         counts = np.diff(np.flatnonzero(~is_piece.to_numpy(zero_copy_only=False)), prepend=-1) - 1
         pieces = pieces.filter(is_piece).dictionary_encode()
+        release_memory()
         letters, lengths = binary_values(pieces.dictionary)
         symbols, last = self._inner_ids.take(letters), lengths.cumsum() - 1
         symbols[last] = self._final_ids.take(letters[last])
@@ -77,6 +78,11 @@ class WordBpe:
         return np.concatenate([np.zeros(0, np.int32), *ids]), np.array([len(each) for each in ids], np.int32)
 
 
+def _words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
+
+
 def _byte_letters() -> list[str]:
     """How the vocabulary spells each byte: printable ones as themselves, the others in order from U+0100 on."""
     substitutes = iter(range(0x100, 0x200))
