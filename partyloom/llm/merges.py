@@ -15,6 +15,7 @@ from partyloom.llm.arrays import offsets, run_bounds
 # Stands between words and in the place of a token that was merged away. It pairs with nothing.
 _GAP = -1
 _INDEXING_STEP = 1 << 19
+_SLOT_BITS = 19
 
 
 class Merges:
@@ -29,6 +30,10 @@ class Merges:
         pairs = np.append(left << 32 | right, np.iinfo(np.int64).max)
         self._ranks = pairs.argsort().astype(np.min_scalar_type(self._no_rank))
         self._pairs = pairs[self._ranks]
+        # A hash table has each pair's place among the sorted ones. Only pairs that share a slot are searched for.
+        slots = _slots(self._pairs)
+        self._places = np.zeros(1 << _SLOT_BITS, self._ranks.dtype)
+        self._places[slots] = np.where(np.bincount(slots)[slots] == 1, np.arange(len(slots)), self._no_rank)
 
     def replay(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of words, and how many each has, given their ``symbols`` before any merge and their lengths."""
@@ -70,11 +75,17 @@ class Merges:
 
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        places = self._pairs.searchsorted(pairs)
+        places = self._places.take(_slots(pairs)).astype(np.intp)
+        shared = (places == self._no_rank).nonzero()[0]
+        places[shared] = self._pairs.searchsorted(pairs.take(shared))
         places[self._pairs.take(places) != pairs] = self._no_rank
         return self._ranks.take(places)
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs * 0x61C8864680B583EB) >> (64 - _SLOT_BITS)) & ((1 << _SLOT_BITS) - 1)
+
+
 def _without_overlaps(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
     """In a run of equal tokens every second pair is merged, from the left."""
     numbers = np.arange(len(positions))

@@ -6,6 +6,7 @@ others, such as those with combining marks or special tokens, are left to the li
 """
 
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from partyloom.llm.arrays import binary_values, release_memory, spell_out
 from partyloom.llm.merges import Merges
 
 # Printable ASCII, Latin-1 and Latin Extended-A letters but the dotted capital I, Cyrillic, dashes and quotes.
-_PLAIN_WORD = r"^[!-~\x{C0}-\x{12F}\x{131}-\x{17F}\x{400}-\x{45F}\x{2010}-\x{2027}]*$"
+_PLAIN = "[!-~À-įı-ſЀ-џ‐-‧]"
 _NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
 
@@ -31,7 +32,7 @@ class WordBpe:
         if not word_end or normalizers != _NORMALIZERS:
             raise ValueError("expected a lower-casing BPE with word ends")
         self._definition, self._library = definition, None
-        self._pattern = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._pattern = _for_plain_words(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._specials = {token["content"]: token["id"] for token in described["added_tokens"]}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in described["model"]["merges"]]
         self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
@@ -47,7 +48,7 @@ class WordBpe:
         occurrences, counts = _words_of(texts)
         release_memory()
         words = occurrences.dictionary
-        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN}*$")
         for special in self._specials:
             is_plain = pc.and_not(is_plain, pc.match_substring(words, special))
         encoded = self._by_replay(words.filter(is_plain)), self._by_library(words.filter(pc.invert(is_plain)))
@@ -60,7 +61,7 @@ class WordBpe:
     def _by_replay(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut all words into pieces in one search, in which a space marks the end of each, and encode the pieces."""
         spaced, _ = binary_values(pc.binary_join_element_wise(words.cast(pa.string()), "", " "))
-        pieces = pa.array(regex.findall(f"{self._pattern}| ", spaced.tobytes().decode().lower()), pa.string())
+        pieces = pa.array(re.findall(f"{self._pattern}| ", spaced.tobytes().decode().lower()), pa.string())
         is_piece = pc.not_equal(pieces, " ")
         counts = np.diff(np.flatnonzero(~is_piece.to_numpy(zero_copy_only=False)), prepend=-1) - 1
         pieces = pieces.filter(is_piece).dictionary_encode()
@@ -83,6 +84,13 @@ def _words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return split.flatten().dictionary_encode(), split.value_lengths().to_numpy()
 
 
+def _for_plain_words(pattern: str) -> str:
+    """``pattern`` with the Unicode classes in its sets spelled out, for the ``re`` module, which is the faster one."""
+    plain = "".join(re.findall(_PLAIN, "".join(map(chr, range(0x10000)))))
+    unicode_class = r"(?<=\[[^][]*)\\p\{\w+\}"
+    return regex.sub(unicode_class, lambda named: re.escape("".join(regex.findall(named[0], plain))), pattern)
+
+
 def _byte_letters() -> list[str]:
     """How the vocabulary spells each byte: printable ones as themselves, the others in order from U+0100 on."""
     substitutes = iter(range(0x100, 0x200))
