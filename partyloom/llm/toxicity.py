@@ -1,7 +1,8 @@
 """Toxic passages, found the way that biologists find unusual stretches in a sequence.
 
 1. A word scores its log-odds of standing in a toxic rather than a clean text, smoothed by a Dirichlet prior
-   (Monroe, Colaresi and Quinn, 2008). Words whose counts prove nothing are pooled, and score slightly below zero.
+   (Monroe, Colaresi and Quinn, 2008). A word whose counts prove nothing takes the score of its stem, so that the rare
+   forms of an inflected word count too. All other words are pooled, and score slightly below zero.
 2. One scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999). So a passage is found
    wherever it lies, and no amount of clean text around it averages it away.
 3. In ``n`` clean words, about ``K n exp(-lambda s)`` segments reach a score ``s`` by chance (Karlin and Altschul,
@@ -31,6 +32,8 @@ from partyloom.storage.scratch import Store, temporary_tables
 
 # Words are hashed to this many bits, which bounds the model however large the vocabulary is.
 WORD_BITS = 24
+# The stem of a word is its first so many letters. Stems are counted like words.
+STEM_LETTERS = 6
 # The prior counts as so many occurrences of each word, shared between the classes in proportion to their size.
 PRIOR_COUNT = 1.0
 # A word is telling, and has a score of its own, if toxic texts have it at least MIN_RATIO times as often, and the
@@ -82,14 +85,12 @@ class WordScores:
     ordinary: float
 
     def segments(self, words: np.ndarray) -> list[tuple[int, int, float]]:
-        """The maximal segments of a text, given the hashes of its words."""
+        """The maximal segments of a text, given a row with the hashes of its words and one with those of their stems."""
         places = self.words.searchsorted(words)
-        telling = np.flatnonzero(self.words.take(places) == words)
-        if not telling.size:
+        telling = self.words.take(places) == words
+        if not telling.any():
             return []
-        scores = np.full(len(words), self.ordinary)
-        scores[telling] = self.log_odds[places[telling]]
-        return maximal_segments(scores)
+        return maximal_segments(np.select(telling, self.log_odds.take(places, mode="clip"), self.ordinary))
 
 
 @dataclass(frozen=True)
@@ -222,7 +223,7 @@ def _scored(text: str, folding: np.ndarray, model: ToxicityModel, significance:
 
 
 def _words(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, start and end of each run of letters and digits."""
+    """The hashes of all runs of letters and digits and of their stems, and where the runs start and end."""
     letters = folding.take(code_points(f" {text} "))
     in_word = letters > 0
     starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
@@ -231,7 +232,11 @@ def _words(text: str, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     mixed = (letters[in_word] + places * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
     mixed = (mixed ^ mixed >> 15) * np.uint32(0xC2B2AE35)
     mixed ^= mixed >> 13
-    return np.add.reduceat(mixed, bounds[:-1], dtype=np.uint32) >> (32 - WORD_BITS), starts, ends
+    sums = np.append(np.uint32(0), mixed.cumsum(dtype=np.uint32))
+    words, stems = np.diff(sums[bounds]), sums.take(bounds[:-1] + STEM_LETTERS, mode="clip") - sums[bounds[:-1]]
+    # Its inverted hash sets a stem apart from the word that is spelled like it. A shorter word is its own stem.
+    stems = np.where(ends - starts >= STEM_LETTERS, ~stems, words)
+    return np.stack([words, stems]) >> (32 - WORD_BITS), starts, ends
 
 
 def _lexicon(examples: DataFrame, stored: Store) -> Lexicon:
@@ -260,4 +265,4 @@ def _left_out(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[p
         texts = [_words(text, folding)[0] for text in batch["text"].to_pylist()]
         segments = [scores[label].segments(words) for label, words in zip(batch["toxic"].to_pylist(), texts)]
         sums = pa.array([[segment[2] for segment in each] for each in segments], pa.list_(pa.float64()))
-        yield pa.record_batch({"toxic": batch["toxic"], "n": list(map(len, texts)), "sums": sums})
+        yield pa.record_batch({"toxic": batch["toxic"], "n": [words.shape[1] for words in texts], "sums": sums})

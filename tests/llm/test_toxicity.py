@@ -71,6 +71,23 @@ def test_passages_are_found_anywhere_in_a_very_long_text(spark, model):
     assert toxic.score > 0.7 > clean.score and not clean.passages
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem_unless_clean_words_share_it(spark):
+    chance = random.Random(4)
+    endings = sorted(set(vocabulary(chance, 400)))
+    chance.shuffle(endings)
+
+    def text(*beginnings: str) -> str:
+        return " ".join([prose(chance, WORDS, 60), *(beginning + endings.pop() for beginning in beginnings)])
+
+    toxic = [text("grumble", "grumble", "grumble") + " snarkfiend" for _ in range(40)]
+    clean = [text("snarkf") for _ in range(160)]
+    labels = spark.createDataFrame([(number, int(number < 40)) for number in range(200)], LABELS)
+    model = toxicity.fit(documents(spark, enumerate(toxic + clean)), labels)
+    unseen = [text("grumble", "grumble", "grumble"), text() + " snarkfiend" * 3, text("snarkf", "snarkf", "snarkf")]
+    found = sorted(toxicity.score(documents(spark, enumerate(unseen)), model).collect())
+    assert [row.score >= 0.7 for row in found] == [True, True, False]
+
+
 def test_odd_rows_are_scored_as_clean_and_kept_whole(spark, model):
     found = toxicity.score(documents(spark, ODD_ROWS), model).collect()
     assert Counter(row.doc_id for row in found if 0 <= row.score < 0.1) == Counter(doc_id for doc_id, _ in ODD_ROWS)
