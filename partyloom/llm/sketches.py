@@ -6,11 +6,12 @@ then holds a single paragraph gives its digest away, and taking that out of its
 bare. If more differs than the table can tell, both texts are sketched again with twice as many cells.
 
 A paragraph is a line that is not blank, without the white space around it. Order does not matter; repeats do.
+Its entry also holds its length and a hash of either end, by which a revised paragraph is told from a new one.
 """
 
 import base64
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,10 +26,17 @@ from partyloom.llm.corpus import document_id, whole_text
 
 # A table has one row of cells per hash function. Those of a fingerprint can tell about 20 differing paragraphs.
 HASHES, WIDTH = 4, 8
-# A cell adds up entries. From its lowest bit on, one holds a count of 1, a digest, a length, and a checksum of both.
-_DIGEST_AT, _LENGTH_AT, _CHECKSUM_AT, _CELL_BYTES = 32, 96, 128, 24
+# A paragraph is taken for a revision of another if they begin or end with the same so many characters.
+END_CHARS = 24
+# From its lowest bit on, a paragraph's key holds its digest, its length, and hashes of its opening and its closing.
+_LENGTH_AT, _OPENING_AT, _CLOSING_AT, _KEY_BYTES = 64, 96, 128, 20
+# A cell adds up entries. Each holds a count of 1, a key, and a checksum of the key.
+_KEY_AT, _CHECKSUM_AT, _CELL_BYTES = 32, 192, 32
 _CELL_MASK, _LOW_32, _LOW_64 = (1 << 8 * _CELL_BYTES) - 1, (1 << 32) - 1, (1 << 64) - 1
-_DIFFERENCE = "likeness double, removed array<string>, added array<string>, cells int"
+_DIFFERENCE = (
+    "likeness double, removed array<string>, added array<string>, revised array<struct<old string, new string>>, "
+    "cells int"
+)
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,7 @@ class Sketch:
                 continue
             sign = 1 if cell & _LOW_32 == 1 else -1
             cell = sign * cell & _CELL_MASK
-            key = cell % (1 << _CHECKSUM_AT) >> _DIGEST_AT
+            key = cell % (1 << _CHECKSUM_AT) >> _KEY_AT
             entry, places = _entry(key, len(cells) // HASHES)
             if entry == cell:
                 found[sign].append(key)
@@ -75,7 +83,7 @@ class Fingerprint:
 
     @classmethod
     def of(cls, keys: Sequence[int]) -> "Fingerprint":
-        return cls(Sketch.of(keys), _characters(keys))
+        return cls(Sketch.of(keys), sum(map(_length, keys)))
 
     @classmethod
     def parse(cls, written: str) -> "Fingerprint":
@@ -90,9 +98,12 @@ class Fingerprint:
 
 
 def paragraph_keys(text: str) -> list[int]:
-    """Each paragraph's length and digest as one number. The digest is its XXH64, seeded with its earlier repeats."""
+    """Each paragraph as one number. The digest in it is the paragraph's XXH64, seeded with its earlier repeats."""
     return [
-        len(paragraph) << 64 | xxhash.xxh64_intdigest(paragraph.encode(), repeat)
+        xxhash.xxh64_intdigest(paragraph.encode(), repeat)
+        | len(paragraph) << _LENGTH_AT
+        | xxhash.xxh32_intdigest(paragraph[:END_CHARS].encode()) << _OPENING_AT
+        | xxhash.xxh32_intdigest(paragraph[-END_CHARS:].encode()) << _CLOSING_AT
         for paragraph, repeats in Counter(filter(None, map(str.strip, text.split("\n")))).items()
         for repeat in range(repeats)
     ]
@@ -102,8 +113,9 @@ def compare_versions(docs: DataFrame, versions: Sequence[str] = ()) -> DataFrame
     """``doc_id``, the ``n_chars`` and ``fingerprint`` of ``text``, and how each text column in ``versions`` differs.
 
     Each version becomes a struct of its name: its own ``fingerprint`` and ``sha256``, the sorted digests of the
-    paragraphs ``removed`` and ``added``, the ``cells`` that it took to tell, and the ``likeness``, which is the share
-    of the characters of both versions' paragraphs that lie in shared ones.
+    paragraphs ``removed`` and ``added``, the pairs among them that look ``revised``, the ``cells`` that it took to
+    tell, and the ``likeness``. That is the share of the characters of both versions' paragraphs that lie in shared
+    ones. A sketch cannot tell how much a revision changed, so such a pair counts as sharing half of the shorter one.
 
     A null text is empty, and two texts without paragraphs are alike. Every row gives one row, also a repeated one
     or one without an id. A fingerprint has the same size for a text of any length. Nothing is shuffled.
@@ -158,21 +170,46 @@ def _compared(row: dict, versions: Sequence[str]) -> dict:
 
 
 def _described(old: Fingerprint, new: Fingerprint, removed: list[int], added: list[int], width: int) -> dict:
+    revised = _revisions(removed, added)
+    differing = sum(map(_length, removed + added)) - sum(min(map(_length, pair)) for pair in revised.items())
     return {
-        "likeness": 1 - _characters(removed + added) / max(old.characters + new.characters, 1),
-        "removed": sorted(f"{key & _LOW_64:016x}" for key in removed),
-        "added": sorted(f"{key & _LOW_64:016x}" for key in added),
+        "likeness": 1 - differing / max(old.characters + new.characters, 1),
+        "removed": sorted(map(_digest, removed)),
+        "added": sorted(map(_digest, added)),
+        "revised": [{"old": _digest(key), "new": _digest(revised[key])} for key in sorted(revised, key=_digest)],
         "cells": HASHES * width,
     }
 
 
-def _characters(keys: Iterable[int]) -> int:
-    return sum(key >> (_LENGTH_AT - _DIGEST_AT) for key in keys)
+def _revisions(removed: list[int], added: list[int]) -> dict[int, int]:
+    """Pair removed with added keys, each at most once: by their openings, then by their closings, longest first."""
+    revised: dict[int, int] = {}
+    for end_at in (_OPENING_AT, _CLOSING_AT):
+        by_end = defaultdict(list)
+        for key in _by_length(set(added).difference(revised.values())):
+            by_end[key >> end_at & _LOW_32].append(key)
+        for key in reversed(_by_length(set(removed).difference(revised))):
+            if partners := by_end.get(key >> end_at & _LOW_32):
+                revised[key] = partners.pop()
+    return revised
+
+
+def _by_length(keys: Iterable[int]) -> list[int]:
+    """Keys by length, and then by digest."""
+    return sorted(keys, key=lambda key: key % (1 << _OPENING_AT))
+
+
+def _digest(key: int) -> str:
+    return f"{key & _LOW_64:016x}"
+
+
+def _length(key: int) -> int:
+    return key >> _LENGTH_AT & _LOW_32
 
 
 def _entry(key: int, width: int) -> tuple[int, list[int]]:
     """What a key adds to a cell, and its cell in each row. Each width places keys afresh, so a retry is independent."""
-    data = key.to_bytes(12)
+    data = key.to_bytes(_KEY_BYTES)
     mixed = xxhash.xxh3_128_intdigest(data, width)
     places = [row * width + (mixed >> 32 * row) % width for row in range(HASHES)]
-    return 1 | key << _DIGEST_AT | xxhash.xxh3_64_intdigest(data) << _CHECKSUM_AT, places
+    return 1 | key << _KEY_AT | xxhash.xxh3_64_intdigest(data) << _CHECKSUM_AT, places

@@ -39,6 +39,26 @@ def test_every_differing_paragraph_is_recovered_if_need_be_with_larger_tables(sp
     assert found[0].new.cells == HASHES * WIDTH < 900 < found[1].new.cells
 
 
+def test_a_paragraph_that_keeps_either_end_is_revised_and_counts_as_half_shared(spark):
+    chance = random.Random(8)
+    words = vocabulary(chance)
+    a, b, c, d = (prose(chance, words, 50).replace(" ", "")[:100] for _ in range(4))
+    cases = [
+        (a + b, a + c, [(a + b, a + c)], 0.5),
+        (a + b, c + b, [(a + b, c + b)], 0.5),
+        (a + b + c, a + d + c, [(a + b + c, a + d + c)], 0.5),
+        (a + b, c + d, [], 0),
+        (a + b, f"{a}\n{a + c}\n{d + b}", [(a + b, a + c)], 200 / 700),
+        (f"{d}\n{a + b}", f"{a}\n{d}", [(a + b, a)], 300 / 500),
+    ]
+    rows = [(number, old, new) for number, (old, new, _, _) in enumerate(cases)]
+    found = sorted(compare_versions(documents(spark, rows, "new"), ["new"]).collect())
+
+    for row, (_, _, revised, likeness) in zip(found, cases, strict=True):
+        assert row.new.revised == [tuple(xxhash.xxh64_hexdigest(text.encode()) for text in pair) for pair in revised]
+        assert math.isclose(row.new.likeness, likeness, abs_tol=1e-12)
+
+
 def test_stored_fingerprints_tell_small_differences_without_the_texts(spark):
     old, few, many = ("\n".join(map(str, range(first, first + 500))) for first in (100, 101, 300))
     old, few, many = (str(Fingerprint.of(paragraph_keys(text))) for text in (old, few, many))
