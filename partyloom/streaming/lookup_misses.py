@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partyloom.operators.grouping import aggregate_by
+from partyloom.operators.hot_keys import KeySample
 from partyloom.operators.joins import lookup_join, mark_matches, semi_join
 from partyloom.plans.lookup import is_reject, reject_reason, with_trimmed_keys
 from partyloom.plans.parties import with_account
@@ -27,20 +28,22 @@ def start_lookup_misses(
     """Keep the work list current as contracts arrive; ``lookup`` stands still.
 
     Contracts are counted before they meet the lookup, so a reference is looked up once per batch,
-    however many contracts share it. A batch stores totals, so storing it twice does no harm.
+    however many contracts share it. A group with very many accounts is spread over tasks.
+    A batch stores totals, so storing it twice does no harm.
     """
     spark = contracts.sparkSession
     table = work_list(spark, output_dir)
     entries = aggregate_by(with_trimmed_keys(lookup), ACCOUNT, F.max("group_name").alias("group_name"))
     entries = replace_table(entries.withColumn("has_entry", F.lit(True)), child(output_dir, "prepared", "entries"))
+    entry_sample = KeySample(entries.select(*ACCOUNT), ACCOUNT)
 
     def store_misses(batch: DataFrame, _: int) -> None:
         # The stream's own session has no adaptive execution, so the batch is read back by the caller's.
         with temporary_tables(spark) as stored:
             references = stored(batch)
-            nearby = semi_join(entries, references, ["group_no"])
+            nearby = semi_join(entries, references, ["group_no"], entry_sample)
             misses = lookup_join(references, nearby, ACCOUNT).where(is_reject())
-            misses = mark_matches(misses, nearby, ["group_no"], "has_group")
+            misses = mark_matches(misses, nearby, ["group_no"], "has_group", KeySample(references, ACCOUNT))
             table.merge(misses.select(*ACCOUNT, reject_reason().alias("reason"), "stub_rows"))
 
     counts = with_account(contracts).groupBy(*ACCOUNT).agg(F.count("*").alias("stub_rows"))

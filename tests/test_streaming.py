@@ -105,7 +105,10 @@ def test_a_message_counts_once_on_the_utc_day_of_its_arrival(spark, tmp_path, st
     assert bag(lateness_table(spark, output).read()) == Counter(expected)
 
 
-def test_the_work_list_has_each_unnamed_reference_with_its_reason(spark, tmp_path, stop_at):
+@pytest.mark.parametrize("is_salted", [False, True])
+def test_the_work_list_has_each_unnamed_reference_with_its_reason(spark, tmp_path, stop_at, request, is_salted):
+    if is_salted:
+        request.getfixturevalue("as_if_large")
     lookup = [(" G1 ", "A", "Named"), ("G1", "A", None), ("G1", "B", None), ("G2", None, "Whole"), ("G3", " ", "Blank")]
     lookup = stored_export(spark, store_tables(tmp_path / "tables", group_lookup=lookup)).lookup
     batches = ["G1:A", "G1:B", "G9:A:B", None], ["G1:B", "G1: A", "G2", "G3"], ["G1:B", "G9:A:B"]
