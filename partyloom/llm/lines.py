@@ -1,11 +1,12 @@
 """Removing lines that repeat anywhere in the corpus, exactly or with small changes, using Spark's own functions.
 
-1. Each line is normalised and gets a SimHash of its distinct words, weighted by their length. If repeats
-   counted, a few frequent words would give all long lines nearly the same fingerprint.
-2. A join of the distinct lines on pigeonhole blocks finds the few that have a close fingerprint beside them.
-   Only the texts of these *suspects* are fetched.
-3. Suspects are verified by edit similarity, first against the commonest line of each block. That unites the
-   countless variants of a piece of boilerplate at linear cost. Close pairs that are still apart follow.
+1. Each distinct line is normalised and cut into overlapping runs of characters, its *grams*.
+2. Two lines are compared if they share a gram at places that the allowed edits can bring together. Short lines
+   use all their grams, and these are so narrow that one survives any allowed edits. Among longer lines nearly all
+   pairs share such a gram, so they use wider ones: the first, the last and those with the least hashes.
+3. Pairs are verified by edit similarity. Where many lines share a gram, they first meet one of them, its hub,
+   which unites the countless variants of a piece of boilerplate at linear cost. All pairs that are still apart
+   follow, so whether two lines are linked never depends on the rest of the corpus.
 4. Of each connected group of lines, the first occurrence stays.
 
 Lines are known by a 64-bit hash, so among 10**12 distinct ones about one in 20 million is mistaken for another.
@@ -13,12 +14,10 @@ Lines are known by a 64-bit hash, so among 10**12 distinct ones about one in 20
 
 from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partyloom.llm.corpus import carrying_rows, identity, rewritten, texts_of
-from partyloom.llm.pigeonhole import block_masks, buckets
-from partyloom.llm.votes import word_simhashes
 from partyloom.operators.components import component_labels
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.hot_keys import KeySample
@@ -28,33 +27,37 @@ from partyloom.storage.scratch import Store, materialize, temporary_tables
 
 # So many hashes, about 16 MB, may be broadcast to pick texts out of the corpus. More are joined by a shuffle.
 MAX_BROADCAST_HASHES = 1_000_000
-# Shuffling a fingerprint takes about as long as comparing it with this many others.
-_ROW_COST = 60
-_PIECE_CHARS = 128
+# The width of the grams of a pair whose longer line has more than so many characters, unless it is searched exactly.
+_WIDTHS = {0: 9, 64: 12, 128: 14}
+# About so many grams of a long line are used. If a share s of all survive, none of them does once in exp(32 * s) times.
+_GRAMS = 32
+# More lines with one gram than this meet its hub first. That changes the work, and never the groups.
+_CROWD = 16
+_PIECE_CHARS, _LONG_CHARS = 128, 2048
 _PLACE = ("id", "version", "line_no")
 
 
-def deduplicate_lines(docs: DataFrame, radius: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, *, min_similarity: float = 0.8, exact_chars: int = 40) -> DataFrame:
     """``docs`` with just one line of each group of similar ones left in ``text``, plus ``n_lines`` and ``n_removed``.
 
     Two lines are similar if, once normalised, they are at most ``1 - min_similarity`` of the longer one's length
-    apart in edits. Similar lines are always linked if their fingerprints differ in at most ``radius`` bits, and
-    dissimilar ones never. A word weighs less in a long line, so a changed word is forgiven more often there.
+    apart in edits. Dissimilar lines are never linked, and similar ones of up to ``exact_chars`` characters always,
+    in time that grows with the square of their number. A longer pair is missed about once in 3,000 times if the
+    edits spare a quarter of its grams, and more often if they are strewn so evenly that hardly any gram survives.
     The line that stays is the earliest one of the least ``doc_id``, with null ids last.
 
     Every row is kept, even if no line is left. Lines without words stay, and so does a null text, which has no
     lines. Rows equal in id and text count as one document and get the same result. Other columns pass unchanged.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     with temporary_tables(docs.sparkSession) as stored:
-        texts = with_computed(texts_of(docs), identity(F.col("text")))
-        words = F.array_distinct(_words(F.col("line")))
-        occurrences = stored(word_simhashes(_lines(texts), words, [*_PLACE, "node"]))
-        copies, holder = F.count("*").alias("copies"), F.min("version").alias("version")
-        distinct = stored(occurrences.groupBy("node", "fingerprint").agg(copies, holder))
-        suspects = stored(_suspects(distinct, radius))
-        wording = _picked(_lines(_picked(texts, suspects, "version")), suspects, "node")
-        wording = stored(wording.select("node", "line").distinct().withColumn("line", normalised(F.col("line"))))
-        linked = _groups(suspects, wording, radius, min_similarity, stored)
+        lines = _lines(with_computed(texts_of(docs), identity(F.col("text"))))
+        occurrences = stored(lines.drop("line"))
+        distinct = lines.groupBy("node", F.col("line").alias("written")).agg(F.count("*").alias("copies"))
+        distinct = with_computed(distinct, {"line": normalised(F.col("written"))})
+        distinct = stored(distinct.where("line != ''").drop("written"))
+        linked = _groups(_shared_grams(distinct, min_similarity, exact_chars, stored), distinct, min_similarity, stored)
         removals = materialize(_removals(occurrences, distinct, linked, stored), "removals")
 
     rows = carrying_rows(docs).withColumns(identity(F.col("text"))).drop("text")
@@ -75,19 +78,28 @@ def are_similar(line: Column, other: Column, min_similarity: float) -> Column:
     """Whether two texts are at most ``1 - min_similarity`` of the longer one's length apart in edits.
 
     Comparing them word by word, or piece by piece, takes linear time and can only overstate the distance. That
-    settles most similar pairs, and only the others need the whole table of edits.
+    settles most similar pairs, and only the others need the whole table of edits. Cutting equally much off both
+    texts can only understate the distance, which settles most dissimilar pairs by their beginnings.
     """
     longer = F.greatest(F.length(line), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
+    cut = F.greatest(longer - F.ceil(1.5 * allowed).cast("int") - 4, F.lit(0))
+    beginnings = [F.left(text, F.length(text) - cut) for text in (line, other)]
+    begin_alike = (longer > _LONG_CHARS) | (F.call_function("levenshtein", *beginnings, allowed) >= 0)
     words = [F.split(text, " ") for text in (line, other)]
     pieces = [F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0) for text in (line, other)]
-    return (F.abs(F.length(line) - F.length(other)) <= allowed) & (
+    may_be_similar = (F.abs(F.length(line) - F.length(other)) <= allowed) & begin_alike
+    return may_be_similar & (
         (_edits_in_step(*words) + F.abs(F.size(words[0]) - F.size(words[1])) <= allowed)
         | (_edits_in_step(*pieces) <= allowed)
         | (F.call_function("levenshtein", line, other, allowed) >= 0)
     )
 
 
+def _allowed_edits(longer: Column, min_similarity: float) -> Column:
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+
 def _edits_in_step(parts: Column, other_parts: Column) -> Column:
     def edits(one: Column, two: Column) -> Column:
         return F.when(one == two, 0).otherwise(F.levenshtein(F.concat_ws("", one), F.concat_ws("", two)))
@@ -106,17 +118,39 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.withColumn("node", F.xxhash64("line"))
 
 
-def _distance() -> Column:
-    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_fingerprint")))
+def _grams(distinct: DataFrame, min_similarity: float, exact_chars: int) -> DataFrame:
+    """Each ``node`` with the hash of each ``gram`` that it uses, and its ``place`` in half characters off the middle.
 
-
-def _suspects(distinct: DataFrame, radius: int) -> DataFrame:
-    """The lines that have another within the ``radius``. A line's search ends with the first one that it finds."""
-    masks = block_masks(radius, distinct.count(), _ROW_COST)
-    members = distinct.select("node", "fingerprint", buckets("fingerprint", masks))
-    others = members.toDF("other", "other_fingerprint", "other_bucket")
-    is_close = F.expr("bucket = other_bucket AND node != other") & (_distance() <= radius)
-    return distinct.join(members.join(others, is_close, "semi").select("node").distinct(), "node", "semi")
+    Padded, a line of n characters has n + 1 narrow grams. An edit spoils at most as many as they are wide.
+    """
+    narrow = int(1 / max(1 - min_similarity, 1 / (exact_chars + 1)) + 1e-9)
+    starts = [max(start, exact_chars) for start in _WIDTHS]
+    tiers = [(0, exact_chars, narrow, narrow, True)]
+    tiers += [(*tier, 2, False) for tier in zip(starts, [*starts[1:], 2**31 - 1], _WIDTHS.values())]
+    tiers = F.array(*(F.struct(*map(F.lit, tier)) for tier in tiers if tier[0] < tier[1]))
+    chars, width, padding, at = map(F.col, ("chars", "width", "padding", "at"))
+
+    rows = distinct.withColumn("chars", F.length("line"))
+    rows = rows.select("*", F.inline(tiers).alias("above", "up_to", "width", "padding", "is_exact"))
+    # A line also takes part in the tiers of all longer lines that it may be similar to.
+    rows = rows.where((chars <= F.col("up_to")) & (F.floor(chars / min_similarity + 1e-6) > F.col("above")))
+    before = F.shiftright(padding, 1)
+    padded = F.concat(F.repeat(F.lit("\n"), before), "line", F.repeat(F.lit("\n"), padding - before))
+    # With four bytes for every character, a gram is found without reading all that comes before it.
+    computed = {"coded": F.encode(padded, "UTF-32"), "last": F.greatest(chars + padding - width, F.lit(0))}
+    rows = with_computed(rows, computed | {"share": F.when(F.col("is_exact"), 1.0).otherwise(_GRAMS / chars)})
+    rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), "last")))
+    rows = rows.withColumn("gram", F.xxhash64(F.substring("coded", 4 * at + 1, 4 * width)))
+    rows = rows.where((F.col("gram") * 2.0**-64 + 0.5 <= F.col("share")) | (at == 0) | (at == F.col("last")))
+    return rows.select("gram", "node", "chars", (2 * at - chars).alias("place"))
+
+
+def _shared_grams(distinct: DataFrame, min_similarity: float, exact_chars: int, stored: Store) -> DataFrame:
+    """The ``_grams`` that occur more than once. They are sorted in two halves, which halves the disk that it takes."""
+    grams, holders = _grams(distinct, min_similarity, exact_chars), F.count("*").over(Window.partitionBy("gram"))
+    halves = [grams.where(F.col("gram").bitwiseAND(1) == half).withColumn("holders", holders) for half in (0, 1)]
+    even, odd = (stored(half.where("holders > 1")) for half in halves)
+    return even.union(odd)
 
 
 def _picked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -124,42 +158,36 @@ def _picked(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hashes) if wanted.count() <= MAX_BROADCAST_HASHES else hashes, key, "semi")
 
 
-def _groups(suspects: DataFrame, wording: DataFrame, radius: int, min_similarity: float, stored: Store) -> DataFrame:
-    """Each suspect ``node`` with the ``label`` of its connected group."""
+def _groups(grams: DataFrame, distinct: DataFrame, min_similarity: float, stored: Store) -> DataFrame:
+    """Each ``node`` that is linked to another, with the ``label`` of its connected group."""
+    allowed = _allowed_edits(F.greatest("chars", "other_chars"), min_similarity)
+    # The texts before a gram and those after it each need as many edits as their lengths differ.
+    least_edits = F.expr("greatest(abs(chars - other_chars), abs(place - other_place))")
+    own, others = ("gram", "node", "chars", "place"), ("gram", "other", "other_chars", "other_place")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = inner_join(pairs.where("node != other").distinct(), wording, ["node"])
-        pairs = inner_join(pairs, wording.toDF("other", "other_line"), ["other"])
+    def verified(pairs: DataFrame, *kept: str) -> DataFrame:
+        pairs = stored(pairs.where(least_edits <= allowed).select("node", "other", *kept).distinct())
+        suspects = stored(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
+        wording = stored(_picked(distinct.select("node", "line"), suspects, "node"))
+        pairs = inner_join(inner_join(pairs, wording, ["node"]), wording.toDF("other", "other_line"), ["other"])
         return pairs.where(are_similar(F.col("line"), F.col("other_line"), min_similarity))
 
-    # Variants of a line spread beyond the radius, so the hubs of single blocks reach further. With very many
-    # suspects these hubs are too few, and the smaller buckets of a finer layout add theirs.
-    blocks, masks = block_masks(radius, 0, _ROW_COST), block_masks(radius, suspects.count(), _ROW_COST)
-    spokes = _spokes(suspects, blocks, 4 * radius)
-    if masks != blocks:
-        spokes = spokes.union(_spokes(suspects, masks, radius))
-    labelled = suspects.join(component_labels(verified(spokes), stored), "node", "left")
-    labelled = stored(labelled.selectExpr("node", "fingerprint", "coalesce(label, node) AS label"))
-
-    # Of two lines in different groups, at least one is outside the largest group of their bucket.
-    members = labelled.select("*", buckets("fingerprint", masks))
-    sizes = members.groupBy("bucket", "label").count()
-    largest = aggregate_by(sizes, ["bucket"], F.max(F.struct("count", "label"))["label"].alias("largest"))
-    outsiders = inner_join(members, largest, ["bucket"]).where("label != largest")
-    pairs = inner_join(outsiders, members.toDF("other", "other_fingerprint", "other_label", "bucket"), ["bucket"])
-    pairs = pairs.where((F.col("label") != F.col("other_label")) & (_distance() <= radius))
-    bridges = verified(pairs.select("node", "other", "label", "other_label")).select("label", "other_label")
-    merged = component_labels(bridges.toDF("node", "other"), stored).toDF("label", "merged")
-    labelled = lookup_join(labelled, merged, ["label"], KeySample(labelled, ["node"]))
-    return labelled.selectExpr("node", "coalesce(merged, label) AS label")
-
-
-def _spokes(suspects: DataFrame, masks: list[int], reach: int) -> DataFrame:
-    """Each ``node`` with the commonest line of each of its buckets, as ``other``, if that is within ``reach`` bits."""
-    members = suspects.select("*", buckets("fingerprint", masks))
-    hubs = aggregate_by(members, ["bucket"], F.max(F.struct("copies", "node", "fingerprint")).alias("hub"))
-    hubs = hubs.selectExpr("bucket", "hub.node AS other", "hub.fingerprint AS other_fingerprint")
-    return inner_join(members, hubs, ["bucket"]).where(_distance() <= reach).select("node", "other")
+    few, crowded = (grams.where(f"holders {sign} {_CROWD}").select(*own) for sign in ("<=", ">"))
+    pairs = few.join(few.toDF(*others), "gram").where("node < other")
+    hubs = aggregate_by(crowded, ["gram"], F.min(F.struct(*own[1:])).alias("hub")).select("gram", "hub.*")
+    spokes = inner_join(crowded, hubs.toDF(*others), ["gram"]).where("node != other")
+    labels = stored(component_labels(verified(pairs.unionByName(spokes)), stored))
+
+    # Of two lines in different groups, at least one is outside the largest group of their gram.
+    members = stored(lookup_join(crowded, labels, ["node"]).selectExpr(*own, "coalesce(label, node) AS label"))
+    sizes = members.groupBy("gram", "label").count()
+    largest = aggregate_by(sizes, ["gram"], F.max(F.struct("count", "label"))["label"].alias("largest"))
+    outsiders = inner_join(members, largest, ["gram"]).where("label != largest")
+    pairs = inner_join(stored(outsiders), members.toDF(*others, "other_label"), ["gram"])
+    bridges = verified(pairs.where("label < other_label OR other_label = largest"), "label", "other_label")
+    merged = stored(component_labels(bridges.selectExpr("label AS node", "other_label AS other"), stored))
+    followed = lookup_join(labels, merged.toDF("label", "merged"), ["label"], KeySample(labels, ["node"]))
+    return followed.selectExpr("node", "coalesce(merged, label) AS label").union(merged).distinct()
 
 
 def _removals(occurrences: DataFrame, distinct: DataFrame, linked: DataFrame, stored: Store) -> DataFrame:

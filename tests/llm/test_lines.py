@@ -18,6 +18,19 @@ def plain_simhash(words: list[str]) -> int:
     return sum(1 << bit for bit in range(64) if sum(w if value >> bit & 1 else -w for value, w in votes) > 0)
 
 
+def kept_lines(spark, texts: list[str], **settings) -> set[int]:
+    done = lines.deduplicate_lines(documents(spark, enumerate(texts)), **settings)
+    return {row.doc_id for row in done.collect() if row.text}
+
+
+def kept_by_all_pairs(spark, texts: list[str]) -> set[int]:
+    rows = documents(spark, enumerate(texts)).select("doc_id", "text")
+    pairs = rows.crossJoin(rows.toDF("other", "other_text")).where("doc_id < other")
+    allowed = F.expr("CAST(greatest(length(text), length(other_text)) DIV 5 AS INT)")
+    similar = pairs.where(F.call_function("levenshtein", "text", "other_text", allowed) >= 0)
+    return set(least_reachable(len(texts), similar.select("doc_id", "other").collect()))
+
+
 def test_packed_counters_give_the_plain_simhash(spark):
     chance = random.Random(8)
     words = [*vocabulary(chance, 50), "", "é" * 20]
@@ -61,9 +74,9 @@ def test_the_first_occurrence_stays_and_all_else_is_untouched(spark):
 
 
 def test_no_close_pair_survives_and_no_family_is_lost(spark, monkeypatch):
-    # These take the plan of a huge corpus: a shuffle to fetch texts, and keys of several blocks.
+    # These take the plan of a huge corpus: a shuffle to fetch texts, and a hub for every gram.
     monkeypatch.setattr(lines, "MAX_BROADCAST_HASHES", 0)
-    monkeypatch.setattr(lines, "_ROW_COST", 1e-4)
+    monkeypatch.setattr(lines, "_CROWD", 1)
     chance = random.Random(11)
     words, made = vocabulary(chance), []
     for family, size in enumerate([150, *[8] * 30, *[1] * 100]):
@@ -81,15 +94,36 @@ def test_no_close_pair_survives_and_no_family_is_lost(spark, monkeypatch):
     close = [(a, b) for a, b in similar if (prints[a] ^ prints[b]).bit_count() <= 3]
     assert set(least_reachable(len(made), similar)) <= kept <= set(least_reachable(len(made), close))
     assert len(kept) < len(made) - 100
+    assert kept == set(least_reachable(len(made), similar))
 
 
 def test_no_documents(spark):
     assert lines.deduplicate_lines(documents(spark, [])).isEmpty()
 
 
-def test_lines_that_harp_on_the_same_words_are_no_suspects(spark, count_rows):
+def test_lines_that_harp_on_the_same_words_go_only_if_similar(spark):
     chance = random.Random(14)
-    words, fetched = vocabulary(chance), count_rows(lines, "_suspects")
+    words = vocabulary(chance)
     texts = [prose(chance, words, 40) + " over and over" * 50 for _ in range(200)]
-    lines.deduplicate_lines(documents(spark, enumerate(texts)))
-    assert fetched.value == 0
+    expected = kept_by_all_pairs(spark, texts)
+    assert len(expected) == 198 and kept_lines(spark, texts) == expected
+
+
+def test_variants_of_every_length_go_as_if_all_pairs_were_compared(spark):
+    # Made-up lines, each with copies that have words replaced, a beginning cut off or deliberate typos.
+    chance = random.Random(15)
+    words, texts = vocabulary(chance, letters="abcdefghijklmnopéü語"), []
+    for size in [1, 2, 3, 5, 8, 12, 26, 60] * 6:
+        line = prose(chance, words, size)
+        reworded = " ".join(chance.choice(words) if at % 8 == 3 else word for at, word in enumerate(line.split()))
+        step = 5 if len(line) <= 40 else 25
+        mistyped = "".join("x" if at % step == step - 1 else char for at, char in enumerate(line))
+        texts += [line, reworded, line[len(line) // 6 :].strip(), mistyped]
+    assert kept_lines(spark, texts) == kept_by_all_pairs(spark, texts)
+
+
+def test_the_exact_search_reaches_as_far_as_it_is_asked_to(spark):
+    # A made-up line, and a copy with a deliberate typo in every fifth place.
+    line = prose(random.Random(16), vocabulary(random.Random(16)), 60)
+    mistyped = "".join("0" if at % 5 == 4 else char for at, char in enumerate(line))
+    assert kept_lines(spark, [line, mistyped], exact_chars=1000) == {0}
