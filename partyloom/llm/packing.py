@@ -2,7 +2,7 @@
 
 1. Documents are tokenized once into a stored table, and their words are counted over the whole corpus.
 2. They are dealt into shards of equal size by a MinHash of their words, so the more words two documents share,
-   the likelier they share a shard. A MinHash that very many documents have simply spans several shards.
+   the likelier they share a shard. Where very many documents have one MinHash, further ones order them.
 3. Each shard gets an inverted index. A seed document queries it by BM25, and the best unused neighbours fill
    the seed's window. The neighbour that is cut at the window's end seeds the next window with its rest.
 
@@ -29,7 +29,8 @@ STRETCH_BYTES = 20 << 20
 # Words are hashed to 32 bits. Documents are counted by the first bits of these, in a table of fixed size.
 _COUNTED_BITS = 21
 _ROUTES = 1 << 16
-_TOKENIZED = "doc_id bigint, ids binary, n_tokens bigint, n_words bigint, route int, counted array<bigint>"
+_MIN_HASHES = 3
+_TOKENIZED = "doc_id bigint, ids binary, n_tokens bigint, n_words bigint, route array<int>, counted array<bigint>"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "relevance double"
@@ -42,15 +43,15 @@ def pack(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = 1 << 21,
-    query_words: int = 32,
+    query_words: int | None = None,
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by ``end_id``, into pieces that fill sequences of ``window`` ids.
 
     One row per piece: ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``, its ``ids`` as
     little-endian unsigned 32-bit integers, its ``sequence_id`` and ``offset`` there, and the BM25 ``relevance`` for
-    which it was chosen (0 if it was not retrieved). A query consists of the ``query_words`` weightiest words that
-    the seed shares with other documents. Shards of more ``shard_tokens`` offer more neighbours, and need about
-    60 bytes of memory per token.
+    which it was chosen (0 if it was not retrieved). A query consists of all words that the seed shares with other
+    documents, or on request just the ``query_words`` weightiest. Shards of more ``shard_tokens`` offer more
+    neighbours, and need about 60 bytes of memory per token.
 
     Every row is packed, also a repeated one or one without an id. A null or empty text is just ``end_id``, and a
     long one runs over as many sequences as it needs. Ties go to the least ``doc_id``, so the result does not
@@ -60,9 +61,8 @@ def pack(
     words, id_type = WordHashes(tokenizer.ends_word, end_id), tokenizer.id_type
     tokenized = texts_of(docs).mapInArrow(lambda batches: _tokenized(batches, tokenizer, words, end_id), _TOKENIZED)
     tokenized = materialize(tokenized, "tokens")
-    routes = tokenized.groupBy("route").agg(F.count("*"), F.sum("n_tokens"), F.sum("n_words")).toArrow()
-    route, n_docs, n_tokens, n_words = (column.to_numpy() for column in routes.columns)
-    statistics = _statistics(tokenized, n_docs.sum(), n_words.sum())
+    n_docs, n_words = tokenized.agg(F.count("*"), F.sum("n_words")).first()
+    statistics = _statistics(tokenized, n_docs, n_words or 0)
 
     def packed(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
@@ -82,8 +82,7 @@ def pack(
         }
         return pa.table(pieces)
 
-    sharded = _sharded(tokenized, np.bincount(route, n_tokens, _ROUTES).astype(np.int64), shard_tokens)
-    return sharded.groupBy("shard").applyInArrow(packed, _PIECES)
+    return _sharded(tokenized, shard_tokens).groupBy("shard").applyInArrow(packed, _PIECES)
 
 
 class WordHashes:
@@ -124,7 +123,7 @@ class ShardIndex:
     """An inverted index over the postings of one shard."""
 
     def __init__(
-        self, word: np.ndarray, doc: np.ndarray, repeats: np.ndarray, statistics: Statistics, query_words: int
+        self, word: np.ndarray, doc: np.ndarray, repeats: np.ndarray, statistics: Statistics, query_words: int | None
     ) -> None:
         n_words, holders = np.bincount(doc, repeats), np.diff(run_bounds(word))
         # A word that just one document has cannot lead from it to another.
@@ -136,13 +135,22 @@ class ShardIndex:
         self._by_doc = doc.astype(np.min_scalar_type(len(n_words))).argsort(kind="stable")
         self._doc_bounds = offsets(np.bincount(doc, minlength=len(n_words))).tolist()
         self._query_words = query_words
+        # Adding a whole row of weights is faster than following the long list of a common word.
+        is_common = holders * 8 > len(n_words)
+        self._row = np.repeat(np.where(is_common, is_common.cumsum() - 1, -1).astype(np.int32), holders)
+        self._common, listed = np.zeros((is_common.sum(), len(n_words))), self._row >= 0
+        self._common[self._row[listed], doc[listed]] = self._weight[listed]
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of each document of the shard for the query that ``seed`` makes."""
         query = self._by_doc[self._doc_bounds[seed] : self._doc_bounds[seed + 1]]
-        query = query.take(self._weight.take(query).argsort(kind="stable")[-self._query_words :])
-        hits = ranges(self._list_start.take(query), self._list_length.take(query))
-        return np.bincount(self._doc.take(hits), self._weight.take(hits), len(self._doc_bounds) - 1)
+        if self._query_words is not None:
+            query = query.take(self._weight.take(query).argsort(kind="stable")[-self._query_words :])
+        rows = self._row.take(query)
+        rare = query[rows < 0]
+        hits = ranges(self._list_start.take(rare), self._list_length.take(rare))
+        scores = self._common[rows[rows >= 0]].sum(axis=0)
+        return scores + np.bincount(self._doc.take(hits), self._weight.take(hits), len(scores))
 
 
 def fill_windows(lengths: list[int], index: ShardIndex, window: int) -> Iterator[tuple[int, int, int, float]]:
@@ -177,16 +185,24 @@ def _tokenized(
         for part in slices([rows], 1 << 19, "ids"):
             word, doc, repeats = words.postings(*binary_values(part["ids"], ids.dtype))
             np.add.at(holders, word >> (32 - _COUNTED_BITS), 1)
-            least = np.full(part.num_rows, np.iinfo(np.uint32).max, np.uint32)
-            np.minimum.at(least, doc, word)
             n_words.append(np.bincount(doc, repeats).astype(np.int64))
-            routes.append((least % _ROUTES).astype(np.int32))
+            routes.append(_routes(word, doc, part.num_rows))
         slots = np.flatnonzero(holders)
         counted = pa.ListArray.from_arrays([0] + [len(slots)] * rows.num_rows, holders[slots] << _COUNTED_BITS | slots)
-        columns = [*rows.columns, np.concatenate(n_words), np.concatenate(routes), counted]
+        route = pa.ListArray.from_arrays(np.arange(rows.num_rows + 1) * _MIN_HASHES, np.concatenate(routes).ravel())
+        columns = [*rows.columns, np.concatenate(n_words), route, counted]
         yield pa.record_batch(columns, [*rows.column_names, "n_words", "route", "counted"])
 
 
+def _routes(word: np.ndarray, doc: np.ndarray, n_docs: int) -> np.ndarray:
+    """A row of MinHashes for each document, each by another order of the words."""
+    least = np.full((_MIN_HASHES, n_docs), np.iinfo(np.uint32).max, np.uint32)
+    for row in least:
+        np.minimum.at(row, doc, word)
+        word = (word ^ word >> 15) * np.uint32(0x9E3779B1)
+    return (least.T % _ROUTES).astype(np.int32)
+
+
 def _statistics(tokenized: DataFrame, n_docs: int, n_words: int) -> Statistics:
     """Add up the counts of all stretches. What is collected is bounded by the size of the table."""
     entry = F.col("entry")
@@ -197,12 +213,29 @@ def _statistics(tokenized: DataFrame, n_docs: int, n_words: int) -> Statistics:
     return Statistics(np.log((int(n_docs) + 1) / (holders + 0.5)), n_words / max(n_docs, 1))
 
 
-def _sharded(tokenized: DataFrame, route_tokens: np.ndarray, shard_tokens: int) -> DataFrame:
-    """Lay the routes end to end, each as long as its tokens, and give each document a point within its route."""
-    bounds = offsets(route_tokens)
-    routes = pa.table({"route": np.arange(_ROUTES, dtype=np.int32), "begins": bounds[:-1], "tokens": route_tokens})
-    routes = tokenized.sparkSession.createDataFrame(routes.filter(route_tokens > 0))
-    point = F.col("begins") + F.pmod(F.xxhash64("doc_id", "ids"), F.col("tokens"))
+def _sharded(tokenized: DataFrame, shard_tokens: int) -> DataFrame:
+    """Lay the routes end to end, each as long as its tokens, and give each document a point within its route.
+
+    Every first MinHash gets a span, and so does a longer beginning of a route if it fills a noticeable part of a
+    shard. Within a span, documents with the same next MinHash get the same point. Only a crowd that agrees in all
+    is scattered. What is collected grows with the number of shards, not of documents.
+    """
+    beginnings = [F.slice("route", 1, depth + 1) for depth in range(_MIN_HASHES)]
+    sizes = tokenized.select(F.explode(F.array(*beginnings)).alias("path"), "n_tokens")
+    sizes = sizes.groupBy("path").agg(F.sum("n_tokens").alias("tokens"))
+    sizes = sizes.where((F.size("path") == 1) | (F.col("tokens") > shard_tokens // 64)).collect()
+    spans = dict(sorted((tuple(path), tokens) for path, tokens in sizes))
+    for path, tokens in sizes:
+        if len(path) > 1:
+            spans[tuple(path[:-1])] -= tokens
+    lengths = np.fromiter(spans.values(), np.int64)
+    bounds = offsets(lengths)
+    table = pa.table({"path": pa.array(list(spans), pa.list_(pa.int32())), "begins": bounds[:-1], "tokens": lengths})
+    table = F.broadcast(tokenized.sparkSession.createDataFrame(table.filter(lengths > 0)))
+
+    rows = tokenized.withColumn("point", F.lit(None).cast("bigint"))
+    for beginning, further in zip(beginnings, [*beginnings[1:], F.struct("doc_id", "ids")]):
+        point = F.coalesce(F.col("begins") + F.pmod(F.xxhash64(further), F.col("tokens")), "point").alias("point")
+        rows = rows.withColumn("path", beginning).join(table, "path", "left").select("doc_id", "ids", "route", point)
     even_size = int(bounds[-1] // (bounds[-1] // shard_tokens + 1) + 1)
-    shard = F.floor(point / even_size).alias("shard")
-    return tokenized.join(F.broadcast(routes), "route").select(shard, "doc_id", "ids")
+    return rows.select(F.floor(F.col("point") / even_size).alias("shard"), "doc_id", "ids")

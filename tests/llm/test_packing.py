@@ -90,6 +90,22 @@ def test_the_index_scores_by_bm25():
         assert math.isclose(score, (packing.K1 + 1) * sum(weights))
 
 
+def test_all_words_of_the_seed_choose_its_neighbour(spark, path):
+    words = list(dict.fromkeys(vocabulary(random.Random(5))))
+    stressed, plain, unrelated = words[:32], words[32:112], words[112:160]
+    texts = [" ".join(each) for each in (stressed * 3 + plain, stressed + unrelated, plain)]
+    pieces = packing.pack(documents(spark, enumerate(texts)), path, 1).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 2, 1]
+
+
+def test_further_minhashes_keep_kin_together_in_a_crowded_route(spark):
+    rows = [(number, b"", 10, [7, number % 2, number % 400]) for number in range(2000)]
+    tokenized = spark.createDataFrame(rows, "doc_id bigint, ids binary, n_tokens bigint, route array<int>")
+    placed = packing._sharded(tokenized, 5001).collect()
+    assert len({(row.doc_id % 400, row.shard) for row in placed}) == 400
+    assert all(350 < size < 650 for size in Counter(row.shard for row in placed).values())
+
+
 def test_no_documents_and_only_empty_ones(spark, path):
     assert packing.pack(documents(spark, []), path, 1).isEmpty()
     pieces = packing.pack(documents(spark, [(5, None)]), path, 1)
