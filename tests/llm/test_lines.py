@@ -127,3 +127,16 @@ def test_the_exact_search_reaches_as_far_as_it_is_asked_to(spark):
     line = prose(random.Random(16), vocabulary(random.Random(16)), 60)
     mistyped = "".join("0" if at % 5 == 4 else char for at, char in enumerate(line))
     assert kept_lines(spark, [line, mistyped], exact_chars=1000) == {0}
+
+
+def test_links_depend_neither_on_hubs_nor_on_unrelated_lines(spark, monkeypatch):
+    # Made-up lines with one opening. Deliberate typos leave each copy no other gram in common with its original.
+    chance = random.Random(17)
+    words, opening = vocabulary(chance), "posted under "
+    ends = [prose(chance, words, 20)[:44] + "z" for _ in range(110)]
+    copies = ["".join("0" if at % 6 == 2 else char for at, char in enumerate(end)) for end in ends[:10]]
+    texts = [opening + end for end in copies + ends]
+    assert kept_lines(spark, texts[:20]) == set(range(10))
+    for crowd in (1, len(texts)):
+        monkeypatch.setattr(lines, "_CROWD", crowd)
+        assert kept_lines(spark, texts) == {*range(10), *range(20, 120)}
