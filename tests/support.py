@@ -1,11 +1,13 @@
 """Building small stored exports, and comparing results as bags of rows."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -74,6 +76,20 @@ def executed_plan(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in a query's plan carries."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", text.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def codecs(table: DataFrame) -> set[str]:
+    """How the Parquet files of a stored table are compressed."""
+    files = [pq.read_metadata(unquote(urlparse(uri).path)) for uri in table.inputFiles()]
+    return {file.row_group(0).column(0).compression for file in files if file.num_row_groups}
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task produces."""
     tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
