@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from partyloom.operators import hot_keys
 from partyloom.session import build_session
+from partyloom.storage import scratch
 from tests.odd_export import odd_tables
 from tests.support import store_tables
 
@@ -87,6 +88,24 @@ def count_rows(spark, monkeypatch) -> Callable[..., Accumulator]:
     return counting
 
 
+@pytest.fixture
+def watch_stored(monkeypatch) -> Callable[[Callable], list]:
+    """List what a function says about each working table, given the rows to be stored and the stored table."""
+
+    def watching(describe: Callable) -> list:
+        original, seen = scratch._stored, []
+
+        def stored(spark, rows, path):
+            table = original(spark, rows, path)
+            seen.append(describe(rows, table))
+            return table
+
+        monkeypatch.setattr(scratch, "_stored", stored)
+        return seen
+
+    return watching
+
+
 @pytest.fixture
 def as_if_large(configure, monkeypatch) -> None:
     """Make tiny tables take the paths of huge ones: no broadcasts, and salt for every key with a few rows."""

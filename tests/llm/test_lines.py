@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from partyloom.llm import lines
 from partyloom.llm.votes import MAX_WEIGHT, PART_WORDS, word_simhashes
+from partyloom.storage.scratch import temporary_tables
 from tests.llm.support import ODD_ROWS, documents, least_reachable, prose, vocabulary
 from tests.support import assert_same_rows, bag
 
@@ -140,3 +141,27 @@ def test_links_depend_neither_on_hubs_nor_on_unrelated_lines(spark, monkeypatch)
     for crowd in (1, len(texts)):
         monkeypatch.setattr(lines, "_CROWD", crowd)
         assert kept_lines(spark, texts) == {*range(10), *range(20, 120)}
+
+
+def test_pairs_are_handled_in_waves_without_losing_a_link(spark, monkeypatch, watch_stored):
+    # Made-up lines with one opening, so that all 780 pairs meet. Five have a copy with deliberate typos.
+    chance = random.Random(18)
+    words = vocabulary(chance)
+    ends = [prose(chance, words, 20)[:44] + "z" for _ in range(35)]
+    copies = ["".join("0" if at % 6 == 2 else char for at, char in enumerate(end)) for end in ends[:5]]
+    texts = ["posted under " + end for end in ends + copies]
+    monkeypatch.setattr(lines, "MIN_WAVE_BYTES", 32_000)
+    pairs = watch_stored(lambda _, table: table.count() if "other" in table.columns else 0)
+
+    assert kept_lines(spark, texts) == kept_by_all_pairs(spark, texts) == set(range(35))
+    assert max(pairs) < 600
+
+
+def test_every_pair_is_verified_in_one_tile(spark):
+    # Made-up lines: those of equal parity differ in their number only.
+    wording = [(node - 6, "ab"[node % 2] * 30 + str(node)) for node in range(12)]
+    pairs = [(node, other, 31, node % 3 == 0) for node, other in combinations(range(-6, 6), 2)]
+    with temporary_tables(spark) as stored:
+        table = stored(spark.createDataFrame(pairs, ["node", "other", "chars", "is_likely"]))
+        links = lines._verified(table, spark.createDataFrame(wording, ["node", "line"]), 0.8, 1000, stored)
+        assert bag(links) == {(node, other): 1 for node, other, *_ in pairs if (node - other) % 2 == 0}
