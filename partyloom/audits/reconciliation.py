@@ -1,5 +1,6 @@
 """Where the party master gains and loses rows. All counts are computed without spelling out repeats."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -148,26 +149,34 @@ def _count_parties(export: Export, lookup: GroupLookup) -> DataFrame:
     """All counts that need the roles, from one pass that keeps unmatched organizations and roles.
 
     The lookup repeats a row once for each of its account's ``entries``, so dividing by these gives the earlier counts.
+    Texts matter only for telling rows apart, so a 128-bit digest of them is shuffled in their place.
     """
     entries = lookup.rows.groupBy(*ACCOUNT).agg(F.count("*").alias("entries"))
     contracts = lookup.match(labelled_contracts(export).withColumns(reference_halves(F.col("reference_no"))))
     contracts = lookup.with_group_size(lookup_join(contracts, entries, ACCOUNT, export.contract_sample))
-    columns = {*PARTY_COLUMNS, "lookup_rows", "entries"}
-    contracts = fold_rows(contracts, {*CONTRACT_PAIR, *columns})
-    organizations = fold_rows(organization_side(export), {*ORG_PAIR, *columns}).withColumnRenamed(COPIES, "versions")
+    has_group = F.col("group_no").isNotNull()
+    # A reject has as many retries as its group has lookup rows. Other rows have null.
+    route = {"is_keyed": has_group, "retries": F.when(has_group & is_reject(), F.col("lookup_rows"))}
+    columns = {*route, "entries"}
+    contracts = _digested(contracts.withColumns(route), PARTY_COLUMNS, "contract")
+    contracts = fold_rows(contracts, {*CONTRACT_PAIR, "contract", *columns})
+    organizations = _digested(organization_side(export), PARTY_COLUMNS, "organization")
+    organizations = fold_rows(organizations, {*ORG_PAIR, "organization"}).withColumnRenamed(COPIES, "versions")
     held = lookup_join(labelled_roles(export), contracts, CONTRACT_PAIR, export.role_sample)
+    held = _digested(held, ["contract", "party_role"], "holding")
     linked = outer_join(organizations, held, ORG_PAIR, None, export.role_sample).fillna(1, [COPIES, "entries"])
-    parties = fold_rows(linked.withColumn(COPIES, F.col(COPIES) * F.col("versions")), columns)
+    linked = _digested(linked.fillna({"is_keyed": False}), ["organization", "holding"], "party")
+    parties = fold_rows(linked.withColumn(COPIES, F.col(COPIES) * F.col("versions")), {"party", *columns})
 
-    is_keyed = F.col("group_no").isNotNull()
-    is_rejected, is_lost = is_keyed & is_reject(), is_keyed & is_reject() & (F.col("lookup_rows") == 0)
+    is_keyed, retries = F.col("is_keyed"), F.col("retries")
+    is_rejected, is_lost = retries.isNotNull(), retries.eqNullSafe(0)
     counts = parties.groupBy("entries").agg(
         F.call_function("div", total(COPIES), "entries").alias("party_contracts"),
         F.call_function("div", total(COPIES, is_keyed), "entries").alias("party_keys"),
         total(COPIES, is_keyed).alias("enriched_parties"),
-        total(COPIES, ~is_reject()).alias("matched"),
+        total(COPIES, is_keyed & ~is_rejected).alias("matched"),
         total(COPIES, is_rejected).alias("rejected"),
-        total(F.col(COPIES) * F.col("lookup_rows"), is_rejected).alias("recovered"),
+        total(F.col(COPIES) * retries, is_rejected).alias("recovered"),
         total(COPIES, is_lost).alias("lost"),
         F.count_if(is_keyed & ~is_lost).alias("distinct_output"),
     )
@@ -175,6 +184,13 @@ def _count_parties(export: Export, lookup: GroupLookup) -> DataFrame:
     return totals.withColumn("party_master", F.col("matched") + F.col("recovered"))
 
 
+def _digested(rows: DataFrame, columns: Sequence[str], digest: str) -> DataFrame:
+    """Replace those of ``columns`` that ``rows`` has by their ``digest``. Lengths keep values and nulls apart."""
+    names = [name for name in columns if name in rows.columns]
+    fields = [F.expr(f"coalesce(concat(octet_length({name}), ':', CAST({name} AS STRING)), '-')") for name in names]
+    return rows.withColumn(digest, F.unhex(F.md5(F.concat(*fields)))).drop(*names)
+
+
 def _as_shape(side: DataFrame, pipes: str) -> DataFrame:
     """Reduce a side's party columns to whether they are null, and count the ``pipes`` that they held."""
     names = [name for name in PARTY_COLUMNS if name in side.columns]

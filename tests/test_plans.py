@@ -9,7 +9,7 @@ from partyloom.audits.reconciliation import control_totals
 from partyloom.plans.contacts import current_contacts
 from partyloom.plans.master import party_master
 from partyloom.reports.portfolio import top_brokers_by_state
-from tests.support import executed_plan
+from tests.support import executed_plan, shuffled_columns
 
 
 @pytest.fixture(autouse=True)
@@ -57,3 +57,9 @@ def test_estimates_shuffle_no_keys(spark, small_dir, query):
     plan = executed_plan(query(spark, small_dir))
     assert plan.count("party_roles.parquet") == 1
     assert not re.search(r"hashpartitioning\(.*(org_id|contract_id|group_no|key_1)", plan)
+
+
+def test_control_totals_shuffle_no_party_texts_with_the_roles(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with_roles = [carried for carried in shuffled_columns(control_totals(spark, odd_dir)) if "party_role" in carried]
+    assert with_roles and not any(carried & {"account_name", "group_name", "start_date"} for carried in with_roles)
