@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from partyloom.functions.keys import party_key, reference_halves
 from partyloom.operators.copies import COPIES, fold_rows
 from partyloom.operators.hot_keys import KeySample, is_large
-from partyloom.operators.joins import inner_join, lookup_join, outer_join, semi_join
+from partyloom.operators.joins import inner_join, is_broadcast, lookup_join, outer_join, semi_join
+from partyloom.operators.parcels import unwrapped, wrapped
 from partyloom.operators.sieve import sift
 from partyloom.plans.contacts import choose_contact, undated
-from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, RESERVED_COLUMNS
+from partyloom.schema import ACCOUNT, CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS, RESERVED_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.sources.tables import stored_export
 from partyloom.storage.scratch import temporary_tables
@@ -79,7 +80,15 @@ def keyed_contracts(export: Export) -> DataFrame:
 
 def link_by_roles(export: Export, organizations: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row for each role of the export with each of its rows in ``organizations`` and in ``contracts``."""
-    return _link(export, organizations, contracts, export.org_sample, export.contract_sample)
+    samples = export.org_sample, export.contract_sample
+    if is_broadcast(export.contracts):
+        return _link(export, organizations, contracts, *samples)
+    # The group name stays a column, so that a filter on rejects still reaches the contracts before the joins.
+    carried = [name for name in PARTY_COLUMNS if name != "group_name"]
+    of_org, of_contract = ([name for name in carried if name in side.columns] for side in (organizations, contracts))
+    organizations, contracts = wrapped(organizations, of_org, "_org"), wrapped(contracts, of_contract, "_contract")
+    parties = _link(export, organizations, contracts, *samples)
+    return unwrapped(unwrapped(parties, of_org, "_org"), of_contract, "_contract")
 
 
 def link_folded(export: Export, organizations: DataFrame, contracts: DataFrame, columns: Sequence[str]) -> DataFrame:
