@@ -18,7 +18,7 @@ from partyloom.functions.keys import reference_group
 from partyloom.functions.text import empty_as_null
 from partyloom.operators.grouping import aggregate_by
 from partyloom.operators.hot_keys import KeySample
-from partyloom.operators.joins import inner_join, lookup_join
+from partyloom.operators.joins import lookup_join
 from partyloom.schema import CONTRACT_PAIR, INPUT_COLUMNS, INPUT_NAMES, ORG_PAIR
 from partyloom.sources.manifest import LOSSLESS_CSV
 from partyloom.sources.tables import read_table, table_path
@@ -28,7 +28,7 @@ from partyloom.storage.sinks import check_apart, replace_table
 
 _OFFICE = ("benefit_office", "office")
 # Added to an input's rows: the office that takes a row, null if none does, and whether another takes it too.
-_ROUTING = (*_OFFICE, "is_shared")
+_ROUTING = ("office", "is_shared")
 
 
 def split_export(tables: Mapping[str, DataFrame], output_dir: str) -> DataFrame:
@@ -69,32 +69,48 @@ def split_export_by_office(spark: SparkSession, table_dir: str, output_dir: str
 def _routed(tables: Mapping[str, DataFrame], stored: Store) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The offices, and each input's ``row`` once for every office that takes it, or once without an office."""
 
-    def keyed(name: str) -> DataFrame:
-        columns = [F.col(header).alias(column) for header, column in INPUT_COLUMNS[name].items()]
-        return tables[name].select(F.struct("*").alias("row"), *columns)
+    def fields(name: str) -> list[str]:
+        """Names for an input's columns under which it can be joined without carrying its keys twice."""
+        pairs = {header: column for header, column in INPUT_COLUMNS[name].items() if column in ORG_PAIR + CONTRACT_PAIR}
+        return [pairs.get(header.lower(), f"field_{place}") for place, header in enumerate(tables[name].columns)]
 
-    def follow(rows: DataFrame, takers: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
-        takers = takers.select(*keys, *_OFFICE).dropna(subset=[*keys, "office"]).distinct()
-        takers = inner_join(takers, takers.groupBy(*keys).agg((F.count("*") > 1).alias("is_shared")), keys)
-        joined = lookup_join(rows.drop(*_ROUTING), takers, keys, KeySample(rows.select(*keys, *kept), kept))
-        return stored(joined.select("row", *_ROUTING, *kept))
+    def keyed(name: str, **derived: Column) -> DataFrame:
+        return tables[name].select("*", *derived.values()).toDF(*fields(name), *derived)
 
-    lookup = keyed("group_lookup").withColumn("group_no", F.trim("group_no"))
-    least_office = F.min("benefit_office").alias("benefit_office")
-    groups = aggregate_by(lookup.dropna(subset="group_no"), ["group_no"], least_office)
+    def exported(name: str, column: str) -> Column:
+        return F.col(next(header for header, own in INPUT_COLUMNS[name].items() if own == column))
+
+    def takers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.dropna(subset=[*keys, "office"]).groupBy(*keys).agg(F.collect_set("office").alias("offices"))
+
+    def follow(rows: DataFrame, offices: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+        joined = lookup_join(rows, offices, keys, KeySample(rows.select(*keys, *kept), kept))
+        routing = F.explode_outer("offices").alias("office"), (F.size("offices") > 1).alias("is_shared")
+        return stored(joined.select(*rows.columns, *routing))
+
+    group, office = F.trim(exported("group_lookup", "group_no")), exported("group_lookup", "benefit_office")
+    groups = keyed("group_lookup", group_no=group, benefit_office=office).dropna(subset="group_no")
+    groups = aggregate_by(groups, ["group_no"], F.min("benefit_office").alias("benefit_office"))
     groups = stored(groups.withColumn("office", _folder_key(F.col("benefit_office"))))
     offices = stored(groups.select(*_OFFICE).distinct())
 
-    contracts = keyed("contract_stubs").withColumn("group_no", reference_group(F.col("reference_no")))
-    routed = {"group_lookup": follow(lookup, groups, ["group_no"])}
-    routed["contract_stubs"] = follow(contracts, groups, ["group_no"], *CONTRACT_PAIR)
-    routed["party_roles"] = follow(keyed("party_roles"), routed["contract_stubs"], CONTRACT_PAIR, *ORG_PAIR)
+    by_group = groups.select("group_no", F.array("office").alias("offices"))
+    contracts = keyed("contract_stubs", group_no=reference_group(exported("contract_stubs", "reference_no")))
+    routed = {"group_lookup": follow(keyed("group_lookup", group_no=group), by_group, ["group_no"])}
+    routed["contract_stubs"] = follow(contracts, by_group, ["group_no"], *CONTRACT_PAIR)
+    by_contract = takers(routed["contract_stubs"], CONTRACT_PAIR)
+    routed["party_roles"] = follow(keyed("party_roles"), by_contract, CONTRACT_PAIR, *ORG_PAIR)
+    by_organization = stored(takers(routed["party_roles"], ORG_PAIR))
     for name in ("organizations", "contacts"):
-        routed[name] = follow(keyed(name), routed["party_roles"], ORG_PAIR)
+        routed[name] = follow(keyed(name), by_organization, ORG_PAIR)
     for name in ("domain_codes", "master_orgs"):
-        listed, readers = (rows.withColumn("list", F.lit(name)) for rows in (keyed(name), offices))
-        routed[name] = follow(listed, readers, ["list"])
-    return offices, routed
+        readers = takers(offices.withColumn("list", F.lit(name)), ["list"])
+        routed[name] = follow(keyed(name, list=F.lit(name)), readers, ["list"])
+
+    def row(name: str) -> Column:
+        return F.struct(*(F.col(field).alias(header) for field, header in zip(fields(name), tables[name].columns)))
+
+    return offices, {name: rows.select(row(name).alias("row"), *_ROUTING) for name, rows in routed.items()}
 
 
 def _without_empty_values(rows: DataFrame) -> DataFrame:

@@ -3,8 +3,12 @@
 from collections import Counter
 
 from partyloom.definitions import sql_definition
+from partyloom.jobs import offices
 from partyloom.jobs.extract import run_extract
 from partyloom.jobs.offices import split_export_by_office
+from partyloom.schema import INPUT_NAMES
+from partyloom.sources.tables import read_table
+from partyloom.storage.scratch import temporary_tables
 from tests.support import bag, run_sql, store_tables, values
 
 
@@ -35,3 +39,12 @@ def test_each_office_can_run_the_extract_on_its_own_export(spark, tmp_path):
         records += values(run_extract(spark, str(base), str(base / "input=manifest"), str(tmp_path), "parties"))
     assert len(bases) == 3
     assert records and records == values(run_sql(sql_definition("extract_records"), table_dir))
+
+
+def test_routed_rows_carry_their_keys_once(spark, tmp_path, watch_stored):
+    table_dir = store_tables(tmp_path, party_roles=[("1", "1", "R", "7", "1")])
+    tables = watch_stored(lambda _, table: table.dtypes)
+    with temporary_tables(spark) as stored:
+        _, routed = offices._routed({name: read_table(spark, table_dir, name) for name in INPUT_NAMES}, stored)
+        assert bag(routed["party_roles"].select("row.*", "office")) == {("1", "1", "R", "7", "1", None): 1}
+    assert not any(kind.startswith("struct") for columns in tables for _, kind in columns)
