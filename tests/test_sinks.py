@@ -4,6 +4,10 @@ from partyloom.storage import sinks
 from tests.support import codecs
 
 
+def test_a_replaced_table_is_tightly_compressed(spark, tmp_path):
+    assert codecs(sinks.replace_table(spark.range(3), str(tmp_path))) == {"ZSTD"}
+
+
 def test_replaced_partitions_are_tightly_compressed(spark, tmp_path):
     (table,) = sinks.replace_partitions(spark.range(3).selectExpr("id", "'a' AS part"), str(tmp_path), "part", ["a"])
     assert codecs(table) == {"ZSTD"}
