@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from partyloom.functions.keys import is_owned, owner_class
 from partyloom.functions.text import NULL_TEXT
 from partyloom.functions.times import OPEN_FROM, OPEN_TO, instant, window_bound
-from partyloom.operators.grouping import aggregate_by
 from partyloom.schema import ORG_PAIR
 from partyloom.sources.tables import EXPORT_TIME, stored_export
 
@@ -49,7 +48,10 @@ def in_effect(contacts: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def choose_contact(eligible: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per organization, with the bytewise greatest of its eligible contact names."""
-    return aggregate_by(eligible, [*scope, *ORG_PAIR], F.max("contact_name").alias("contact_name"))
+    keys = [*scope, *ORG_PAIR]
+    # Grouped by just its keys, the result is joined without another shuffle. The id leads, as it sorts fastest.
+    chosen = eligible.groupBy(*reversed(keys)).agg(F.max("contact_name").alias("contact_name"))
+    return chosen.select(*keys, "contact_name")
 
 
 def explain_windows(contacts: DataFrame, as_of: datetime | None = None) -> DataFrame:
