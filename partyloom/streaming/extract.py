@@ -1,30 +1,38 @@
 """Appending party records as role files arrive, instead of running the whole extract again."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from partyloom.operators.copies import COPIES
-from partyloom.operators.joins import is_broadcast
+from partyloom.operators.hot_keys import KeySample, source_bytes
+from partyloom.operators.joins import is_broadcast, split_hot
+from partyloom.operators.parcels import unwrapped, wrapped
 from partyloom.plans.master import balanced, contract_side, organization_side, party_records
 from partyloom.plans.parties import link_by_roles
 from partyloom.schema import CONTRACT_PAIR, ORG_PAIR, PARTY_COLUMNS
 from partyloom.sources.export import Export
 from partyloom.storage.folders import child, create_marker, list_names
 from partyloom.storage.scratch import temporary_tables
-from partyloom.storage.sinks import replace_table
+from partyloom.storage.sinks import replace_buckets, replace_table
 from partyloom.streaming.arrivals import start
 
+# A prepared side gets a bucket for so many bytes of its inputs, but no more buckets than a shuffle has partitions.
+_BUCKET_BYTES = 4 << 20
+
 
 def start_extract(roles: DataFrame, export: Export, output_dir: str, interval: str | None = None) -> StreamingQuery:
     """Append the classic records of each arriving role exactly once; the other inputs are those of ``export``.
 
-    Organizations and contracts are prepared once per start. Each batch replaces a folder of its own and is
-    then marked as finished, so a batch that is run again doubles nothing.
+    Organizations and contracts are prepared once per start, in buckets to which each batch brings its roles.
+    A batch replaces a folder of its own and is then marked as finished, so running it again doubles nothing.
     """
     spark, export = roles.sparkSession, export.replacing(party_roles=roles).without_empty_values()
-    organizations = _prepared(organization_side(export), child(output_dir, "prepared", "organizations"))
-    contracts = _prepared(contract_side(export), child(output_dir, "prepared", "contracts"))
+    organizations = _prepared(organization_side(export), ORG_PAIR, child(output_dir, "prepared", "organizations"))
+    contracts = _prepared(contract_side(export), CONTRACT_PAIR, child(output_dir, "prepared", "contracts"))
 
     def append(batch: DataFrame, number: int) -> None:
         with temporary_tables(spark) as stored:
@@ -43,7 +51,13 @@ def link_batch(export: Export, roles: DataFrame, organizations: DataFrame, contr
     if is_broadcast(roles):
         organizations = organizations.join(roles, list(ORG_PAIR), "semi")
         contracts = contracts.join(roles, list(CONTRACT_PAIR), "semi")
-    return link_by_roles(export.with_roles(roles), organizations, contracts)
+    sample = export.with_roles(roles).role_sample
+    parts = [
+        link_by_roles(export.with_roles(part), its_organizations, its_contracts)
+        for some, its_organizations in _hot_apart(roles, organizations, ORG_PAIR, sample)
+        for part, its_contracts in _hot_apart(some, contracts, CONTRACT_PAIR, sample)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -55,6 +69,19 @@ def stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
     return records.where(F.col("batch") <= last).select("record")
 
 
-def _prepared(side: DataFrame, path: str) -> DataFrame:
-    needed = {*ORG_PAIR, *CONTRACT_PAIR, *PARTY_COLUMNS, COPIES}
-    return replace_table(side.select(*(name for name in side.columns if name in needed)), path)
+def _hot_apart(
+    roles: DataFrame, side: DataFrame, pair: Sequence[str], sample: KeySample
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The ordinary ``roles`` with ``side``, and any hot ones with just their rows of it, which salting shuffles."""
+    ordinary, hot = split_hot(roles, pair, sample)
+    return [(roles, side)] if hot is None else [(ordinary, side), (hot, split_hot(side, pair, sample)[1])]
+
+
+def _prepared(side: DataFrame, pair: Sequence[str], path: str) -> DataFrame:
+    spark, texts = side.sparkSession, [name for name in PARTY_COLUMNS if name in side.columns]
+    wanted = max(source_bytes(side) // _BUCKET_BYTES, spark.sparkContext.defaultParallelism)
+    buckets = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Rows without a whole pair match no role, and would crowd one bucket.
+    rows = side.select(*(name for name in side.columns if name in {*pair, *texts, COPIES})).dropna(subset=pair)
+    rows = unwrapped(wrapped(rows, texts, "_texts").repartition(buckets, *pair), texts, "_texts")
+    return replace_buckets(rows, path, pair, buckets)
