@@ -11,7 +11,7 @@ from partyloom.llm import lines
 from partyloom.llm.votes import MAX_WEIGHT, PART_WORDS, word_simhashes
 from partyloom.storage.scratch import temporary_tables
 from tests.llm.support import ODD_ROWS, documents, least_reachable, prose, vocabulary
-from tests.support import assert_same_rows, bag
+from tests.support import assert_same_rows, bag, shuffled_columns
 
 
 def plain_simhash(words: list[str]) -> int:
@@ -165,3 +165,21 @@ def test_every_pair_is_verified_in_one_tile(spark):
         table = stored(spark.createDataFrame(pairs, ["node", "other", "chars", "is_likely"]))
         links = lines._verified(table, spark.createDataFrame(wording, ["node", "line"]), 0.8, 1000, stored)
         assert bag(links) == {(node, other): 1 for node, other, *_ in pairs if (node - other) % 2 == 0}
+
+
+def test_two_lines_meet_once_per_gram_however_often_they_repeat_it(spark, monkeypatch):
+    # Made-up lines that harp on one letter, which gives them at most nine different grams in common.
+    texts = ["a" * 40, "a" * 39, "a" * 20 + "b" * 20]
+    within_reach, meetings = lines._within_reach, []
+    monkeypatch.setattr(lines, "_within_reach", lambda *args: meetings.append(args[0].count()) or within_reach(*args))
+
+    assert kept_lines(spark, texts) == kept_by_all_pairs(spark, texts) == {0, 2}
+    assert max(meetings) <= 3 * 9
+
+
+def test_the_holders_of_all_grams_are_listed_in_one_shuffle(spark):
+    uses = [(1, 7, 50, 0), (2, 7, 50, -4), (2, 7, 50, 6), (2, 8, 52, 2), *((3, node, 9, 1) for node in range(17))]
+    listed = lines._holders(spark.createDataFrame(uses, ["gram", "node", "chars", "place"]))
+    assert len(shuffled_columns(listed)) == 1
+    found = sorted((row.gram, sorted(map(tuple, row.holders))) for row in listed.collect())
+    assert found == [(2, [(7, 50, -4, 6), (8, 52, 2, 2)]), *((3, [(node, 9, 1, 1)]) for node in range(17))]
