@@ -183,3 +183,54 @@ def test_the_holders_of_all_grams_are_listed_in_one_shuffle(spark):
     assert len(shuffled_columns(listed)) == 1
     found = sorted((row.gram, sorted(map(tuple, row.holders))) for row in listed.collect())
     assert found == [(2, [(7, 50, -4, 6), (8, 52, 2, 2)]), *((3, [(node, 9, 1, 1)]) for node in range(17))]
+
+
+def test_dissimilar_lines_with_a_common_passage_are_never_stored_in_pairs(spark, watch_stored):
+    # Made-up lines that all end in the same passage.
+    chance = random.Random(19)
+    words = vocabulary(chance)
+    passage = prose(chance, words, 6)
+    texts = [f"{prose(chance, words, 80)[:300]}z {passage}" for _ in range(150)]
+    pairs = watch_stored(lambda _, table: table.count() if "other" in table.columns else 0)
+
+    assert kept_lines(spark, texts) == set(range(150))
+    assert max(pairs) < 3 * len(texts)
+
+
+def test_lines_of_different_groups_meet_once_for_a_passage_in_any_tile(spark, monkeypatch):
+    # Three grams of one passage, whose holders are a group of ten, a group of two and eleven single lines.
+    monkeypatch.setattr(lines, "_PART_LINES", 4)
+    labels = {node: -10 if node < 0 else max(node, 1) for node in range(-10, 13)}
+    uses = [(gram, node, 200, 9 * gram + node, 9 * gram + node, labels[node]) for gram in range(3) for node in labels]
+    # These two are out of reach in their first gram, so they must still meet in their second.
+    uses += [(7, 20, 200, 0, 0, 20), (7, 21, 200, 90, 90, 21), (8, 20, 200, 30, 30, 20), (8, 21, 200, 30, 30, 21)]
+    members = spark.createDataFrame(uses, ["gram", "node", "chars", "low", "high", "label"])
+    with temporary_tables(spark) as stored:
+        seated = stored(lines._seats(members).withColumn("narrowed", F.lit(b"text")))
+        met = [bag(lines._crowd_meetings(seated, 0.8, wave, 2).select("node", "other")) for wave in range(2)]
+
+    expected = [(node, other) for node, other in combinations(labels, 2) if labels[node] != labels[other]]
+    assert all(met)
+    assert sorted(tuple(sorted(pair)) for wave in met for pair in wave.elements()) == [*expected, (20, 21)]
+
+
+def test_counting_snippets_never_rules_out_a_similar_pair(spark):
+    # Made-up lines and copies with deliberate edits, at random places or one in each snippet from either end on.
+    chance, letters, made = random.Random(20), "abcdefghijklmnopqrstuvwxyz éжя語𝄞", []
+    for number in range(6000):
+        line = "".join(chance.choices(letters, k=chance.randint(2, 90)))
+        copy, kinds = list(line), chance.choice(["i", "d", "s", "id", "ids"])
+        places = [chance.sample(range(len(line)), len(line)), range(1, len(line), 3), range(len(line) - 2, 0, -3)]
+        for at in places[number % 3][: len(line) // chance.choice([2, 5, 5, 20])]:
+            copy[at] = {"i": copy[at] + chance.choice(letters), "d": "", "s": "#"}[chance.choice(kinds)]
+        made += [(number, line, "".join(copy)), (-1 - number, "".join(copy), line)]
+    pairs = spark.createDataFrame(made, ["number", "line", "other_line"])
+    pairs = pairs.withColumn("edits", F.levenshtein("line", "other_line"))
+    narrowed = pairs.withColumns({name: lines._narrowed(F.col(name)) for name in ("line", "other_line")})
+    rows = pairs.collect()
+
+    for percent in (0, 5, 20, 50):
+        similar = {row.number for row in rows if 100 * row.edits <= percent * max(len(row.line), len(row.other_line))}
+        plausible = {row.number for row in lines._plausible(narrowed, 1 - percent / 100).collect()}
+        assert similar and similar <= plausible
+        assert percent == 50 or len(plausible) < 0.9 * len(made)
