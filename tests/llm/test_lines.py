@@ -234,3 +234,17 @@ def test_counting_snippets_never_rules_out_a_similar_pair(spark):
         plausible = {row.number for row in lines._plausible(narrowed, 1 - percent / 100).collect()}
         assert similar and similar <= plausible
         assert percent == 50 or len(plausible) < 0.9 * len(made)
+
+
+def test_lines_that_share_only_a_rare_phrase_need_no_edit_distance(spark, monkeypatch):
+    # Made-up lines, of which each ten have one opening. The last is the first with a deliberate typo.
+    chance = random.Random(21)
+    words = vocabulary(chance)
+    openings = [prose(chance, words, 5) for _ in range(6)]
+    texts = [f"{opening} {prose(chance, words, 80)[:300]}z" for opening in openings for _ in range(10)]
+    texts.append(texts[0][:-1] + "y")
+    verified, pairs = lines._verified, []
+    monkeypatch.setattr(lines, "_verified", lambda *args: pairs.append(args[0].count()) or verified(*args))
+
+    assert kept_lines(spark, texts) == set(range(60))
+    assert sum(pairs) < 6 * 45 / 2
