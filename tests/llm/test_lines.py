@@ -248,3 +248,62 @@ def test_lines_that_share_only_a_rare_phrase_need_no_edit_distance(spark, monkey
 
     assert kept_lines(spark, texts) == set(range(60))
     assert sum(pairs) < 6 * 45 / 2
+
+
+def test_lines_that_are_half_one_passage_are_never_stored_in_pairs(spark, watch_stored):
+    # Made-up lines whose second half is the same, which is too much for a count of snippets to tell them apart.
+    chance = random.Random(22)
+    words = vocabulary(chance)
+    passage = prose(chance, words, 45)
+    texts = [f"{prose(chance, words, 80)[:300]}z {passage}" for _ in range(200)]
+    pairs = watch_stored(lambda _, table: table.count() if "other" in table.columns else 0)
+
+    assert kept_lines(spark, [*texts, "x" + texts[7]]) == set(range(200))
+    assert max(pairs) < 50 * len(texts)
+
+
+def test_texts_are_sent_to_a_tile_only_if_their_lines_meet_there(spark, monkeypatch):
+    # Of the holders of this gram, only the first two are within reach of each other and in different groups.
+    uses = [(1, 1, 200, 0, 0, 1), (1, 2, 200, 4, 4, 2), (1, 3, 200, 150, 150, 3), (1, 4, 200, 150, 150, 3)]
+    members = spark.createDataFrame(uses, ["gram", "node", "chars", "low", "high", "label"])
+    wording = spark.createDataFrame([(1, "due"), (2, "due"), (3, "idle"), (4, "idle")], ["node", "line"])
+    only_due = F.when(F.concat("line", "other_line") == "duedue", True).otherwise(F.raise_error(F.col("line")))
+    facing, sent = lines._facing, []
+    monkeypatch.setattr(lines, "_one_end_fits", lambda _: only_due)
+    monkeypatch.setattr(lines, "_facing", lambda rows: sent.append(rows) or facing(rows))
+
+    with temporary_tables(spark) as stored:
+        met = lines._crowd_meetings(stored(lines._seats(members)), 0.8, 0, 1, wording)
+        assert bag(met.drop("tile")) == {(1, 2, 200, "due", "due"): 1}
+        assert [bag(rows.select("line")) for rows in sent if "line" in rows.columns] == [{("due",): 2}]
+
+
+def test_texts_are_fetched_without_shuffling_the_corpus(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written = spark.createDataFrame([(1, "One, two"), (1, "One, two"), (2, "Three"), (3, "---")], ["node", "line"])
+    with lines._distinct_lines(written) as distinct:
+        fetched = spark.range(9).toDF("node").join(distinct, "node")
+        assert all("line" not in columns for columns in shuffled_columns(fetched))
+        assert bag(fetched) == {(1, 2, "one two"): 1, (2, 1, "three"): 1}
+
+
+def test_comparing_one_end_never_rules_out_a_similar_pair(spark):
+    # Made-up lines and copies with about as many deliberate edits as allowed, strewn or packed at either end.
+    chance, letters, made = random.Random(23), "abcdefghijklmnopqrstuvwxyz éжя語𝄞", []
+    for number in range(3000):
+        line = "".join(chance.choices(letters, k=chance.randint(2, 90 if number % 10 else 700)))
+        copy, kinds = list(line), chance.choice(["i", "d", "s", "id", "ids"])
+        places = [chance.sample(range(len(line)), len(line)), range(1, len(line), 3), range(len(line) - 2, 0, -3)]
+        for at in places[number % 3][: len(line) // chance.choice([2, 4, 5, 5, 20])]:
+            copy[at] = {"i": copy[at] + chance.choice(letters), "d": "", "s": "#"}[chance.choice(kinds)]
+        made += [(line, "".join(copy)), ("".join(copy), line)]
+    pairs, texts = spark.createDataFrame(made, ["line", "other_line"]), (F.col("line"), F.col("other_line"))
+
+    for percent in (0, 5, 20, 70):
+        is_similar = 100 * F.levenshtein(*texts) <= percent * F.greatest(*map(F.length, texts))
+        answers = [lines.are_similar(*texts, 1 - percent / 100, is_likely) for is_likely in (False, True)]
+        rows = pairs.withColumn("similar", F.array(is_similar, *answers))
+        rows = rows.withColumns({name: lines._narrowed(F.col(name)) for name in pairs.columns})
+        found = set(bag(rows.select("similar", lines._one_end_fits(1 - percent / 100).alias("fits"))))
+        assert found - {((False,) * 3, True), ((False,) * 3, False)} == {((True,) * 3, True)}
+        assert percent == 70 or ((False,) * 3, False) in found
