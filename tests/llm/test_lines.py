@@ -307,3 +307,13 @@ def test_comparing_one_end_never_rules_out_a_similar_pair(spark):
         found = set(bag(rows.select("similar", lines._one_end_fits(1 - percent / 100).alias("fits"))))
         assert found - {((False,) * 3, True), ((False,) * 3, False)} == {((True,) * 3, True)}
         assert percent == 70 or ((False,) * 3, False) in found
+
+
+def test_a_copy_with_another_opening_needs_no_table_of_edits(spark, monkeypatch):
+    # A made-up line, and copies that have gained or lost words at the beginning.
+    words = prose(random.Random(24), vocabulary(random.Random(24)), 600).split()
+    copies = [["quoted", "from", "elsewhere", *words], words[40:], [*words[-30:], *words]]
+    pairs = spark.createDataFrame([(" ".join(words), " ".join(copy)) for copy in copies], ["line", "other"])
+    monkeypatch.setattr(F, "call_function", lambda *_: F.raise_error("whole table of edits").cast("int"))
+
+    assert bag(pairs.select(lines.are_similar(F.col("line"), F.col("other"), 0.8).alias("similar"))) == {(True,): 3}
